@@ -1,0 +1,36 @@
+"""The DuckDB statements that lie beside the jobs and say in plain SQL what each returns.
+
+They are a second, independent definition for the tests; no job runs them. A statement may read
+others as tables, which it lists in a comment line that starts with ``-- uses:``.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+
+
+def names() -> list[str]:
+    """The names of all statements."""
+    return list(_files())
+
+
+def text(name: str) -> str:
+    """A statement as it is written."""
+    return _files()[name].read_text(encoding="utf-8")
+
+
+def in_order(name: str) -> list[str]:
+    """The statements that ``name`` needs, each after those it uses, ending with ``name``."""
+    uses = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", text(name), re.MULTILINE)))
+    return list(dict.fromkeys([*(step for used in uses for step in in_order(used)), name]))
+
+
+def standalone(name: str) -> str:
+    """A statement joined with all that it needs, so that it reads only the input tables."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text(step)})" for step in in_order(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"

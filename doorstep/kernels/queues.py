@@ -7,14 +7,16 @@ import numpy as np
 import pyarrow as pa
 
 
-def _waits(orders: list[tuple[bool, int, int]], free_at: list[int]) -> Iterator[int]:
-    """Serve ``orders`` in turn; ``free_at`` is the heap of the moments when couriers come free."""
-    for opens_shift, arrival, service in orders:
+def _serve(opens: list, arrivals: list[int], services: list[int], free_at: list[int]) -> list[int]:
+    """The waits of orders served in turn; ``free_at`` is a heap of when couriers come free."""
+    waits = []
+    for opens_shift, arrival, service in zip(opens, arrivals, services):
         if opens_shift:
             free_at[:] = [arrival] * len(free_at)
-        start = max(arrival, free_at[0])
+        start = free_at[0] if free_at[0] > arrival else arrival
         heapreplace(free_at, start + service)
-        yield start - arrival
+        waits.append(start - arrival)
+    return waits
 
 
 def add_waits(
@@ -27,16 +29,20 @@ def add_waits(
     """
     heaps = {name: [0] * count for name, count in couriers.items()}
     last_shift = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (batch for batch in batches if batch.num_rows):
         shifts = np.column_stack([batch[key].to_numpy() for key in shift])
-        opens = [not np.array_equal(shifts[0], last_shift)]
-        opens += (shifts[1:] != shifts[:-1]).any(axis=1).tolist()
+        changes = (shifts[1:] != shifts[:-1]).any(axis=1)
+        opens = np.concatenate([[not np.array_equal(shifts[0], last_shift)], changes])
         last_shift = shifts[-1]
-        arrivals, services = (batch[name].to_numpy().tolist() for name in ("arrival", "service"))
-        orders = list(zip(opens, arrivals, services))
+        orders = np.stack([opens, batch["arrival"].to_numpy(), batch["service"].to_numpy()])
+
+        # Nobody waits in a shift that has a courier for every order, so it need not be replayed.
+        shift_no = np.cumsum(opens)
+        shift_orders = np.bincount(shift_no)[shift_no]
+        may_be_longer = (shift_no == shift_no[0]) | (shift_no == shift_no[-1])
         for name, free_at in heaps.items():
-            waits = np.fromiter(_waits(orders, free_at), np.int64)
+            queued = may_be_longer | (shift_orders > len(free_at))
+            waits = np.zeros(batch.num_rows, np.int64)
+            waits[queued] = _serve(*orders[:, queued].tolist(), free_at)
             batch = batch.append_column(name, pa.array(waits))
         yield batch

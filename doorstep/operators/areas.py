@@ -22,6 +22,9 @@ CANDIDATE_CENTRES = 50
 
 ZONE = ("zrow", "zcol")
 
+# Zones are handed to tasks in patches of 2**_PATCH_BITS zones a side.
+_PATCH_BITS = 3
+
 
 def zoned_orders(orders: DataFrame) -> DataFrame:
     """The orders that have a zone, in the columns that area and staffing figures need."""
@@ -41,21 +44,31 @@ def zone_counts(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def to_neighbours(rows: DataFrame, radius: int) -> DataFrame:
-    """Copy each row to every zone within ``radius``; ``ring`` says how far it was moved."""
+    """Copy each row to every zone within ``radius``.
+
+    ``ring`` says how far a copy was moved, and ``move`` numbers the possible moves so that
+    opposite ones are negatives of each other.
+    """
     steps = f"explode(sequence({-radius}, {radius}))"
     moves = rows.selectExpr("*", f"{steps} AS north").selectExpr("*", f"{steps} AS east")
     return moves.selectExpr(
-        *rows.drop(*ZONE).columns,
+        *(name for name in rows.columns if name not in ZONE),
         "zrow + north AS zrow",
         "zcol + east AS zcol",
         "greatest(abs(north), abs(east)) AS ring",
+        f"north * {2 * radius + 1} + east AS move",
     )
 
 
+def _neighbours_together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Put nearby zones into one task, where most of their copies merge before the shuffle."""
+    return spread(rows, *(F.shiftright(number, _PATCH_BITS) for number in ZONE), *keys)
+
+
 def sum_over_areas(zones: DataFrame, radius: int, *aggregates: Column) -> DataFrame:
     """Aggregate, around each of ``zones`` (one row each), the zones within ``radius``."""
     return (
-        to_neighbours(zones, radius)
+        to_neighbours(_neighbours_together(zones), radius)
         .groupBy(*ZONE)
         .agg(F.min("ring").alias("nearest"), *aggregates)
         .where("nearest = 0")
@@ -63,20 +76,34 @@ def sum_over_areas(zones: DataFrame, radius: int, *aggregates: Column) -> DataFr
     )
 
 
+def distinct_over_areas(
+    rows: DataFrame, radius: int, values: Sequence[str], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Count, in column ``name``, the distinct non-null ``values`` within ``radius`` of any zone."""
+    seen = rows.select(*keys, *ZONE, *values).distinct()
+    return (
+        to_neighbours(_neighbours_together(seen, *keys, *values), radius)
+        .groupBy(*keys, *ZONE)
+        .agg(F.count_distinct(*values).alias(name))
+    )
+
+
 def copy_to_areas(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Copy each row to the areas that hold it, of those centred on a zone that has rows.
 
-    ``zrow`` and ``zcol`` become the centre's.
+    ``zrow`` and ``zcol`` become the centre's. One bit per move tells whether it ends at a centre,
+    so that no useless copy is shuffled.
     """
-    zones = zone_counts(rows).withColumn("centre", F.struct(*ZONE))
+    middle_bit = (2 * AREA_RADIUS + 1) ** 2 // 2
     centres = sum_over_areas(
-        zones,
+        zone_counts(rows),
         AREA_RADIUS,
-        F.collect_list("centre").alias("centres"),
+        F.expr(f"bit_or(shiftleft(1L, {middle_bit} - move)) AS centres"),
         F.expr("sum(n_orders) FILTER (WHERE ring = 0) AS key_rows"),
     )
-    with_centres = look_up(rows, checkpoint(centres), ZONE, spread_by=spread_by, how="inner")
-    return with_centres.select(F.inline("centres"), *rows.drop(*ZONE).columns)
+    marked = spread(look_up(rows, centres, ZONE, spread_by=spread_by), *ZONE, *spread_by)
+    copies = to_neighbours(marked, AREA_RADIUS)
+    return copies.where(f"bit_get(centres, {middle_bit} + move) = 1").select(*rows.columns)
 
 
 def area_order_counts(orders: DataFrame) -> DataFrame:
@@ -181,11 +208,7 @@ def area_peak_calibration(peak: DataFrame) -> DataFrame:
             duration_quantiles(F.col("n_orders")).alias("quantiles"),
         )
     )
-    days = (
-        to_neighbours(peak.select(*ZONE, "ds").distinct(), AREA_RADIUS)
-        .groupBy(*ZONE)
-        .agg(F.count_distinct("ds").alias("n_days"))
-    )
+    days = distinct_over_areas(peak, AREA_RADIUS, ["ds"], "n_days")
     return times.join(days, list(ZONE)).select(
         *ZONE,
         "area_orders",

@@ -33,10 +33,9 @@ def number_in_draw_order(
     rows: DataFrame, keys: Sequence[str], key_rows: Column, identifier: str = "order_id"
 ) -> DataFrame:
     """Add ``place``: each row's position in the draw order of its key, which has ``key_rows``."""
-    sliced = rows.withColumn("draw", draw_key(F.col(identifier))).withColumn(
-        "slice", F.floor(draw_fraction(F.col("draw")) * slices_for(key_rows))
-    )
-    return number_rows(sliced, keys, ["draw", identifier]).drop("draw")
+    drawn = rows.withColumn("draw", draw_key(F.col(identifier)))
+    fraction = draw_fraction(F.col("draw"))
+    return number_rows(drawn, keys, ["draw", identifier], fraction, key_rows).drop("draw")
 
 
 def _side_and_pos(seat: str) -> list[str]:

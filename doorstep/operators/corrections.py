@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.grid import cell_of
 from doorstep.functions.times import whole_seconds
 from doorstep.operators import cleaning
-from doorstep.operators.features import with_demand_density, with_place_and_time
+from doorstep.operators.features import with_place_and_time, with_window_counts
 from doorstep.operators.skew import first_rows
 from doorstep.sources.scratch import checkpoint
 
@@ -92,7 +92,7 @@ def refreshed_features(features: DataFrame, corrections: DataFrame) -> DataFrame
     )
     members = checkpoint(arriving.unionByName(staying, allowMissingColumns=True))
     return (
-        with_demand_density(members)
+        with_window_counts(members, ["demand_density"])
         .where("old_density IS NULL OR old_density != demand_density")
         .select(*features.columns)
     )

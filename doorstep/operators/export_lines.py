@@ -5,6 +5,8 @@ Spark's CSV reader is too forgiving for an audit: it repairs stray quotes, accep
 its own, so that a damaged line can never swallow the next.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,23 +38,23 @@ MISSING_TOKENS = (
 FAULTS = ("bad_shape", "bad_number", "no_order_id")
 OUTCOMES = ("skipped", *FAULTS, "accepted")
 
-_HEADER_START = "order_id,"
-
 # Possessive quantifiers keep very long fields from backtracking or overflowing the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ORDER_FIELDS) - 1}}}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
 def _fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if its quotes do not make a whole record."""
+    """The line's fields, still quoted; null if it has a quote where none may stand."""
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
 
 
-def _unquoted(place: int) -> str:
-    field = f"get(fields, {place})"
+def _unquoted(name: str, header: Sequence[str]) -> str:
+    if name not in header:
+        return "string(NULL)"
+    field = f"get(fields, {header.index(name)})"
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if(startswith({field}, '"'), {inner}, {field})"""
 
@@ -64,19 +66,23 @@ def _is_bad_number(name: str, kind: str) -> str:
     return f"{name} NOT RLIKE r'{_INTEGER}' OR ({name} IS NOT NULL AND {value} IS NULL)"
 
 
-def _outcome() -> Column:
+def _outcome(header: Sequence[str]) -> Column:
+    line = F.col("line")
     bad_numbers = (_is_bad_number(n, kind) for n, kind in ORDER_FIELDS.items() if kind != "string")
-    return F.expr(
-        f"""CASE WHEN line = '' OR startswith(line, '{_HEADER_START}') THEN 'skipped'
-                 WHEN n_fields IS DISTINCT FROM {len(ORDER_FIELDS)} THEN 'bad_shape'
-                 WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
-                 WHEN order_id IS NULL THEN 'no_order_id'
-                 ELSE 'accepted' END"""
+    return (
+        F.when((line == "") | line.startswith(f"{header[0]},"), "skipped")
+        .when(F.expr(f"n_fields IS DISTINCT FROM {len(header)}"), "bad_shape")
+        .when(F.expr(" OR ".join(bad_numbers)), "bad_number")
+        .when(F.isnull("order_id"), "no_order_id")
+        .otherwise("accepted")
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its ``outcome`` and its fields as text, with missing values null."""
+def judge_lines(lines: DataFrame, header: Sequence[str] = tuple(ORDER_FIELDS)) -> DataFrame:
+    """Give every line its ``outcome`` and its fields as text, with missing values null.
+
+    ``header`` names the fields of a line, for exports that have other ones or another order.
+    """
     source = ("seq", "file_name", "line")
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
     texts = (
@@ -84,7 +90,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *source,
             "array_size(fields) AS n_fields",
-            *(f"{_unquoted(place)} AS {name}" for place, name in enumerate(ORDER_FIELDS)),
+            *(f"{_unquoted(name, header)} AS {name}" for name in ORDER_FIELDS),
         )
         .selectExpr(
             *source, "n_fields", *(f"if({n} IN ({tokens}), NULL, {n}) AS {n}" for n in ORDER_FIELDS)
@@ -92,7 +98,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     # A filter cannot sink below a generator. If it could, it would split the line anew for every
     # field that it tests.
-    return texts.withColumn("outcome", F.explode(F.array(_outcome())))
+    return texts.withColumn("outcome", F.explode(F.array(_outcome(header))))
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where, how far, when and how busy: the features of an order that need no delivery history."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from doorstep.functions import grid
 from doorstep.functions.times import calendar_columns
 from doorstep.operators.skew import look_up
 
+# Features that count the orders, the row's own included, with the same quarter hour and key.
+WINDOW_COUNTS = {"demand_density": "zone", "courier_load": "delivery_user_id"}
+
 
 def with_place_and_time(orders: DataFrame) -> DataFrame:
     """Add zone, block, pickup distance and calendar columns, all from the order's own row."""
@@ -42,24 +47,20 @@ def window_counts(orders: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def _with_window_count(orders: DataFrame, key: str, name: str) -> DataFrame:
-    # Most windows hold one order. Leaving those out makes the joined table several times smaller.
-    shared = window_counts(orders, key, name).where(F.col(name) > 1)
-    alone = F.when(F.col(key).isNotNull() & F.col("time_window").isNotNull(), 1)
-    joined = look_up(orders, shared.withColumn("key_rows", F.col(name)), [key, "time_window"])
-    return joined.select(*orders.columns, F.coalesce(name, alone).alias(name))
-
-
-def with_demand_density(orders: DataFrame) -> DataFrame:
-    """Add ``demand_density``: the orders in the same zone and quarter hour, itself included."""
-    return _with_window_count(orders, "zone", "demand_density")
-
-
-def with_courier_load(orders: DataFrame) -> DataFrame:
-    """Add ``courier_load``: the orders that its courier took over in the same quarter hour."""
-    return _with_window_count(orders, "delivery_user_id", "courier_load")
+def with_window_counts(orders: DataFrame, names: Iterable[str] = WINDOW_COUNTS) -> DataFrame:
+    """Add those of the named :data:`WINDOW_COUNTS` that ``orders`` does not have yet."""
+    counted = orders
+    for name in (name for name in names if name not in orders.columns):
+        key = WINDOW_COUNTS[name]
+        # Most windows hold one order. Without those the joined table is several times smaller.
+        shared = window_counts(orders, key, name).where(f"{name} > 1")
+        alone = f"if({key} IS NULL OR time_window IS NULL, NULL, 1)"
+        counted = look_up(
+            counted, shared.selectExpr("*", f"{name} AS key_rows"), [key, "time_window"]
+        ).selectExpr(*counted.columns, f"nvl({name}, {alone}) AS {name}")
+    return counted
 
 
 def order_features(clean: DataFrame) -> DataFrame:
     """The feature table: clean orders with their place, time and demand density."""
-    return with_demand_density(with_place_and_time(clean))
+    return with_window_counts(with_place_and_time(clean), ["demand_density"])

@@ -9,8 +9,8 @@ from doorstep.functions.grid import finite
 from doorstep.functions.times import parse_export_time
 from doorstep.operators import assignment
 from doorstep.operators.cleaning import with_city, with_finite_coordinates
-from doorstep.operators.features import with_demand_density, with_place_and_time
-from doorstep.operators.model_inputs import FEATURES, History, with_model_features
+from doorstep.operators.features import with_place_and_time
+from doorstep.operators.model_inputs import FEATURES, History
 from doorstep.operators.pricing import COST_COLUMNS, price_pairs
 from doorstep.operators.scoring import TreeModel, with_predictions
 from doorstep.operators.skew import first_rows, look_up, spread
@@ -42,13 +42,8 @@ def waiting_orders(open_orders: DataFrame, city_labels: DataFrame) -> DataFrame:
     )
 
 
-def waiting_frame(waiting: DataFrame, history: History) -> DataFrame:
-    """All model features: density and load count waiting orders, the means come from history."""
-    return with_model_features(with_demand_density(waiting), history)
-
-
 def estimates(frame: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
-    """The delivery-time band of every order in a :func:`waiting_frame`."""
+    """The delivery-time band of every waiting order, given its model features in ``frame``."""
     return with_predictions(frame, models).select("order_id", "round_id", "zone", *models)
 
 
@@ -99,7 +94,7 @@ def _pair_up(orders: DataFrame, couriers: DataFrame, sizes: DataFrame) -> DataFr
 def round_cost_matrix(
     frame: DataFrame, reports: DataFrame, history: History, model: TreeModel
 ) -> DataFrame:
-    """Every order of a :func:`waiting_frame` priced against every free courier of its round."""
+    """Every waiting order in ``frame`` priced against every free courier of its round."""
     orders = checkpoint(
         frame.where("zone IS NOT NULL").select(
             "round_id", "order_id", "zone", "poi_lng", "poi_lat", *FEATURES

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.draws import is_test_order
-from doorstep.functions.stats import mean_duration
-from doorstep.functions.times import hour_on_circle
-from doorstep.operators.features import with_courier_load
+from doorstep.functions.times import hour_on_circle, whole_seconds
+from doorstep.operators.features import with_window_counts
 from doorstep.operators.skew import look_up
+from doorstep.sources.scratch import materialise
 
 # The model features, in the order in which saved trees number them.
 FEATURES = (
@@ -31,6 +31,23 @@ COURIER_FEATURES = ("courier_load", "courier_avg_min")
 UNKNOWN_CITY = -1
 
 
+def courier_visits(orders: DataFrame, counts: Column | None = None) -> DataFrame:
+    """Orders and summed seconds per courier, zone and city, from one pass and stored.
+
+    Couriers keep to a few zones, so this is far smaller than ``orders``. With ``counts``, only
+    the durations of those rows are summed.
+    """
+    seconds = whole_seconds(F.col("delivery_minutes"))
+    timed = orders.withColumn("seconds", seconds if counts is None else F.when(counts, seconds))
+    return materialise(
+        timed.groupBy("delivery_user_id", "zone", "city").agg(
+            F.expr("count(*) AS n_orders"),
+            F.expr("count(seconds) AS timed_orders"),
+            F.expr("sum(seconds) AS seconds"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class History:
     """What past deliveries say about couriers, zones and cities."""
@@ -43,20 +60,24 @@ class History:
     @classmethod
     def of(cls, orders: DataFrame, counts: Column | None = None) -> "History":
         """Summarise ``orders``. With ``counts``, only the durations of those rows enter a mean."""
-        minutes = F.col("delivery_minutes")
-        mean = mean_duration(minutes if counts is None else F.when(counts, minutes))
+        return cls.from_visits(courier_visits(orders, counts))
+
+    @classmethod
+    def from_visits(cls, visits: DataFrame) -> "History":
+        """Roll :func:`courier_visits` up to couriers, zones, cities and the whole."""
+        mean = F.expr("try_divide(sum(seconds), 60 * sum(timed_orders))")
 
         def per(key: str, *figures: Column) -> DataFrame:
-            known = orders.where(f"{key} IS NOT NULL")
-            return known.groupBy(key).agg(F.expr("count(*) AS key_rows"), *figures)
+            known = visits.where(f"{key} IS NOT NULL")
+            return known.groupBy(key).agg(F.expr("sum(n_orders) AS key_rows"), *figures)
 
         # The unpartitioned window sees one row per city, not the orders.
-        city_code = F.row_number().over(Window.orderBy("city")) - 1
+        city_code = F.expr("row_number() OVER (ORDER BY city) - 1")
         return cls(
             couriers=per("delivery_user_id", mean.alias("courier_avg_min")),
             zones=per("zone", mean.alias("zone_avg_min")),
             cities=per("city").withColumn("city_code", city_code),
-            overall=orders.agg(mean.alias("avg_minutes")),
+            overall=visits.agg(mean.alias("avg_minutes")),
         )
 
     def with_courier_mean(self, rows: DataFrame, spread_by: str = "order_id") -> DataFrame:
@@ -83,8 +104,8 @@ class History:
 
 
 def with_model_features(features: DataFrame, history: History) -> DataFrame:
-    """Complete rows of the feature table to all eleven model features."""
-    return history.with_means(history.with_codes(with_courier_load(features)))
+    """Complete orders that have at least their place and time to all eleven model features."""
+    return history.with_means(history.with_codes(with_window_counts(features)))
 
 
 def with_split(orders: DataFrame) -> DataFrame:

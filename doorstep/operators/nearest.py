@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.grid import cell_index, finite, length, travel_minutes
 from doorstep.functions.times import parse_export_time, quarter_hour
-from doorstep.operators.areas import ZONE, to_neighbours
+from doorstep.operators.areas import ZONE, distinct_over_areas, to_neighbours
 from doorstep.operators.live_dispatch import located_reports
 from doorstep.operators.reports import union_all
 from doorstep.operators.skew import look_up
@@ -34,8 +34,9 @@ def _cell_columns(moment: Column, lng: Column, lat: Column) -> dict[str, Column]
 def _couriers_around(orders: DataFrame, reports: DataFrame) -> DataFrame:
     """The distinct couriers near each zone and quarter hour that has orders."""
     cells = orders.groupBy(*_CELL).agg(F.count("*").alias("key_rows"))
-    sightings = to_neighbours(reports.select(*_CELL, "delivery_user_id").distinct(), NEAR_RADIUS)
-    counts = sightings.groupBy(*_CELL).agg(F.count_distinct("delivery_user_id").alias("couriers"))
+    counts = distinct_over_areas(
+        reports, NEAR_RADIUS, ["delivery_user_id"], "couriers", keys=["time_window"]
+    )
     return cells.join(counts, _CELL)
 
 

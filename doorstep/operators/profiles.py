@@ -1,44 +1,52 @@
 """Demand and delivery times by zone, courier and hour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.grid import zone_numbers
 from doorstep.functions.stats import duration_quantiles, mean_duration, quantile_columns, ratio
 from doorstep.operators.batches import BATCH_ROWS
 from doorstep.operators.features import window_counts
-from doorstep.operators.model_inputs import History
+from doorstep.operators.model_inputs import History, courier_visits
 from doorstep.operators.selection import exact_quantiles
 from doorstep.operators.skew import first_rows
 
 TOP_WINDOWS = 20
 
 
-def feature_totals(features: DataFrame) -> DataFrame:
-    """The figures of :func:`feature_summary` that one aggregation can give."""
+def zone_totals(features: DataFrame) -> DataFrame:
+    """One row: orders, distinct zones and blocks, orders per zone and the rush-hour share."""
     return features.agg(
         F.count("*").alias("n_orders"),
         F.count_distinct("zone").alias("zones"),
         F.count_distinct("zone_fine").alias("fine_zones"),
-        F.avg("demand_density").alias("density_mean"),
-        F.max("demand_density").alias("density_max"),
         F.avg("is_rush").alias("rush_share"),
     ).withColumn("orders_per_zone", ratio("n_orders", "zones"))
 
 
+def _density_figures(features: DataFrame) -> Column:
+    """Mean, median and maximum of the demand density, with each order counting once."""
+    if "demand_density" in features.columns:
+        densities = features.selectExpr("demand_density AS density", "1 AS orders").dropna()
+    else:
+        densities = window_counts(features, "zone", "density").withColumn("orders", F.col("density"))
+    # k different densities take at least k * k / 2 orders, so percentile has few values to keep.
+    figures = """struct(sum(double(density) * orders) / sum(orders) AS density_mean,
+                        percentile(density, 0.5, orders) AS density_median,
+                        max(density) AS density_max)"""
+    return densities.selectExpr(figures).scalar()
+
+
 def feature_summary(features: DataFrame) -> DataFrame:
     """Sanity figures for the feature table: zones, demand density, distance and rush share."""
     dist_median, dist_p90 = exact_quantiles(features, "dist_m", [0.5, 0.9])
-    # k different densities take at least k * k / 2 orders, so percentile has few values to keep.
-    density_median = features.agg(F.percentile("demand_density", 0.5)).scalar()
-    return feature_totals(features).select(
+    totals = zone_totals(features).withColumn("density", _density_figures(features))
+    return totals.select(
         "n_orders",
         "zones",
         "fine_zones",
         "orders_per_zone",
-        "density_mean",
-        density_median.alias("density_median"),
-        "density_max",
+        "density.*",
         F.lit(dist_median).cast("double").alias("dist_median"),
         F.lit(dist_p90).cast("double").alias("dist_p90"),
         "rush_share",
@@ -105,14 +113,14 @@ def courier_profile(orders: DataFrame) -> DataFrame:
     loads = (
         window_counts(carried, courier, "load").groupBy(courier).agg(F.max("load").alias("max_load"))
     )
-    visits = carried.groupBy(courier, "zone").agg(F.count("*").alias("visits"))
+    visits = courier_visits(orders)
     ground = (
-        History.of(orders)
-        .with_zone_mean(visits, spread_by=courier)
+        History.from_visits(visits)
+        .with_zone_mean(visits.where(f"{courier} IS NOT NULL"), spread_by=courier)
         .groupBy(courier)
         .agg(
-            F.count("zone").alias("zones"),
-            F.expr("sum(visits * zone_avg_min) / sum(visits) AS usual_minutes"),
+            F.count_distinct("zone").alias("zones"),
+            F.expr("sum(n_orders * zone_avg_min) / sum(n_orders) AS usual_minutes"),
         )
     )
     profile = times.join(days, courier).join(loads, courier).join(ground, courier)

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorstep.sources.scratch import checkpoint
+
+# A lookup table of up to this many rows, some tens of megabytes, is broadcast.
+MAX_BROADCAST_ROWS = 500_000
+
 # A key with more rows than SLICE_ROWS is cut into slices of about that size, or into MAX_SLICES.
 SLICE_ROWS = 5_000
 MAX_SLICES = 20_000
@@ -19,29 +24,18 @@ def slices_for(row_count: Column) -> Column:
     return F.least(F.greatest(F.ceil(row_count / SLICE_ROWS), F.lit(1)), F.lit(MAX_SLICES))
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts by itself; negative if it never should."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread_by: Sequence[str] = ("order_id",),
-    how: str = "left",
-) -> DataFrame:
-    """Join a ``table`` of per-key values to ``rows`` without giving a hot key to one task.
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    A small table is broadcast and the rows stay where they are. Otherwise the rows of a hot key
-    are salted by ``spread_by``, and only that key's values are copied, once per salt; adaptive
-    execution cannot do this itself, as it does not split a join with an aggregate. ``table``
-    says in a column ``key_rows`` roughly how many rows have the key.
-    """
-    if _will_be_broadcast(table):
-        return rows.join(table.drop("key_rows"), list(keys), how)
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
     slices = slices_for(F.col("key_rows"))
     hot_keys = (
         table.where(f"key_rows > {SLICE_ROWS}")
@@ -52,11 +46,35 @@ def look_up(
     # Rows with a null key match nothing, so they may go anywhere.
     no_key = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = F.pmod(F.xxhash64(*spread_by), F.expr(f"if({no_key}, {MAX_SLICES}, nvl(salts, 1))"))
-    salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("salt", salt)
+    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("salt", salt)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("key_rows")
     return salted.join(copies, [*keys, "salt"], how).drop("salt", "salts")
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str] = ("order_id",),
+    how: str = "left",
+) -> DataFrame:
+    """Join a narrow ``table``, one row per key, to ``rows`` without giving a hot key to one task.
+
+    A table that is small, by Spark's estimate or once computed and counted, is broadcast and the
+    rows stay where they are. Otherwise the rows of a hot key are salted by ``spread_by``, and only
+    that key's values are copied, once per salt. For that, ``table`` says in a column ``key_rows``
+    roughly how many rows have the key.
+    """
+    limit = _broadcast_limit(table.sparkSession)
+    if _estimated_bytes(table) <= limit:
+        return rows.join(table.drop("key_rows"), list(keys), how)
+    computed = checkpoint(table)
+    if limit >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(computed.drop("key_rows")), list(keys), how)
+    return _salted_join(rows, computed, list(keys), spread_by, how)
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,25 +93,29 @@ def first_rows(
     return kept if place else kept.drop(name)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``place``: each row's position from 0 among the rows of its key.
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: Column, key_rows: Column
+) -> DataFrame:
+    """Add ``place``: each row's position from 0 among the rows of its key, which is not null.
 
-    ``rows`` has a column ``slice`` that never falls along ``order``. Slices are sorted apart from
-    each other and only their sizes meet, so no task sorts a whole key. Keys must not be null.
+    A key with many ``key_rows`` is cut into slices by ``fraction``, a number in [0, 1) that never
+    falls along ``order``. Slices are sorted apart from each other and only their sizes meet, so
+    no task sorts a whole hot key.
     """
-    slice_keys = [*keys, "slice"]
-    up_to_slice = Window.partitionBy(*keys).orderBy("slice")
+    slices, slice_keys = slices_for(key_rows), [*keys, "slice"]
+    sliced = rows.withColumn("slice", F.floor(fraction * slices))
+    up_to_slice = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice"))
     offsets = (
-        rows.groupBy(*slice_keys)
+        sliced.where(slices > 1)
+        .groupBy(*slice_keys)
         .count()
-        .select(*slice_keys, (F.sum("count").over(up_to_slice) - F.col("count")).alias("offset"))
-        .where(F.col("offset") > 0)
+        .select(*slice_keys, (up_to_slice - F.col("count")).alias("offset"))
     )
-    within_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order)) - 1
+    within_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
     return (
-        rows.withColumn("place", within_slice)
+        sliced.withColumn("place", within_slice)
         .join(offsets, slice_keys, "left")
-        .withColumn("place", F.col("place") + F.coalesce("offset", F.lit(0)))
+        .withColumn("place", F.expr("nvl(offset, 0) + place - 1"))
         .drop("slice", "offset")
     )
 
@@ -103,7 +125,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` over all shuffle partitions, ahead of work that is costly per row.
 
     Adaptive execution sizes partitions by their bytes and would merge these into too few tasks.

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from doorstep.functions.stats import ratio, without_noise
 from doorstep.functions.times import epoch_seconds, from_epoch_seconds, whole_seconds
 from doorstep.kernels import queues
-from doorstep.operators.areas import AREA_RADIUS, ZONE, copy_to_areas, to_neighbours
+from doorstep.operators.areas import AREA_RADIUS, ZONE, copy_to_areas, distinct_over_areas
 from doorstep.operators.skew import spread
 
 # The staffing levels that are tried, and how far above the best time a level still is efficient.
@@ -114,12 +114,8 @@ def staffing_by_hour(orders: DataFrame) -> DataFrame:
 def area_staffing_levels(peak: DataFrame) -> DataFrame:
     """The efficient level of the area around every zone, next to the couriers seen there."""
     levels = staffing_levels(copy_to_areas(peak, ["order_id"]), ZONE)
-    visits = peak.select(*ZONE, F.to_date("receipt_dt").alias("day"), "delivery_user_id").distinct()
-    seen = (
-        to_neighbours(visits, AREA_RADIUS)
-        .groupBy(*ZONE)
-        .agg(F.count_distinct("day", "delivery_user_id").alias("courier_days"))
-    )
+    dated = peak.withColumn("day", F.to_date("receipt_dt"))
+    seen = distinct_over_areas(dated, AREA_RADIUS, ["day", "delivery_user_id"], "courier_days")
     return levels.join(seen, list(ZONE)).select(
         *ZONE,
         F.col("n_orders").alias("area_orders"),

@@ -12,6 +12,7 @@ from doorstep.concurrency import run_together
 from doorstep.functions.draws import BUCKETS, is_test_order, split_bucket
 from doorstep.functions.stats import QUANTILES, pinball_loss
 from doorstep.operators.evaluation import evaluate
+from doorstep.operators.features import with_window_counts
 from doorstep.operators.model_inputs import FEATURES, HISTORY_FEATURES, model_frame
 from doorstep.operators.reports import union_all
 from doorstep.operators.training import (
@@ -51,7 +52,8 @@ def _test_fold(features: DataFrame, fold: int, settings: ForestSettings) -> Data
 
 def cross_validate(features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Error and coverage on each fold, with models and history means from the other folds."""
-    folds = (partial(_test_fold, features, fold, settings) for fold in range(FOLDS))
+    counted = materialise(with_window_counts(features))
+    folds = (partial(_test_fold, counted, fold, settings) for fold in range(FOLDS))
     return union_all(run_together(features.sparkSession, *folds)).select(
         "fold", "train_rows", "test_rows", "baseline_mae", "mae", "p10_coverage", "p90_coverage"
     )
@@ -100,7 +102,8 @@ def search_settings(
 
     The validation orders are a quarter of the train orders. Test orders play no part at all.
     """
-    frame = training_frame(features.where(~is_test_order(F.col("order_id"))), _fold() == 1)
+    train = materialise(with_window_counts(features).where(~is_test_order(F.col("order_id"))))
+    frame = training_frame(train, _fold() == 1)
     forests = (
         ForestSettings(trees=max(tree_counts), depth=depth, row_share=row_share)
         for depth, row_share in product(depths, row_shares)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.concurrency import run_together
 from doorstep.operators import audit, cleaning, export_lines
-from doorstep.plans.orders import CLEAN_TABLE, read_clean
-from doorstep.sources.inputs import read_input, require_columns
+from doorstep.plans.orders import CLEAN_TABLE, copy_placed, read_clean
+from doorstep.sources.inputs import read_input, read_lines, require_columns
 from doorstep.sources.scratch import checkpoint
 from doorstep.sources.store import Store
 
@@ -35,12 +35,12 @@ def read_order_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the lines of the CSV exports into typed order rows, setting malformed lines aside."""
-    return ingest_stage(Store(spark, output_dir), read_input(spark, input_dir, "export_lines"))
+    return ingest_stage(Store(spark, output_dir), read_lines(spark, input_dir))
 
 
 def order_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each export file's accepted, skipped and rejected lines, to find damaged files."""
-    judged = export_lines.judge_lines(read_input(spark, input_dir, "export_lines"))
+    judged = export_lines.judge_lines(read_lines(spark, input_dir))
     return export_lines.outcomes_per_file(judged)
 
 
@@ -50,7 +50,7 @@ def clean_order_files(
     """Go from CSV export lines all the way to the clean table and its audit report."""
     store = Store(spark, output_dir)
     city_labels = read_input(spark, input_dir, "city_labels")
-    raw = ingest_stage(store, read_input(spark, input_dir, "export_lines"))
+    raw = ingest_stage(store, read_lines(spark, input_dir))
     return clean_stage(store, raw, city_labels)
 
 
@@ -60,6 +60,12 @@ def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return clean_stage(Store(spark, output_dir), raw, read_input(spark, input_dir, "city_labels"))
 
 
+def audit_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit an export without publishing it: missing values, losses, durations and cities."""
+    clean = copy_placed(spark, input_dir, "city", "delivery_minutes")
+    return audit.audit_report(read_input(spark, input_dir, "raw_deliveries"), clean)
+
+
 def missing_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how much of each raw column is missing, and flag the columns that are empty."""
     return audit.missing_rates(read_input(spark, input_dir, "raw_deliveries"))

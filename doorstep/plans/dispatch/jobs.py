@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.operators import assignment, batches, gains, live_dispatch, nearest
 from doorstep.operators.batches import AREA_BATCH, SAMPLED_BATCH, ZONE_BATCH
-from doorstep.operators.model_inputs import scoring_frame
+from doorstep.operators.model_inputs import scoring_frame, with_model_features
 from doorstep.operators.pricing import batch_cost_matrix
 from doorstep.operators.scoring import load_median_model
 from doorstep.plans.orders import (
@@ -126,7 +126,7 @@ def _round_costs(spark: SparkSession, input_dir: str, waiting: DataFrame) -> Dat
     model = load_median_model(read_input(spark, input_dir, "eta_trees"))
     reports = read_input(spark, input_dir, "courier_reports")
     history = read_history(spark, input_dir)
-    frame = live_dispatch.waiting_frame(waiting, history)
+    frame = with_model_features(waiting, history)
     return live_dispatch.round_cost_matrix(frame, reports, history, model)
 
 

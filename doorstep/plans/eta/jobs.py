@@ -4,9 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.stats import QUANTILES
 from doorstep.operators import empirical, evaluation, importance, live_dispatch
-from doorstep.operators.model_inputs import model_frame, scoring_frame, with_split
+from doorstep.operators.model_inputs import (
+    model_frame,
+    scoring_frame,
+    with_model_features,
+    with_split,
+)
 from doorstep.operators.scoring import load_median_model, load_models, with_predictions
-from doorstep.plans.orders import copy_placed, read_features, read_history, read_waiting
+from doorstep.plans.orders import (
+    copy_placed,
+    read_features,
+    read_history,
+    read_placed,
+    read_waiting,
+)
 from doorstep.sources.inputs import read_input
 from doorstep.sources.scratch import checkpoint
 from doorstep.sources.store import Store
@@ -30,9 +41,11 @@ def importance_stage(store: Store, trees: DataFrame) -> DataFrame:
     return store.replace("reports/importance", importance.gain_importance(trees))
 
 
-def band_stage(store: Store, features: DataFrame) -> DataFrame:
-    """Publish the train orders' empirical bands, against which live deliveries are watched."""
-    train = with_split(features).where("NOT is_test")
+def stored_bands(store: Store, input_dir: str) -> DataFrame:
+    """The empirical bands kept in ``store``, made from the input's train orders the first time."""
+    if store.has(BAND_TABLE):
+        return store.read(BAND_TABLE)
+    train = with_split(read_placed(store.spark, input_dir)).where("NOT is_test")
     return store.replace(BAND_TABLE, empirical.fit_bands(train))
 
 
@@ -121,5 +134,5 @@ def open_order_eta(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Give every order that waits for dispatch a delivery-time band, and publish the table."""
     models = load_models(read_input(spark, input_dir, "eta_trees"))
     waiting = read_waiting(spark, input_dir)
-    frame = live_dispatch.waiting_frame(waiting, read_history(spark, input_dir))
+    frame = with_model_features(waiting, read_history(spark, input_dir))
     return Store(spark, output_dir).replace("estimates", live_dispatch.estimates(frame, models))

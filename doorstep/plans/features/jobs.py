@@ -35,9 +35,8 @@ def order_features(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def feature_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give sanity figures for the features: zones, demand density, distance and rush share."""
-    columns = ("order_id", "zone", "zone_fine", "dist_m", "is_rush", "time_window")
-    orders = features.with_demand_density(copy_placed(spark, input_dir, *columns))
-    return profiles.feature_summary(orders)
+    columns = ("zone", "zone_fine", "dist_m", "is_rush", "time_window")
+    return profiles.feature_summary(copy_placed(spark, input_dir, *columns))
 
 
 def zone_window_counts(spark: SparkSession, input_dir: str) -> DataFrame:

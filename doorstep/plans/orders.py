@@ -17,8 +17,19 @@ CLEAN_TABLE = "clean_orders"
 FEATURE_TABLE = "order_features"
 MODEL_TABLE = "eta_trees"
 
-_HISTORY_SOURCES = ("city", "delivery_user_id", "zone", "delivery_minutes")
-_FEATURE_SOURCES = ("dist_m", "hour", "dayofweek", "is_weekend", "is_rush", "time_window")
+_MODEL_SOURCES = (
+    "order_id",
+    "city",
+    "delivery_user_id",
+    "zone",
+    "delivery_minutes",
+    "dist_m",
+    "hour",
+    "dayofweek",
+    "is_weekend",
+    "is_rush",
+    "time_window",
+)
 
 
 def read_clean(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,9 +49,8 @@ def copy_placed(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame
 
 
 def read_features(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame:
-    """The columns of the feature table from which model features are made, and ``extra``."""
-    columns = ("order_id", *_HISTORY_SOURCES, *_FEATURE_SOURCES, *extra)
-    return features.with_demand_density(copy_placed(spark, input_dir, *columns))
+    """A stored copy of the columns from which the model features are made, and of ``extra``."""
+    return copy_placed(spark, input_dir, *_MODEL_SOURCES, *extra)
 
 
 def read_waiting(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,21 +61,20 @@ def read_waiting(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_history(spark: SparkSession, input_dir: str) -> History:
     """The delivery history of all clean orders."""
-    return History.of(copy_placed(spark, input_dir, *_HISTORY_SOURCES))
+    return History.of(read_placed(spark, input_dir))
 
 
-def save_history(store: Store, history: History) -> History:
-    """Store ``history`` for the jobs that score orders as they arrive; return it as stored."""
-    writes = (
-        partial(store.replace, f"history/{part.name}", getattr(history, part.name))
-        for part in fields(History)
-    )
-    return History(*run_together(store.spark, *writes))
-
+def stored_history(store: Store, input_dir: str) -> History:
+    """The history kept in ``store``, made from the input the first time it is asked for.
 
-def load_history(store: Store) -> History:
-    """The history that :func:`save_history` stored."""
-    return History(*(store.read(f"history/{part.name}") for part in fields(History)))
+    A stream that is restarted thus goes on scoring with the history that it began with.
+    """
+    tables = {part.name: f"history/{part.name}" for part in fields(History)}
+    if all(map(store.has, tables.values())):
+        return History(*map(store.read, tables.values()))
+    history = read_history(store.spark, input_dir)
+    writes = (partial(store.replace, name, getattr(history, part)) for part, name in tables.items())
+    return History(*run_together(store.spark, *writes))
 
 
 def store_with_features(spark: SparkSession, input_dir: str, output_dir: str | None) -> Store:

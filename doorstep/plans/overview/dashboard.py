@@ -26,7 +26,7 @@ def headline_figures(raw: DataFrame, features: DataFrame, trees: DataFrame) -> D
     sections = run_together(
         raw.sparkSession,
         lambda: _figures(audit.cleaning_funnel(raw), "raw_rows", "clean_rows", "retention"),
-        lambda: _figures(profiles.feature_totals(features), "zones", "orders_per_zone"),
+        lambda: _figures(profiles.zone_totals(features), "zones", "orders_per_zone"),
         lambda: _figures(audit.duration_summary(features), "p10_minutes", "p90_minutes"),
         lambda: _figures(
             held_out_metrics(features, trees),
@@ -59,5 +59,6 @@ def dashboard_figures(
     """Publish the headline figures of every stage as one table for the results dashboard."""
     raw = read_input(spark, input_dir, "raw_deliveries")
     trees = read_input(spark, input_dir, "eta_trees")
-    features = read_features(spark, input_dir, "poi_lng", "poi_lat", "zone_fine", "receipt_dt", "ds")
+    extra = ("poi_lng", "poi_lat", "zone_fine", "receipt_dt", "ds")
+    features = read_features(spark, input_dir, *extra)
     return Store(spark, output_dir).replace("dashboard", headline_figures(raw, features, trees))

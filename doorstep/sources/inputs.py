@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.errors import MissingColumnError, MissingTableError
 from doorstep.sources import folders
 from doorstep.sources.schemas import OPTIONAL_FIELDS, TABLES, schema_of
+from doorstep.sources.text_files import read_export_lines
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
@@ -33,6 +34,13 @@ def read_input(
     return require_columns(spark.read.parquet(path), required, table)
 
 
+def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The export lines: the CSV files in ``<input_dir>/exports``, or else the table of them."""
+    if folders.exists(spark, f"{input_dir}/exports"):
+        return read_export_lines(spark, f"{input_dir}/exports")
+    return read_input(spark, input_dir, "export_lines")
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import live_dispatch
-from doorstep.operators.model_inputs import History
+from doorstep.operators.model_inputs import History, with_model_features
 from doorstep.operators.reports import union_all
 from doorstep.operators.scoring import TreeModel
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
@@ -44,8 +44,8 @@ def _affected(peers: DataFrame, arrivals: DataFrame) -> DataFrame:
 def open_order_eta(
     open_orders: DataFrame,
     city_labels: DataFrame,
-    history: History,
     models: Mapping[str, TreeModel],
+    history: History,
     store: Store,
 ) -> StreamJob:
     """Give each order a band on arrival, and revise it when later orders crowd it."""
@@ -56,7 +56,7 @@ def open_order_eta(
     def store_batch(batch: DataFrame, number: int) -> None:
         arrivals = waiting.add(number, batch)
         peers = _with_peers(arrivals, waiting.read())
-        frame = live_dispatch.waiting_frame(peers, history)
+        frame = with_model_features(peers, history)
         changed = _sharing(frame, _affected(peers, arrivals), "order_id")
         estimates.add(number, live_dispatch.estimates(changed, models))
 
@@ -67,8 +67,8 @@ def round_dispatch(
     open_orders: DataFrame,
     courier_reports: DataFrame,
     city_labels: DataFrame,
-    history: History,
     model: TreeModel,
+    history: History,
     store: Store,
 ) -> StreamJob:
     """Keep every dispatch round's optimal plan current, and a summary row for each round.
@@ -87,7 +87,7 @@ def round_dispatch(
     def replan(rounds: DataFrame, number: int) -> None:
         members = checkpoint(_sharing(waiting.read(), rounds, "round_id"))
         offers = _sharing(reports.read(), rounds, "round_id")
-        frame = live_dispatch.waiting_frame(_with_peers(members, waiting.read()), history)
+        frame = with_model_features(_with_peers(members, waiting.read()), history)
         costs = live_dispatch.round_cost_matrix(
             _sharing(frame, rounds, "round_id"), offers, history, model
         )

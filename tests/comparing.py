@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from doorstep import statements
+from tests import brute_force
 from tests.made_up import INPUT_TABLES
 
 
@@ -63,3 +64,11 @@ def assert_as_stated(result: DataFrame, input_dir: str, name: str):
     expected = stated(input_dir, name)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
+
+
+def round_matrices(input_dir: str) -> dict[int, brute_force.Matrix]:
+    """The stated cost matrix of every dispatch round that has open orders."""
+    priced = stated(input_dir, "round_cost_matrix").select("* EXCLUDE (eta_minutes, travel_minutes)")
+    orders = stated(input_dir, "open_order_eta").select("round_id, order_id, NULL, NULL")
+    names = ["batch_id", "i", "j", "cost"]
+    return brute_force.matrices(dict(zip(names, row)) for row in priced.union(orders).fetchall())

@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from doorstep.operators import selection, skew
+from doorstep.operators.cleaning import clean_orders
+from doorstep.operators.features import with_place_and_time
 from doorstep.session import build_session
+from doorstep.sources import folders
+from doorstep.sources.schemas import schema_of
 from tests import made_up
 
 
@@ -47,3 +52,59 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All input tables, without a single row."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame with the declared columns of an input table from rows given as dicts."""
+    return lambda name, rows: spark.createDataFrame(made_up.arrow_table(name, rows), schema_of(name))
+
+
+@pytest.fixture
+def placed(table):
+    """Makes clean orders with their place and time columns from raw rows given as dicts."""
+    return lambda rows: with_place_and_time(
+        clean_orders(table("raw_deliveries", rows), table("city_labels", []))
+    )
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(settings, monkeypatch):
+    """Makes small tables take the paths meant for large ones: no broadcasts, many hot keys."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"})
+    monkeypatch.setattr(skew, "SLICE_ROWS", 7)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    monkeypatch.setattr(selection, "SORTABLE_VALUES", 5)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Makes the first attempt to publish a folder whose path ends with ``suffix`` fail."""
+
+    def arm(suffix: str) -> None:
+        rename, armed = folders.rename, [True]
+
+        def failing(spark, source, target):
+            if target.endswith(suffix) and armed:
+                armed.clear()
+                raise OSError("made-up failure")
+            rename(spark, source, target)
+
+        monkeypatch.setattr(folders, "rename", failing)
+
+    return arm

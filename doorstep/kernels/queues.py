@@ -1,22 +1,34 @@
 """Waiting times in a first-come-first-served queue (Kiefer and Wolfowitz, 1955)."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from heapq import heapreplace
 
 import numpy as np
 import pyarrow as pa
 
+_ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-def _serve(opens: list, arrivals: list[int], services: list[int], free_at: list[int]) -> list[int]:
-    """The waits of orders served in turn; ``free_at`` is a heap of when couriers come free."""
-    waits = []
-    for opens_shift, arrival, service in zip(opens, arrivals, services):
-        if opens_shift:
-            free_at[:] = [arrival] * len(free_at)
-        start = free_at[0] if free_at[0] > arrival else arrival
-        heapreplace(free_at, start + service)
-        waits.append(start - arrival)
-    return waits
+
+def _start_times(
+    arrivals: np.ndarray, services: np.ndarray, first_rows: np.ndarray, free_at: np.ndarray
+) -> np.ndarray:
+    """When each order gets a courier at each level, for shifts that begin at ``first_rows``.
+
+    ``free_at[shift, level]`` lists in ascending order when the couriers come free, and is brought
+    up to date. All shifts and levels take their first turn together, then their second, and so on.
+    """
+    sizes = np.diff(first_rows, append=len(arrivals))
+    longest_first = np.argsort(-sizes)
+    shifts_left = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max()))
+    first_rows, queues = first_rows[longest_first], free_at[longest_first]
+    starts = np.empty((len(arrivals), free_at.shape[1]), np.int64)
+    for turn, count in enumerate(shifts_left.tolist()):
+        rows, free = first_rows[:count] + turn, queues[:count]
+        starts[rows] = start = np.maximum(free[..., 0], arrivals[rows, None])
+        finish = (start + services[rows, None])[..., None]
+        # Drops the earliest moment and puts the new finish where it belongs among the others.
+        free[..., :-1] = np.minimum(np.maximum(free[..., :-1], finish), free[..., 1:])
+    free_at[longest_first] = queues
+    return starts
 
 
 def add_waits(
@@ -25,24 +37,20 @@ def add_waits(
     """Append one column of waits for each named number of ``couriers``.
 
     Rows come sorted by the integer ``shift`` columns and then in the order of service. They
-    stream through: only the couriers' heaps are carried from one record batch to the next.
+    stream through: only the last shift's couriers are carried from one record batch to the next.
     """
-    heaps = {name: [0] * count for name, count in couriers.items()}
-    last_shift = None
+    counts = np.array(list(couriers.values()))
+    all_free = np.where(np.arange(counts.max() + 1) < counts[:, None], _ALWAYS, _NEVER)
+    last_shift = carried = None
     for batch in (batch for batch in batches if batch.num_rows):
         shifts = np.column_stack([batch[key].to_numpy() for key in shift])
-        changes = (shifts[1:] != shifts[:-1]).any(axis=1)
-        opens = np.concatenate([[not np.array_equal(shifts[0], last_shift)], changes])
-        last_shift = shifts[-1]
-        orders = np.stack([opens, batch["arrival"].to_numpy(), batch["service"].to_numpy()])
-
-        # Nobody waits in a shift that has a courier for every order, so it need not be replayed.
-        shift_no = np.cumsum(opens)
-        shift_orders = np.bincount(shift_no)[shift_no]
-        may_be_longer = (shift_no == shift_no[0]) | (shift_no == shift_no[-1])
-        for name, free_at in heaps.items():
-            queued = may_be_longer | (shift_orders > len(free_at))
-            waits = np.zeros(batch.num_rows, np.int64)
-            waits[queued] = _serve(*orders[:, queued].tolist(), free_at)
-            batch = batch.append_column(name, pa.array(waits))
+        first_rows = np.flatnonzero(np.r_[True, (shifts[1:] != shifts[:-1]).any(axis=1)])
+        free_at = np.tile(all_free, (len(first_rows), 1, 1))
+        if np.array_equal(shifts[0], last_shift):
+            free_at[0] = carried
+        arrivals = batch["arrival"].to_numpy()
+        starts = _start_times(arrivals, batch["service"].to_numpy(), first_rows, free_at)
+        last_shift, carried = shifts[-1], free_at[-1]
+        for name, start in zip(couriers, starts.T):
+            batch = batch.append_column(name, pa.array(start - arrivals))
         yield batch

@@ -130,9 +130,10 @@ def area_order_counts(orders: DataFrame) -> DataFrame:
 
 def busiest_centres(zones: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``, the densest zones' busiest area, given the :func:`zone_counts`."""
-    candidates = first_rows(
-        zones, keys, [F.desc("n_orders"), *ZONE], CANDIDATE_CENTRES, place="candidate"
-    ).selectExpr(*keys, *ZONE, "candidate", "struct(zrow, zcol, n_orders AS centre_orders) AS centre")
+    densest = first_rows(zones, keys, [F.desc("n_orders"), *ZONE], CANDIDATE_CENTRES, "candidate")
+    candidates = densest.selectExpr(
+        *keys, *ZONE, "candidate", "struct(zrow, zcol, n_orders AS centre_orders) AS centre"
+    )
     areas = (
         to_neighbours(candidates, AREA_RADIUS)
         .join(zones, [*keys, *ZONE])

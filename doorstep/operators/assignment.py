@@ -60,7 +60,9 @@ def assign(cost_matrix: DataFrame, *methods: str) -> DataFrame:
         shrunk, oversize = _split_off_oversize(deduplicated)
         fitting = fitting.unionByName(shrunk)
     plans = _solve_in_tasks(fitting, methods)
-    return plans if oversize is None else plans.unionByName(large_assignment.assign(oversize, methods))
+    if oversize is None:
+        return plans
+    return plans.unionByName(large_assignment.assign(oversize, methods))
 
 
 def plan_totals(plans: DataFrame) -> DataFrame:
@@ -108,8 +110,9 @@ def gain_by_size(cost_matrix: DataFrame) -> DataFrame:
     widths = cost_matrix.groupBy("batch_id").agg(F.count_distinct("j").alias("n_couriers"))
     batches = plan_totals(assign(cost_matrix, "optimal", "greedy")).join(widths, "batch_id")
     compared = "FILTER (WHERE greedy_served = optimal_served AND optimal_served > 0)"
+    shape = [F.col(side).cast("int").alias(side) for side in ("n_orders", "n_couriers")]
     return (
-        batches.groupBy(F.expr("int(n_orders) AS n_orders"), F.expr("int(n_couriers) AS n_couriers"))
+        batches.groupBy(*shape)
         .agg(
             F.count("*").alias("batches"),
             F.sum("greedy_served").alias("greedy_served"),

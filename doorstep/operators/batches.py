@@ -54,7 +54,8 @@ def eligible_zones(orders: DataFrame) -> DataFrame:
 def zone_batches(orders: DataFrame) -> DataFrame:
     """Cut every zone's orders, in draw order, into as many whole batches as they fill."""
     zones = eligible_zones(orders).withColumn("key_rows", F.col("n_orders"))
-    pool = look_up(orders.select("zone", "order_id", "delivery_user_id"), zones, ["zone"], how="inner")
+    candidates = orders.select("zone", "order_id", "delivery_user_id")
+    pool = look_up(candidates, zones, ["zone"], how="inner")
     return (
         number_in_draw_order(pool, ["zone"], F.col("n_orders"))
         .where(f"place < n_orders - n_orders % {BATCH_ROWS}")

@@ -12,6 +12,9 @@ from doorstep.sources.schemas import TABLES
 MIN_MINUTES = 1
 MAX_MINUTES = 480
 
+# Up to this many city labels are written into the plan; more are joined.
+MAX_INLINE_LABELS = 50
+
 COORDINATES = ("poi_lng", "poi_lat", "receipt_lng", "receipt_lat")
 CLEAN_COLUMNS = tuple(TABLES["clean_orders"])
 
@@ -48,11 +51,16 @@ def first_copies(raw: DataFrame) -> DataFrame:
 
 def with_city(rows: DataFrame, city_labels: DataFrame) -> DataFrame:
     """Add ``city``: the readable label of ``from_city_name``, or else that name itself."""
-    return (
-        rows.join(city_labels.select("from_city_name", "city_label"), "from_city_name", "left")
-        .withColumn("city", F.coalesce("city_label", "from_city_name"))
-        .drop("city_label")
-    )
+    labels = city_labels.select("from_city_name", "city_label")
+    few = labels.head(MAX_INLINE_LABELS + 1)
+    if len(few) > MAX_INLINE_LABELS:
+        labelled = rows.join(labels, "from_city_name", "left")
+    else:
+        # Unlike a join, an expression disappears from the plan of a job that never uses the city.
+        label_of = F.create_map(*(F.lit(text) for pair in few for text in pair))
+        label = label_of.cast("map<string, string>")[F.col("from_city_name")]
+        labelled = rows.withColumn("city_label", label)
+    return labelled.withColumn("city", F.expr("nvl(city_label, from_city_name)")).drop("city_label")
 
 
 def with_finite_coordinates(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from doorstep.functions.times import whole_seconds
 from doorstep.operators import cleaning
 from doorstep.operators.features import with_place_and_time, with_window_counts
 from doorstep.operators.skew import first_rows
-from doorstep.sources.scratch import checkpoint
+from doorstep.sources.scratch import materialise
 
 _WINDOW = ["zone", "time_window"]
 MEMBER = ["kind", "member"]
@@ -86,11 +86,11 @@ def refreshed_features(features: DataFrame, corrections: DataFrame) -> DataFrame
     leaving = features.join(ids, "order_id", "left_semi")
     touched = arriving.select(*_WINDOW).union(leaving.select(*_WINDOW)).distinct()
     staying = (
-        features.join(checkpoint(touched), _WINDOW, "left_semi")
+        features.join(materialise(touched), _WINDOW, "left_semi")
         .join(ids, "order_id", "left_anti")
         .withColumnRenamed("demand_density", "old_density")
     )
-    members = checkpoint(arriving.unionByName(staying, allowMissingColumns=True))
+    members = materialise(arriving.unionByName(staying, allowMissingColumns=True))
     return (
         with_window_counts(members, ["demand_density"])
         .where("old_density IS NULL OR old_density != demand_density")
@@ -100,7 +100,9 @@ def refreshed_features(features: DataFrame, corrections: DataFrame) -> DataFrame
 
 def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The orders of ``after`` that are new, have moved, or have another density than ``before``."""
-    old = before.select("order_id", F.struct(*_WINDOW, "demand_density").alias("old"))
+    old = before.join(after.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.struct(*_WINDOW, "demand_density").alias("old")
+    )
     kind = """CASE WHEN old IS NULL THEN 'new'
                    WHEN NOT (zone <=> old.zone AND time_window <=> old.time_window) THEN 'moved'
                    WHEN NOT demand_density <=> old.demand_density THEN 'density' END"""
@@ -133,24 +135,23 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
 
 def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*MEMBER).agg(
-        F.sum("n_orders").alias("n_orders"), F.sum("seconds").alias("seconds")
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("seconds").alias("seconds"),
+        F.expr("try_divide(sum(seconds), 60 * sum(n_orders)) AS avg_minutes"),
     )
 
 
-def history_totals(orders: DataFrame) -> DataFrame:
-    """Orders and summed seconds per courier, per zone and overall. Integers never drift."""
+def history_means(orders: DataFrame) -> DataFrame:
+    """The mean delivery time per courier, per zone and overall.
+
+    Each mean comes with its whole seconds, so that no number of updates can make it drift.
+    """
     return _add_up(_contributions(orders, 1))
 
 
-def refreshed_totals(totals: DataFrame, orders: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The new totals of the members that ``corrections`` to the stored ``orders`` touch."""
+def refreshed_means(means: DataFrame, orders: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The new means of the members that ``corrections`` to the stored ``orders`` touch."""
     replaced = orders.join(corrections.select("order_id"), "order_id", "left_semi")
-    changes = checkpoint(_add_up(_contributions(corrections, 1).union(_contributions(replaced, -1))))
-    return _add_up(totals.join(changes, MEMBER, "left_semi").unionByName(changes))
-
-
-def history_means(totals: DataFrame) -> DataFrame:
-    """The mean delivery time of every member that has orders."""
-    return totals.where("n_orders > 0").selectExpr(
-        *MEMBER, "n_orders", "seconds / (60 * n_orders) AS avg_minutes"
-    )
+    parts = _contributions(corrections, 1).unionByName(_contributions(replaced, -1))
+    changes = materialise(_add_up(parts))
+    return _add_up(means.join(changes, MEMBER, "left_semi").unionByName(changes))

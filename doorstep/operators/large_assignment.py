@@ -11,7 +11,7 @@ from doorstep.functions.grid import finite
 from doorstep.functions.stats import ROUNDING_NOISE
 from doorstep.kernels import matching
 from doorstep.operators.skew import first_rows
-from doorstep.sources.scratch import checkpoint
+from doorstep.sources.scratch import materialise
 
 # So many orders choose in one greedy pass. Each needs only as many of its cheapest free couriers.
 TURNS_PER_PASS = 1_000
@@ -29,7 +29,7 @@ def lowest_costs(pairs: DataFrame) -> DataFrame:
 def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     """As :func:`doorstep.operators.assignment.assign`, for stored :func:`lowest_costs`."""
     allowed = pairs.where("cost IS NOT NULL")
-    orders = checkpoint(pairs.groupBy(*_ORDER).agg(F.min("cost").alias("cheapest")))
+    orders = materialise(pairs.groupBy(*_ORDER).agg(F.min("cost").alias("cheapest")))
     plans = orders.select(*_ORDER)
     for method in methods:
         solve = {"optimal": _optimal_plan, "greedy": _greedy_plan}[method]
@@ -44,7 +44,7 @@ def _greedy_plan(pairs: DataFrame, orders: DataFrame) -> DataFrame:
     while True:
         waiting = orders.join(plan, _ORDER, "left_anti")
         next_up = first_rows(waiting, ["batch_id"], ["cheapest", "i"], TURNS_PER_PASS, place="turn")
-        turns = checkpoint(next_up.selectExpr(*_ORDER, f"turn + {turns_taken}L AS turn_no"))
+        turns = materialise(next_up.selectExpr(*_ORDER, f"turn + {turns_taken}L AS turn_no"))
         if turns.isEmpty():
             return plan
         free = pairs.join(turns, _ORDER).join(
@@ -52,7 +52,7 @@ def _greedy_plan(pairs: DataFrame, orders: DataFrame) -> DataFrame:
         )
         offers = first_rows(free, _ORDER, ["cost", "j"], TURNS_PER_PASS)
         choices = offers.groupBy("batch_id").applyInArrow(matching.take_turns, choice)
-        plan = checkpoint(plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left")))
+        plan = materialise(plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left")))
         turns_taken += TURNS_PER_PASS
 
 
@@ -73,11 +73,12 @@ def _optimal_plan(pairs: DataFrame, orders: DataFrame) -> DataFrame:
     ]:
         starts = orders.selectExpr(*_ORDER, f"-{head_start} AS extra")
         while True:
-            moves = checkpoint(_best_moves(_cheapest_chains(pairs, plan, starts), plan, worthwhile))
+            chains = _cheapest_chains(pairs, plan, starts)
+            moves = materialise(_best_moves(chains, plan, worthwhile))
             if moves.isEmpty():
                 break
             kept = plan.join(moves, _COURIER, "left_anti")
-            plan = checkpoint(kept.unionByName(moves.where("i IS NOT NULL")).hint("rebalance"))
+            plan = materialise(kept.unionByName(moves.where("i IS NOT NULL")).hint("rebalance"))
     return plan.selectExpr(*_ORDER, "j AS optimal_j", "cost AS optimal_cost")
 
 
@@ -110,7 +111,7 @@ def _cheapest_chains(pairs: DataFrame, plan: DataFrame, starts: DataFrame) -> Da
             .groupBy(*_COURIER)
             .agg(F.expr(f"min({extended}) AS offer"))
         )
-        compared = checkpoint(
+        compared = materialise(
             chains.join(offers, _COURIER, "full").selectExpr(
                 *_COURIER, f"if({is_better}, offer, chain) AS chain", f"{is_better} AS improved"
             )

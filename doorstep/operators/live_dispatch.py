@@ -103,7 +103,8 @@ def round_cost_matrix(
     free = free_couriers(reports)
     couriers = history.with_courier_mean(free, spread_by="report_id").selectExpr(
         "round_id",
-        "struct(delivery_user_id AS id, lng, lat, parcels AS courier_load, courier_avg_min) AS courier",
+        """struct(delivery_user_id AS id, lng, lat,
+                  parcels AS courier_load, courier_avg_min) AS courier""",
     )
     pairs = _pair_up(orders, couriers, round_sizes(orders, free))
     return price_pairs(pairs, model).selectExpr(

@@ -5,6 +5,8 @@ to the points of a box only if the box holds few. A crowded box is split, and an
 only into those parts that could still hold its nearest report.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from doorstep.functions.times import parse_export_time, quarter_hour
 from doorstep.operators.areas import ZONE, distinct_over_areas, to_neighbours
 from doorstep.operators.live_dispatch import located_reports
 from doorstep.operators.reports import union_all
-from doorstep.operators.skew import look_up
-from doorstep.sources.scratch import checkpoint
+from doorstep.operators.skew import look_up, spread
+from doorstep.sources.scratch import checkpoint, materialise
 
 # A report is near within this many zones either way (5 by 5).
 NEAR_RADIUS = 2
@@ -23,6 +25,7 @@ NEAR_RADIUS = 2
 BOX_POINTS = 64
 BOX_SPLIT = 4
 
+_ORDER = ["order_id", "poi_lng", "poi_lat"]
 _CELL = ["time_window", *ZONE]
 _CELL_BOX = "concat_ws('/', time_window, zrow, zcol)"
 
@@ -51,17 +54,20 @@ def _bounds(points: DataFrame) -> DataFrame:
 
 
 def _promising(visits: DataFrame) -> DataFrame:
-    """Drop an order's boxes that lie wholly beyond the far corner of another of its boxes."""
+    """Drop an order's boxes that lie wholly farther off than some point of another of them."""
     at_least = length(
         F.expr("greatest(west - poi_lng, poi_lng - east, 0)"),
         F.expr("greatest(south - poi_lat, poi_lat - north, 0)"),
     )
-    at_most = length(
-        F.expr("greatest(poi_lng - west, east - poi_lng)"),
-        F.expr("greatest(poi_lat - south, north - poi_lat)"),
+    # Each edge of a box holds a point, which is no farther off than that edge's far end.
+    sides = "abs(poi_lng - west), abs(poi_lng - east)"
+    ends = "abs(poi_lat - south), abs(poi_lat - north)"
+    at_most = F.least(
+        length(F.expr(f"least({sides})"), F.expr(f"greatest({ends})")),
+        length(F.expr(f"greatest({sides})"), F.expr(f"least({ends})")),
     )
-    bounded = visits.withColumn("bound", F.min(at_most).over(Window.partitionBy("order_id")))
-    return bounded.where(at_least <= F.col("bound"))
+    bound = F.min(at_most).over(Window.partitionBy("order_id"))
+    return spread(visits, "order_id").withColumn("bound", bound).where(at_least <= F.col("bound"))
 
 
 def _split(points: DataFrame) -> DataFrame:
@@ -75,40 +81,52 @@ def _split(points: DataFrame) -> DataFrame:
     return points.selectExpr("box AS parent", f"{name} AS box", "lng", "lat", "courier")
 
 
-def _nearest_reports(orders: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per order with a near report: ``nearest``, the least pair of metres and courier id."""
-    points = (
-        reports.groupBy(*_CELL, "lng", "lat")
-        .agg(F.min("delivery_user_id").alias("courier"))
-        .selectExpr(f"{_CELL_BOX} AS parent", f"{_CELL_BOX} AS box", "lng", "lat", "courier")
-    )
-    order = ["order_id", "poi_lng", "poi_lat"]
-    searches = to_neighbours(orders, NEAR_RADIUS).selectExpr(*order, f"{_CELL_BOX} AS parent")
+def _closest_point() -> Column:
+    """The least pair of metres and courier id among a box's ``points``."""
 
     def measure(point: Column) -> Column:
         metres = length(F.col("poi_lng") - point.lng, F.col("poi_lat") - point.lat)
         return F.struct(metres.alias("metres"), point.courier.alias("courier"))
 
-    found = []
+    return F.array_min(F.transform("points", measure)).alias("closest")
+
+
+def _search(searches: DataFrame, points: DataFrame) -> Iterator[DataFrame]:
+    """Level by level, each order's ``closest`` point in every uncrowded box that it visits.
+
+    Each of ``searches`` leads an order to the boxes with one ``parent``.
+    """
+    is_crowded = F.col("size") > BOX_POINTS
     while True:
-        points = checkpoint(points)
+        points = materialise(points)
+        # Checkpointed, as adaptive execution splits a skewed join only if no side is an aggregate.
         boxes = checkpoint(_bounds(points))
+        reachable = _promising(searches.join(boxes, "parent"))
+        visits = materialise(reachable.select(*_ORDER, "box", "size"))
         extents = boxes.drop("parent").withColumn("key_rows", F.col("size"))
         boxed = look_up(points, extents, ["box"], spread_by=["lng", "lat"])
-        contents = (
-            boxed.where(f"size <= {BOX_POINTS}")
+        contents = checkpoint(
+            boxed.where(~is_crowded)
             .groupBy("box")
             .agg(F.expr("collect_list(struct(lng, lat, courier)) AS points"))
         )
-        # Checkpointed, so that adaptive execution can split the join on a much-visited box.
-        visits = _promising(searches.join(checkpoint(boxes.join(contents, "box", "left")), "parent"))
-        is_last = boxes.where(f"size > {BOX_POINTS}").isEmpty()
-        visits = visits if is_last else checkpoint(visits.select(*order, "box", "points"))
-        found.append(visits.select("order_id", F.array_min(F.transform("points", measure)).alias("best")))
-        if is_last:
-            return union_all(found).groupBy("order_id").agg(F.min("best").alias("nearest"))
-        searches = visits.where("points IS NULL").selectExpr(*order, "box AS parent")
-        points = _split(boxed.where(f"size > {BOX_POINTS}"))
+        yield visits.where(~is_crowded).join(contents, "box").select("order_id", _closest_point())
+        if boxes.where(is_crowded).isEmpty():
+            return
+        searches = visits.where(is_crowded).selectExpr(*_ORDER, "box AS parent")
+        points = _split(boxed.where(is_crowded))
+
+
+def _nearest_reports(orders: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per order with a near report: ``nearest``, the least pair of metres and courier id."""
+    points = (
+        reports.groupBy(*_CELL, "lng", "lat")
+        .agg(F.min("delivery_user_id").alias("courier"))
+        .selectExpr(f"{_CELL_BOX} AS parent", f"{_CELL_BOX} AS box", "lng", "lat", "courier")
+    )
+    searches = to_neighbours(orders, NEAR_RADIUS).selectExpr(*_ORDER, f"{_CELL_BOX} AS parent")
+    visits = union_all(_search(searches, points))
+    return visits.groupBy("order_id").agg(F.min("closest").alias("nearest"))
 
 
 def nearest_couriers(open_orders: DataFrame, courier_reports: DataFrame) -> DataFrame:

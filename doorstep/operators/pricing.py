@@ -21,9 +21,8 @@ def price_pairs(pairs: DataFrame, model: TreeModel) -> DataFrame:
     """
     eta = model.predict(**{name: F.col(f"courier.{name}") for name in COURIER_FEATURES})
     way = length(F.expr("poi_lng - courier.lng"), F.expr("poi_lat - courier.lat"))
-    return pairs.withColumns({"eta_minutes": eta, "travel_minutes": travel_minutes(way)}).withColumn(
-        "cost", F.expr("eta_minutes + travel_minutes")
-    )
+    timed = pairs.withColumns({"eta_minutes": eta, "travel_minutes": travel_minutes(way)})
+    return timed.withColumn("cost", F.expr("eta_minutes + travel_minutes"))
 
 
 def _side(side: str, *fields: str) -> Column:

@@ -29,7 +29,7 @@ def _density_figures(features: DataFrame) -> Column:
     if "demand_density" in features.columns:
         densities = features.selectExpr("demand_density AS density", "1 AS orders").dropna()
     else:
-        densities = window_counts(features, "zone", "density").withColumn("orders", F.col("density"))
+        densities = window_counts(features, "zone", "density").selectExpr("*", "density AS orders")
     # k different densities take at least k * k / 2 orders, so percentile has few values to keep.
     figures = """struct(sum(double(density) * orders) / sum(orders) AS density_mean,
                         percentile(density, 0.5, orders) AS density_median,
@@ -110,9 +110,8 @@ def courier_profile(orders: DataFrame) -> DataFrame:
         F.percentile("delivery_minutes", 0.9).alias("p90_minutes"),
     )
     days = carried.groupBy(courier).agg(F.count_distinct("ds").alias("n_days"))
-    loads = (
-        window_counts(carried, courier, "load").groupBy(courier).agg(F.max("load").alias("max_load"))
-    )
+    windows = window_counts(carried, courier, "load")
+    loads = windows.groupBy(courier).agg(F.max("load").alias("max_load"))
     visits = courier_visits(orders)
     ground = (
         History.from_visits(visits)

@@ -13,7 +13,7 @@ from doorstep.kernels import tiles
 from doorstep.operators.areas import AREA_RADIUS, ZONE, sum_over_areas, zone_counts
 from doorstep.operators.batches import BATCH_ROWS
 from doorstep.operators.features import in_zones
-from doorstep.operators.skew import look_up
+from doorstep.operators.skew import look_up, spread
 from doorstep.sources.scratch import checkpoint
 
 TILE_ZONES = 256
@@ -34,7 +34,7 @@ def _in_tiles(zones: DataFrame, margin: int) -> DataFrame:
         return f"explode(sequence({first}, {last}))"
 
     own = f"BETWEEN {margin} AND {margin + TILE_ZONES - 1}"
-    return (
+    copies = (
         zones.selectExpr("*", f"{tiles_along('zrow')} AS tile_row")
         .selectExpr("*", f"{tiles_along('zcol')} AS tile_col")
         .selectExpr(
@@ -44,6 +44,7 @@ def _in_tiles(zones: DataFrame, margin: int) -> DataFrame:
         )
         .selectExpr("*", f"y {own} AND x {own} AS is_own")
     )
+    return spread(copies, *_TILE)
 
 
 def separate_areas(peak: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def link_to_lowest(links: DataFrame) -> DataFrame:
         both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         lowest = F.least("node", F.min("other").over(Window.partitionBy("node")))
         large_star = (
-            both_ways.withColumn("low", lowest).where("other > node").selectExpr("other AS high", "low")
+            both_ways.withColumn("low", lowest)
+            .where("other > node")
+            .selectExpr("other AS high", "low")
         )
         small_star = large_star.withColumn(
             "lowest", F.min("low").over(Window.partitionBy("high"))

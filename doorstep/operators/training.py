@@ -59,9 +59,8 @@ def _examples(train: DataFrame, count: int) -> DataFrame:
 
 def _leaf_quantiles(forest: RandomForestRegressionModel, examples: DataFrame) -> DataFrame:
     """Per tree, the duration quantiles of its leaves from left to right."""
-    reached = forest.transform(examples).select(
-        "label", "delivery_minutes", F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf")
-    )
+    leaves = F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf")
+    reached = forest.transform(examples).select("label", "delivery_minutes", leaves)
     histograms = reached.groupBy("tree", "leaf", "label").agg(
         F.count("*").alias("orders"),
         mean_duration(F.col("delivery_minutes")).alias("delivery_minutes"),

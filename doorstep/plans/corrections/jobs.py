@@ -15,7 +15,7 @@ from doorstep.operators import cleaning, corrections, features
 from doorstep.plans.orders import read_clean
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
 from doorstep.sources.inputs import read_input
-from doorstep.sources.scratch import checkpoint
+from doorstep.sources.scratch import checkpoint, materialise
 from doorstep.sources.store import Store
 
 # The export number under which the rows of the first, full export are stored.
@@ -78,7 +78,8 @@ def upsert_corrected_orders(
     """Merge later exports into the stored clean table: an order's latest valid version wins."""
     store = Store(spark, output_dir)
     resends = read_input(spark, input_dir, "delivery_resends")
-    latest, invalid = _latest_corrections(spark, input_dir), corrections.invalid_corrections(resends)
+    latest = _latest_corrections(spark, input_dir)
+    invalid = corrections.invalid_corrections(resends)
     orders = _corrected_orders(store, input_dir)
     quarantine = AppendTable(store, "quarantine/corrections", invalid.schema)
     for number, _ in _pending(resends, orders, quarantine):
@@ -110,8 +111,8 @@ def refresh_order_features(
     table = KeyedTable(store, "corrected_features", initial.schema, ["order_id"])
     before = table.load_once(initial)
     for number, export in _pending(latest, table):
-        table.add(number, corrections.refreshed_features(table.read(), checkpoint(export)))
-    return corrections.feature_changes(before, table.read())
+        table.add(number, corrections.refreshed_features(table.read(), materialise(export)))
+    return corrections.feature_changes(before, table.updated_rows())
 
 
 def refresh_history_means(
@@ -121,13 +122,11 @@ def refresh_history_means(
     store = Store(spark, output_dir)
     latest = _latest_corrections(spark, input_dir)
     orders = _corrected_orders(store, input_dir)
-    initial = corrections.history_totals(orders.first_load())
-    totals = KeyedTable(store, "history_totals", initial.schema, corrections.MEMBER)
-    totals.load_once(initial)
-    for number, export in _pending(latest, orders, totals):
-        stored_export = orders.add(number, export)
-        totals.add(
-            number,
-            corrections.refreshed_totals(totals.read(), orders.read(before=number), stored_export),
-        )
-    return corrections.history_means(totals.read())
+    initial = corrections.history_means(orders.first_load())
+    means = KeyedTable(store, "history_means", initial.schema, corrections.MEMBER, "n_orders > 0")
+    means.load_once(initial)
+    for number, export in _pending(latest, orders, means):
+        merged = orders.add(number, export)
+        earlier = orders.read(before=number)
+        means.add(number, corrections.refreshed_means(means.read(), earlier, merged))
+    return means.read().drop("seconds")

@@ -24,7 +24,9 @@ from doorstep.sources.scratch import checkpoint
 from doorstep.sources.store import Store
 
 
-def _priced(seats: DataFrame, keys: Sequence[str], features: DataFrame, trees: DataFrame) -> DataFrame:
+def _priced(
+    seats: DataFrame, keys: Sequence[str], features: DataFrame, trees: DataFrame
+) -> DataFrame:
     return batch_cost_matrix(seats, keys, scoring_frame(features), load_median_model(trees))
 
 

@@ -1,5 +1,6 @@
 """The headline figures of all stages in one table."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.concurrency import run_together
@@ -49,8 +50,9 @@ def headline_figures(raw: DataFrame, features: DataFrame, trees: DataFrame) -> D
             "1 - efficient_minutes / understaffed_minutes AS staffing_cut",
         ),
     )
-    rows = [figure for section in sections for figure in section]
-    return raw.sparkSession.createDataFrame(rows, "metric string, value double").coalesce(1)
+    metrics, values = zip(*(figure for section in sections for figure in section))
+    table = pa.table({"metric": metrics, "value": pa.array(values, pa.float64())})
+    return raw.sparkSession.createDataFrame(table).coalesce(1)
 
 
 def dashboard_figures(

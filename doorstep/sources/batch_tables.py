@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.errors import DoorstepError
 from doorstep.sources import folders
 from doorstep.sources.store import Store
 
@@ -37,6 +38,9 @@ class AppendTable:
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch number ``batch``, unless there is one; return that batch."""
+        stored = self._numbers(_BATCH, None)
+        if stored and batch < stored[-1] and batch not in stored:
+            raise DoorstepError(f"Batch {batch} cannot follow {stored[-1]} in {self._folder}.")
         return self._publish(f"{_BATCH}{batch}", rows)
 
     def has(self, batch: int) -> bool:
@@ -81,11 +85,22 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, in which the row of the latest batch counts."""
-
-    def __init__(self, store: Store, name: str, schema: StructType | str, keys: Sequence[str]):
+    """A table with one row per key, in which the row of the latest batch counts.
+
+    A row that fails the SQL condition ``live`` removes its key from the table.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        live: str = "true",
+    ):
         super().__init__(store, name, schema)
         self._keys = list(keys)
+        self._live = live
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, unless the batch is there."""
@@ -100,14 +115,22 @@ class KeyedTable(AppendTable):
         base = self._read_parts(base_parts)
         if not batches:
             return base
+        if not base_parts:
+            return self._latest(batches)
+        changes = self._read_parts(batches)
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self._keys]
+        return base.join(changes, same_key, "left_anti").unionByName(self._latest(batches))
+
+    def updated_rows(self) -> DataFrame:
+        """The current rows of the keys that any batch has touched."""
+        batches = self._batches(before=None)
+        return self._latest(batches) if batches else self._read_parts([])
+
+    def _latest(self, batches: Sequence[str]) -> DataFrame:
         changes = self._read_parts(batches, basePath=self._folder)
         newest_first = Window.partitionBy(*self._keys).orderBy(F.col("batch").cast("bigint").desc())
         ranked = changes.withColumn("age", F.row_number().over(newest_first))
-        latest = ranked.where("age = 1").drop("age", "batch")
-        if not base_parts:
-            return latest
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self._keys]
-        return base.join(changes, same_key, "left_anti").unionByName(latest)
+        return ranked.where("age = 1").drop("age", "batch").where(self._live)
 
     def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
         """The newest base, and the batches that came after it."""

@@ -37,7 +37,11 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` on shared storage: quicker than Parquet where all columns are read."""
+    """Checkpoint ``rows`` on shared storage: quicker than Parquet where all columns are read.
+
+    The result keeps the size estimate of ``rows``. Estimates multiply at every join, so a loop
+    that joins its own output must use :func:`materialise` instead.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(_shared_folder(spark))

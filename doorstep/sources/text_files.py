@@ -46,7 +46,8 @@ def read_lightgbm_model(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path, lineSep="\nTree=")
         .where("value RLIKE '^[0-9]'")
-        .selectExpr(r"str_to_map(regexp_extract('id=' || value, r'^(.+\R?)++', 0), r'\R', '=') AS tree")
+        .selectExpr(r"regexp_extract('id=' || value, r'^(.+\R?)++', 0) AS paragraph")
+        .selectExpr(r"str_to_map(paragraph, r'\R', '=') AS tree")
         .selectExpr(
             "bigint(tree['id']) AS tree_id",
             f"{numbers('split_feature', 'int')} AS split_feature",

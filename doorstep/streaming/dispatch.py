@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import live_dispatch
+from doorstep.operators.features import WINDOW_COUNTS
 from doorstep.operators.model_inputs import History, with_model_features
 from doorstep.operators.reports import union_all
 from doorstep.operators.scoring import TreeModel
@@ -37,7 +38,7 @@ def _with_peers(orders: DataFrame, waiting: DataFrame) -> DataFrame:
 
 def _affected(peers: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The ``arrivals`` and the orders whose density or load they raise, some more than once."""
-    crowded = (_sharing(peers, arrivals, key, "time_window") for key in ("zone", "delivery_user_id"))
+    crowded = (_sharing(peers, arrivals, key, "time_window") for key in WINDOW_COUNTS.values())
     return union_all([arrivals, *crowded])
 
 

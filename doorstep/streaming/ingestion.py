@@ -1,10 +1,11 @@
 """Taking in export lines and cleaning orders as they arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import cleaning, export_lines
+from doorstep.operators.skew import look_up
 from doorstep.sources.batch_tables import AppendTable
 from doorstep.sources.schemas import schema_of
 from doorstep.sources.store import Store
@@ -36,22 +37,28 @@ def clean_orders(raw: DataFrame, city_labels: DataFrame, store: Store) -> Stream
     """Clean raw orders, which arrive in ascending ``seq``, and quarantine the rows removed.
 
     ``dropDuplicates`` would keep any of the copies that share a micro-batch, and lose the others.
-    Instead the state holds each order's lowest ``seq``, which joins the batch as a marker row: a
-    raw row is a first copy exactly if a marker carries its ``seq``.
+    Instead the state holds each order's lowest ``seq``. For the few orders that have come more
+    than once, that number travels with the micro-batch as an extra row.
     """
-    markers = raw.groupBy("order_id").agg(F.min("seq").alias("seq"), F.lit(True).alias("is_marker"))
-    rows = cleaning.with_times(raw).unionByName(markers, allowMissingColumns=True)
+    repeated = (
+        raw.groupBy("order_id")
+        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("key_rows"))
+        .where("key_rows > 1")
+    )
+    rows = cleaning.with_times(raw).unionByName(repeated, allowMissingColumns=True)
     orders = clean_table(store)
     rejected_schema = cleaning.as_rejected(cleaning.with_times(raw), F.lit(True)).schema
     quarantine = AppendTable(store, "live/quarantine/orders", rejected_schema)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        is_first = F.count("is_marker").over(Window.partitionBy("seq")) > 0
-        timed = batch.withColumn("is_first", is_first).where("is_marker IS NULL")
+        firsts = batch.where("first_seq IS NOT NULL").select(*repeated.columns)
+        arrivals = batch.where("first_seq IS NULL").drop("first_seq", "key_rows")
+        timed = look_up(arrivals, firsts, ["order_id"], spread_by=["seq"])
+        is_repeat = F.expr("nvl(seq != first_seq, false)")
         run_together(
             store.spark,
-            lambda: orders.add(number, cleaning.as_clean(timed.where("is_first"), city_labels)),
-            lambda: quarantine.add(number, cleaning.as_rejected(timed, ~F.col("is_first"))),
+            lambda: orders.add(number, cleaning.as_clean(timed.where(~is_repeat), city_labels)),
+            lambda: quarantine.add(number, cleaning.as_rejected(timed, is_repeat)),
         )
 
     return StreamJob(rows, store.path("checkpoints/clean_orders"), store_batch, orders.read)

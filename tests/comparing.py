@@ -68,7 +68,8 @@ def assert_as_stated(result: DataFrame, input_dir: str, name: str):
 
 def round_matrices(input_dir: str) -> dict[int, brute_force.Matrix]:
     """The stated cost matrix of every dispatch round that has open orders."""
-    priced = stated(input_dir, "round_cost_matrix").select("* EXCLUDE (eta_minutes, travel_minutes)")
+    pair = "round_id, order_id, delivery_user_id, cost"
+    priced = stated(input_dir, "round_cost_matrix").select(pair)
     orders = stated(input_dir, "open_order_eta").select("round_id, order_id, NULL, NULL")
     names = ["batch_id", "i", "j", "cost"]
     return brute_force.matrices(dict(zip(names, row)) for row in priced.union(orders).fetchall())

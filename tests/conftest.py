@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from doorstep.operators import selection, skew
-from doorstep.operators.cleaning import clean_orders
+from doorstep.operators import cleaning, selection, skew
 from doorstep.operators.features import with_place_and_time
 from doorstep.session import build_session
 from doorstep.sources import folders
@@ -57,14 +56,16 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def table(spark):
     """Makes a DataFrame with the declared columns of an input table from rows given as dicts."""
-    return lambda name, rows: spark.createDataFrame(made_up.arrow_table(name, rows), schema_of(name))
+    return lambda name, rows: spark.createDataFrame(
+        made_up.arrow_table(name, rows), schema_of(name)
+    )
 
 
 @pytest.fixture
 def placed(table):
     """Makes clean orders with their place and time columns from raw rows given as dicts."""
     return lambda rows: with_place_and_time(
-        clean_orders(table("raw_deliveries", rows), table("city_labels", []))
+        cleaning.clean_orders(table("raw_deliveries", rows), table("city_labels", []))
     )
 
 
@@ -87,6 +88,7 @@ def settings(spark):
 def as_if_huge(settings, monkeypatch):
     """Makes small tables take the paths meant for large ones: no broadcasts, many hot keys."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"})
+    monkeypatch.setattr(cleaning, "MAX_INLINE_LABELS", 0)
     monkeypatch.setattr(skew, "SLICE_ROWS", 7)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
     monkeypatch.setattr(selection, "SORTABLE_VALUES", 5)

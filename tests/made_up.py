@@ -45,7 +45,9 @@ def export_time(moment: datetime) -> str:
     return moment.strftime("%m-%d %H:%M:%S")
 
 
-def delivery(order_id: int, received: str = "03-01 18:00:00", minutes: float = 30, **changes) -> dict:
+def delivery(
+    order_id: int, received: str = "03-01 18:00:00", minutes: float = 30, **changes
+) -> dict:
     """A valid raw order in zone ``0_0``, whose ``seq`` is its id, with ``changes`` applied."""
     start = datetime.strptime(f"2022-{received}", "%Y-%m-%d %H:%M:%S")
     return {
@@ -109,7 +111,8 @@ _CITIES = ["北港市", "北港市", "北港市", "北港市 ", "Northport", "no
 _BAD_TIMES = [None, "", "02-29 10:00:00", "03-13 24:00:00", "03-13 10:00:60", " 03-13 10:00:00"]
 
 # The night of 13 March has no 02:30 in the tests' session zone, and 23:45 runs past midnight.
-_MOMENTS = [(12, 18, 0), (12, 18, 45), (13, 18, 0), (13, 18, 0), (13, 1, 45), (13, 2, 30), (14, 23, 45)]
+_MOMENTS = [(12, 18, 0), (12, 18, 45), (13, 18, 0), (13, 18, 0)]
+_MOMENTS += [(13, 1, 45), (13, 2, 30), (14, 23, 45)]
 
 
 def _moment(rng: random.Random) -> datetime:
@@ -127,7 +130,8 @@ def _point(rng: random.Random) -> tuple[float | None, float | None]:
 
 
 def _awkward_order(rng: random.Random, seq: int, order_id: int) -> dict:
-    minutes = rng.choice([1, 15, 15, 480, 59 / 60, 28801 / 60, -5, *(rng.randint(60, 9000) / 60 for _ in range(20))])
+    ordinary = [rng.randint(60, 9000) / 60 for _ in range(20)]
+    minutes = rng.choice([1, 15, 15, 480, 59 / 60, 28801 / 60, -5, *ordinary])
     (lng, lat), (pickup_lng, pickup_lat) = _point(rng), _point(rng)
     row = delivery(order_id, export_time(_moment(rng)), minutes) | {
         "seq": seq,
@@ -150,7 +154,8 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
     for seq in range(200):
         order = _awkward_order(rng, seq, rng.choice([None, *range(120)]))
         whole = csv_line(order, rng.choice(["", "NA", "#N/A N/A"]), rng.choice([0, csv.QUOTE_ALL]))
-        damaged = ["", " ", ",".join(ORDER_FIELDS), whole[:30], whole + ",", f'"{whole}', f"x{whole}"]
+        damaged = ["", " ", ",".join(ORDER_FIELDS), whole[:30]]
+        damaged += [whole + ",", f'"{whole}', f"x{whole}"]
         lines.append(rng.choice(damaged) if rng.random() < 0.2 else whole)
     return [{"seq": 3 * k, "file_name": f"{k % 3}.csv", "line": x} for k, x in enumerate(lines)]
 
@@ -178,17 +183,23 @@ def random_pairs(rng: random.Random, batch_id: int, side: int = 6) -> list[dict]
     ]
 
 
+def _awkward_resend(rng: random.Random, seq: int, known: dict) -> dict:
+    """A ``known`` row again, a changed version of its order, or a new order."""
+    changed = _awkward_order(rng, seq, rng.choice([known["order_id"], 5000 + seq % 25]))
+    return rng.choice([known, changed]) | {"seq": seq, "export_no": rng.choice([-1, 0, 7])}
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """A few hundred rows for every input table, dense with ties, nulls, repeats and edge cases."""
     rng = random.Random(seed)
-    raw = [_awkward_order(rng, 2 * seq, rng.choice([7, *[rng.randint(-9, 3000)] * 9])) for seq in range(700)]
+    order_ids = (rng.choice([7, *[rng.randint(-9, 3000)] * 9]) for _ in range(700))
+    raw = [_awkward_order(rng, 2 * k, order_id) for k, order_id in enumerate(order_ids)]
     raw += [row | {"seq": row["seq"] + 1} for row in rng.sample(raw, 15)]
-    resends = [
-        rng.choice([known, _awkward_order(rng, 0, rng.choice([known["order_id"], 5000 + seq % 25]))])
-        | {"seq": seq, "export_no": rng.choice([-1, 0, 7])}
-        for seq, known in enumerate(rng.choices(raw[:60], k=120))
+    resends = [_awkward_resend(rng, k, row) for k, row in enumerate(rng.choices(raw[:60], k=120))]
+    waiting = [
+        _awkward_order(rng, 0, order_id) | {"round_id": rng.randrange(12)}
+        for order_id in range(2990, 3050)
     ]
-    waiting = [_awkward_order(rng, 0, 2990 + k) | {"round_id": rng.randrange(12)} for k in range(60)]
     reports = [_awkward_report(rng, report_id) for report_id in range(90)]
     trees = [
         {"tree_id": k, "model_name": name, **random_tree(rng, leaves)}

@@ -32,7 +32,7 @@ def test_every_row_is_either_kept_or_rejected_for_its_first_fault(table):
     ]
     raw = table("raw_deliveries", rows)
     clean = cleaning.clean_orders(raw, table("city_labels", []))
-    assert_same_rows(clean.select("order_id", "delivery_minutes"), [(1, 1.0), (2, 480.0), (8, 90.0)])
+    assert dict(clean.select("order_id", "delivery_minutes").collect()) == {1: 1, 2: 480, 8: 90}
     assert dict(cleaning.rejected_orders(raw).select("seq", "reason").collect()) == {
         3: "too_short",
         4: "too_long",

@@ -15,7 +15,7 @@ from tests.made_up import delivery, in_zone, write_tables
     [
         ("append_resent_orders", "appended_orders/batch=0"),
         ("upsert_corrected_orders", "corrected_orders/batch=0"),
-        ("refresh_history_means", "history_totals/batch=0"),
+        ("refresh_history_means", "history_means/batch=0"),
     ],
 )
 def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, crash_once, name, interrupted):
@@ -34,7 +34,8 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     jobs.refresh_order_features(spark, awkward_dir, str(tmp_path))
     corrected = jobs.upsert_corrected_orders(spark, awkward_dir, str(tmp_path))
     rebuilt = features.order_features(corrected.drop("export_no"))
-    table = KeyedTable(Store(spark, str(tmp_path)), "corrected_features", rebuilt.schema, ["order_id"])
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "corrected_features", rebuilt.schema, ["order_id"])
     assert_same_rows(table.read(), rebuilt)
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine/corrections"))

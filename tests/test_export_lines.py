@@ -21,9 +21,12 @@ from tests.made_up import csv_line, delivery, write_tables
 @pytest.fixture
 def judge(table):
     """Judges lines of text as one export file."""
-    return lambda lines: export_lines.judge_lines(
-        table("export_lines", [{"seq": k, "file_name": "a", "line": x} for k, x in enumerate(lines)])
-    )
+
+    def judged(lines):
+        rows = [{"seq": k, "file_name": "a", "line": line} for k, line in enumerate(lines)]
+        return export_lines.judge_lines(table("export_lines", rows))
+
+    return judged
 
 
 def _line(**changes) -> str:
@@ -56,7 +59,7 @@ def test_each_line_gets_the_first_outcome_that_applies(judge):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_rows_survive_a_round_trip_however_missing_values_are_spelled(judge, quoting):
-    row = delivery(5, from_city_name=" 北港市", typecode='say "hi", twice', aoi_id="none", ds=None)
+    row = delivery(5, from_city_name=" 北港市", typecode='a "b", c', aoi_id="none", ds=None)
     lines = [csv_line(row, token, quoting) for token in export_lines.MISSING_TOKENS]
     typed = export_lines.accepted_rows(judge(lines)).drop("seq", "file_name")
     assert_same_rows(typed, [tuple(map(row.get, ORDER_FIELDS))] * len(lines))

@@ -42,7 +42,7 @@ def test_a_leap_day_exists_in_a_leap_year(apply):
 
 def test_quarter_hours_include_their_start(apply):
     moments = ["03-13 02:00:00", "03-13 02:14:59", "03-13 02:15:00"]
-    starts = apply(lambda text: times.quarter_hour(times.parse_export_time(text)), "string", moments)
+    starts = apply(lambda t: times.quarter_hour(times.parse_export_time(t)), "string", moments)
     assert starts == [datetime(2022, 3, 13, 2, minute) for minute in (0, 0, 15)]
 
 

@@ -8,7 +8,7 @@ from doorstep.plans.overview import stages
 from tests.comparing import stated
 
 
-def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_run_resumes_at_the_first_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch):
     dispatch = stages.STAGES["dispatch"]
 
     def stop_before_the_log_line(store, input_dir):
@@ -18,7 +18,8 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, sample_dir,
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setitem(stages.STAGES, "dispatch", stop_before_the_log_line)
         stages.run_all_stages(spark, sample_dir, str(tmp_path))
-    log = {row.stage: row[2:] for row in stages.run_all_stages(spark, sample_dir, str(tmp_path)).collect()}
+    resumed = stages.run_all_stages(spark, sample_dir, str(tmp_path))
+    log = {row.stage: row[2:] for row in resumed.collect()}
 
     def versions(name: str) -> int:
         return len(list((tmp_path / name).glob("version_*")))
@@ -26,7 +27,7 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, sample_dir,
     def figures(statement: str, columns: str) -> tuple:
         return stated(sample_dir, statement).query("t", f"SELECT {columns} FROM t").fetchall()[0]
 
-    assert [versions(name) for name in ("clean_orders", "eta_trees", "reports/dispatch")] == [1, 1, 2]
+    assert list(map(versions, ["clean_orders", "eta_trees", "reports/dispatch"])) == [1, 1, 2]
     assert log["clean"] == figures("cleaning_funnel", "clean_rows, retention")
     assert log["features"] == figures("feature_summary", "n_orders, zones")
     assert log["train"][:1] == figures("eta_metrics", "test_rows")

@@ -19,7 +19,8 @@ def results(request, spark):
         result = jobs()[name](spark, input_dir)
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from doorstep.errors import MissingTableError
+from doorstep.errors import DoorstepError, MissingTableError
 from doorstep.sources import batch_tables
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
 from doorstep.sources.scratch import materialise
@@ -44,6 +44,13 @@ def test_a_batch_is_appended_once_and_whole(spark, store, crash_once):
     assert_same_rows(table.read(), [(1, "a")])
 
 
+def test_a_batch_cannot_be_slipped_in_before_later_ones(spark, store):
+    table = AppendTable(store, "log", "id bigint")
+    table.add(5, spark.range(1))
+    with pytest.raises(DoorstepError, match="cannot follow"):
+        table.add(4, spark.range(1))
+
+
 def test_the_latest_batch_wins_also_across_merges(spark, store, monkeypatch, tmp_path):
     monkeypatch.setattr(batch_tables, "MERGE_AFTER_BATCHES", 2)
     table = KeyedTable(store, "state", SCHEMA, ["key"])

@@ -53,7 +53,7 @@ def test_held_out_predictions_are_accurate_and_reported(trained, input_dir):
 
 
 def test_saved_models_give_the_published_predictions(trained, input_dir):
-    trees = [row.asDict() for row in trained.read(MODEL_TABLE).where("model_name = 'p90'").collect()]
+    trees = trained.read(MODEL_TABLE).where("model_name = 'p90'").toArrow().to_pylist()
     inputs = stated(input_dir, "model_inputs").filter("is_test").select("order_id, features")
     expected = [
         (order_id, sum(t["leaf_value"][brute_force.reached_leaf(t, features)] for t in trees))
@@ -94,7 +94,8 @@ def test_neither_test_durations_nor_partitioning_change_a_prediction(spark, awkw
 
 def test_every_fold_is_accurate(spark, input_dir):
     folds = {row.fold: row for row in jobs.eta_cross_validation(spark, input_dir).collect()}
-    sizes = dict(stated(input_dir, "train_test_split").aggregate("bucket // 20, count(*)").fetchall())
+    split = stated(input_dir, "train_test_split")
+    sizes = dict(split.aggregate("bucket // 20, count(*)").fetchall())
     assert {fold: row.test_rows for fold, row in folds.items()} == sizes
     for row in folds.values():
         assert row.train_rows + row.test_rows == sum(sizes.values())
@@ -108,7 +109,8 @@ def test_the_latest_week_is_predicted_from_earlier_days(spark, input_dir):
     expected = stated(input_dir, "order_features").query(
         "orders",
         """WITH dated AS (
-               SELECT *, dense_rank() OVER (ORDER BY receipt_dt::DATE DESC) > 7 AS is_old FROM orders)
+               SELECT *, dense_rank() OVER (ORDER BY receipt_dt::DATE DESC) > 7 AS is_old
+               FROM orders)
            SELECT order_id, receipt_dt::DATE, coalesce(
                avg(delivery_minutes) FILTER (is_old AND zone IS NOT NULL) OVER (PARTITION BY zone),
                avg(delivery_minutes) FILTER (is_old) OVER ())
@@ -127,7 +129,8 @@ def test_without_earlier_days_there_are_no_predictions(spark, awkward_dir):
 def test_large_cities_get_models_of_their_own(spark, input_dir):
     predictions = jobs.eta_models_per_city(spark, input_dir)
     _assert_accurate(predictions)
-    split = stated(input_dir, "clean_orders").join(stated(input_dir, "train_test_split"), "order_id")
+    orders = stated(input_dir, "clean_orders")
+    split = orders.join(stated(input_dir, "train_test_split"), "order_id")
     train_rows = dict(split.aggregate("city, count(*) FILTER (NOT is_test)").fetchall())
     expected = [
         (order_id, "city", train_rows[city])

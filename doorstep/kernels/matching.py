@@ -135,3 +135,35 @@ def take_turns(rows: pa.Table) -> pa.Table:
     plan = greedy_plan(batch.orders, batch.couriers, batch.costs, turns, len(turns))
     turn_columns = {"batch_id": batch.batch_ids, "turn_no": batch.order_ids}
     return pa.table(turn_columns | batch.columns("greedy", plan))
+
+
+def price_plan(rows: pa.Table) -> pa.Table:
+    """The pairs of an optimal plan, each with the dual price of its courier.
+
+    The price is the least that it takes, in orders ``lost`` and then in ``extra`` cost, to get the
+    courier away from its order. A free courier's is one order and no cost.
+    """
+    batch = _Batch(rows, "i")
+    orders, couriers, costs = batch.orders, batch.couriers, batch.costs
+    plan = optimal_plan(orders, couriers, costs, len(batch.order_ids), len(batch.courier_ids))
+    chosen = plan[plan != UNSERVED]
+
+    # Bellman-Ford on complex numbers, which NumPy compares by real and then by imaginary part.
+    prices = np.ones(len(batch.courier_ids), complex)
+    ousted = np.zeros(len(batch.order_ids), complex)
+    for _ in range(len(chosen) + 1):
+        ousted[orders[chosen]] = prices[couriers[chosen]] - 1j * costs[chosen]
+        before = prices.copy()
+        np.minimum.at(prices, couriers, ousted[orders] + 1j * costs)
+        if np.allclose(prices, before, rtol=1e-14, atol=1e-11):
+            break
+    return pa.table(
+        {
+            "batch_id": batch.batch_ids[: len(chosen)],
+            "i": batch.order_ids[orders[chosen]],
+            "j": batch.courier_ids[couriers[chosen]],
+            "cost": costs[chosen],
+            "lost": prices.real[couriers[chosen]],
+            "extra": prices.imag[couriers[chosen]],
+        }
+    )

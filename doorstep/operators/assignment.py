@@ -6,6 +6,9 @@ finite cost, and of several such costs the lowest counts. There are two methods:
 * ``optimal`` serves as many orders as possible, at the least total cost.
 * ``greedy`` lets the orders take turns by their cheapest cost, each taking its cheapest courier
   still free. Ties go to the lower ``i`` and the lower ``j``.
+
+Batches are counted first. Each that fits is solved inside one task, and the others, just as
+exactly, by :mod:`doorstep.operators.large_assignment`.
 """
 
 from pyspark.sql import DataFrame
@@ -18,10 +21,6 @@ from doorstep.operators.gains import improvement
 from doorstep.operators.skew import look_up, spread
 from doorstep.sources.scratch import checkpoint, materialise
 
-# A batch of up to this many rows, a few hundred megabytes, is solved inside one task. A larger
-# one is solved, just as exactly, by joins across the cluster.
-MAX_TASK_PAIRS = 10_000_000
-
 _PLAN_FIELDS = {
     "optimal": "optimal_j bigint, optimal_cost double",
     "greedy": "turn_no bigint, greedy_j bigint, greedy_cost double",
@@ -35,17 +34,6 @@ def _solve_in_tasks(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     return batches.applyInArrow(lambda rows: matching.assign_batch(rows, methods), schema)
 
 
-def _split_off_oversize(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The batches that fit into a task, and the others if there are any."""
-    sizes = pairs.groupBy("batch_id").count()
-    # At most one id is collected for every MAX_TASK_PAIRS rows.
-    oversize = [row.batch_id for row in sizes.where(f"count > {MAX_TASK_PAIRS}").collect()]
-    if not oversize:
-        return pairs, None
-    is_oversize = F.col("batch_id").isin(oversize)
-    return pairs.where(~is_oversize), pairs.where(is_oversize)
-
-
 def assign(cost_matrix: DataFrame, *methods: str) -> DataFrame:
     """One row per batch and order, with ``<method>_j`` and ``<method>_cost``, null if unserved.
 
@@ -54,15 +42,15 @@ def assign(cost_matrix: DataFrame, *methods: str) -> DataFrame:
     pairs = cost_matrix.selectExpr(
         *(f"bigint({name}) AS {name}" for name in ("batch_id", "i", "j")), "double(cost) AS cost"
     )
-    fitting, oversize = _split_off_oversize(pairs)
+    oversize = large_assignment.is_oversize(pairs)
     if oversize is not None:
-        deduplicated = materialise(large_assignment.lowest_costs(oversize))
-        shrunk, oversize = _split_off_oversize(deduplicated)
-        fitting = fitting.unionByName(shrunk)
-    plans = _solve_in_tasks(fitting, methods)
-    if oversize is None:
-        return plans
-    return plans.unionByName(large_assignment.assign(oversize, methods))
+        # A batch may be large only because its pairs are repeated.
+        reduced = materialise(large_assignment.lowest_costs(pairs.where(oversize)))
+        pairs = pairs.where(~oversize).unionByName(reduced)
+        if (oversize := large_assignment.is_oversize(reduced)) is not None:
+            large_plans = large_assignment.assign(reduced.where(oversize), methods)
+            return _solve_in_tasks(pairs.where(~oversize), methods).unionByName(large_plans)
+    return _solve_in_tasks(pairs, methods)
 
 
 def plan_totals(plans: DataFrame) -> DataFrame:

@@ -1,138 +1,113 @@
-"""Exact assignment, by repeated joins, for batches that are too large for one task.
+"""Exact assignment for batches with too many pairs for one task.
 
-The pairs stay spread over the cluster throughout. This takes many Spark jobs, so it is kept for
-the batches that need it.
+The pairs stay spread over the cluster. A task sees only a small part of them at a time, and joins
+against all the others show that leaving them out changed nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.grid import finite
 from doorstep.functions.stats import ROUNDING_NOISE
 from doorstep.kernels import matching
+from doorstep.operators import move_chains
+from doorstep.operators.move_chains import COURIER, ORDER
 from doorstep.operators.skew import first_rows
 from doorstep.sources.scratch import materialise
 
+# The most pairs that one task is given, a few hundred megabytes.
+MAX_TASK_PAIRS = 10_000_000
+
 # So many orders choose in one greedy pass. Each needs only as many of its cheapest free couriers.
 TURNS_PER_PASS = 1_000
 
-_ORDER = ["batch_id", "i"]
-_COURIER = ["batch_id", "j"]
-_NO_MOVES = "cast(array() AS array<struct<j: bigint, i: bigint, cost: double>>)"
+# So many pairs of each order and of each courier join the shortlist in one pass.
+SHORTLISTED_PER_PASS = 8
+
+
+def is_oversize(pairs: DataFrame) -> Column | None:
+    """A condition for the batches of ``pairs`` that no task may be given; None if all may."""
+    sizes = pairs.groupBy("batch_id").count()
+    # At most one id is collected for every MAX_TASK_PAIRS rows.
+    ids = [row.batch_id for row in sizes.where(f"count > {MAX_TASK_PAIRS}").collect()]
+    return F.col("batch_id").isin(ids) if ids else None
 
 
 def lowest_costs(pairs: DataFrame) -> DataFrame:
     """One row per pair, with its lowest finite cost or else null."""
-    return pairs.groupBy(*_ORDER, "j").agg(F.min(finite(F.col("cost"))).alias("cost"))
+    return pairs.groupBy(*ORDER, "j").agg(F.min(finite(F.col("cost"))).alias("cost"))
 
 
 def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     """As :func:`doorstep.operators.assignment.assign`, for stored :func:`lowest_costs`."""
     allowed = pairs.where("cost IS NOT NULL")
-    orders = materialise(pairs.groupBy(*_ORDER).agg(F.min("cost").alias("cheapest")))
-    plans = orders.select(*_ORDER)
-    for method in methods:
-        solve = {"optimal": _optimal_plan, "greedy": _greedy_plan}[method]
-        plans = plans.join(solve(allowed, orders.where("cheapest IS NOT NULL")), _ORDER, "left")
+    plans = pairs.select(*ORDER).distinct()
+    if "optimal" in methods:
+        names = {"j": "optimal_j", "cost": "optimal_cost"}
+        plans = plans.join(_optimal_pairs(allowed).withColumnsRenamed(names), ORDER, "left")
+    if "greedy" in methods:
+        plans = plans.join(_greedy_plan(allowed), ORDER, "left")
     return plans
 
 
-def _greedy_plan(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+def _greedy_plan(pairs: DataFrame) -> DataFrame:
+    """Let the orders choose in runs of ``TURNS_PER_PASS``, each run from what the last left."""
+    orders = materialise(pairs.groupBy(*ORDER).agg(F.min("cost").alias("cheapest")))
     choice = "batch_id bigint, turn_no bigint, greedy_j bigint, greedy_cost double"
     plan = pairs.sparkSession.createDataFrame([], f"i bigint, {choice}")
     turns_taken = 0
     while True:
-        waiting = orders.join(plan, _ORDER, "left_anti")
+        waiting = orders.join(plan, ORDER, "left_anti")
         next_up = first_rows(waiting, ["batch_id"], ["cheapest", "i"], TURNS_PER_PASS, place="turn")
-        turns = materialise(next_up.selectExpr(*_ORDER, f"turn + {turns_taken}L AS turn_no"))
+        turns = materialise(next_up.selectExpr(*ORDER, f"turn + {turns_taken}L AS turn_no"))
         if turns.isEmpty():
             return plan
-        free = pairs.join(turns, _ORDER).join(
-            plan.selectExpr("batch_id", "greedy_j AS j"), _COURIER, "left_anti"
-        )
-        offers = first_rows(free, _ORDER, ["cost", "j"], TURNS_PER_PASS)
+        taken = plan.selectExpr("batch_id", "greedy_j AS j")
+        free = pairs.join(turns, ORDER).join(taken, COURIER, "left_anti")
+        offers = first_rows(free, ORDER, ["cost", "j"], TURNS_PER_PASS)
         choices = offers.groupBy("batch_id").applyInArrow(matching.take_turns, choice)
         plan = materialise(plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left")))
         turns_taken += TURNS_PER_PASS
 
 
-def _optimal_plan(pairs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Improve an empty plan by chains of moves until none helps, which proves it optimal.
+def _best_challengers(pairs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each order's and each courier's best pairs among those that undercut the plan's prices."""
+    orders = plan.selectExpr(*ORDER, "lost AS order_lost", "extra - cost AS order_extra")
+    couriers = plan.select(*COURIER, "lost", "extra")
+    margins = (
+        pairs.join(orders, ORDER, "left")
+        .join(couriers, COURIER, "left")
+        .selectExpr(
+            *pairs.columns,
+            "nvl(order_lost, 0) - nvl(lost, 1) AS lost",
+            "nvl(order_extra, 0) + cost - nvl(extra, 0) AS extra",
+        )
+    )
+    challengers = margins.where(f"lost < 0 OR (lost = 0 AND extra < {-ROUNDING_NOISE})")
+    # Pairs that could serve one more order are taken at random. By cost, all orders would name
+    # the same few couriers.
+    merit = ["lost", F.expr("if(lost < 0, xxhash64(i, j), 0)"), "extra", "i", "j"]
+    by_order, by_courier = (
+        first_rows(challengers, side, merit, SHORTLISTED_PER_PASS) for side in (ORDER, COURIER)
+    )
+    return by_order.unionByName(by_courier).select(*pairs.columns)
 
-    In a *chain*, an order without a courier takes one, whose order takes another, and so on.
-    It starts at an unserved order or by releasing a courier, and ends at a free courier or by
-    leaving the last order unserved. Only cheapest chains are applied, so no cycle of moves can
-    ever lower the cost, and chains are all that must be looked for.
+
+def _optimal_pairs(pairs: DataFrame) -> DataFrame:
+    """Solve a growing shortlist until no other pair undercuts its prices (column generation).
+
+    By duality the plan is then optimal among all pairs. Dispatch costs typically need about seven
+    passes and twenty pairs per order and courier.
     """
-    plan = pairs.limit(0)
-    # At first each order's costs count from its own cheapest. Otherwise one order that is cheap
-    # with every courier would own all chains, and each pass would serve a single order.
-    for head_start, worthwhile in [
-        ("cheapest", "lost < 0"),
-        ("0D", f"lost < 0 OR (lost = 0 AND extra < {-ROUNDING_NOISE})"),
-    ]:
-        starts = orders.selectExpr(*_ORDER, f"-{head_start} AS extra")
-        while True:
-            chains = _cheapest_chains(pairs, plan, starts)
-            moves = materialise(_best_moves(chains, plan, worthwhile))
-            if moves.isEmpty():
-                break
-            kept = plan.join(moves, _COURIER, "left_anti")
-            plan = materialise(kept.unionByName(moves.where("i IS NOT NULL")).hint("rebalance"))
-    return plan.selectExpr(*_ORDER, "j AS optimal_j", "cost AS optimal_cost")
-
-
-def _chain(lost: str, extra: str, root: str, moves: str) -> str:
-    """A chain so far: served orders lost, cost added, its first order, and its moves."""
-    return f"struct({lost} AS lost, {extra} AS extra, {root} AS root, {moves} AS moves)"
-
-
-def _cheapest_chains(pairs: DataFrame, plan: DataFrame, starts: DataFrame) -> DataFrame:
-    """For every courier, the cheapest chain that takes it from its order (Bellman-Ford)."""
-    release = "array(struct(j, bigint(NULL) AS i, 0D AS cost))"
-    ousted = _chain("chain.lost", "chain.extra - cost", "chain.root", "chain.moves")
-    move = "array_append(chain.moves, struct(j, i, cost))"
-    extended = _chain("chain.lost", "chain.extra + cost", "chain.root", move)
-    is_better = f"""chain IS NULL OR offer.lost < chain.lost
-                    OR (offer.lost = chain.lost AND offer.extra < chain.extra - {ROUNDING_NOISE})"""
-
-    def ousted_orders(chains: DataFrame) -> DataFrame:
-        return chains.join(plan, _COURIER).selectExpr(*_ORDER, f"{ousted} AS chain")
-
-    chains = plan.selectExpr(*_COURIER, f"{_chain('1', '0D', 'i', release)} AS chain")
-    unserved = starts.join(plan, _ORDER, "left_anti").selectExpr(
-        *_ORDER, f"{_chain('0', 'extra', 'i', _NO_MOVES)} AS chain"
-    )
-    searching = unserved.unionByName(ousted_orders(chains))
+    priced = "batch_id bigint, i bigint, j bigint, cost double, lost double, extra double"
+    shortlist, plan = pairs.limit(0), pairs.sparkSession.createDataFrame([], priced)
     while True:
-        offers = (
-            pairs.join(searching, _ORDER)
-            .where("NOT array_contains(chain.moves.j, j)")
-            .groupBy(*_COURIER)
-            .agg(F.expr(f"min({extended}) AS offer"))
-        )
-        compared = materialise(
-            chains.join(offers, _COURIER, "full").selectExpr(
-                *_COURIER, f"if({is_better}, offer, chain) AS chain", f"{is_better} AS improved"
-            )
-        )
-        chains, improved = compared.drop("improved"), compared.where("improved")
-        if improved.isEmpty():
-            return chains
-        searching = ousted_orders(improved)
-
-
-def _best_moves(chains: DataFrame, plan: DataFrame, worthwhile: str) -> DataFrame:
-    """The moves of each first order's best finished chain, unless a better chain crosses it."""
-    finished = chains.join(plan, _COURIER, "left").selectExpr(
-        *_COURIER,
-        "chain.root",
-        "chain.moves",
-        "chain.lost - int(i IS NULL) AS lost",
-        "chain.extra - nvl(cost, 0) AS extra",
-    )
-    best = first_rows(finished.where(worthwhile), ["batch_id", "root"], ["lost", "extra", "j"])
-    moves = best.selectExpr("batch_id", "root", "lost", "extra", "inline(moves)")
-    winners = first_rows(moves, _COURIER, ["lost", "extra", "root"])
-    crossed = moves.join(winners, [*_COURIER, "root"], "left_anti")
-    return moves.join(crossed, ["batch_id", "root"], "left_anti").select(*_ORDER, "j", "cost")
+        challengers = _best_challengers(pairs, plan).distinct()
+        additions = materialise(challengers.join(shortlist, [*ORDER, "j"], "left_anti"))
+        if additions.isEmpty():
+            return plan.select(*pairs.columns)
+        shortlist = shortlist.unionByName(additions)
+        if (outgrown := is_oversize(shortlist)) is not None:
+            by_chains = move_chains.optimal_pairs(pairs.where(outgrown))
+            return _optimal_pairs(pairs.where(~outgrown)).unionByName(by_chains)
+        plan = materialise(shortlist.groupBy("batch_id").applyInArrow(matching.price_plan, priced))

@@ -1,0 +1,99 @@
+"""Optimal assignment by joins alone, for a batch of which not even a shortlist fits into a task.
+
+An empty plan is improved by chains of moves until none helps. In a *chain*, an order without a
+courier takes one, whose order takes another, and so on. It starts at an unserved order or by
+releasing a courier, and ends at a free courier or by leaving the last order unserved. Only cheapest
+chains are applied, so no cycle of moves can ever lower the cost, and a plan without a worthwhile
+chain is optimal.
+
+This holds nothing in memory but takes one Spark job per step of a chain: it is the last resort.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doorstep.functions.stats import ROUNDING_NOISE
+from doorstep.operators.skew import first_rows
+from doorstep.sources.scratch import materialise
+
+ORDER = ["batch_id", "i"]
+COURIER = ["batch_id", "j"]
+
+_NO_MOVES = "cast(array() AS array<struct<j: bigint, i: bigint, cost: double>>)"
+
+
+def optimal_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs of an optimal plan, out of allowed ``(batch_id, i, j, cost)`` pairs."""
+    orders = materialise(pairs.groupBy(*ORDER).agg(F.min("cost").alias("cheapest")))
+    plan = pairs.limit(0)
+    # At first each order's costs count from its own cheapest. Otherwise one order that is cheap
+    # with every courier would own all chains, and each pass would serve a single order.
+    for head_start, worthwhile in [
+        ("cheapest", "lost < 0"),
+        ("0D", f"lost < 0 OR (lost = 0 AND extra < {-ROUNDING_NOISE})"),
+    ]:
+        starts = orders.selectExpr(*ORDER, f"-{head_start} AS extra")
+        while True:
+            chains = _cheapest_chains(pairs, plan, starts)
+            moves = materialise(_best_moves(chains, plan, worthwhile))
+            if moves.isEmpty():
+                break
+            kept = plan.join(moves, COURIER, "left_anti")
+            plan = materialise(kept.unionByName(moves.where("i IS NOT NULL")).hint("rebalance"))
+    return plan
+
+
+def _chain(lost: str, extra: str, root: str, moves: str) -> str:
+    """A chain so far: served orders lost, cost added, its first order, and its moves."""
+    return f"struct({lost} AS lost, {extra} AS extra, {root} AS root, {moves} AS moves)"
+
+
+def _cheapest_chains(pairs: DataFrame, plan: DataFrame, starts: DataFrame) -> DataFrame:
+    """For every courier, the cheapest chain that takes it from its order (Bellman-Ford)."""
+    release = "array(struct(j, bigint(NULL) AS i, 0D AS cost))"
+    ousted = _chain("chain.lost", "chain.extra - cost", "chain.root", "chain.moves")
+    move = "array_append(chain.moves, struct(j, i, cost))"
+    extended = _chain("chain.lost", "chain.extra + cost", "chain.root", move)
+    is_better = f"""chain IS NULL OR offer.lost < chain.lost
+                    OR (offer.lost = chain.lost AND offer.extra < chain.extra - {ROUNDING_NOISE})"""
+
+    def ousted_orders(chains: DataFrame) -> DataFrame:
+        return chains.join(plan, COURIER).selectExpr(*ORDER, f"{ousted} AS chain")
+
+    chains = plan.selectExpr(*COURIER, f"{_chain('1', '0D', 'i', release)} AS chain")
+    unserved = starts.join(plan, ORDER, "left_anti").selectExpr(
+        *ORDER, f"{_chain('0', 'extra', 'i', _NO_MOVES)} AS chain"
+    )
+    searching = unserved.unionByName(ousted_orders(chains))
+    while True:
+        offers = (
+            pairs.join(searching, ORDER)
+            .where("NOT array_contains(chain.moves.j, j)")
+            .groupBy(*COURIER)
+            .agg(F.expr(f"min({extended}) AS offer"))
+        )
+        compared = materialise(
+            chains.join(offers, COURIER, "full").selectExpr(
+                *COURIER, f"if({is_better}, offer, chain) AS chain", f"{is_better} AS improved"
+            )
+        )
+        chains, improved = compared.drop("improved"), compared.where("improved")
+        if improved.isEmpty():
+            return chains
+        searching = ousted_orders(improved)
+
+
+def _best_moves(chains: DataFrame, plan: DataFrame, worthwhile: str) -> DataFrame:
+    """The moves of each first order's best finished chain, unless a better chain crosses it."""
+    finished = chains.join(plan, COURIER, "left").selectExpr(
+        *COURIER,
+        "chain.root",
+        "chain.moves",
+        "chain.lost - int(i IS NULL) AS lost",
+        "chain.extra - nvl(cost, 0) AS extra",
+    )
+    best = first_rows(finished.where(worthwhile), ["batch_id", "root"], ["lost", "extra", "j"])
+    moves = best.selectExpr("batch_id", "root", "lost", "extra", "inline(moves)")
+    winners = first_rows(moves, COURIER, ["lost", "extra", "root"])
+    crossed = moves.join(winners, [*COURIER, "root"], "left_anti")
+    return moves.join(crossed, ["batch_id", "root"], "left_anti").select(*ORDER, "j", "cost")

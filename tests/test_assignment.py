@@ -5,8 +5,9 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
-from doorstep.operators import assignment, large_assignment, live_dispatch
+from doorstep.operators import assignment, large_assignment, live_dispatch, move_chains
 from doorstep.plans.dispatch import jobs
 from tests import brute_force, made_up
 from tests.comparing import assert_as_stated, assert_same_rows, round_matrices, stated
@@ -61,8 +62,30 @@ def test_gain_by_size_agrees_with_brute_force(spark, awkward_dir):
     assert_same_rows(jobs.assignment_gain_by_size(spark, awkward_dir), expected)
 
 
-def test_batches_too_large_for_a_task_get_optimal_plans(table, monkeypatch):
-    monkeypatch.setattr(assignment, "MAX_TASK_PAIRS", 3)
+def test_shortlists_find_the_optimum_of_batches_too_large_for_a_task(table, monkeypatch):
+    rng = random.Random(8)
+    pairs = []
+    for batch_id, (orders, couriers) in enumerate([(50, 50), (90, 30), (30, 90), (60, 60)]):
+        slowness = [rng.uniform(0.5, 2) for _ in range(couriers)]
+        costs = [[round(i * s + rng.uniform(-9, 9), 1) for s in slowness] for i in range(orders)]
+        pairs += _matrix(batch_id, costs)
+    # In the last batch twenty orders compete for five couriers, so some of both sides stay over.
+    pairs = [p for p in pairs if not (p["batch_id"] == 3 and p["i"] < 20 and p["j"] >= 5)]
+
+    def totals():
+        plans = assignment.optimal_assignment(table("pair_costs", pairs))
+        batches = plans.groupBy("batch_id", "served", "total_cost")
+        return batches.agg(F.count_distinct("j")).collect()
+
+    solved_in_tasks = totals()
+    monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 1500)
+    monkeypatch.setattr(large_assignment, "SHORTLISTED_PER_PASS", 3)
+    monkeypatch.delattr(move_chains, "optimal_pairs")
+    assert_same_rows(totals(), solved_in_tasks)
+
+
+def test_chains_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
+    monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 3)
     rng = random.Random(5)
     pairs = [pair for batch in range(60) for pair in made_up.random_pairs(rng, batch, side=4)]
     pairs += _matrix(100, [[1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [3.0, 6.0, 9.0]])
@@ -72,7 +95,7 @@ def test_batches_too_large_for_a_task_get_optimal_plans(table, monkeypatch):
 
 
 def test_batches_too_large_for_a_task_get_the_greedy_plan(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(assignment, "MAX_TASK_PAIRS", 5)
+    monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 5)
     monkeypatch.setattr(large_assignment, "TURNS_PER_PASS", 2)
     assert_as_stated(jobs.greedy_assignment(spark, awkward_dir), awkward_dir, "greedy_assignment")
 

@@ -81,9 +81,8 @@ def daily_cleaning_funnel(raw: DataFrame, city_labels: DataFrame) -> DataFrame:
 def repeated_order_conflicts(raw: DataFrame) -> DataFrame:
     """Per repeated order: how its copies differ, and whether keeping the first loses a good one."""
     compared = [name for name in raw.columns if name not in ("seq", "order_id")]
-    repeated = raw.groupBy("order_id").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     versions = (
-        look_up(raw, repeated, ["order_id"], spread_by=["seq"], how="inner")
+        look_up(raw, cleaning.repeated_orders(raw), ["order_id"], spread_by=["seq"], how="inner")
         .groupBy("order_id", *compared)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
     )

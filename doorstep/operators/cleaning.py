@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.grid import finite
 from doorstep.functions.times import parse_export_time, seconds_between
-from doorstep.operators.skew import first_rows
+from doorstep.operators.skew import first_rows, look_up
 from doorstep.sources.schemas import TABLES
 
 # Deliveries faster than a minute or slower than a shift are recording errors.
@@ -79,23 +79,36 @@ def clean_orders(raw: DataFrame, city_labels: DataFrame) -> DataFrame:
     return as_clean(first_copies(raw), city_labels)
 
 
-def as_rejected(timed: DataFrame, is_repeat: Column) -> DataFrame:
-    """The repeats and the faulty rows of ``timed``, in their raw columns, with a ``reason``.
+def as_rejected(marked: DataFrame) -> DataFrame:
+    """The repeats and the faulty among timed rows, in their raw columns, with a ``reason``.
 
     ``delivery_minutes`` is kept only where the duration is the reason.
     """
-    reason = F.when(is_repeat, "duplicate").otherwise(time_fault())
+    is_repeat = F.col("is_repeat")
     return (
-        timed.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
+        marked.withColumn("reason", F.when(is_repeat, "duplicate").otherwise(time_fault()))
+        .where("reason IS NOT NULL")
         .withColumn("delivery_minutes", F.when(~is_repeat, F.col("delivery_minutes")))
-        .drop("receipt_dt", "sign_dt")
+        .drop("receipt_dt", "sign_dt", "is_repeat")
+    )
+
+
+def repeated_orders(raw: DataFrame) -> DataFrame:
+    """The orders with more than one row: their ``first_seq``, and their rows as ``key_rows``."""
+    orders = raw.groupBy("order_id")
+    counted = orders.agg(F.min("seq").alias("first_seq"), F.count("*").alias("key_rows"))
+    return counted.where("key_rows > 1")
+
+
+def mark_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``is_repeat``, given the :func:`repeated_orders`."""
+    return (
+        look_up(rows, repeated, ["order_id"], spread_by=["seq"])
+        .withColumn("is_repeat", F.expr("nvl(seq != first_seq, false)"))
+        .select(*rows.columns, "is_repeat")
     )
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """Every raw row that :func:`clean_orders` leaves out, with the reason."""
-    # Joined on the unique seq, so that the copies of one order do not meet in one task.
-    firsts = raw.groupBy("order_id").agg(F.min("seq").alias("first_seq")).select("first_seq")
-    marked = with_times(raw).join(firsts, F.col("seq") == F.col("first_seq"), "left")
-    return as_rejected(marked, F.col("first_seq").isNull()).drop("first_seq")
+    return as_rejected(mark_repeats(with_times(raw), repeated_orders(raw)))

@@ -20,10 +20,7 @@ MEMBER = ["kind", "member"]
 
 def unseen_first_copies(export: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """The first copy of every order in ``export`` whose id is not among ``seen_ids``."""
-    firsts = cleaning.first_copies(export)
-    # Narrowing the history to the export's ids first lets Spark scan it without shuffling it.
-    known = seen_ids.join(export.select("order_id").distinct(), "order_id", "left_semi")
-    return firsts.join(known, "order_id", "left_anti")
+    return cleaning.first_copies(export).join(seen_ids, "order_id", "left_anti")
 
 
 def latest_corrections(resends: DataFrame, city_labels: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ def latest_corrections(resends: DataFrame, city_labels: DataFrame) -> DataFrame:
 
 def invalid_corrections(resends: DataFrame) -> DataFrame:
     """The resent rows that break a time or duration rule, with the reason."""
-    return cleaning.as_rejected(cleaning.with_times(resends), is_repeat=F.lit(False))
+    return cleaning.as_rejected(cleaning.with_times(resends).withColumn("is_repeat", F.lit(False)))
 
 
 def export_change_counts(clean: DataFrame, resends: DataFrame, city_labels: DataFrame) -> DataFrame:
@@ -149,9 +146,8 @@ def history_means(orders: DataFrame) -> DataFrame:
     return _add_up(_contributions(orders, 1))
 
 
-def refreshed_means(means: DataFrame, orders: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The new means of the members that ``corrections`` to the stored ``orders`` touch."""
-    replaced = orders.join(corrections.select("order_id"), "order_id", "left_semi")
+def refreshed_means(means: DataFrame, replaced: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The new means of the members that lose ``replaced`` orders or gain ``corrections``."""
     parts = _contributions(corrections, 1).unionByName(_contributions(replaced, -1))
     changes = materialise(_add_up(parts))
     return _add_up(means.join(changes, MEMBER, "left_semi").unionByName(changes))

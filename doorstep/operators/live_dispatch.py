@@ -1,10 +1,12 @@
 """Estimating and dispatching the orders that are waiting now, with the couriers free now."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.concurrency import run_together
 from doorstep.functions.grid import finite
 from doorstep.functions.times import parse_export_time
 from doorstep.operators import assignment
@@ -68,46 +70,44 @@ def round_sizes(orders: DataFrame, couriers: DataFrame) -> DataFrame:
     )
 
 
-def _pair_up(orders: DataFrame, couriers: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Join each round's orders with its couriers, block by block so that no task gets too many."""
-    blocks = sizes.selectExpr(
-        "round_id",
-        "greatest(n_orders, n_couriers) AS key_rows",
-        f"greatest(ceil(n_orders / {BLOCK_SIDE}), 1) AS block_rows",
-        f"greatest(ceil(n_couriers / {BLOCK_SIDE}), 1) AS block_cols",
+def _pair_up(orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Join each round's orders with its couriers; a large round in blocks, over many tasks."""
+    large_rounds = (
+        round_sizes(orders, couriers)
+        .selectExpr("*", "greatest(n_orders, n_couriers) AS key_rows")
+        .where(f"key_rows > {BLOCK_SIDE}")
+    )
+    block_rows, block_cols = (
+        f"greatest(ceil({side} / {BLOCK_SIDE}), 1)" for side in ("n_orders", "n_couriers")
     )
-    rows = look_up(orders, blocks, ["round_id"]).selectExpr(
+    rows = look_up(orders, large_rounds, ["round_id"]).selectExpr(
         *orders.columns,
-        "pmod(xxhash64(order_id), block_rows) AS block_row",
-        "explode(sequence(0, block_cols - 1)) AS block_col",
+        f"pmod(xxhash64(order_id), {block_rows}) AS block_row",
+        f"explode(sequence(0, {block_cols} - 1)) AS block_col",
     )
-    cols = look_up(couriers, blocks, ["round_id"], spread_by=["courier.id"]).selectExpr(
+    cols = look_up(couriers, large_rounds, ["round_id"], spread_by=["courier.id"]).selectExpr(
         *couriers.columns,
-        "explode(sequence(0, block_rows - 1)) AS block_row",
-        "pmod(xxhash64(courier.id), block_cols) AS block_col",
+        f"explode(sequence(0, {block_rows} - 1)) AS block_row",
+        f"pmod(xxhash64(courier.id), {block_cols}) AS block_col",
     )
     block = ["round_id", "block_row", "block_col"]
-    # The hint also keeps Spark from broadcasting a side whose copies its estimate leaves out.
+    # The hint keeps Spark from broadcasting a side whose copies its size estimate leaves out.
     return spread(rows, *block).join(spread(cols, *block).hint("merge"), block)
 
 
 def round_cost_matrix(
-    frame: DataFrame, reports: DataFrame, history: History, model: TreeModel
+    frame: DataFrame, free: DataFrame, history: History, model: TreeModel
 ) -> DataFrame:
-    """Every waiting order in ``frame`` priced against every free courier of its round."""
-    orders = checkpoint(
-        frame.where("zone IS NOT NULL").select(
-            "round_id", "order_id", "zone", "poi_lng", "poi_lat", *FEATURES
-        )
-    )
-    free = free_couriers(reports)
+    """Every waiting order in ``frame`` priced against its round's :func:`free_couriers`."""
+    located = frame.where("zone IS NOT NULL")
+    orders = located.select("round_id", "order_id", "zone", "poi_lng", "poi_lat", *FEATURES)
     couriers = history.with_courier_mean(free, spread_by="report_id").selectExpr(
         "round_id",
         """struct(delivery_user_id AS id, lng, lat,
                   parcels AS courier_load, courier_avg_min) AS courier""",
     )
-    pairs = _pair_up(orders, couriers, round_sizes(orders, free))
-    return price_pairs(pairs, model).selectExpr(
+    sides = (partial(checkpoint, side) for side in (orders, couriers))
+    return price_pairs(_pair_up(*run_together(frame.sparkSession, *sides)), model).selectExpr(
         "round_id", "order_id", "courier.id AS delivery_user_id", *COST_COLUMNS
     )
 

@@ -53,6 +53,16 @@ def feature_summary(features: DataFrame) -> DataFrame:
     )
 
 
+def day_contents(orders: DataFrame) -> DataFrame:
+    """Per day key: its orders, when they were received, and how many belong to another date."""
+    return orders.groupBy("ds").agg(
+        F.count("*").alias("n_orders"),
+        F.min("receipt_dt").alias("first_receipt_dt"),
+        F.max("receipt_dt").alias("last_receipt_dt"),
+        F.expr("count_if(NOT ds <=> month(receipt_dt) * 100 + day(receipt_dt)) AS misfiled_orders"),
+    )
+
+
 def top_demand_windows(orders: DataFrame, count: int = TOP_WINDOWS) -> DataFrame:
     """The ``count`` zone and quarter-hour pairs with the most orders."""
     windows = window_counts(orders, "zone", "n_orders").withColumns(zone_numbers(F.col("zone")))

@@ -21,12 +21,10 @@ def ingest_stage(store: Store, lines: DataFrame) -> DataFrame:
     return rows
 
 
-def clean_stage(
-    store: Store, raw: DataFrame, city_labels: DataFrame, partition_by: tuple[str, ...] = ()
-) -> DataFrame:
+def clean_stage(store: Store, raw: DataFrame, city_labels: DataFrame) -> DataFrame:
     """Publish the clean table and the audit report; return the table."""
     require_columns(raw, cleaning.COORDINATES, "raw_deliveries")
-    clean = store.replace(CLEAN_TABLE, cleaning.clean_orders(raw, city_labels), partition_by)
+    clean = store.replace(CLEAN_TABLE, cleaning.clean_orders(raw, city_labels))
     store.replace("reports/audit", audit.audit_report(raw, clean))
     return clean
 

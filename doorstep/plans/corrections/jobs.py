@@ -63,7 +63,8 @@ def append_resent_orders(
         partial(seen.load_once, raw.select("order_id").distinct()),
     )
     for number, export in _pending(resends, orders, seen):
-        unseen = checkpoint(corrections.unseen_first_copies(export, seen.read(before=number)))
+        known = seen.read_matching(export, "order_id", before=number)
+        unseen = checkpoint(corrections.unseen_first_copies(export, known))
         run_together(
             spark,
             partial(orders.add, number, cleaning.as_clean(unseen, city_labels, "export_no")),
@@ -127,6 +128,6 @@ def refresh_history_means(
     means.load_once(initial)
     for number, export in _pending(latest, orders, means):
         merged = orders.add(number, export)
-        earlier = orders.read(before=number)
-        means.add(number, corrections.refreshed_means(means.read(), earlier, merged))
+        replaced = orders.read_matching(merged, "order_id", before=number)
+        means.add(number, corrections.refreshed_means(means.read(), replaced, merged))
     return means.read().drop("seconds")

@@ -126,10 +126,10 @@ def assignment_gain_by_size(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _round_costs(spark: SparkSession, input_dir: str, waiting: DataFrame) -> DataFrame:
     model = load_median_model(read_input(spark, input_dir, "eta_trees"))
-    reports = read_input(spark, input_dir, "courier_reports")
+    free = live_dispatch.free_couriers(read_input(spark, input_dir, "courier_reports"))
     history = read_history(spark, input_dir)
     frame = with_model_features(waiting, history)
-    return live_dispatch.round_cost_matrix(frame, reports, history, model)
+    return live_dispatch.round_cost_matrix(frame, free, history, model)
 
 
 def round_cost_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,14 +14,13 @@ from doorstep.plans.orders import (
     read_features,
     read_placed,
 )
+from doorstep.sources.scratch import materialise
 from doorstep.sources.store import Store
 
 
-def feature_stage(store: Store, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def feature_stage(store: Store) -> DataFrame:
     """From the stored clean table, publish the feature table and its summary; return the table."""
-    table = store.replace(
-        FEATURE_TABLE, features.order_features(store.read(CLEAN_TABLE)), partition_by
-    )
+    table = store.replace(FEATURE_TABLE, features.order_features(store.read(CLEAN_TABLE)))
     store.replace("reports/features", profiles.feature_summary(table))
     return table
 
@@ -33,6 +32,21 @@ def order_features(spark: SparkSession, input_dir: str, output_dir: str | None =
     return feature_stage(store)
 
 
+def daily_feature_partitions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the feature table with one folder per day, and list what each day's folder holds.
+
+    Readers who want a few days then touch only those. The stages read all days, so their own
+    table is spared the shuffle that this layout takes.
+    """
+    table = features.order_features(materialise(read_clean(spark, input_dir)))
+    store = Store(spark, output_dir)
+    # Rebalancing keeps a day in few files, and still splits a day that is too large for one task.
+    stored = store.replace("order_features_by_day", table.hint("rebalance", "ds"), ("ds",))
+    return profiles.day_contents(stored)
+
+
 def feature_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give sanity figures for the features: zones, demand density, distance and rush share."""
     columns = ("zone", "zone_fine", "dist_m", "is_rush", "time_window")

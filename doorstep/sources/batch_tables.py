@@ -55,6 +55,16 @@ class AppendTable:
         """The table as it is, or as it was ``before`` a batch."""
         return self._read_parts([*self._first_load_part(), *self._batches(before)])
 
+    def read_matching(self, others: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """The rows whose ``key`` occurs in ``others``.
+
+        Ids and times rise as a table grows, so the keys' range lets the scan skip most old files.
+        """
+        bounds = others.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
+        low, high = (F.lit(bound).cast(self._schema[key].dataType) for bound in bounds)
+        in_range = self.read(before).where(F.col(key).between(low, high))
+        return in_range.join(others.select(key).distinct(), key, "left_semi")
+
     def read_stream(self) -> DataFrame:
         """The rows of the batches, as a stream."""
         return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/{_BATCH}*")

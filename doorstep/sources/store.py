@@ -30,7 +30,8 @@ class Store:
     def replace(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Make ``rows`` the content of table ``name`` and return them as stored."""
         path = self._version_path(name, max(self._versions(name), default=0) + 1)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def has(self, name: str) -> bool:

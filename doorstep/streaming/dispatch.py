@@ -30,10 +30,10 @@ def _sharing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def _with_peers(orders: DataFrame, waiting: DataFrame) -> DataFrame:
+def _with_peers(orders: DataFrame, waiting: AppendTable) -> DataFrame:
     """Some of the ``waiting`` orders and all others that count towards their density or load."""
     timeless = orders.where("time_window IS NULL")
-    return checkpoint(_sharing(waiting, orders, "time_window").unionByName(timeless))
+    return checkpoint(waiting.read_matching(orders, "time_window").unionByName(timeless))
 
 
 def _affected(peers: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def open_order_eta(
 
     def store_batch(batch: DataFrame, number: int) -> None:
         arrivals = waiting.add(number, batch)
-        peers = _with_peers(arrivals, waiting.read())
+        peers = _with_peers(arrivals, waiting)
         frame = with_model_features(peers, history)
         changed = _sharing(frame, _affected(peers, arrivals), "order_id")
         estimates.add(number, live_dispatch.estimates(changed, models))
@@ -86,11 +86,11 @@ def round_dispatch(
     summaries = KeyedTable(store, "live/dispatch/rounds", _ROUND, ["round_id"])
 
     def replan(rounds: DataFrame, number: int) -> None:
-        members = checkpoint(_sharing(waiting.read(), rounds, "round_id"))
-        offers = _sharing(reports.read(), rounds, "round_id")
-        frame = with_model_features(_with_peers(members, waiting.read()), history)
+        members = checkpoint(waiting.read_matching(rounds, "round_id"))
+        free = checkpoint(live_dispatch.free_couriers(reports.read_matching(rounds, "round_id")))
+        frame = with_model_features(_with_peers(members, waiting), history)
         costs = live_dispatch.round_cost_matrix(
-            _sharing(frame, rounds, "round_id"), offers, history, model
+            _sharing(frame, rounds, "round_id"), free, history, model
         )
         plan = choices.add(
             number,
@@ -98,7 +98,7 @@ def round_dispatch(
                 "round_id", "order_id", "delivery_user_id", "cost"
             ),
         )
-        sizes = live_dispatch.round_sizes(members, live_dispatch.free_couriers(offers))
+        sizes = live_dispatch.round_sizes(members, free)
         totals = plan.groupBy("round_id").agg(
             F.count("cost").alias("served"), F.sum("cost").alias("total_cost")
         )
@@ -111,7 +111,7 @@ def round_dispatch(
             lambda: waiting.add(number, batch.where("waiting IS NOT NULL").select("waiting.*")),
             lambda: reports.add(number, batch.where("report IS NOT NULL").select("report.*")),
         )
-        repriced = _affected(waiting.read(), arrivals)
+        repriced = _affected(waiting.read_matching(arrivals, "time_window"), arrivals)
         touched = repriced.select("round_id").union(new_reports.select("round_id")).distinct()
         replan(checkpoint(touched), number)
 

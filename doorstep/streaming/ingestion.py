@@ -1,11 +1,9 @@
 """Taking in export lines and cleaning orders as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import cleaning, export_lines
-from doorstep.operators.skew import look_up
 from doorstep.sources.batch_tables import AppendTable
 from doorstep.sources.schemas import schema_of
 from doorstep.sources.store import Store
@@ -40,25 +38,22 @@ def clean_orders(raw: DataFrame, city_labels: DataFrame, store: Store) -> Stream
     Instead the state holds each order's lowest ``seq``. For the few orders that have come more
     than once, that number travels with the micro-batch as an extra row.
     """
-    repeated = (
-        raw.groupBy("order_id")
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("key_rows"))
-        .where("key_rows > 1")
-    )
-    rows = cleaning.with_times(raw).unionByName(repeated, allowMissingColumns=True)
+    timed, repeated = cleaning.with_times(raw), cleaning.repeated_orders(raw)
+    rows = timed.unionByName(repeated, allowMissingColumns=True)
     orders = clean_table(store)
-    rejected_schema = cleaning.as_rejected(cleaning.with_times(raw), F.lit(True)).schema
-    quarantine = AppendTable(store, "live/quarantine/orders", rejected_schema)
+    rejected = f"{schema_of('raw_deliveries')}, delivery_minutes double, reason string"
+    quarantine = AppendTable(store, "live/quarantine/orders", rejected)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        firsts = batch.where("first_seq IS NOT NULL").select(*repeated.columns)
-        arrivals = batch.where("first_seq IS NULL").drop("first_seq", "key_rows")
-        timed = look_up(arrivals, firsts, ["order_id"], spread_by=["seq"])
-        is_repeat = F.expr("nvl(seq != first_seq, false)")
+        marked = cleaning.mark_repeats(
+            batch.where("first_seq IS NULL").select(*timed.columns),
+            batch.where("first_seq IS NOT NULL").select(*repeated.columns),
+        )
+        clean = cleaning.as_clean(marked.where("NOT is_repeat"), city_labels)
         run_together(
             store.spark,
-            lambda: orders.add(number, cleaning.as_clean(timed.where(~is_repeat), city_labels)),
-            lambda: quarantine.add(number, cleaning.as_rejected(timed, is_repeat)),
+            lambda: orders.add(number, clean),
+            lambda: quarantine.add(number, cleaning.as_rejected(marked)),
         )
 
     return StreamJob(rows, store.path("checkpoints/clean_orders"), store_batch, orders.read)

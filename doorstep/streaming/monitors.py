@@ -79,8 +79,7 @@ def courier_history(clean: DataFrame, store: Store) -> StreamJob:
     )
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        couriers = batch.select("delivery_user_id").distinct()
-        so_far = table.read(before=number).join(couriers, "delivery_user_id", "left_semi")
+        so_far = table.read_matching(batch, "delivery_user_id", before=number)
         table.add(number, _add_up_couriers(so_far.unionByName(batch)))
 
     def result() -> DataFrame:

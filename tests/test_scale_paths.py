@@ -1,4 +1,4 @@
-"""The ways round hot keys and large tables give the same results, and do spread the work."""
+"""The paths for hot keys and large tables give the same results, and do spread the work."""
 
 import random
 
@@ -19,6 +19,7 @@ def _plan(result) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "rejected_orders",
         "repeated_order_conflicts",
         "feature_summary",
         "model_frame",

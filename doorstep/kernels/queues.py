@@ -7,6 +7,9 @@ import pyarrow as pa
 
 _ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
+# Every record batch holds at least one shift, so this also bounds the batches held at once.
+_SHIFTS_TOGETHER = 64
+
 
 def _start_times(
     arrivals: np.ndarray, services: np.ndarray, first_rows: np.ndarray, free_at: np.ndarray
@@ -31,6 +34,19 @@ def _start_times(
     return starts
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], shift: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Join record batches that hold few, long shifts, so that more take their turns together."""
+    held, shifts = [], 0
+    for batch in (batch for batch in batches if batch.num_rows):
+        held.append(batch)
+        shifts += pa.table(batch).group_by(list(shift), use_threads=False).aggregate([]).num_rows
+        if shifts >= _SHIFTS_TOGETHER:
+            yield pa.concat_batches(held)
+            held, shifts = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def add_waits(
     batches: Iterator[pa.RecordBatch], shift: Sequence[str], couriers: Mapping[str, int]
 ) -> Iterator[pa.RecordBatch]:
@@ -42,7 +58,7 @@ def add_waits(
     counts = np.array(list(couriers.values()))
     all_free = np.where(np.arange(counts.max() + 1) < counts[:, None], _ALWAYS, _NEVER)
     last_shift = carried = None
-    for batch in (batch for batch in batches if batch.num_rows):
+    for batch in _gathered(batches, shift):
         shifts = np.column_stack([batch[key].to_numpy() for key in shift])
         first_rows = np.flatnonzero(np.r_[True, (shifts[1:] != shifts[:-1]).any(axis=1)])
         free_at = np.tile(all_free, (len(first_rows), 1, 1))

@@ -21,7 +21,7 @@ from doorstep.operators.model_inputs import FEATURES
 from doorstep.operators.scoring import load_models
 from doorstep.operators.skew import shuffle_partitions
 from doorstep.sources.schemas import schema_of
-from doorstep.sources.scratch import scratch_folder
+from doorstep.sources.scratch import checkpoint, scratch_folder
 
 # Stands in for a null feature. It lies below every real value, so nulls always go left.
 _MISSING = -1_000_000
@@ -37,7 +37,7 @@ _MIN_ROWS_PER_TASK = 20_000
 class ForestSettings:
     """How many trees are grown, how deep, and what share of rows and features each may see."""
 
-    trees: int = 16
+    trees: int = 12
     depth: int = 8
     min_leaf_rows: int = 50
     row_share: float = 0.8
@@ -54,7 +54,8 @@ def _examples(train: DataFrame, count: int) -> DataFrame:
         .fillna(_MISSING, list(FEATURES))
         .withColumn("label", F.rint(F.log("delivery_minutes") * _STEPS_PER_LOG))
     )
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    return checkpoint(vectors.select("features", "label", "delivery_minutes"))
 
 
 def _leaf_quantiles(forest: RandomForestRegressionModel, examples: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> Da
 def train_models(train: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The P10, P50 and P90 models learned from ``train``: one row per tree, none without rows.
 
-    ``train`` is read several times, so it should come from storage.
+    ``train`` is read twice, so it should come from storage.
     """
     spark = train.sparkSession
     count = train.count()

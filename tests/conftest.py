@@ -19,6 +19,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            # Tiny jobs end long before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",

@@ -7,8 +7,9 @@ leaves that an order reaches, with no walk down any tree.
 
 import numpy as np
 
-_WORD = 64
-_LEAVES_PER_BLOCK = 64 * _WORD
+WORD = 64
+
+_LEAVES_PER_BLOCK = 64 * WORD
 _ROWS_PER_STEP = 1024
 
 
@@ -17,7 +18,7 @@ def _leaf_boxes(tree: dict, n_features: int) -> tuple[np.ndarray, ...]:
 
     They are padded with empty boxes to whole words, so that no word has two bits set for a row.
     """
-    size = -(-len(tree["leaf_value"]) // _WORD) * _WORD
+    size = -(-len(tree["leaf_value"]) // WORD) * WORD
     low, high = np.full((size, n_features), np.inf), np.full((size, n_features), -np.inf)
     takes_null, values = np.zeros((size, n_features), bool), np.zeros(size)
     values[: len(tree["leaf_value"])] = tree["leaf_value"]
@@ -55,7 +56,7 @@ def compile_trees(trees: list[dict], n_features: int) -> list[tuple]:
         leaves = slice(start, start + _LEAVES_PER_BLOCK)
         masks = list(map(_feature_masks, low[leaves].T, high[leaves].T, takes_null[leaves].T))
         # A word in which no bit survives selects the extra zero.
-        blocks.append((masks, np.pad(values[leaves].reshape(-1, _WORD), ((0, 0), (0, 1)))))
+        blocks.append((masks, np.pad(values[leaves].reshape(-1, WORD), ((0, 0), (0, 1)))))
     return blocks
 
 
@@ -65,7 +66,7 @@ def predict(blocks: list[tuple], features: list[np.ndarray]) -> np.ndarray:
     for masks, values in blocks:
         # NaN sorts after every number, which is where the mask for nulls lies.
         stretches = [np.searchsorted(ends, x) for (ends, _), x in zip(masks, features)]
-        word_starts = np.arange(len(values)) * (_WORD + 1)
+        word_starts = np.arange(len(values)) * (WORD + 1)
         for start in range(0, len(total), _ROWS_PER_STEP):
             rows = slice(start, start + _ROWS_PER_STEP)
             reached = ~np.uint64(0)

@@ -4,11 +4,17 @@ A batch is a list of allowed pairs, sorted by order, with orders and couriers nu
 A plan is an array with the index of each order's pair, or ``UNSERVED``.
 """
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 
 UNSERVED = -1
 
+# Planners write huge costs to mean "only if need be". Beside those, floating point would lose the
+# ordinary ones, so such a batch is solved in exact fractions.
+_MAX_FLOAT_COST = 1e7
+
 
 def _first_pairs(orders: np.ndarray, n_orders: int) -> list[int]:
     return np.searchsorted(orders, np.arange(n_orders + 1)).tolist()
@@ -18,14 +24,14 @@ def _augment_in_turn(orders, couriers, costs, n_orders: int, n_couriers: int) ->
     """Add one order at a time along a shortest augmenting path (Jonker and Volgenant, 1987)."""
     first = _first_pairs(orders, n_orders)
     plan, held_by = np.full(n_orders, UNSERVED), np.full(n_couriers, UNSERVED)
-    prices, distance = np.zeros(n_couriers), np.full(n_couriers, np.inf)
+    prices, distance = np.zeros(n_couriers, costs.dtype), np.full(n_couriers, np.inf, costs.dtype)
     reached_by = np.empty(n_couriers, int)
 
     for new_order in range(n_orders):
-        order, so_far = new_order, 0.0
+        order, so_far = new_order, 0
         frontier, settled, settled_at = np.empty(0, int), [], []
         # If no courier is free, the path ends by ousting the order whose removal saves most.
-        end, saving = None, 0.0
+        end, saving = None, 0
         while True:
             pairs = slice(first[order], first[order + 1])
             offered, known = couriers[pairs], distance[couriers[pairs]]
@@ -65,6 +71,8 @@ def _augment_in_turn(orders, couriers, costs, n_orders: int, n_couriers: int) ->
 
 def optimal_plan(orders, couriers, costs, n_orders: int, n_couriers: int) -> np.ndarray:
     """The plan that serves most orders and, among those, costs least."""
+    if np.abs(costs).max(initial=0) > _MAX_FLOAT_COST:
+        costs = np.array([Fraction(cost) for cost in costs], object)
     if n_orders <= n_couriers:
         return _augment_in_turn(orders, couriers, costs, n_orders, n_couriers)
     # Searches from the smaller side nearly always find a free partner, and so end early.

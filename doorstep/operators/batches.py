@@ -109,3 +109,9 @@ def sampled_batches(orders: DataFrame, draws: int = SAMPLED_BATCHES) -> DataFram
     return first_rows(pools, ["draw_no"], shuffled, BATCH_ROWS, place="turn").selectExpr(
         *SAMPLED_BATCH, *_side_and_pos("(turn - 1)"), "order_id"
     )
+
+
+def order_ids_as_drawn(seats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per batch with its ``order_ids``: the orders, then those that stand for couriers."""
+    seat = F.struct(F.col("side") == "courier", "pos", "order_id")
+    return seats.groupBy(*keys).agg(F.sort_array(F.collect_list(seat)).order_id.alias("order_ids"))

@@ -1,6 +1,6 @@
 """Predicting delivery times with saved tree models."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,8 @@ from doorstep.functions.stats import QUANTILES
 from doorstep.kernels import leaf_masks
 from doorstep.operators.model_inputs import FEATURES
 
-# Models go to every executor. This is some twenty times the size of three 600-tree models.
+# Models go to every executor, where even a small tree takes a whole word of leaves. This limit is
+# some seventeen times the size of three 600-tree models.
 MAX_MODEL_LEAVES = 2_000_000
 
 
@@ -36,12 +37,13 @@ class TreeModel:
         return self._predict(*(replaced.get(name, name) for name in FEATURES))
 
 
-def load_models(trees: DataFrame, names: Iterable[str] = QUANTILES) -> dict[str, TreeModel]:
+def load_models(trees: DataFrame, names: Collection[str] = QUANTILES) -> dict[str, TreeModel]:
     """The named models of a table with one row per tree. A model without trees predicts 0."""
     wanted = trees.where(F.col("model_name").isin(*names)).drop("split_gain")
-    leaves = wanted.agg(F.sum(F.size("leaf_value"))).first()[0] or 0
+    room = F.greatest(F.size("leaf_value"), F.lit(leaf_masks.WORD))
+    leaves = wanted.agg(F.sum(room)).first()[0] or 0
     if leaves > MAX_MODEL_LEAVES:
-        raise DoorstepError(f"The models have {leaves} leaves; at most {MAX_MODEL_LEAVES} fit.")
+        raise DoorstepError(f"The models need {leaves} leaves; at most {MAX_MODEL_LEAVES} fit.")
     rows = sorted((row.asDict() for row in wanted.collect()), key=lambda tree: tree["tree_id"])
     context = trees.sparkSession.sparkContext
     return {

@@ -2,8 +2,9 @@
 
 A *shift* is one hour of one date in one area. Its orders are served first come, first served, by
 each number of couriers in turn, and take the time they really took. Shifts are independent and
-run in parallel. Within a shift each wait depends on the one before, so its orders stream through
-a task in sorted order, with no more state than one number per courier.
+run in parallel. A shift cannot be split, as each wait depends on all that came before. It is never
+gathered, though: Spark sorts it, spilling if need be, and its orders stream through a task whose
+only state is one number per courier.
 """
 
 from collections.abc import Sequence

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.operators import assignment, batches, gains, live_dispatch, nearest
 from doorstep.operators.batches import AREA_BATCH, SAMPLED_BATCH, ZONE_BATCH
@@ -104,9 +103,7 @@ def sampled_dispatch_gain(
     totals = checkpoint(gains.batch_totals(costs, SAMPLED_BATCH))
     report = gains.overall_gain(totals, batches.eligible_zones(features))
     Store(spark, output_dir).replace("reports/sampled_dispatch", report)
-    as_drawn = "sort_array(collect_list(struct(side = 'courier', pos, order_id))).order_id"
-    draws = seats.groupBy(*SAMPLED_BATCH).agg(F.expr(f"{as_drawn} AS order_ids"))
-    return draws.join(totals, list(SAMPLED_BATCH))
+    return batches.order_ids_as_drawn(seats, SAMPLED_BATCH).join(totals, list(SAMPLED_BATCH))
 
 
 def optimal_assignment(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with :data:`SETTINGS` and ``settings``; the rest is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("doorstep").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

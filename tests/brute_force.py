@@ -25,7 +25,7 @@ def optimum(matrix: Matrix) -> tuple[int, float]:
     @cache
     def best(place: int, taken: frozenset) -> tuple[int, float]:
         if place == len(orders):
-            return 0, 0.0
+            return 0, 0
         options = [best(place + 1, taken)]
         for courier in orders[place].keys() - taken:
             served, cost = best(place + 1, taken | {courier})

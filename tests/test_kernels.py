@@ -1,6 +1,8 @@
 """The in-task helpers agree with brute force. These tests need no Spark session."""
 
 import random
+from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,23 @@ def test_plans_of_any_shape_match_brute_force(seed):
     assert greedy == brute_force.greedy(matrix)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.integers())
+def test_huge_costs_do_not_drown_the_ordinary_ones(seed):
+    rng = random.Random(seed)
+    pairs = [
+        pair | {"cost": rng.choice([pair["cost"], 1e18, 1.7e308])}
+        for pair in made_up.random_pairs(rng, batch_id=1)
+    ]
+    matrix = {
+        order: {courier: Fraction(cost) for courier, cost in offers.items()}
+        for order, offers in brute_force.matrices(pairs)[1].items()
+    }
+    plan = matching.assign_batch(made_up.arrow_table("pair_costs", pairs), ("optimal",))
+    costs = plan["optimal_cost"].drop_null().to_pylist()
+    assert (len(costs), sum(map(Fraction, costs))) == brute_force.optimum(matrix)
+
+
 def test_a_large_product_matrix_is_solved_by_its_antidiagonal():
     side = 60
     orders, couriers = np.divmod(np.arange(side * side), side)
@@ -51,6 +70,7 @@ def test_a_large_product_matrix_is_solved_by_its_antidiagonal():
     assert couriers[plan].tolist() == list(reversed(range(side)))
 
 
+@patch.object(queues, "_SHIFTS_TOGETHER", 2)
 def _waits(orders: list[tuple[int, int, int]], couriers: int, batch_rows: int) -> list[int]:
     table = pa.table(dict(zip(["shift", "arrival", "service"], map(list, zip(*orders)))))
     batches = queues.add_waits(iter(table.to_batches(batch_rows)), ["shift"], {"wait": couriers})

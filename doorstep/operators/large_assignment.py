@@ -4,6 +4,8 @@ The pairs stay spread over the cluster. A task sees only a small part of them at
 against all the others show that leaving them out changed nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from doorstep.functions.grid import finite
 from doorstep.functions.stats import ROUNDING_NOISE
 from doorstep.kernels import matching
 from doorstep.operators import move_chains
+from doorstep.operators.components import link_to_lowest
 from doorstep.operators.move_chains import COURIER, ORDER
 from doorstep.operators.skew import first_rows
 from doorstep.sources.scratch import materialise
 
 # The most pairs that one task is given, a few hundred megabytes.
-MAX_TASK_PAIRS = 10_000_000
+MAX_TASK_PAIRS = 4_000_000
 
 # So many orders choose in one greedy pass. Each needs only as many of its cheapest free couriers.
 TURNS_PER_PASS = 1_000
@@ -43,8 +46,9 @@ def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     allowed = pairs.where("cost IS NOT NULL")
     plans = pairs.select(*ORDER).distinct()
     if "optimal" in methods:
+        chosen = _optimal_pairs(allowed, otherwise=_optimal_pairs_by_piece)
         names = {"j": "optimal_j", "cost": "optimal_cost"}
-        plans = plans.join(_optimal_pairs(allowed).withColumnsRenamed(names), ORDER, "left")
+        plans = plans.join(chosen.withColumnsRenamed(names), ORDER, "left")
     if "greedy" in methods:
         plans = plans.join(_greedy_plan(allowed), ORDER, "left")
     return plans
@@ -93,11 +97,12 @@ def _best_challengers(pairs: DataFrame, plan: DataFrame) -> DataFrame:
     return by_order.unionByName(by_courier).select(*pairs.columns)
 
 
-def _optimal_pairs(pairs: DataFrame) -> DataFrame:
+def _optimal_pairs(pairs: DataFrame, otherwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Solve a growing shortlist until no other pair undercuts its prices (column generation).
 
     By duality the plan is then optimal among all pairs. Dispatch costs typically need about seven
-    passes and twenty pairs per order and courier.
+    passes and twenty pairs per order and courier. A batch whose shortlist outgrows a task is left
+    to ``otherwise``.
     """
     priced = "batch_id bigint, i bigint, j bigint, cost double, lost double, extra double"
     shortlist, plan = pairs.limit(0), pairs.sparkSession.createDataFrame([], priced)
@@ -108,6 +113,23 @@ def _optimal_pairs(pairs: DataFrame) -> DataFrame:
             return plan.select(*pairs.columns)
         shortlist = shortlist.unionByName(additions)
         if (outgrown := is_oversize(shortlist)) is not None:
-            by_chains = move_chains.optimal_pairs(pairs.where(outgrown))
-            return _optimal_pairs(pairs.where(~outgrown)).unionByName(by_chains)
+            handed_on = otherwise(pairs.where(outgrown))
+            return _optimal_pairs(pairs.where(~outgrown), otherwise).unionByName(handed_on)
         plan = materialise(shortlist.groupBy("batch_id").applyInArrow(matching.price_plan, priced))
+
+
+def _optimal_pairs_by_piece(pairs: DataFrame) -> DataFrame:
+    """Solve the pieces of a batch that share no order or courier as batches of their own."""
+    # Couriers sort below orders, so every order ends up linked to its piece's lowest courier.
+    links = pairs.selectExpr(
+        "struct(batch_id, true AS is_order, i AS id) AS high",
+        "struct(batch_id, false AS is_order, j AS id) AS low",
+    )
+    hubs = link_to_lowest(links).where("high.is_order")
+    pieces = materialise(
+        hubs.select("low").distinct().withColumn("piece", F.monotonically_increasing_id())
+    )
+    orders = hubs.join(pieces, "low").selectExpr("high.batch_id", "high.id AS i", "piece")
+    apart = materialise(pairs.join(orders, ORDER).selectExpr("piece AS batch_id", "i", "j", "cost"))
+    chosen = _optimal_pairs(apart, otherwise=move_chains.optimal_pairs)
+    return chosen.withColumnRenamed("batch_id", "piece").join(orders, ["piece", "i"]).drop("piece")

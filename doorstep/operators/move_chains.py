@@ -1,4 +1,4 @@
-"""Optimal assignment by joins alone, for a batch of which not even a shortlist fits into a task.
+"""Optimal assignment by joins alone, for a connected batch whose very shortlist outgrows a task.
 
 An empty plan is improved by chains of moves until none helps. In a *chain*, an order without a
 courier takes one, whose order takes another, and so on. It starts at an unserved order or by

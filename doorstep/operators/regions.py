@@ -12,6 +12,7 @@ from doorstep.functions.grid import cell_name
 from doorstep.kernels import tiles
 from doorstep.operators.areas import AREA_RADIUS, ZONE, sum_over_areas, zone_counts
 from doorstep.operators.batches import BATCH_ROWS
+from doorstep.operators.components import link_to_lowest
 from doorstep.operators.features import in_zones
 from doorstep.operators.skew import look_up, spread
 from doorstep.sources.scratch import checkpoint
@@ -68,35 +69,6 @@ def separate_areas(peak: DataFrame) -> DataFrame:
             return candidates.drop("is_accepted")
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node is either a hub or has a single link, which leads to a hub."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
-
-
-def link_to_lowest(links: DataFrame) -> DataFrame:
-    """Rewire ``(high, low)`` links until each node points at the lowest of its component.
-
-    These are the large-star and small-star steps of Kiveris et al. (2014), which need about
-    log n passes even for one long chain.
-    """
-    links = checkpoint(links)
-    while not _is_star_forest(links):
-        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        lowest = F.least("node", F.min("other").over(Window.partitionBy("node")))
-        large_star = (
-            both_ways.withColumn("low", lowest)
-            .where("other > node")
-            .selectExpr("other AS high", "low")
-        )
-        small_star = large_star.withColumn(
-            "lowest", F.min("low").over(Window.partitionBy("high"))
-        ).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-        links = checkpoint(small_star.distinct())
-    return links
-
-
 def _cell_number() -> Column:
     """One number per zone that sorts by ``zrow`` and then by ``zcol``."""
     return F.shiftleft("zrow", 32) + F.col("zcol")

@@ -84,12 +84,13 @@ def test_shortlists_find_the_optimum_of_batches_too_large_for_a_task(table, monk
     assert_same_rows(totals(), solved_in_tasks)
 
 
-def test_chains_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
+def test_pieces_and_chains_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
     monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 3)
     rng = random.Random(5)
     pairs = [pair for batch in range(60) for pair in made_up.random_pairs(rng, batch, side=4)]
     pairs += _matrix(100, [[1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [3.0, 6.0, 9.0]])
     pairs += _matrix(101, [[9.0, None], [1.0, None], [5.0, None]])
+    pairs += [{"batch_id": 102, "i": k, "j": k // 2, "cost": 9.0 - k} for k in range(8)]
     plans = assignment.optimal_assignment(table("pair_costs", pairs)).collect()
     _assert_optimal(plans, brute_force.matrices(pairs))
 

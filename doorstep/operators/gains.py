@@ -116,7 +116,8 @@ def gain_by_radius(totals: DataFrame) -> DataFrame:
     """Minutes per order and the improvement at every radius, also at one without batches."""
     widths = ", ".join(f"({radius}, {km}D)" for radius, km in RADIUS_KM.items())
     radii = totals.sparkSession.sql(f"VALUES {widths} AS radii(radius, approx_km)")
-    return radii.join(totals.groupBy("radius").agg(*_mean_totals()), "radius", "left").select(
+    means = radii.join(totals.groupBy("radius").agg(*_mean_totals()), "radius", "left")
+    return means.orderBy("radius").select(
         "radius",
         "approx_km",
         F.expr("nvl(batches, 0) AS batches"),

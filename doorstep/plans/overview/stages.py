@@ -95,7 +95,7 @@ def run_stage(spark: SparkSession, input_dir: str, output_dir: str, stage: str)
     )
     if store.has(RUN_LOG):
         log = store.read(RUN_LOG).where(F.col("stage_no") < number).unionByName(log)
-    return store.replace(RUN_LOG, log.coalesce(1))
+    return store.replace(RUN_LOG, log.coalesce(1).sortWithinPartitions("stage_no"))
 
 
 def run_all_stages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

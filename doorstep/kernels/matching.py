@@ -1,148 +1,172 @@
 """Assigning the couriers of one batch that fits into a task.
 
-A batch is a list of allowed pairs, sorted by order, with orders and couriers numbered from 0.
-A plan is an array with the index of each order's pair, or ``UNSERVED``.
+A *plan* is an array with the index of each order's pair, or ``NO_PAIR``.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-UNSERVED = -1
+NO_PAIR = -1
 
 # Planners write huge costs to mean "only if need be". Beside those, floating point would lose the
 # ordinary ones, so such a batch is solved in exact fractions.
 _MAX_FLOAT_COST = 1e7
 
 
-def _first_pairs(orders: np.ndarray, n_orders: int) -> list[int]:
-    return np.searchsorted(orders, np.arange(n_orders + 1)).tolist()
-
-
-def _augment_in_turn(orders, couriers, costs, n_orders: int, n_couriers: int) -> np.ndarray:
-    """Add one order at a time along a shortest augmenting path (Jonker and Volgenant, 1987)."""
-    first = _first_pairs(orders, n_orders)
-    plan, held_by = np.full(n_orders, UNSERVED), np.full(n_couriers, UNSERVED)
-    prices, distance = np.zeros(n_couriers, costs.dtype), np.full(n_couriers, np.inf, costs.dtype)
-    reached_by = np.empty(n_couriers, int)
-
-    for new_order in range(n_orders):
-        order, so_far = new_order, 0
-        frontier, settled, settled_at = np.empty(0, int), [], []
-        # If no courier is free, the path ends by ousting the order whose removal saves most.
+class Pairs(NamedTuple):
+    """The allowed pairs of a batch, sorted by order, with orders and couriers numbered from 0."""
+
+    orders: np.ndarray
+    couriers: np.ndarray
+    costs: np.ndarray
+    n_orders: int
+    n_couriers: int
+
+    def per_order(self) -> list[slice]:
+        """Where each order's pairs lie."""
+        starts = np.searchsorted(self.orders, np.arange(self.n_orders + 1)).tolist()
+        return list(map(slice, starts, starts[1:]))
+
+
+class _GrowingPlan:
+    """A plan kept optimal as orders are added along shortest paths (Jonker and Volgenant, 1987)."""
+
+    def __init__(self, pairs: Pairs):
+        self.pairs, self.pairs_of = pairs, pairs.per_order()
+        self.by_order = np.full(pairs.n_orders, NO_PAIR)
+        self.by_courier = np.full(pairs.n_couriers, NO_PAIR)
+        self.prices = np.zeros(pairs.n_couriers, pairs.costs.dtype)
+        # During a search: +inf for couriers not reached yet, -inf for those that are settled.
+        self.distance = np.full(pairs.n_couriers, np.inf, pairs.costs.dtype)
+        self.reached_by = np.empty(pairs.n_couriers, int)
+
+    def add(self, order: int) -> None:
+        """Pass the couriers down the cheapest path that starts at a new order."""
+        courier = self._search(order)
+        if courier is not None and (ousted := self.by_courier[courier]) != NO_PAIR:
+            self.by_order[self.pairs.orders[ousted]] = NO_PAIR
+        while courier is not None:
+            self.by_courier[courier] = pair = self.reached_by[courier]
+            taker = self.pairs.orders[pair]
+            given_up, self.by_order[taker] = self.by_order[taker], pair
+            courier = None if given_up == NO_PAIR else self.pairs.couriers[given_up]
+
+    def _offer(self, order: int, so_far: float) -> np.ndarray:
+        """Shorten the paths that lead through ``order``; return the couriers newly reached."""
+        own = self.pairs_of[order]
+        couriers = self.pairs.couriers[own]
+        known = self.distance[couriers]
+        offers = so_far + self.pairs.costs[own] + self.prices[couriers]
+        (better,) = (offers < known).nonzero()
+        self.distance[couriers[better]] = offers[better]
+        self.reached_by[couriers[better]] = own.start + better
+        return couriers[known == np.inf]
+
+    def _search(self, order: int) -> int | None:
+        """Dijkstra: the nearest free courier, or else the one whose order is best left unserved."""
+        frontier, settled, settled_at = self._offer(order, 0), [], []
         end, saving = None, 0
-        while True:
-            pairs = slice(first[order], first[order + 1])
-            offered, known = couriers[pairs], distance[couriers[pairs]]
-            offers = so_far + costs[pairs] + prices[offered]
-            better = np.flatnonzero(offers < known)
-            distance[offered[better]] = offers[better]
-            reached_by[offered[better]] = pairs.start + better
-            frontier = np.concatenate([frontier, offered[known == np.inf]])
-            if not len(frontier):
-                break
-            open_distance = distance[frontier]
-            nearest = frontier[open_distance == open_distance.min()]
-            courier = nearest[held_by[nearest].argmin()]
-            frontier = frontier[frontier != courier]
+        while len(frontier):
+            distances = self.distance[frontier]
+            nearest = frontier[distances == distances.min()]
+            # Among equally near couriers a free one comes first, which ends the search.
+            courier = nearest[self.by_courier[nearest].argmin()]
             settled.append(courier)
-            settled_at.append(distance[courier])
-            distance[courier] = -np.inf
-            if held_by[courier] == UNSERVED:
+            settled_at.append(self.distance[courier])
+            self.distance[courier] = -np.inf
+            if (held := self.by_courier[courier]) == NO_PAIR:
                 end = courier
                 break
-            order = orders[held_by[courier]]
-            so_far = settled_at[-1] - costs[held_by[courier]] - prices[courier]
+            so_far = settled_at[-1] - self.pairs.costs[held] - self.prices[courier]
             if so_far < saving:
                 end, saving = courier, so_far
-
+            reached = self._offer(self.pairs.orders[held], so_far)
+            frontier = np.concatenate([frontier[frontier != courier], reached])
         if settled:
-            prices[settled] += settled_at[-1] - np.array(settled_at)
-        distance[settled] = distance[frontier] = np.inf
-        if end is not None and held_by[end] != UNSERVED:
-            plan[orders[held_by[end]]] = UNSERVED
-        while end is not None:
-            held_by[end] = pair = reached_by[end]
-            given_up, plan[orders[pair]] = plan[orders[pair]], pair
-            end = None if given_up == UNSERVED else couriers[given_up]
-    return plan
+            self.prices[settled] += settled_at[-1] - np.array(settled_at)
+        self.distance[settled] = self.distance[frontier] = np.inf
+        return end
 
 
-def optimal_plan(orders, couriers, costs, n_orders: int, n_couriers: int) -> np.ndarray:
+def optimal_plan(pairs: Pairs) -> np.ndarray:
     """The plan that serves most orders and, among those, costs least."""
+    orders, couriers, costs, n_orders, n_couriers = pairs
+    if n_orders > n_couriers:
+        # Searches from the smaller side nearly always find a free partner, and so end early.
+        turned = np.argsort(couriers, kind="stable")
+        swapped = Pairs(couriers[turned], orders[turned], costs[turned], n_couriers, n_orders)
+        by_courier = optimal_plan(swapped)
+        chosen = turned[by_courier[by_courier != NO_PAIR]]
+        plan = np.full(n_orders, NO_PAIR)
+        plan[orders[chosen]] = chosen
+        return plan
     if np.abs(costs).max(initial=0) > _MAX_FLOAT_COST:
-        costs = np.array([Fraction(cost) for cost in costs], object)
-    if n_orders <= n_couriers:
-        return _augment_in_turn(orders, couriers, costs, n_orders, n_couriers)
-    # Searches from the smaller side nearly always find a free partner, and so end early.
-    turned = np.argsort(couriers, kind="stable")
-    chosen = _augment_in_turn(couriers[turned], orders[turned], costs[turned], n_couriers, n_orders)
-    pairs = turned[chosen[chosen != UNSERVED]]
-    plan = np.full(n_orders, UNSERVED)
-    plan[orders[pairs]] = pairs
-    return plan
+        pairs = pairs._replace(costs=np.array([Fraction(cost) for cost in costs], object))
+    growing = _GrowingPlan(pairs)
+    for order in range(n_orders):
+        growing.add(order)
+    return growing.by_order
 
 
-def greedy_plan(orders, couriers, costs, turns: np.ndarray, n_orders: int) -> np.ndarray:
+def greedy_plan(pairs: Pairs, turns: np.ndarray) -> np.ndarray:
     """The plan in which the orders of ``turns`` each take their cheapest courier still free."""
-    first = _first_pairs(orders, n_orders)
-    plan, taken = np.full(n_orders, UNSERVED), np.zeros(couriers.max(initial=0) + 1, bool)
+    pairs_of = pairs.per_order()
+    plan, taken = np.full(pairs.n_orders, NO_PAIR), np.zeros(pairs.n_couriers, bool)
     for order in turns.tolist():
-        free = first[order] + np.flatnonzero(~taken[couriers[first[order] : first[order + 1]]])
+        own = pairs_of[order]
+        free = own.start + np.flatnonzero(~taken[pairs.couriers[own]])
         if len(free):
-            plan[order] = free[costs[free].argmin()]
-            taken[couriers[plan[order]]] = True
+            plan[order] = free[pairs.costs[free].argmin()]
+            taken[pairs.couriers[plan[order]]] = True
     return plan
 
 
-class _Batch:
-    """The rows of one batch, reduced to its allowed pairs at their lowest cost."""
+def _read_pairs(rows: pa.Table, order_column: str) -> tuple[Pairs, pa.Table, np.ndarray]:
+    """A batch's allowed pairs at their lowest cost, its orders' keys, and its couriers' ids."""
+    order_ids, orders = np.unique(rows[order_column].to_numpy(), return_inverse=True)
+    courier_ids, couriers = np.unique(rows["j"].to_numpy(), return_inverse=True)
+    costs = rows["cost"].to_numpy()
+    allowed = np.isfinite(costs)
+    cells, cell = np.unique((orders * len(courier_ids) + couriers)[allowed], return_inverse=True)
+    lowest = np.full(len(cells), np.inf)
+    np.minimum.at(lowest, cell, costs[allowed])
+    pairs = Pairs(*np.divmod(cells, len(courier_ids)), lowest, len(order_ids), len(courier_ids))
+    keys = {"batch_id": pa.repeat(rows["batch_id"][0], len(order_ids)), order_column: order_ids}
+    return pairs, pa.table(keys), courier_ids
 
-    def __init__(self, rows: pa.Table, order_column: str):
-        self.order_ids, orders = np.unique(rows[order_column].to_numpy(), return_inverse=True)
-        self.courier_ids, couriers = np.unique(rows["j"].to_numpy(), return_inverse=True)
-        self.batch_ids = pa.repeat(rows["batch_id"][0], len(self.order_ids))
-        costs = rows["cost"].to_numpy()
-        allowed = np.isfinite(costs)
-        cells = (orders * len(self.courier_ids) + couriers)[allowed]
-        cells, cell_of_row = np.unique(cells, return_inverse=True)
-        self.orders, self.couriers = np.divmod(cells, len(self.courier_ids))
-        self.costs = np.full(len(cells), np.inf)
-        np.minimum.at(self.costs, cell_of_row, costs[allowed])
 
-    def columns(self, method: str, plan: np.ndarray) -> dict[str, pa.Array]:
-        pairs = pa.array(plan, mask=plan == UNSERVED)
-        return {
-            f"{method}_j": pa.array(self.courier_ids[self.couriers]).take(pairs),
-            f"{method}_cost": pa.array(self.costs).take(pairs),
-        }
+def _with_plan(
+    orders: pa.Table, prefix: str, plan: np.ndarray, pairs: Pairs, courier_ids: np.ndarray
+) -> pa.Table:
+    """Add each order's courier and cost as ``<prefix>j`` and ``<prefix>cost``."""
+    chosen = pa.array(plan, mask=plan == NO_PAIR)
+    orders = orders.append_column(f"{prefix}j", pa.array(courier_ids[pairs.couriers]).take(chosen))
+    return orders.append_column(f"{prefix}cost", pa.array(pairs.costs).take(chosen))
 
 
 def assign_batch(rows: pa.Table, methods: tuple[str, ...]) -> pa.Table:
     """One row per order of a batch, with its courier under each of ``methods``."""
-    batch = _Batch(rows, "i")
-    pairs = batch.orders, batch.couriers, batch.costs
-    n_orders, n_couriers = len(batch.order_ids), len(batch.courier_ids)
-    result = {"batch_id": batch.batch_ids, "i": batch.order_ids}
+    pairs, orders, courier_ids = _read_pairs(rows, "i")
     if "optimal" in methods:
-        result |= batch.columns("optimal", optimal_plan(*pairs, n_orders, n_couriers))
+        orders = _with_plan(orders, "optimal_", optimal_plan(pairs), pairs, courier_ids)
     if "greedy" in methods:
-        cheapest = np.full(n_orders, np.inf)
-        np.minimum.at(cheapest, batch.orders, batch.costs)
+        cheapest = np.full(pairs.n_orders, np.inf)
+        np.minimum.at(cheapest, pairs.orders, pairs.costs)
         turns = np.argsort(cheapest, kind="stable")
-        result["turn_no"] = pa.array(np.argsort(turns) + 1, mask=np.isinf(cheapest))
-        result |= batch.columns("greedy", greedy_plan(*pairs, turns, n_orders))
-    return pa.table(result)
+        turn_no = pa.array(np.argsort(turns) + 1, mask=np.isinf(cheapest))
+        orders = orders.append_column("turn_no", turn_no)
+        orders = _with_plan(orders, "greedy_", greedy_plan(pairs, turns), pairs, courier_ids)
+    return orders
 
 
 def take_turns(rows: pa.Table) -> pa.Table:
     """Greedy choices for a run of orders whose ``turn_no`` has been settled beforehand."""
-    batch = _Batch(rows, "turn_no")
-    turns = np.arange(len(batch.order_ids))
-    plan = greedy_plan(batch.orders, batch.couriers, batch.costs, turns, len(turns))
-    turn_columns = {"batch_id": batch.batch_ids, "turn_no": batch.order_ids}
-    return pa.table(turn_columns | batch.columns("greedy", plan))
+    pairs, orders, courier_ids = _read_pairs(rows, "turn_no")
+    plan = greedy_plan(pairs, np.arange(pairs.n_orders))
+    return _with_plan(orders, "greedy_", plan, pairs, courier_ids)
 
 
 def price_plan(rows: pa.Table) -> pa.Table:
@@ -151,27 +175,19 @@ def price_plan(rows: pa.Table) -> pa.Table:
     The price is the least that it takes, in orders ``lost`` and then in ``extra`` cost, to get the
     courier away from its order. A free courier's is one order and no cost.
     """
-    batch = _Batch(rows, "i")
-    orders, couriers, costs = batch.orders, batch.couriers, batch.costs
-    plan = optimal_plan(orders, couriers, costs, len(batch.order_ids), len(batch.courier_ids))
-    chosen = plan[plan != UNSERVED]
+    pairs, orders, courier_ids = _read_pairs(rows, "i")
+    plan = optimal_plan(pairs)
+    is_served = plan != NO_PAIR
+    held, held_at = pairs.couriers[plan[is_served]], pairs.costs[plan[is_served]]
 
     # Bellman-Ford on complex numbers, which NumPy compares by real and then by imaginary part.
-    prices = np.ones(len(batch.courier_ids), complex)
-    ousted = np.zeros(len(batch.order_ids), complex)
-    for _ in range(len(chosen) + 1):
-        ousted[orders[chosen]] = prices[couriers[chosen]] - 1j * costs[chosen]
+    prices, ousted = np.ones(pairs.n_couriers, complex), np.zeros(pairs.n_orders, complex)
+    for _ in range(len(held) + 1):
+        ousted[is_served] = prices[held] - 1j * held_at
         before = prices.copy()
-        np.minimum.at(prices, couriers, ousted[orders] + 1j * costs)
+        np.minimum.at(prices, pairs.couriers, ousted[pairs.orders] + 1j * pairs.costs)
         if np.allclose(prices, before, rtol=1e-14, atol=1e-11):
             break
-    return pa.table(
-        {
-            "batch_id": batch.batch_ids[: len(chosen)],
-            "i": batch.order_ids[orders[chosen]],
-            "j": batch.courier_ids[couriers[chosen]],
-            "cost": costs[chosen],
-            "lost": prices.real[couriers[chosen]],
-            "extra": prices.imag[couriers[chosen]],
-        }
-    )
+    served = _with_plan(orders, "", plan, pairs, courier_ids).filter(is_served)
+    served = served.append_column("lost", pa.array(prices.real[held]))
+    return served.append_column("extra", pa.array(prices.imag[held]))

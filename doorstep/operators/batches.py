@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.draws import SEED, draw_fraction, draw_key
 from doorstep.operators.areas import ZONE, sum_over_areas
 from doorstep.operators.features import in_zones
-from doorstep.operators.skew import first_rows, look_up, number_rows, slices_for
+from doorstep.operators.skew import first_rows, look_up, number_rows
 from doorstep.sources.scratch import checkpoint
 
 # Orders per batch, the rows that a batch takes, and the batches of a quick estimate.

@@ -107,13 +107,14 @@ def refresh_order_features(
     """Keep the stored feature table right under corrections, and list the orders that changed."""
     store = Store(spark, output_dir)
     latest = _latest_corrections(spark, input_dir)
-    clean = _corrected_orders(store, input_dir).first_load().drop("export_no")
-    initial = features.order_features(clean)
-    table = KeyedTable(store, "corrected_features", initial.schema, ["order_id"])
-    before = table.load_once(initial)
+    clean = read_clean(spark, input_dir)
+    schema = features.order_features(clean.limit(0)).schema
+    table = KeyedTable(store, "corrected_features", schema, ["order_id"])
+    if not table.is_loaded():
+        table.load_once(features.order_features(materialise(clean)))
     for number, export in _pending(latest, table):
         table.add(number, corrections.refreshed_features(table.read(), materialise(export)))
-    return corrections.feature_changes(before, table.updated_rows())
+    return corrections.feature_changes(table.first_load(), table.updated_rows())
 
 
 def refresh_history_means(

@@ -32,9 +32,13 @@ class AppendTable:
         self._folder = store.path(name)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def load_once(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the first load, unless there is one; return the first load."""
-        return self._publish(_FIRST_LOAD, rows)
+    def load_once(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the first load, unless there is one."""
+        self._publish(_FIRST_LOAD, rows)
+
+    def is_loaded(self) -> bool:
+        """Whether there is a first load."""
+        return self._exists(_FIRST_LOAD)
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch number ``batch``, unless there is one; return that batch."""
@@ -80,7 +84,7 @@ class AppendTable:
         return self._read_parts([part])
 
     def _first_load_part(self) -> list[str]:
-        return [_FIRST_LOAD] if self._exists(_FIRST_LOAD) else []
+        return [_FIRST_LOAD] if self.is_loaded() else []
 
     def _numbers(self, prefix: str, before: int | None) -> list[int]:
         numbers = folders.numbered_children(self._spark, self._folder, prefix)

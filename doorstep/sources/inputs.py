@@ -45,7 +45,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, oldest first, as rows of ``table``."""
-    reader = spark.readStream.schema(schema_of(table))
+    # By default Spark would skip a file that arrives with a date a week before the newest one's.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

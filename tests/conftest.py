@@ -24,6 +24,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -66,7 +66,8 @@ def test_huge_costs_do_not_drown_the_ordinary_ones(seed):
 def test_a_large_product_matrix_is_solved_by_its_antidiagonal():
     side = 60
     orders, couriers = np.divmod(np.arange(side * side), side)
-    plan = matching.optimal_plan(orders, couriers, (orders + 1.0) * (couriers + 1), side, side)
+    costs = (orders + 1.0) * (couriers + 1)
+    plan = matching.optimal_plan(matching.Pairs(orders, couriers, costs, side, side))
     assert couriers[plan].tolist() == list(reversed(range(side)))
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.stats import duration_quantiles, mean_duration, quantile_columns, ratio
 from doorstep.operators import cleaning
 from doorstep.operators.reports import as_metrics, union_all
-from doorstep.operators.skew import look_up
+from doorstep.operators.skew import look_up, number_all
 
 
 def column_presence(table: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ def duration_summary(clean: DataFrame) -> DataFrame:
 def orders_per_city(clean: DataFrame) -> DataFrame:
     """The cities with their orders, ranked from the busiest."""
     cities = clean.where("city IS NOT NULL").groupBy("city").agg(F.count("*").alias("n_orders"))
-    busiest_first = Window.orderBy(F.desc("n_orders"), "city")
-    return cities.withColumn("city_rank", F.row_number().over(busiest_first))
+    ranked = number_all(cities, [F.desc("n_orders"), "city"])
+    return ranked.selectExpr("city", "n_orders", "int(place + 1) AS city_rank")
 
 
 def duration_report(summary: DataFrame) -> DataFrame:

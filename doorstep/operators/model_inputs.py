@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.draws import is_test_order
 from doorstep.functions.times import hour_on_circle, whole_seconds
 from doorstep.operators.features import with_window_counts
-from doorstep.operators.skew import look_up
+from doorstep.operators.skew import look_up, number_all
 from doorstep.sources.scratch import materialise
 
 # The model features, in the order in which saved trees number them.
@@ -71,12 +71,11 @@ class History:
             known = visits.where(f"{key} IS NOT NULL")
             return known.groupBy(key).agg(F.expr("sum(n_orders) AS key_rows"), *figures)
 
-        # The unpartitioned window sees one row per city, not the orders.
-        city_code = F.expr("row_number() OVER (ORDER BY city) - 1")
+        cities = number_all(per("city"), ["city"])
         return cls(
             couriers=per("delivery_user_id", mean.alias("courier_avg_min")),
             zones=per("zone", mean.alias("zone_avg_min")),
-            cities=per("city").withColumn("city_code", city_code),
+            cities=cities.selectExpr("city", "key_rows", "int(place) AS city_code"),
             overall=visits.agg(mean.alias("avg_minutes")),
         )
 

@@ -29,8 +29,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _looks_small(table: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``table`` is within its broadcast limit."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(table.sparkSession)
 
 
 def _salted_join(
@@ -66,11 +68,10 @@ def look_up(
     that key's values are copied, once per salt. For that, ``table`` says in a column ``key_rows``
     roughly how many rows have the key.
     """
-    limit = _broadcast_limit(table.sparkSession)
-    if _estimated_bytes(table) <= limit:
+    if _looks_small(table):
         return rows.join(table.drop("key_rows"), list(keys), how)
     computed = checkpoint(table)
-    if limit >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
+    if _broadcast_limit(table.sparkSession) >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(computed.drop("key_rows")), list(keys), how)
     return _salted_join(rows, computed, list(keys), spread_by, how)
 
@@ -93,20 +94,14 @@ def first_rows(
     return kept if place else kept.drop(name)
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: Column, key_rows: Column
+def _number_slices(
+    sliced: DataFrame, is_cut: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``place``: each row's position from 0 among the rows of its key, which is not null.
-
-    A key with many ``key_rows`` is cut into slices by ``fraction``, a number in [0, 1) that never
-    falls along ``order``. Slices are sorted apart from each other and only their sizes meet, so
-    no task sorts a whole hot key.
-    """
-    slices, slice_keys = slices_for(key_rows), [*keys, "slice"]
-    sliced = rows.withColumn("slice", F.floor(fraction * slices))
+    """Number each ``slice`` of a key by itself, and add the sizes of the slices before it."""
+    slice_keys = [*keys, "slice"]
     up_to_slice = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice"))
     offsets = (
-        sliced.where(slices > 1)
+        sliced.where(is_cut)
         .groupBy(*slice_keys)
         .count()
         .select(*slice_keys, (up_to_slice - F.col("count")).alias("offset"))
@@ -120,6 +115,29 @@ def number_rows(
     )
 
 
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: Column, key_rows: Column
+) -> DataFrame:
+    """Add ``place``: each row's position from 0 among the rows of its key, which is not null.
+
+    A key with many ``key_rows`` is cut into slices by ``fraction``, a number in [0, 1) that never
+    falls along ``order``. Slices are sorted apart from each other and only their sizes meet, so
+    no task sorts a whole hot key.
+    """
+    slices = slices_for(key_rows)
+    sliced = rows.withColumn("slice", F.floor(fraction * slices))
+    return _number_slices(sliced, slices > 1, keys, order)
+
+
+def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``place``: each row's position from 0 along ``order``; in one task only if few."""
+    if _looks_small(rows):
+        return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1)
+    # Ranges are sampled, so they are fixed before being read twice.
+    sliced = checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    return _number_slices(sliced, F.lit(True), [], order)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

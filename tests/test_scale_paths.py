@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorstep.cli import jobs
 from doorstep.operators import skew
 from doorstep.operators.selection import exact_quantiles
-from tests.comparing import assert_as_stated
+from tests.comparing import assert_as_stated, assert_same_rows
 
 
 def _plan(result) -> str:
@@ -21,6 +21,7 @@ def _plan(result) -> str:
     [
         "rejected_orders",
         "repeated_order_conflicts",
+        "orders_per_city",
         "feature_summary",
         "model_frame",
         "eta_empirical",
@@ -52,6 +53,12 @@ def test_a_table_is_broadcast_only_up_to_its_counted_size(spark, settings, monke
         assert ("salt" in _plan(skew.look_up(rows, table, ["key"]))) == is_salted
 
 
+def test_many_rows_are_numbered_across_tasks(spark, settings, as_if_huge):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    numbered = skew.number_all(spark.range(1000), [F.desc("id")])
+    assert_same_rows(numbered, [(k, 999 - k) for k in range(1000)])
+
+
 def test_quantiles_are_exact_among_ties_and_crowded_values(spark, as_if_huge):
     rng = random.Random(3)
     values = [rng.choice([7.0, 1 + rng.random() * 1e-9, rng.gauss(0, 1e6)]) for _ in range(40_000)]

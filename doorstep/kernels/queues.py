@@ -1,6 +1,7 @@
 """Waiting times in a first-come-first-served queue (Kiefer and Wolfowitz, 1955)."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from heapq import heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,22 @@ def _start_times(
     return starts
 
 
+def _start_times_alone(
+    arrivals: np.ndarray, services: np.ndarray, free_at: np.ndarray
+) -> np.ndarray:
+    """The same for a stretch of one long shift, where a heap per level beats array steps."""
+    orders, starts = list(zip(arrivals.tolist(), services.tolist())), []
+    for free in free_at:
+        heap, level_starts = free[free < _NEVER].tolist(), []
+        for arrival, service in orders:
+            start = heap[0] if heap[0] > arrival else arrival
+            heapreplace(heap, start + service)
+            level_starts.append(start)
+        free[: len(heap)] = sorted(heap)
+        starts.append(np.array(level_starts))
+    return np.column_stack(starts)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], shift: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Join record batches that hold few, long shifts, so that more take their turns together."""
     held, shifts = [], 0
@@ -64,8 +81,11 @@ def add_waits(
         free_at = np.tile(all_free, (len(first_rows), 1, 1))
         if np.array_equal(shifts[0], last_shift):
             free_at[0] = carried
-        arrivals = batch["arrival"].to_numpy()
-        starts = _start_times(arrivals, batch["service"].to_numpy(), first_rows, free_at)
+        arrivals, services = batch["arrival"].to_numpy(), batch["service"].to_numpy()
+        if len(first_rows) == 1:
+            starts = _start_times_alone(arrivals, services, free_at[0])
+        else:
+            starts = _start_times(arrivals, services, first_rows, free_at)
         last_shift, carried = shifts[-1], free_at[-1]
         for name, start in zip(couriers, starts.T):
             batch = batch.append_column(name, pa.array(start - arrivals))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from doorstep.errors import DoorstepError
 from doorstep.llm.frames import map_texts, match_rows, row_key, whole_text
 from doorstep.llm.kernels import arrays, cgk
+from doorstep.operators.reports import union_all
 from doorstep.sources.scratch import materialise
 
 # Items are indexed, and sent to the tasks, in blocks of this many bytes plus one item. The index
@@ -90,11 +91,8 @@ def _search(docs: DataFrame, indexes: list[tuple[list[int], cgk.StretchIndex]])
 
 def _matches(docs: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """``key``, ``item_id`` and ``edit_distance`` of every row and item that match."""
-    found = None
-    for block in _item_blocks(items):
-        new = _search(docs, build_indexes(block, tolerance))
-        found = materialise(new if found is None else found.union(new))
-    return found
+    searches = (_search(docs, build_indexes(block, tolerance)) for block in _item_blocks(items))
+    return union_all(map(materialise, searches))
 
 
 def find_contamination(

@@ -119,11 +119,14 @@ class Viterbi:
         """Whether BPE, given two pieces' letters, merges them into just those two.
 
         A segmentation is the one that BPE makes exactly if this holds for all its neighbours.
+        A letter that is spelled in bytes merges with nothing, so it plays no part.
         """
+        pieces, merge = self.vocabulary.piece_ids, self.vocabulary.merger.encode
 
         @lru_cache(_REMEMBERED)
-        def stay_apart(left: str, right: str) -> bool:
-            return self.vocabulary.merger.encode(left + right) == self._ids(left) + self._ids(right)
+        def stay_apart(*pair: str) -> bool:
+            known = [piece for piece in pair if piece in pieces]
+            return merge("".join(known)) == [pieces[piece] for piece in known]
 
         return stay_apart
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.skew import look_up
-from doorstep.sources.scratch import materialise
+from doorstep.sources.scratch import advance, materialise
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -43,5 +43,5 @@ def link_to_lowest(links: DataFrame) -> DataFrame:
     """Links from every node to the lowest of its component, which itself gets none."""
     links = materialise(links)
     while not _is_star_forest(links):
-        links = materialise(_small_star(materialise(_large_star(links))))
+        links = advance(advance(links, _large_star), _small_star)
     return links

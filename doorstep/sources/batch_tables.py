@@ -3,10 +3,16 @@
 A batch is written to a hidden folder and then renamed, so it appears wholly or not at all, and a
 batch that is already there is never written again. That makes every update safe to repeat. Like
 a streaming checkpoint, it needs a file system with atomic renames and one writer per table.
+
+Batches are merged in tiers. After n batches a row has been rewritten about log n times, and a
+reader opens about as many tiers of a few folders each. The first load is never rewritten.
 """
 
+import math
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,140 +20,210 @@ from pyspark.sql.types import StructType
 
 from doorstep.errors import DoorstepError
 from doorstep.sources import folders
-from doorstep.sources.store import Store
 
-# After this many batches a keyed table is merged into a new base, which keeps reading it cheap.
-MERGE_AFTER_BATCHES = 32
+if TYPE_CHECKING:
+    from doorstep.sources.store import Store
+
+# This many parts of one tier are merged into one part of the next.
+MERGE_AFTER_BATCHES = 16
 
-_FIRST_LOAD = "first_load"
 _BATCH = "batch="
+_TIER = "_tier_"
 _MERGED = "merged_"
 
 
+class Partition(NamedTuple):
+    """How a first load is cut into folders: by the value, of type ``kind``, of some ``sql``.
+
+    ``gather`` shuffles the rows of a value together first, where else every task would hold all.
+    """
+
+    name: str
+    kind: str
+    sql: str
+    gather: bool
+
+
 class AppendTable:
-    """A first load, if there is one, followed by the rows of all batches."""
+    """A first load, if there is one, followed by the rows of all batches.
 
-    def __init__(self, store: Store, name: str, schema: StructType | str):
-        self._spark = store.spark
-        self._folder = store.path(name)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    The first load may lie elsewhere, at ``base``, and be cut by a ``partition``.
+    """
+
+    def __init__(
+        self,
+        store: "Store",
+        name: str,
+        schema: StructType | str,
+        base: str | None = None,
+        partition: Partition | None = None,
+    ):
+        self._spark, self._folder = store.spark, store.path(name)
+        parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema, self._partition = parsed.toNullable(), partition
+        self._base = base or f"{self._folder}/first_load"
+        self._own_tiers: list[list[int]] | None = None
 
     def load_once(self, rows: DataFrame) -> None:
         """Store ``rows`` as the first load, unless there is one."""
-        self._publish(_FIRST_LOAD, rows)
-
-    def is_loaded(self) -> bool:
-        """Whether there is a first load."""
-        return self._exists(_FIRST_LOAD)
+        if not folders.exists(self._spark, self._base):
+            self._publish(self._base, rows.to(self._schema))
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch number ``batch``, unless there is one; return that batch."""
-        stored = self._numbers(_BATCH, None)
-        if stored and batch < stored[-1] and batch not in stored:
-            raise DoorstepError(f"Batch {batch} cannot follow {stored[-1]} in {self._folder}.")
-        return self._publish(f"{_BATCH}{batch}", rows)
+        if not self.has(batch):
+            # The one writer knows what it has written, so it lists the folder only once.
+            self._own_tiers = tiers = self._tiers()
+            if tiers[0] and batch < (last := tiers[0][-1]):
+                raise DoorstepError(f"Batch {batch} cannot follow {last} in {self._folder}.")
+            self._publish(self._path(0, batch), rows.to(self._schema))
+            tiers[0].append(batch)
+            self._merge_full_tiers(batch)
+        return self.batch(batch)
 
     def has(self, batch: int) -> bool:
         """Whether batch number ``batch`` has been stored."""
-        return self._exists(f"{_BATCH}{batch}")
+        return folders.exists(self._spark, self._path(0, batch))
 
-    def first_load(self) -> DataFrame:
-        """The table as it was before any batch."""
-        return self._read_parts(self._first_load_part())
+    def numbers(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
+        return list(self._tiers()[0])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch."""
-        return self._read_parts([*self._first_load_part(), *self._batches(before)])
-
-    def read_matching(self, others: DataFrame, key: str, before: int | None = None) -> DataFrame:
-        """The rows whose ``key`` occurs in ``others``.
-
-        Ids and times rise as a table grows, so the keys' range lets the scan skip most old files.
-        """
-        bounds = others.selectExpr(f"string(min({key}))", f"string(max({key}))").first()
-        low, high = (F.lit(bound).cast(self._schema[key].dataType) for bound in bounds)
-        in_range = self.read(before).where(F.col(key).between(low, high))
-        return in_range.join(others.select(key).distinct(), key, "left_semi")
-
-    def read_stream(self) -> DataFrame:
-        """The rows of the batches, as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/{_BATCH}*")
+    def batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._scan([self._path(0, number)])
 
-    def _exists(self, part: str) -> bool:
-        return folders.exists(self._spark, f"{self._folder}/{part}")
+    def first_load(self, partitions: Sequence | None = None) -> DataFrame:
+        """The table as it was before any batch, or only some of its ``partitions``."""
+        paths = [self._base] if folders.exists(self._spark, self._base) else []
+        if self._partition is None:
+            return self._scan(paths)
+        name, kind, *_ = self._partition
+        rows = self._scan(paths, f"{name} {kind}")
+        return (rows if partitions is None else rows.where(F.col(name).isin(partitions))).drop(name)
 
-    def _publish(self, part: str, rows: DataFrame) -> DataFrame:
-        if not self._exists(part):
-            draft = f"{self._folder}/_draft_{uuid.uuid4().hex}"
-            rows.to(self._schema.toNullable()).write.parquet(draft)
-            folders.rename(self._spark, draft, f"{self._folder}/{part}")
-        return self._read_parts([part])
-
-    def _first_load_part(self) -> list[str]:
-        return [_FIRST_LOAD] if self.is_loaded() else []
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch."""
+        return self.read_numbered(before).drop("batch")
 
-    def _numbers(self, prefix: str, before: int | None) -> list[int]:
-        numbers = folders.numbered_children(self._spark, self._folder, prefix)
-        return [number for number in numbers if before is None or number < before]
+    def read_numbered(self, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, with each row's ``batch``, which is null in the first load."""
+        return self._combine(self.first_load(), before)
 
-    def _batches(self, before: int | None, after: int | None = None) -> list[str]:
-        return [f"{_BATCH}{n}" for n in self._numbers(_BATCH, before) if after is None or n > after]
+    def read_matching(self, others: DataFrame, *keys: str, before: int | None = None) -> DataFrame:
+        """The rows whose ``keys`` occur in ``others``.
 
-    def _read_parts(self, parts: Sequence[str], **options: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).options(**options)
-        return reader.parquet(*(f"{self._folder}/{part}" for part in parts))
+        Only the partitions that ``others`` fall into are opened. Ids and times mostly rise as a
+        table grows, so the range of the last key lets the scan skip old row groups as well.
+        """
+        ranged = keys[-1]
+        *bounds, partitions = others.selectExpr(
+            f"string(min({ranged}))",
+            f"string(max({ranged}))",
+            f"collect_set({self._partition.sql})" if self._partition else "NULL",
+        ).first()
+        low, high = (F.lit(bound).cast(self._schema[ranged].dataType) for bound in bounds)
+        rows = self._combine(self.first_load(partitions), before)
+        return (
+            rows.where(F.col(ranged).between(low, high))
+            .join(others.select(*keys).distinct(), list(keys), "left_semi")
+            .select(*self._schema.names)
+        )
+
+    def _combine(self, first_load: DataFrame, before: int | None) -> DataFrame:
+        numbered = first_load.withColumn("batch", F.lit(None).cast("bigint"))
+        parts = self._parts(before)
+        return self._apply(numbered, self._read_parts(parts)) if any(parts) else numbered
+
+    def _apply(self, first_load: DataFrame, changes: DataFrame) -> DataFrame:
+        return first_load.unionByName(changes)
+
+    def _condense(self, changes: DataFrame) -> DataFrame:
+        """What a merged part must keep of ``changes``, in few files."""
+        return changes.hint("rebalance", "batch")
+
+    def _merge_full_tiers(self, batch: int) -> None:
+        tiers = self._own_tiers
+        for tier in range(len(tiers)):
+            if len(unmerged := self._parts(None)[tier]) < MERGE_AFTER_BATCHES:
+                return
+            merged = self._condense(self._read_parts([*[[]] * tier, unmerged]))
+            self._publish(self._path(tier + 1, batch), merged)
+            if tier + 1 == len(tiers):
+                tiers.append([])
+            tiers[tier + 1].append(batch)
+
+    def _path(self, tier: int, last_batch: int) -> str:
+        part = f"{_TIER}{tier}/{_MERGED}" if tier else _BATCH
+        return f"{self._folder}/{part}{last_batch}"
+
+    def _tiers(self) -> list[list[int]]:
+        """Per tier, the last batch of each part."""
+        if self._own_tiers is not None:
+            return self._own_tiers
+        merged = (
+            folders.numbered_children(self._spark, f"{self._folder}/{_TIER}{tier}", _MERGED)
+            for tier in folders.numbered_children(self._spark, self._folder, _TIER)
+        )
+        return [folders.numbered_children(self._spark, self._folder, _BATCH), *merged]
+
+    def _parts(self, before: int | None) -> list[list[int]]:
+        """Per tier, the fewest parts that together hold every batch ``before`` one."""
+        parts, covered, limit = [], -math.inf, math.inf if before is None else before
+        for ends in reversed(self._tiers()):
+            parts.insert(0, ends[bisect_right(ends, covered) : bisect_left(ends, limit)])
+            covered = max([covered, *parts[0]])
+        return parts
+
+    def _read_parts(self, parts: list[list[int]]) -> DataFrame:
+        single, *merged = ([self._path(tier, n) for n in ends] for tier, ends in enumerate(parts))
+        rows = self._scan(single, "batch bigint", basePath=self._folder)
+        if any(merged):
+            rows = rows.unionByName(self._scan(sum(merged, []), "batch bigint"))
+        return rows
+
+    def _scan(self, paths: Sequence[str], *extra: str, **options: str) -> DataFrame:
+        schema = ", ".join([self._schema.toDDL(), *extra])
+        return self._spark.read.schema(schema).options(**options).parquet(*paths)
+
+    def _publish(self, path: str, rows: DataFrame) -> None:
+        draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        folders.rename(self._spark, draft, path)
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which the row of the latest batch counts.
 
-    A row that fails the SQL condition ``live`` removes its key from the table.
+    A batch holds each key once. A row that fails the SQL condition ``live`` removes its key.
     """
 
     def __init__(
         self,
-        store: Store,
+        store: "Store",
         name: str,
         schema: StructType | str,
         keys: Sequence[str],
         live: str = "true",
+        base: str | None = None,
+        partition: Partition | None = None,
     ):
-        super().__init__(store, name, schema)
-        self._keys = list(keys)
-        self._live = live
-
-    def add(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, unless the batch is there."""
-        stored = super().add(batch, rows)
-        if len(self._parts(batch + 1)[1]) >= MERGE_AFTER_BATCHES:
-            self._publish(f"{_MERGED}{batch}", self.read(before=batch + 1))
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key, now or ``before`` a batch."""
-        base_parts, batches = self._parts(before)
-        base = self._read_parts(base_parts)
-        if not batches:
-            return base
-        if not base_parts:
-            return self._latest(batches)
-        changes = self._read_parts(batches)
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self._keys]
-        return base.join(changes, same_key, "left_anti").unionByName(self._latest(batches))
+        super().__init__(store, name, schema, base, partition)
+        self._keys, self._live = list(keys), live
 
     def updated_rows(self) -> DataFrame:
         """The current rows of the keys that any batch has touched."""
-        batches = self._batches(before=None)
-        return self._latest(batches) if batches else self._read_parts([])
+        return self._combine(self._scan([]), before=None).drop("batch")
 
-    def _latest(self, batches: Sequence[str]) -> DataFrame:
-        changes = self._read_parts(batches, basePath=self._folder)
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.col("batch").cast("bigint").desc())
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch"))
         ranked = changes.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where("age = 1").drop("age", "batch").where(self._live)
+        return ranked.where("age = 1").drop("age")
+
+    def _apply(self, first_load: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [first_load[key].eqNullSafe(changes[key]) for key in self._keys]
+        untouched = first_load.join(changes, same_key, "left_anti")
+        return untouched.unionByName(self._latest(changes).where(self._live))
 
-    def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The newest base, and the batches that came after it."""
-        if merged := self._numbers(_MERGED, before):
-            return [f"{_MERGED}{merged[-1]}"], self._batches(before, after=merged[-1])
-        return self._first_load_part(), self._batches(before)
+    def _condense(self, changes: DataFrame) -> DataFrame:
+        return self._latest(changes)

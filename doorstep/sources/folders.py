@@ -1,6 +1,9 @@
 """Folder operations on whichever file system Spark writes to."""
 
+import json
 import uuid
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +42,28 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary` now. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def write_note(spark: SparkSession, path: str, note: object) -> None:
+    """Write a small value as a new JSON file, which appears wholly or not at all."""
+    draft = f"{path}_draft_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(json.dumps(note).encode()))
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` wrote, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))

@@ -1,12 +1,22 @@
-"""Intermediate tables, kept in the cluster's shared checkpoint folder."""
+"""Intermediate tables, kept in the cluster's shared checkpoint folder.
+
+Only folders that this module has made in this run are ever removed.
+"""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.errors import DoorstepError
 from doorstep.sources import folders
 
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,32 +25,70 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise DoorstepError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="doorstep-"))
+    context.setCheckpointDir(folders.make_temporary(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the Spark application."""
-    return folders.make_temporary(spark, _shared_folder(spark))
+    """A new, empty folder on shared storage.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else the Spark application.
+    """
+    folder = folders.make_temporary(spark, _shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders and copies that were made inside."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folders.remove_temporary(spark, folder)
+
 
+def _copy_into(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[copy] = folder
+    return copy
 
-def materialise(rows: DataFrame) -> DataFrame:
+
+def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as Parquet on shared storage, and read them back.
 
     Unlike a cache, the copy outlives any executor and cuts the lineage. Its readers fetch only
     the columns they need, and Spark knows its true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_into(scratch_folder(rows.sparkSession), rows, *partition_by)
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that :func:`materialise` returned and that nothing will read again."""
+    for copy in copies:
+        if folder := _folder_of.pop(copy, None):
+            folders.remove_temporary(copy.sparkSession, folder)
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One pass of a loop: materialise ``step(state)``, then release ``state`` and step's copies."""
+    folder = scratch_folder(state.sparkSession)
+    with scratch_scope(state.sparkSession):
+        following = _copy_into(folder, step(state))
+    release(state)
+    return following
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` on shared storage: quicker than Parquet where all columns are read.
 
     The result keeps the size estimate of ``rows``. Estimates multiply at every join, so a loop
-    that joins its own output must use :func:`materialise` instead.
+    that joins its own output must use :func:`advance` instead.
     """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,12 +1,27 @@
 """The output folder, through which the stages hand their tables to each other."""
 
+from dataclasses import asdict, dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doorstep.errors import MissingTableError
+from doorstep.errors import DoorstepError, MissingTableError
 from doorstep.sources import folders
+from doorstep.sources.batch_tables import KeyedTable, Partition
 from doorstep.sources.scratch import scratch_folder
 
 _VERSION = "version_"
+_LAYOUT = "_layout.json"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Makes a table updatable: the arguments of its :class:`KeyedTable`, and what it came from."""
+
+    keys: list[str]
+    live: str = "true"
+    partition: Partition | None = None
+    origin: dict = field(default_factory=dict)
 
 
 class Store:
@@ -14,7 +29,8 @@ class Store:
 
     A table is replaced by writing ``<name>/version_<n>`` beside the earlier versions, and readers
     take the newest version that Spark has marked with ``_SUCCESS``. A failed write therefore
-    leaves the previous table in force, and nothing is ever deleted.
+    leaves the previous table in force, and nothing is ever deleted. Updates to a version lie in
+    ``<name>/updates_<n>``, and every reader sees them.
 
     Without a ``root`` the tables go to a scratch folder that ends with the application.
     """
@@ -29,30 +45,69 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Make ``rows`` the content of table ``name`` and return them as stored."""
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._write(self._next_path(name), rows, partition_by)
+
+    def replace_updatable(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """As :meth:`replace`, for a table that takes updates through :meth:`updatable`."""
+        path, schema, partition_by = self._next_path(name), rows.schema.toNullable(), ()
+        folders.write_note(self.spark, f"{path}/{_LAYOUT}", [schema.toDDL(), asdict(layout)])
+        if layout.partition:
+            partition_by = (layout.partition.name,)
+            rows = rows.withColumn(layout.partition.name, F.expr(layout.partition.sql))
+            if layout.partition.gather:
+                rows = rows.hint("rebalance", *partition_by)
+            rows = rows.sortWithinPartitions(*partition_by, *layout.keys)
+        return self._write(path, rows, partition_by, "append").select(*schema.names)
 
     def has(self, name: str) -> bool:
         """Whether table ``name`` has been written in full at least once."""
-        return self._current_path(name) is not None
+        return self.version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of table ``name``; stop if it was never written in full."""
-        path = self._current_path(name)
-        if path is None:
+    def version(self, name: str) -> int | None:
+        """The number of the newest version that was written in full."""
+        marks = ((n, self.path(f"{name}/{_VERSION}{n}/_SUCCESS")) for n in self._versions(name))
+        return next((n for n, mark in marks if folders.exists(self.spark, mark)), None)
+
+    def beside(self, name: str, label: str) -> str:
+        """A name for something that belongs to the current version; stop if there is none."""
+        if (version := self.version(name)) is None:
             raise MissingTableError(
                 f"Table {name} was not found in {self.root}; run the stage that writes it first."
             )
+        return f"{name}/{label}{version}"
+
+    def current_path(self, name: str) -> str:
+        """The folder of the current version, without its updates."""
+        return self.path(self.beside(name, _VERSION))
+
+    def read(self, name: str) -> DataFrame:
+        """The current content of table ``name``, with all its updates."""
+        path = self.current_path(name)
+        if folders.exists(self.spark, f"{path}/{_LAYOUT}"):
+            return self.updatable(name)[0].read()
         return self.spark.read.parquet(path)
 
-    def _current_path(self, name: str) -> str | None:
-        paths = (self._version_path(name, version) for version in reversed(self._versions(name)))
-        return next((p for p in paths if folders.exists(self.spark, f"{p}/_SUCCESS")), None)
+    def updatable(self, name: str) -> tuple[KeyedTable, dict]:
+        """The current version of a table from :meth:`replace_updatable`, and its origin."""
+        path = self.current_path(name)
+        if (note := folders.read_note(self.spark, f"{path}/{_LAYOUT}")) is None:
+            raise DoorstepError(f"{path} takes no updates; run the stage that writes it again.")
+        schema, layout = note[0], Layout(**note[1])
+        partition = layout.partition and Partition(*layout.partition)
+        updates = self.beside(name, "updates_")
+        table = KeyedTable(self, updates, schema, layout.keys, layout.live, path, partition)
+        return table, layout.origin
+
+    def _write(
+        self, path: str, rows: DataFrame, partition_by: tuple[str, ...], mode: str = "error"
+    ) -> DataFrame:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode(mode).partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _versions(self, name: str) -> list[int]:
-        return folders.numbered_children(self.spark, self.path(name), _VERSION)
+        """Complete or not, newest first."""
+        return folders.numbered_children(self.spark, self.path(name), _VERSION)[::-1]
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/{_VERSION}{version}"
+    def _next_path(self, name: str) -> str:
+        return self.path(f"{name}/{_VERSION}{max(self._versions(name), default=0) + 1}")

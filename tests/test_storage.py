@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from doorstep.concurrency import run_together
 from doorstep.errors import DoorstepError, MissingTableError
-from doorstep.sources import batch_tables
+from doorstep.sources import batch_tables, folders
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
-from doorstep.sources.scratch import materialise
+from doorstep.sources.scratch import advance, materialise, scratch_scope
 from doorstep.sources.store import Store
 from tests.comparing import assert_same_rows
 
@@ -57,11 +58,38 @@ def test_the_latest_batch_wins_also_across_merges(spark, store, monkeypatch, tmp
     table.load_once(spark.createDataFrame([(1, "first"), (2, "first"), (None, "first")], SCHEMA))
     for batch, keys in [(-1, [1, None]), (9, [1, 3]), (10, [None]), (9, [2])]:
         table.add(batch, spark.createDataFrame([(key, str(batch)) for key in keys], SCHEMA))
-    assert (tmp_path / "state/merged_9").exists()
+    assert (tmp_path / "state/_tier_1/merged_9").exists()
     assert_same_rows(table.read(), [(1, "9"), (2, "first"), (3, "9"), (None, "10")])
     assert_same_rows(table.read(before=9), [(1, "-1"), (2, "first"), (None, "-1")])
 
 
+def test_readers_open_few_folders_however_many_batches_there_are(spark, store, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_AFTER_BATCHES", 3)
+    writer = AppendTable(store, "log", "id bigint")
+    for batch in range(13):
+        writer.add(batch, spark.range(batch, batch + 1, 1, 1))
+    reader = AppendTable(store, "log", "id bigint")
+    opened = {file.rsplit("/", 2)[1] for file in reader.read().inputFiles()}
+    assert opened == {"merged_8", "merged_11", "batch=12"}
+    assert_same_rows(reader.read(), zip(range(13)))
+    assert_same_rows(reader.read(before=7), zip(range(7)))
+
+
+def test_loops_and_scopes_remove_their_own_copies_and_nothing_else(spark, tmp_path):
+    def is_there(copy) -> bool:
+        return folders.exists(spark, copy.inputFiles()[0])
+
+    first = materialise(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: materialise(first))
+    assert is_there(first) and not is_there(inner)
+    second = advance(first, lambda rows: materialise(rows).selectExpr("id + 1 AS id"))
+    assert_same_rows(second, zip([1, 2, 3]))
+    assert not is_there(first)
+    folders.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,9 +1,12 @@
 """Assigning the couriers of one batch that fits into a task.
 
-A *plan* is an array with the index of each order's pair, or ``NO_PAIR``.
+A *plan* is an array with the index of each order's pair, or ``NO_PAIR``. An optimal plan comes with
+a *price* for every order and courier, zero if unused: a pair's cost and two prices add up to
+``_UNSERVED`` if it is chosen, and to no less otherwise. Prices are integers of any length, so a
+huge cost, which planners write to mean "only if need be", cannot drown the ordinary ones.
 """
 
-from fractions import Fraction
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +14,12 @@ import pyarrow as pa
 
 NO_PAIR = -1
 
-# Planners write huge costs to mean "only if need be". Beside those, floating point would lose the
-# ordinary ones, so such a batch is solved in exact fractions.
-_MAX_FLOAT_COST = 1e7
+# So many pairs of each order and of each courier join a shortlist in one pass.
+SHORTLISTED_PER_PASS = 8
+
+# Costs count in units of 2**-_UNIT_BITS. Leaving an order unserved outweighs any sum of them.
+_UNIT_BITS = 80
+_UNSERVED = 1 << 1200
 
 
 class Pairs(NamedTuple):
@@ -31,84 +37,102 @@ class Pairs(NamedTuple):
         return list(map(slice, starts, starts[1:]))
 
 
-class _GrowingPlan:
-    """A plan kept optimal as orders are added along shortest paths (Jonker and Volgenant, 1987)."""
-
-    def __init__(self, pairs: Pairs):
-        self.pairs, self.pairs_of = pairs, pairs.per_order()
-        self.by_order = np.full(pairs.n_orders, NO_PAIR)
-        self.by_courier = np.full(pairs.n_couriers, NO_PAIR)
-        self.prices = np.zeros(pairs.n_couriers, pairs.costs.dtype)
-        # During a search: +inf for couriers not reached yet, -inf for those that are settled.
-        self.distance = np.full(pairs.n_couriers, np.inf, pairs.costs.dtype)
-        self.reached_by = np.empty(pairs.n_couriers, int)
-
-    def add(self, order: int) -> None:
-        """Pass the couriers down the cheapest path that starts at a new order."""
-        courier = self._search(order)
-        if courier is not None and (ousted := self.by_courier[courier]) != NO_PAIR:
-            self.by_order[self.pairs.orders[ousted]] = NO_PAIR
-        while courier is not None:
-            self.by_courier[courier] = pair = self.reached_by[courier]
-            taker = self.pairs.orders[pair]
-            given_up, self.by_order[taker] = self.by_order[taker], pair
-            courier = None if given_up == NO_PAIR else self.pairs.couriers[given_up]
-
-    def _offer(self, order: int, so_far: float) -> np.ndarray:
-        """Shorten the paths that lead through ``order``; return the couriers newly reached."""
-        own = self.pairs_of[order]
-        couriers = self.pairs.couriers[own]
-        known = self.distance[couriers]
-        offers = so_far + self.pairs.costs[own] + self.prices[couriers]
-        (better,) = (offers < known).nonzero()
-        self.distance[couriers[better]] = offers[better]
-        self.reached_by[couriers[better]] = own.start + better
-        return couriers[known == np.inf]
-
-    def _search(self, order: int) -> int | None:
-        """Dijkstra: the nearest free courier, or else the one whose order is best left unserved."""
-        frontier, settled, settled_at = self._offer(order, 0), [], []
-        end, saving = None, 0
-        while len(frontier):
-            distances = self.distance[frontier]
-            nearest = frontier[distances == distances.min()]
-            # Among equally near couriers a free one comes first, which ends the search.
-            courier = nearest[self.by_courier[nearest].argmin()]
-            settled.append(courier)
-            settled_at.append(self.distance[courier])
-            self.distance[courier] = -np.inf
-            if (held := self.by_courier[courier]) == NO_PAIR:
-                end = courier
+def _in_units(costs: np.ndarray) -> list[int]:
+    return [(top << _UNIT_BITS) // bottom for top, bottom in map(float.as_integer_ratio, costs)]
+
+
+def _split(price: int) -> tuple[int, int]:
+    """A price as whole unserved orders, and the rest."""
+    whole = (price + _UNSERVED // 2) // _UNSERVED
+    return whole, price - whole * _UNSERVED
+
+
+def _add_orders(offers: list[dict[int, int]], n_couriers: int) -> tuple[list[int], list[int]]:
+    """Each order's courier and each courier's price, by shortest paths (Jonker and Volgenant)."""
+    chosen, holder, prices = [NO_PAIR] * len(offers), [NO_PAIR] * n_couriers, [0] * n_couriers
+    for newcomer in range(len(offers)):
+        order, so_far, heap, distance, reached_from, settled = newcomer, 0, [], {}, {}, []
+        while True:
+            for courier, cost in offers[order].items():
+                offer = so_far + cost + prices[courier]
+                if courier not in distance or offer < distance[courier]:
+                    distance[courier], reached_from[courier] = offer, order
+                    # Among equally near couriers a free one comes first, which ends the search.
+                    heappush(heap, (offer, holder[courier], courier))
+            nearest, order, courier = heappop(heap)
+            while nearest != distance[courier]:
+                nearest, order, courier = heappop(heap)
+            if order == NO_PAIR:
                 break
-            so_far = settled_at[-1] - self.pairs.costs[held] - self.prices[courier]
-            if so_far < saving:
-                end, saving = courier, so_far
-            reached = self._offer(self.pairs.orders[held], so_far)
-            frontier = np.concatenate([frontier[frontier != courier], reached])
-        if settled:
-            self.prices[settled] += settled_at[-1] - np.array(settled_at)
-        self.distance[settled] = self.distance[frontier] = np.inf
-        return end
+            settled.append(courier)
+            so_far = nearest - offers[order][courier] - prices[courier]
+        for passed in settled:
+            prices[passed] += nearest - distance[passed]
+        while courier != NO_PAIR:
+            holder[courier] = order = reached_from[courier]
+            courier, chosen[order] = chosen[order], courier
+    return chosen, prices
 
 
-def optimal_plan(pairs: Pairs) -> np.ndarray:
-    """The plan that serves most orders and, among those, costs least."""
+def _solve(pairs: Pairs) -> tuple[np.ndarray, list[int], list[int]]:
+    """Which pairs an optimal plan chooses, and the prices of the orders and of the couriers."""
     orders, couriers, costs, n_orders, n_couriers = pairs
     if n_orders > n_couriers:
         # Searches from the smaller side nearly always find a free partner, and so end early.
-        turned = np.argsort(couriers, kind="stable")
-        swapped = Pairs(couriers[turned], orders[turned], costs[turned], n_couriers, n_orders)
-        by_courier = optimal_plan(swapped)
-        chosen = turned[by_courier[by_courier != NO_PAIR]]
-        plan = np.full(n_orders, NO_PAIR)
-        plan[orders[chosen]] = chosen
-        return plan
-    if np.abs(costs).max(initial=0) > _MAX_FLOAT_COST:
-        pairs = pairs._replace(costs=np.array([Fraction(cost) for cost in costs], object))
-    growing = _GrowingPlan(pairs)
-    for order in range(n_orders):
-        growing.add(order)
-    return growing.by_order
+        is_chosen, *prices = _solve(Pairs(couriers, orders, costs, n_couriers, n_orders))
+        return is_chosen, *reversed(prices)
+    # Every order has a courier of its own that stands for staying unserved.
+    offers = [{n_couriers + order: _UNSERVED} for order in range(n_orders)]
+    for order, courier, cost in zip(orders.tolist(), couriers.tolist(), _in_units(costs)):
+        offers[order][courier] = cost
+    chosen, prices = _add_orders(offers, n_couriers + n_orders)
+    own_prices = [_UNSERVED - offer[taken] - prices[taken] for offer, taken in zip(offers, chosen)]
+    return np.array(chosen)[orders] == couriers, own_prices, prices[:n_couriers]
+
+
+def _margins(pairs: Pairs, order_prices: list[int], courier_prices: list[int]) -> np.ndarray:
+    """Per pair a number that is negative exactly if it undercuts the prices; the lower, the more.
+
+    It is minus infinity if the pair may serve one more order. Floating point, scaled down so
+    that no sum overflows, settles all signs but the doubtful ones.
+    """
+    margins, scale = pairs.costs / 2**64, 2 ** (64 + _UNIT_BITS)
+    doubt, lost = 1e-15 * np.abs(margins) + 2 / scale, -1
+    for side, prices in [(pairs.orders, order_prices), (pairs.couriers, courier_prices)]:
+        whole, rest = np.array([(whole, rest / scale) for whole, rest in map(_split, prices)]).T
+        lost, margins = lost + whole.astype(np.int8)[side], margins + rest[side]
+        doubt += (1e-15 * np.abs(rest))[side]
+    doubtful = np.flatnonzero((lost == 0) & (np.abs(margins) <= doubt))
+    ends = zip(pairs.orders[doubtful].tolist(), pairs.couriers[doubtful].tolist())
+    margins[doubtful] = [
+        (cost + order_prices[order] + courier_prices[courier] - _UNSERVED) / scale
+        for cost, (order, courier) in zip(_in_units(pairs.costs[doubtful]), ends)
+    ]
+    return np.where(lost == 0, margins, np.copysign(np.inf, lost))
+
+
+def optimal_plan(pairs: Pairs) -> np.ndarray:
+    """The plan that serves most orders and, among those, costs least.
+
+    A shortlist is solved, and extended by the pairs that undercut its prices until none does.
+    """
+    orders, couriers, costs, *shape = pairs
+    is_listed = np.full(len(costs), len(costs) <= 4 * SHORTLISTED_PER_PASS * sum(shape))
+    while True:
+        listed = np.flatnonzero(is_listed)
+        is_chosen, *prices = _solve(Pairs(orders[listed], couriers[listed], costs[listed], *shape))
+        if is_listed.all() or (margins := _margins(pairs, *prices)).min() >= 0:
+            break
+        # Ties are broken at random. By cost, all orders would name the same few couriers.
+        best = np.random.default_rng(0).permutation(np.flatnonzero(margins < 0))
+        best = best[np.argsort(margins[best], kind="stable")]
+        for side in (orders[best], couriers[best]):
+            grouped = np.argsort(side.astype(np.min_scalar_type(side.max())), kind="stable")
+            ahead = np.pad(side[grouped], (SHORTLISTED_PER_PASS, 0), constant_values=-1)
+            is_listed[best[grouped[side[grouped] != ahead[: len(side)]]]] = True
+    plan = np.full(pairs.n_orders, NO_PAIR)
+    plan[orders[listed[is_chosen]]] = listed[is_chosen]
+    return plan
 
 
 def greedy_plan(pairs: Pairs, turns: np.ndarray) -> np.ndarray:
@@ -169,25 +193,24 @@ def take_turns(rows: pa.Table) -> pa.Table:
     return _with_plan(orders, "greedy_", plan, pairs, courier_ids)
 
 
-def price_plan(rows: pa.Table) -> pa.Table:
-    """The pairs of an optimal plan, each with the dual price of its courier.
-
-    The price is the least that it takes, in orders ``lost`` and then in ``extra`` cost, to get the
-    courier away from its order. A free courier's is one order and no cost.
-    """
-    pairs, orders, courier_ids = _read_pairs(rows, "i")
-    plan = optimal_plan(pairs)
-    is_served = plan != NO_PAIR
-    held, held_at = pairs.couriers[plan[is_served]], pairs.costs[plan[is_served]]
-
-    # Bellman-Ford on complex numbers, which NumPy compares by real and then by imaginary part.
-    prices, ousted = np.ones(pairs.n_couriers, complex), np.zeros(pairs.n_orders, complex)
-    for _ in range(len(held) + 1):
-        ousted[is_served] = prices[held] - 1j * held_at
-        before = prices.copy()
-        np.minimum.at(prices, pairs.couriers, ousted[pairs.orders] + 1j * pairs.costs)
-        if np.allclose(prices, before, rtol=1e-14, atol=1e-11):
-            break
-    served = _with_plan(orders, "", plan, pairs, courier_ids).filter(is_served)
-    served = served.append_column("lost", pa.array(prices.real[held]))
-    return served.append_column("extra", pa.array(prices.imag[held]))
+def price_shortlist(rows: pa.Table) -> pa.Table:
+    """Distinct allowed pairs, with ``order_price`` and ``courier_price`` as text if chosen."""
+    rows = rows.select(["batch_id", "i", "j", "cost"])
+    rows = rows.sort_by([("i", "ascending"), ("j", "ascending")])
+    pairs, *_ = _read_pairs(rows, "i")
+    is_chosen, *prices = _solve(pairs)
+    for name, side, own in zip(["order_price", "courier_price"], pairs, prices):
+        written = pa.array([f"{whole} {rest}" for whole, rest in map(_split, own)], pa.string())
+        rows = rows.append_column(name, written.take(pa.array(side, mask=~is_chosen)))
+    return rows
+
+
+def margins(costs: pa.Array, order_prices: pa.Array, courier_prices: pa.Array) -> pa.Array:
+    """The :func:`_margins` of any pairs, given the prices that :func:`price_shortlist` wrote."""
+    sides = [text.fill_null("0 0").dictionary_encode() for text in (order_prices, courier_prices)]
+    prices = [
+        [int(whole) * _UNSERVED + int(rest) for whole, rest in map(str.split, texts)]
+        for texts in (side.dictionary.to_pylist() for side in sides)
+    ]
+    ends = (side.indices.to_numpy() for side in sides)
+    return pa.array(_margins(Pairs(*ends, costs.to_numpy(), *map(len, prices)), *prices))

@@ -4,19 +4,21 @@ The pairs stay spread over the cluster. A task sees only a small part of them at
 against all the others show that leaving them out changed nothing.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.grid import finite
-from doorstep.functions.stats import ROUNDING_NOISE
 from doorstep.kernels import matching
-from doorstep.operators import move_chains
 from doorstep.operators.components import link_to_lowest
-from doorstep.operators.move_chains import COURIER, ORDER
 from doorstep.operators.skew import first_rows
-from doorstep.sources.scratch import materialise
+from doorstep.sources.scratch import advance, materialise, release
+
+ORDER = ["batch_id", "i"]
+COURIER = ["batch_id", "j"]
+_PAIR = [*ORDER, "j", "cost"]
+_PRICED = "batch_id long, i long, j long, cost double, order_price string, courier_price string"
 
 # The most pairs that one task is given, a few hundred megabytes.
 MAX_TASK_PAIRS = 4_000_000
@@ -24,9 +26,6 @@ MAX_TASK_PAIRS = 4_000_000
 # So many orders choose in one greedy pass. Each needs only as many of its cheapest free couriers.
 TURNS_PER_PASS = 1_000
 
-# So many pairs of each order and of each courier join the shortlist in one pass.
-SHORTLISTED_PER_PASS = 8
-
 
 def is_oversize(pairs: DataFrame) -> Column | None:
     """A condition for the batches of ``pairs`` that no task may be given; None if all may."""
@@ -46,7 +45,7 @@ def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     allowed = pairs.where("cost IS NOT NULL")
     plans = pairs.select(*ORDER).distinct()
     if "optimal" in methods:
-        chosen = _optimal_pairs(allowed, otherwise=_optimal_pairs_by_piece)
+        chosen = _optimal_pairs(allowed)
         names = {"j": "optimal_j", "cost": "optimal_cost"}
         plans = plans.join(chosen.withColumnsRenamed(names), ORDER, "left")
     if "greedy" in methods:
@@ -54,82 +53,78 @@ def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     return plans
 
 
+def _take_turns(pairs: DataFrame, turns: DataFrame, plan: DataFrame) -> DataFrame:
+    taken = plan.selectExpr("batch_id", "greedy_j AS j")
+    free = pairs.join(turns, ORDER).join(taken, COURIER, "left_anti")
+    offers = first_rows(free, ORDER, ["cost", "j"], TURNS_PER_PASS)
+    choices = offers.groupBy("batch_id").applyInArrow(matching.take_turns, plan.drop("i").schema)
+    return plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left"))
+
+
 def _greedy_plan(pairs: DataFrame) -> DataFrame:
     """Let the orders choose in runs of ``TURNS_PER_PASS``, each run from what the last left."""
     orders = materialise(pairs.groupBy(*ORDER).agg(F.min("cost").alias("cheapest")))
-    choice = "batch_id bigint, turn_no bigint, greedy_j bigint, greedy_cost double"
-    plan = pairs.sparkSession.createDataFrame([], f"i bigint, {choice}")
-    turns_taken = 0
+    choice = "i bigint, batch_id bigint, turn_no bigint, greedy_j bigint, greedy_cost double"
+    plan, turns_taken = pairs.sparkSession.createDataFrame([], choice), 0
     while True:
         waiting = orders.join(plan, ORDER, "left_anti")
         next_up = first_rows(waiting, ["batch_id"], ["cheapest", "i"], TURNS_PER_PASS, place="turn")
         turns = materialise(next_up.selectExpr(*ORDER, f"turn + {turns_taken}L AS turn_no"))
         if turns.isEmpty():
             return plan
-        taken = plan.selectExpr("batch_id", "greedy_j AS j")
-        free = pairs.join(turns, ORDER).join(taken, COURIER, "left_anti")
-        offers = first_rows(free, ORDER, ["cost", "j"], TURNS_PER_PASS)
-        choices = offers.groupBy("batch_id").applyInArrow(matching.take_turns, choice)
-        plan = materialise(plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left")))
+        plan = advance(plan, partial(_take_turns, pairs, turns))
+        release(turns)
         turns_taken += TURNS_PER_PASS
 
 
-def _best_challengers(pairs: DataFrame, plan: DataFrame) -> DataFrame:
+def _best_challengers(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Each order's and each courier's best pairs among those that undercut the plan's prices."""
-    orders = plan.selectExpr(*ORDER, "lost AS order_lost", "extra - cost AS order_extra")
-    couriers = plan.select(*COURIER, "lost", "extra")
-    margins = (
-        pairs.join(orders, ORDER, "left")
-        .join(couriers, COURIER, "left")
-        .selectExpr(
-            *pairs.columns,
-            "nvl(order_lost, 0) - nvl(lost, 1) AS lost",
-            "nvl(order_extra, 0) + cost - nvl(extra, 0) AS extra",
-        )
-    )
-    challengers = margins.where(f"lost < 0 OR (lost = 0 AND extra < {-ROUNDING_NOISE})")
-    # Pairs that could serve one more order are taken at random. By cost, all orders would name
-    # the same few couriers.
-    merit = ["lost", F.expr("if(lost < 0, xxhash64(i, j), 0)"), "extra", "i", "j"]
-    by_order, by_courier = (
-        first_rows(challengers, side, merit, SHORTLISTED_PER_PASS) for side in (ORDER, COURIER)
+    # Marked so that Spark computes it once, and not again for the filter.
+    margin = F.arrow_udf(matching.margins, "double").asNondeterministic()
+    challengers = (
+        pairs.join(chosen.select(*ORDER, "order_price"), ORDER, "left")
+        .join(chosen.select(*COURIER, "courier_price"), COURIER, "left")
+        .select(*_PAIR, margin("cost", "order_price", "courier_price").alias("margin"))
+        .where("margin < 0")
+        .selectExpr("*", "posexplode(array(i, j)) AS (side, member)")
     )
-    return by_order.unionByName(by_courier).select(*pairs.columns)
-
-
-def _optimal_pairs(pairs: DataFrame, otherwise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Solve a growing shortlist until no other pair undercuts its prices (column generation).
-
-    By duality the plan is then optimal among all pairs. Dispatch costs typically need about seven
-    passes and twenty pairs per order and courier. A batch whose shortlist outgrows a task is left
-    to ``otherwise``.
-    """
-    priced = "batch_id bigint, i bigint, j bigint, cost double, lost double, extra double"
-    shortlist, plan = pairs.limit(0), pairs.sparkSession.createDataFrame([], priced)
-    while True:
-        challengers = _best_challengers(pairs, plan).distinct()
-        additions = materialise(challengers.join(shortlist, [*ORDER, "j"], "left_anti"))
-        if additions.isEmpty():
-            return plan.select(*pairs.columns)
-        shortlist = shortlist.unionByName(additions)
-        if (outgrown := is_oversize(shortlist)) is not None:
-            handed_on = otherwise(pairs.where(outgrown))
-            return _optimal_pairs(pairs.where(~outgrown), otherwise).unionByName(handed_on)
-        plan = materialise(shortlist.groupBy("batch_id").applyInArrow(matching.price_plan, priced))
+    merit, count = ["margin", F.xxhash64("i", "j")], matching.SHORTLISTED_PER_PASS
+    best = first_rows(challengers, ["batch_id", "side", "member"], merit, count)
+    return best.select(*_PAIR).distinct()
 
 
-def _optimal_pairs_by_piece(pairs: DataFrame) -> DataFrame:
-    """Solve the pieces of a batch that share no order or courier as batches of their own."""
+def _in_pieces(pairs: DataFrame) -> DataFrame:
+    """Add ``piece``, which differs between pairs that no chain of orders and couriers connects."""
     # Couriers sort below orders, so every order ends up linked to its piece's lowest courier.
     links = pairs.selectExpr(
         "struct(batch_id, true AS is_order, i AS id) AS high",
         "struct(batch_id, false AS is_order, j AS id) AS low",
     )
     hubs = link_to_lowest(links).where("high.is_order")
-    pieces = materialise(
-        hubs.select("low").distinct().withColumn("piece", F.monotonically_increasing_id())
-    )
-    orders = hubs.join(pieces, "low").selectExpr("high.batch_id", "high.id AS i", "piece")
-    apart = materialise(pairs.join(orders, ORDER).selectExpr("piece AS batch_id", "i", "j", "cost"))
-    chosen = _optimal_pairs(apart, otherwise=move_chains.optimal_pairs)
-    return chosen.withColumnRenamed("batch_id", "piece").join(orders, ["piece", "i"]).drop("piece")
+    return pairs.join(hubs.selectExpr("high.batch_id", "high.id AS i", "low.id AS piece"), ORDER)
+
+
+def _solved(additions: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """The longer shortlist with new prices. One that outgrows a task is solved piece by piece."""
+    pairs = shortlist.select(*_PAIR).unionByName(additions)
+    if is_oversize(pairs) is None:
+        tasks = pairs.groupBy("batch_id")
+    else:
+        tasks = _in_pieces(pairs).groupBy("batch_id", "piece")
+    return tasks.applyInArrow(matching.price_shortlist, _PRICED)
+
+
+def _optimal_pairs(pairs: DataFrame) -> DataFrame:
+    """Solve a growing shortlist until no other pair undercuts its prices (column generation).
+
+    By duality the plan is then optimal among all pairs. A shortlist holds a few dozen pairs per
+    order and courier, so it grows with the side of the matrix and not with its area.
+    """
+    shortlist = pairs.sparkSession.createDataFrame([], _PRICED)
+    while True:
+        chosen = shortlist.where("order_price IS NOT NULL")
+        additions = materialise(_best_challengers(pairs, chosen))
+        if additions.isEmpty():
+            return chosen.select(*_PAIR)
+        shortlist = advance(shortlist, partial(_solved, additions))
+        release(additions)

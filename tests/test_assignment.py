@@ -2,12 +2,13 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
-from doorstep.operators import assignment, large_assignment, live_dispatch, move_chains
+from doorstep.kernels import matching
+from doorstep.operators import assignment, large_assignment, live_dispatch
 from doorstep.plans.dispatch import jobs
 from tests import brute_force, made_up
 from tests.comparing import assert_as_stated, assert_same_rows, round_matrices, stated
@@ -72,19 +73,27 @@ def test_shortlists_find_the_optimum_of_batches_too_large_for_a_task(table, monk
     # In the last batch twenty orders compete for five couriers, so some of both sides stay over.
     pairs = [p for p in pairs if not (p["batch_id"] == 3 and p["i"] < 20 and p["j"] >= 5)]
 
+    # In these, one of three orders must take a huge cost, beside which the others still count.
+    for batch_id in range(4, 10):
+        costs = [[rng.uniform(5, 90) for _ in range(40)] for _ in range(40)]
+        pairs += _matrix(batch_id, [[*row[:2], *[1e18] * 38] for row in costs[:3]] + costs[3:])
+
     def totals():
-        plans = assignment.optimal_assignment(table("pair_costs", pairs))
-        batches = plans.groupBy("batch_id", "served", "total_cost")
-        return batches.agg(F.count_distinct("j")).collect()
+        chosen = defaultdict(list)
+        for row in assignment.optimal_assignment(table("pair_costs", pairs)).dropna().collect():
+            chosen[row.batch_id, row.served].append(row)
+        return [
+            (*batch, len({row.j for row in rows}), sum(Fraction(row.cost) for row in rows))
+            for batch, rows in chosen.items()
+        ]
 
     solved_in_tasks = totals()
     monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 1500)
-    monkeypatch.setattr(large_assignment, "SHORTLISTED_PER_PASS", 3)
-    monkeypatch.delattr(move_chains, "optimal_pairs")
+    monkeypatch.setattr(matching, "SHORTLISTED_PER_PASS", 3)
     assert_same_rows(totals(), solved_in_tasks)
 
 
-def test_pieces_and_chains_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
+def test_pieces_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
     monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 3)
     rng = random.Random(5)
     pairs = [pair for batch in range(60) for pair in made_up.random_pairs(rng, batch, side=4)]
@@ -114,6 +123,11 @@ def test_every_waiting_order_is_in_an_optimal_dispatch_plan(spark, awkward_dir,
 def test_sampled_batches_are_fair_draws_with_exact_totals(spark, awkward_dir):
     draws = jobs.sampled_dispatch_gain(spark, awkward_dir).collect()
     assert sorted(draw.draw_no for draw in draws) == list(range(1, 301))
+    assert_same_rows(jobs.sampled_dispatch_gain(spark, awkward_dir).collect(), draws)
+    by_zone = stated(awkward_dir, "dispatch_gain_by_zone")
+    for total in ("greedy_minutes", "optimal_minutes"):
+        (exact,) = by_zone.aggregate(f"avg({total})").fetchone()
+        assert mean(draw[total] for draw in draws) == pytest.approx(exact, rel=0.15)
 
     eligible = stated(awkward_dir, "zone_profile").filter("is_eligible").select("zone").fetchall()
     zones = [draw.zone for draw in draws]

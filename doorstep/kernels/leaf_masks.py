@@ -6,6 +6,7 @@ leaves that an order reaches, with no walk down any tree.
 """
 
 import numpy as np
+import pyarrow as pa
 
 WORD = 64
 
@@ -60,6 +61,11 @@ def compile_trees(trees: list[dict], n_features: int) -> list[tuple]:
     return blocks
 
 
+def as_feature(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of numbers as floats, with NaN for null."""
+    return np.asarray(values.to_numpy(zero_copy_only=False), float)
+
+
 def predict(blocks: list[tuple], features: list[np.ndarray]) -> np.ndarray:
     """The sum of the reached leaves' values for each row; NaN stands for a null feature."""
     total = np.zeros(len(features[0]))

@@ -2,49 +2,88 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from doorstep.concurrency import run_together
+from doorstep.functions.stats import QUANTILES
+from doorstep.kernels import leaf_masks
+from doorstep.operators.model_inputs import FEATURES
 from doorstep.operators.reports import union_all
-from doorstep.operators.training import ForestSettings, predict_with_trained, train_models
+from doorstep.operators.skew import look_up, spread
+from doorstep.operators.training import ForestSettings, train_models
+from doorstep.sources.scratch import materialise
 
 MIN_CITY_ROWS = 1_000
 
+# The orders of one model are scored in slices of about this many, each with a copy of its trees.
+SCORED_TOGETHER = 200_000
+
 
 def train_city_models(
     train: DataFrame, settings: ForestSettings = ForestSettings(), min_rows: int = MIN_CITY_ROWS
 ) -> DataFrame:
     """The trees of all models, with their ``city`` (null if pooled) and their ``train_rows``.
 
-    Every fit is a distributed job of its own, so a city may be of any size.
+    Every fit is a distributed job of its own, so a city may be of any size. The orders are stored
+    with one folder per large city, and a fit reads only its own.
     """
+    cities = train.where("city IS NOT NULL").groupBy("city").agg(F.count("*").alias("key_rows"))
+    large = cities.where(F.col("key_rows") >= min_rows)
+    large = materialise(large.withColumn("scope", F.monotonically_increasing_id()))
+    by_city = materialise(look_up(train, large, ["city"], how="inner"), "scope")
 
-    def fit(city: str | None, train_rows: int) -> DataFrame:
-        rows = train if city is None else train.where(F.col("city") == city)
+    def fit(city: str | None, train_rows: int, scope: int | None) -> DataFrame:
+        rows = train if city is None else by_city.where(F.col("scope") == scope)
         return train_models(rows, settings).withColumns(
             {"city": F.lit(city).cast("string"), "train_rows": F.lit(train_rows).cast("bigint")}
         )
 
-    cities = train.where("city IS NOT NULL").groupBy("city").count()
-    scopes = [(None, train.count()), *cities.where(F.col("count") >= min_rows).collect()]
+    scopes = [(None, train.count(), None), *large.collect()]
     return union_all(run_together(train.sparkSession, *(partial(fit, *scope) for scope in scopes)))
 
 
 def predict_by_city(frame: DataFrame, trees: DataFrame) -> DataFrame:
-    """Add ``model_scope``, ``train_rows`` and the predictions of each order's own models."""
-    train_rows = dict(trees.select("city", "train_rows").distinct().collect())
-    large_cities = [city for city in train_rows if city is not None]
-    model_city = F.when(F.col("city").isin(large_cities), F.col("city"))
-
-    def predict(city: str | None) -> DataFrame:
-        orders = frame.where(model_city.eqNullSafe(city)).withColumns(
-            {
-                "model_scope": F.lit("pooled" if city is None else "city"),
-                "train_rows": F.lit(train_rows.get(city, 0)).cast("bigint"),
-            }
-        )
-        return predict_with_trained(orders, trees.where(F.col("city").eqNullSafe(city)))
+    """Add ``model_scope``, ``train_rows`` and the predictions of each order's own models.
+
+    Orders and trees meet in one shuffle, however many cities there are. ``frame`` is read more
+    than once, so it should come from storage.
+    """
+    models = trees.selectExpr("city", "city AS model_city", "train_rows").distinct()
+    cities = frame.groupBy("city").agg(F.count("*").alias("key_rows")).join(models, "city", "left")
+    cities = materialise(cities)
+    sizes = cities.groupBy(F.struct("model_city").alias("model")).agg(
+        F.sum("key_rows").alias("key_rows"),
+        F.ceil(F.sum("key_rows") / SCORED_TOGETHER).alias("slices"),
+    )
+    pooled_rows = models.where("city IS NULL").select("train_rows").scalar()
+    scoped = look_up(frame, cities, ["city"]).withColumn("model", F.struct("model_city"))
+    orders = look_up(scoped, sizes, ["model"]).select(
+        *frame.columns,
+        "model_city",
+        F.expr("if(model_city IS NULL, 'pooled', 'city') AS model_scope"),
+        F.coalesce("train_rows", pooled_rows, F.lit(0)).alias("train_rows"),
+        F.expr("pmod(xxhash64(order_id), slices) AS slice"),
+    )
+    copies = (
+        trees.selectExpr("*", "city AS model_city", "struct(city AS model_city) AS model")
+        .join(sizes, "model")
+        .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
+    )
+
+    def score(rows: pa.Table, own_trees: pa.Table) -> pa.Table:
+        features = [leaf_masks.as_feature(rows[name]) for name in FEATURES]
+        in_order = own_trees.sort_by("tree_id").to_pylist()
+        for name in QUANTILES:
+            model = [tree for tree in in_order if tree["model_name"] == name]
+            minutes = leaf_masks.predict(leaf_masks.compile_trees(model, len(FEATURES)), features)
+            column = pa.array(minutes) if model else pa.nulls(len(rows), pa.float64())
+            rows = rows.append_column(name, column)
+        return rows
 
-    scopes = (partial(predict, city) for city in [None, *large_cities])
-    return union_all(run_together(frame.sparkSession, *scopes))
+    task = ("model_city", "slice")
+    left, right = (spread(side, *task).groupBy(*task) for side in (orders, materialise(copies)))
+    schema = StructType([*orders.schema, *(StructField(name, DoubleType()) for name in QUANTILES)])
+    return left.cogroup(right).applyInArrow(score, schema.toNullable()).drop(*task)

@@ -1,55 +1,77 @@
 """Predicting delivery times with saved tree models."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.errors import DoorstepError
 from doorstep.functions.stats import QUANTILES
 from doorstep.kernels import leaf_masks
 from doorstep.operators.model_inputs import FEATURES
 
-# Models go to every executor, where even a small tree takes a whole word of leaves. This limit is
-# some seventeen times the size of three 600-tree models.
-MAX_MODEL_LEAVES = 2_000_000
+# Trees are fetched and broadcast in chunks of about this many leaves, twice what three 600-tree
+# models have. Even a small tree takes a whole word of leaves.
+CHUNK_LEAVES = 250_000
 
 
 class TreeModel:
-    """One model, the sum of its trees, as a column expression."""
+    """One model, the sum of its broadcast ``chunks`` of compiled trees, as column expressions."""
 
-    def __init__(self, trees: list[dict], context: SparkContext):
-        self.n_trees = len(trees)
-        blocks = context.broadcast(leaf_masks.compile_trees(trees, len(FEATURES)))
+    def __init__(self, chunks: list[Broadcast]):
+        self.is_empty = not chunks
 
-        @F.arrow_udf("double")
-        def predict_minutes(*features: pa.Array) -> pa.Array:
-            values = [np.asarray(f.to_numpy(zero_copy_only=False), float) for f in features]
-            return pa.array(leaf_masks.predict(blocks.value, values))
+        def minutes(features: list[np.ndarray]) -> np.ndarray:
+            return leaf_masks.predict([block for it in chunks for block in it.value], features)
 
-        self._predict = predict_minutes
+        self._minutes = minutes
 
     def predict(self, **replaced: Column) -> Column:
         """The minutes predicted from the row's features, or from those given in their place."""
-        return self._predict(*(replaced.get(name, name) for name in FEATURES))
+        minutes = self._minutes
+
+        @F.arrow_udf("double")
+        def predict_minutes(*features: pa.Array) -> pa.Array:
+            return pa.array(minutes(list(map(leaf_masks.as_feature, features))))
+
+        return predict_minutes(*(replaced.get(name, name) for name in FEATURES))
+
+    def predict_mixes(self, members: Column, sources: Mapping[str, Sequence[int]]) -> Column:
+        """An array of predictions from an array of ``members``, structs that hold the features.
+
+        Prediction ``k`` takes each feature from the member at place ``sources[feature][k]``.
+        """
+        minutes, places = self._minutes, np.array([sources[name] for name in FEATURES])
+
+        @F.arrow_udf("array<double>")
+        def predict_mixes(*features: pa.Array) -> pa.Array:
+            mixed = [
+                leaf_masks.as_feature(lists.values)[lists.offsets.to_numpy()[:-1, None] + own]
+                for lists, own in zip(features, places)
+            ]
+            offsets = np.arange(len(features[0]) + 1, dtype=np.int32) * places.shape[1]
+            return pa.ListArray.from_arrays(offsets, minutes([it.ravel() for it in mixed]))
+
+        return predict_mixes(*(members[name] for name in FEATURES))
 
 
 def load_models(trees: DataFrame, names: Collection[str] = QUANTILES) -> dict[str, TreeModel]:
     """The named models of a table with one row per tree. A model without trees predicts 0."""
     wanted = trees.where(F.col("model_name").isin(*names)).drop("split_gain")
     room = F.greatest(F.size("leaf_value"), F.lit(leaf_masks.WORD))
-    leaves = wanted.agg(F.sum(room)).first()[0] or 0
-    if leaves > MAX_MODEL_LEAVES:
-        raise DoorstepError(f"The models need {leaves} leaves; at most {MAX_MODEL_LEAVES} fit.")
-    rows = sorted((row.asDict() for row in wanted.collect()), key=lambda tree: tree["tree_id"])
-    context = trees.sparkSession.sparkContext
-    return {
-        name: TreeModel([tree for tree in rows if tree["model_name"] == name], context)
-        for name in names
-    }
+    n_chunks = math.ceil((wanted.agg(F.sum(room)).first()[0] or 0) / CHUNK_LEAVES)
+    chunks = {name: [] for name in names}
+    for number in range(n_chunks):
+        fetched = wanted.where(F.pmod(F.xxhash64("tree_id"), F.lit(n_chunks)) == number).collect()
+        rows = sorted((row.asDict() for row in fetched), key=lambda tree: tree["tree_id"])
+        for name in {tree["model_name"] for tree in rows}:
+            own = [tree for tree in rows if tree["model_name"] == name]
+            compiled = leaf_masks.compile_trees(own, len(FEATURES))
+            chunks[name].append(trees.sparkSession.sparkContext.broadcast(compiled))
+    return {name: TreeModel(parts) for name, parts in chunks.items()}
 
 
 def load_median_model(trees: DataFrame) -> TreeModel:

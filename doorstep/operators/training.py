@@ -19,7 +19,6 @@ from doorstep.functions.draws import SEED
 from doorstep.functions.stats import QUANTILES, duration_quantiles, mean_duration
 from doorstep.operators.model_inputs import FEATURES
 from doorstep.operators.scoring import load_models
-from doorstep.operators.skew import shuffle_partitions
 from doorstep.sources.schemas import schema_of
 from doorstep.sources.scratch import checkpoint, scratch_folder
 
@@ -30,7 +29,11 @@ _MISSING = -1_000_000
 # which tasks finish cannot tip a split.
 _STEPS_PER_LOG = 64
 
-_MIN_ROWS_PER_TASK = 20_000
+# The examples fill up to _SMALL_TASKS tasks of MIN_ROWS_PER_TASK, which then grow to at most
+# _MAX_ROWS_PER_TASK. The session has no say, so the same orders give the same model anywhere.
+MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 1_000_000
+_SMALL_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class ForestSettings:
 
 def _examples(train: DataFrame, count: int) -> DataFrame:
     """Feature vectors and labels, laid out by order id because MLlib samples by position."""
-    tasks = min(math.ceil(count / _MIN_ROWS_PER_TASK), shuffle_partitions(train.sparkSession))
+    tasks = math.ceil(max(min(count / MIN_ROWS_PER_TASK, _SMALL_TASKS), count / _MAX_ROWS_PER_TASK))
     rows = (
         train.select("order_id", "delivery_minutes", *FEATURES)
         .repartition(tasks, "order_id")
@@ -151,5 +154,5 @@ def predict_with_trained(frame: DataFrame, trees: DataFrame) -> DataFrame:
     """Add ``p10``, ``p50`` and ``p90``; they are null if there was nothing to learn from."""
     unknown = F.lit(None).cast("double")
     return frame.withColumns(
-        {name: m.predict() if m.n_trees else unknown for name, m in load_models(trees).items()}
+        {name: unknown if m.is_empty else m.predict() for name, m in load_models(trees).items()}
     )

@@ -30,12 +30,19 @@ SAMPLED_BATCH = ("draw_no", "zone")
 
 
 def number_in_draw_order(
-    rows: DataFrame, keys: Sequence[str], key_rows: Column, identifier: str = "order_id"
+    rows: DataFrame,
+    keys: Sequence[str],
+    key_rows: Column,
+    identifier: str = "order_id",
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``place``: each row's position in the draw order of its key, which has ``key_rows``."""
-    drawn = rows.withColumn("draw", draw_key(F.col(identifier)))
+    """Add ``place``: each row's position in the draw order of its key, as ``number_rows`` does."""
+    drawn, counted = (
+        form.withColumn("draw", draw_key(F.col(identifier)))
+        for form in (rows, rows if narrow is None else narrow)
+    )
     fraction = draw_fraction(F.col("draw"))
-    return number_rows(drawn, keys, ["draw", identifier], fraction, key_rows).drop("draw")
+    return number_rows(drawn, keys, ["draw", identifier], fraction, key_rows, counted).drop("draw")
 
 
 def _side_and_pos(seat: str) -> list[str]:
@@ -51,35 +58,37 @@ def eligible_zones(orders: DataFrame) -> DataFrame:
     return zones.where(f"n_orders >= {BATCH_ROWS}")
 
 
-def zone_batches(orders: DataFrame) -> DataFrame:
-    """Cut every zone's orders, in draw order, into as many whole batches as they fill."""
-    zones = eligible_zones(orders).withColumn("key_rows", F.col("n_orders"))
+def zone_batches(orders: DataFrame, frame: DataFrame | None = None) -> DataFrame:
+    """Cut every zone's orders, in draw order, into as many whole batches as they fill.
+
+    Given the ``frame`` of the same orders, which knows their ``zone_orders``, the seats are drawn
+    from it and keep its columns, so that nothing has to be joined back.
+    """
+    zones = eligible_zones(orders).selectExpr("zone", "n_orders zone_orders", "n_orders key_rows")
     candidates = orders.select("zone", "order_id", "delivery_user_id")
-    pool = look_up(candidates, zones, ["zone"], how="inner")
+    narrow = look_up(candidates, zones, ["zone"], how="inner")
+    pool = narrow if frame is None else frame.where(f"zone_orders >= {BATCH_ROWS}")
     return (
-        number_in_draw_order(pool, ["zone"], F.col("n_orders"))
-        .where(f"place < n_orders - n_orders % {BATCH_ROWS}")
+        number_in_draw_order(pool, ["zone"], F.col("zone_orders"), narrow=narrow)
+        .where(f"place < zone_orders - zone_orders % {BATCH_ROWS}")
         .selectExpr(
             "zone",
             f"place div {BATCH_ROWS} AS batch_no",
             *_side_and_pos(f"place % {BATCH_ROWS}"),
-            "order_id",
-            "delivery_user_id",
+            *pool.drop("zone", "zone_orders").columns,
         )
     )
 
 
-def area_batches(orders: DataFrame) -> DataFrame:
-    """One batch for every radius around every zone: the area's first orders in draw order.
+def first_of_zones(orders: DataFrame) -> DataFrame:
+    """Every zone's first twelve orders in draw order. Any area's first twelve are among them."""
+    drawn = in_zones(orders).withColumn("draw", draw_key(F.col("order_id")))
+    return first_rows(drawn, ZONE, ["draw", "order_id"], BATCH_ROWS)
 
-    An area's first twelve are among the first twelve of its zones, so only those are passed on.
-    """
-    drawn = in_zones(orders).select(*ZONE, "order_id", draw_key(F.col("order_id")).alias("draw"))
-    zones = (
-        first_rows(drawn, ZONE, ["draw", "order_id"], BATCH_ROWS)
-        .groupBy(*ZONE)
-        .agg(F.expr("collect_list(struct(draw, order_id)) AS firsts"))
-    )
+
+def area_batches(firsts: DataFrame) -> DataFrame:
+    """One batch for every radius around every zone, from the :func:`first_of_zones`."""
+    zones = firsts.groupBy(*ZONE).agg(F.expr("collect_list(struct(draw, order_id)) AS firsts"))
     per_radius = ", ".join(
         f"""{radius}, slice(sort_array(flatten(collect_list(if(ring <= {radius}, firsts, NULL)))),
                             1, {BATCH_ROWS}).order_id"""
@@ -102,16 +111,8 @@ def sampled_batches(orders: DataFrame, draws: int = SAMPLED_BATCHES) -> DataFram
         "int(id) AS draw_no", f"pmod(xxhash64(id, {SEED}), {max(zone_count, 1)}) AS place"
     )
     drawn_zones = number_in_draw_order(zones, [], F.lit(zone_count), "zone").join(picks, "place")
-    pools = orders.select("zone", "order_id").join(
-        F.broadcast(drawn_zones.select(*SAMPLED_BATCH)), "zone"
-    )
+    pools = orders.join(F.broadcast(drawn_zones.select(*SAMPLED_BATCH)), "zone")
     shuffled = [F.xxhash64("draw_no", "order_id", F.lit(SEED)), "order_id"]
     return first_rows(pools, ["draw_no"], shuffled, BATCH_ROWS, place="turn").selectExpr(
-        *SAMPLED_BATCH, *_side_and_pos("(turn - 1)"), "order_id"
+        "draw_no", *_side_and_pos("(turn - 1)"), *orders.columns
     )
-
-
-def order_ids_as_drawn(seats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per batch with its ``order_ids``: the orders, then those that stand for couriers."""
-    seat = F.struct(F.col("side") == "courier", "pos", "order_id")
-    return seats.groupBy(*keys).agg(F.sort_array(F.collect_list(seat)).order_id.alias("order_ids"))

@@ -47,13 +47,28 @@ def window_counts(orders: DataFrame, key: str, name: str) -> DataFrame:
     )
 
 
-def with_window_counts(orders: DataFrame, names: Iterable[str] = WINDOW_COUNTS) -> DataFrame:
-    """Add those of the named :data:`WINDOW_COUNTS` that ``orders`` does not have yet."""
-    counted = orders
+def window_peers(orders: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``orders`` that share a quarter hour and a zone or courier with one of ``others``."""
+    marked = orders
+    for key in WINDOW_COUNTS.values():
+        windows = others.selectExpr(key, "time_window", f"true AS shares_{key}").distinct()
+        marked = marked.join(windows, [key, "time_window"], "left")
+    shares_any = " OR ".join(f"shares_{key}" for key in WINDOW_COUNTS.values())
+    return marked.where(shares_any).select(*orders.columns)
+
+
+def with_window_counts(
+    orders: DataFrame, names: Iterable[str] = WINDOW_COUNTS, among: DataFrame | None = None
+) -> DataFrame:
+    """Add those of the named :data:`WINDOW_COUNTS` that ``orders`` does not have yet.
+
+    If ``orders`` is only a part of those that count, ``among`` is all of them.
+    """
+    counted, among = orders, orders if among is None else among
     for name in (name for name in names if name not in orders.columns):
         key = WINDOW_COUNTS[name]
         # Most windows hold one order. Without those the joined table is several times smaller.
-        shared = window_counts(orders, key, name).where(f"{name} > 1")
+        shared = window_counts(among, key, name).where(f"{name} > 1")
         alone = f"if({key} IS NULL OR time_window IS NULL, NULL, 1)"
         counted = look_up(
             counted, shared.selectExpr("*", f"{name} AS key_rows"), [key, "time_window"]

@@ -48,13 +48,9 @@ def _serve_next_order(i: int) -> list[str]:
     return columns
 
 
-def batch_totals(cost_matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every batch's ``greedy_minutes`` and ``optimal_minutes``."""
-    totals = (
-        cost_matrix.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(i, j, cost))).cost AS costs"))
-        .selectExpr(*keys, "costs", f"0D AS {_least_total(())}")
-    )
+def batch_totals(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every batch's ``greedy_minutes`` and ``optimal_minutes``, from its array of ``cost``."""
+    totals = priced.selectExpr(*keys, "cost AS costs", f"0D AS {_least_total(())}")
     for i in range(BATCH_SIZE):
         totals = totals.selectExpr(*keys, "costs", *_serve_next_order(i))
     optimum = _least_total(range(BATCH_SIZE))

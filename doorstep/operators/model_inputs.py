@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.draws import is_test_order
 from doorstep.functions.times import hour_on_circle, whole_seconds
-from doorstep.operators.features import with_window_counts
-from doorstep.operators.skew import look_up, number_all
+from doorstep.operators.features import WINDOW_COUNTS, with_window_counts
+from doorstep.operators.skew import Lookup, look_up, number_all
 from doorstep.sources.scratch import materialise
 
 # The model features, in the order in which saved trees number them.
@@ -48,6 +48,10 @@ def courier_visits(orders: DataFrame, counts: Column | None = None) -> DataFrame
     )
 
 
+def _coded(cities: DataFrame) -> DataFrame:
+    return number_all(cities, ["city"]).selectExpr("city", "key_rows", "int(place) AS city_code")
+
+
 @dataclass(frozen=True)
 class History:
     """What past deliveries say about couriers, zones and cities."""
@@ -71,14 +75,28 @@ class History:
             known = visits.where(f"{key} IS NOT NULL")
             return known.groupBy(key).agg(F.expr("sum(n_orders) AS key_rows"), *figures)
 
-        cities = number_all(per("city"), ["city"])
         return cls(
             couriers=per("delivery_user_id", mean.alias("courier_avg_min")),
-            zones=per("zone", mean.alias("zone_avg_min")),
-            cities=cities.selectExpr("city", "key_rows", "int(place) AS city_code"),
+            zones=per("zone", mean.alias("zone_avg_min"), F.expr("sum(n_orders) AS zone_orders")),
+            cities=_coded(per("city")),
             overall=visits.agg(mean.alias("avg_minutes")),
         )
 
+    @classmethod
+    def from_means(cls, means: DataFrame) -> "History":
+        """Read the stored form: ``n_orders`` and ``avg_minutes`` per ``kind`` and ``member``."""
+
+        def of(kind: str, *columns: str) -> DataFrame:
+            return means.where(F.col("kind") == kind).selectExpr(*columns, "n_orders AS key_rows")
+
+        courier, zone_orders = "try_cast(member AS bigint)", "n_orders AS zone_orders"
+        return cls(
+            couriers=of("courier", f"{courier} delivery_user_id", "avg_minutes courier_avg_min"),
+            zones=of("zone", "member AS zone", "avg_minutes AS zone_avg_min", zone_orders),
+            cities=_coded(of("city", "member AS city")),
+            overall=of("all", "avg_minutes").drop("key_rows"),
+        )
+
     def with_courier_mean(self, rows: DataFrame, spread_by: str = "order_id") -> DataFrame:
         """Add ``courier_avg_min``; a missing or unknown courier gets the overall mean."""
         found = look_up(rows, self.couriers, ["delivery_user_id"], spread_by=[spread_by])
@@ -86,12 +104,27 @@ class History:
 
     def with_zone_mean(self, rows: DataFrame, spread_by: str = "order_id") -> DataFrame:
         """Add ``zone_avg_min``; a missing or unknown zone gets the overall mean."""
-        found = look_up(rows, self.zones, ["zone"], spread_by=[spread_by])
+        found = look_up(rows, self.zones.drop("zone_orders"), ["zone"], spread_by=[spread_by])
         return self._or_overall(found, "zone_avg_min")
 
-    def with_means(self, orders: DataFrame) -> DataFrame:
-        """Add both history features."""
-        return self.with_zone_mean(self.with_courier_mean(orders))
+    def with_load_and_mean(self, orders: DataFrame, among: DataFrame, count: str) -> DataFrame:
+        """Add one of the window counts and the mean of the same key, in at most one shuffle.
+
+        Means that are too many to broadcast are put on the table of windows, not on the orders.
+        """
+        key = WINDOW_COUNTS[count]
+        is_zone = key == "zone"
+        means = Lookup.measure(self.zones if is_zone else self.couriers)
+        if means.is_small or count in orders.columns:
+            found = means.join(with_window_counts(orders, [count], among), [key], ["order_id"])
+        else:
+            # Inside a struct, a missing quarter hour is a key like any other.
+            slot = F.struct("time_window").alias("slot")
+            sizes = F.expr("count(*) AS key_rows"), F.expr("nullifzero(count(time_window))")
+            windows = among.where(f"{key} IS NOT NULL").groupBy(key, slot).agg(*sizes)
+            windows = means.join(windows.toDF(key, "slot", "key_rows", count), [key], ["slot"])
+            found = look_up(orders.select("*", slot), windows, [key, "slot"]).drop("slot")
+        return self._or_overall(found, "zone_avg_min" if is_zone else "courier_avg_min")
 
     def with_codes(self, orders: DataFrame) -> DataFrame:
         """Add the numeric encodings of city and hour."""
@@ -102,9 +135,17 @@ class History:
         return rows.withColumn(mean, F.coalesce(mean, self.overall.scalar()))
 
 
-def with_model_features(features: DataFrame, history: History) -> DataFrame:
-    """Complete orders that have at least their place and time to all eleven model features."""
-    return history.with_means(history.with_codes(with_window_counts(features)))
+def with_model_features(
+    orders: DataFrame, history: History, among: DataFrame | None = None
+) -> DataFrame:
+    """Complete orders that have at least their place and time to all eleven model features.
+
+    If ``orders`` is only a part of those that count towards density and load, ``among`` is all.
+    """
+    frame = history.with_codes(orders)
+    for count in WINDOW_COUNTS:
+        frame = history.with_load_and_mean(frame, orders if among is None else among, count)
+    return frame
 
 
 def with_split(orders: DataFrame) -> DataFrame:

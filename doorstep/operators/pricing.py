@@ -1,16 +1,19 @@
 """What it costs, in minutes, to give an order to a courier."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.grid import length, travel_minutes
+from doorstep.operators.batches import BATCH_ROWS, BATCH_SIZE
 from doorstep.operators.model_inputs import COURIER_FEATURES, FEATURES
 from doorstep.operators.scoring import TreeModel
 from doorstep.operators.skew import spread
 
 COST_COLUMNS = ("eta_minutes", "travel_minutes", "cost")
+SEAT_COLUMNS = ("order_id", "poi_lng", "poi_lat", *FEATURES)
 
 
 def price_pairs(pairs: DataFrame, model: TreeModel) -> DataFrame:
@@ -25,37 +28,46 @@ def price_pairs(pairs: DataFrame, model: TreeModel) -> DataFrame:
     return timed.withColumn("cost", F.expr("eta_minutes + travel_minutes"))
 
 
-def _side(side: str, *fields: str) -> Column:
-    return F.expr(f"collect_list(if(side = '{side}', struct({', '.join(fields)}), NULL))")
+def price_batches(seats: DataFrame, keys: Sequence[str], model: TreeModel) -> DataFrame:
+    """One row per batch of ``seats``, which carry the :data:`SEAT_COLUMNS`.
 
-
-def batch_cost_matrix(
-    seats: DataFrame, keys: Sequence[str], frame: DataFrame, model: TreeModel
-) -> DataFrame:
-    """The 36 priced pairs of every batch of ``seats``, with the features in ``frame``.
-
-    Only a batch's twelve seats are shuffled. Its pairs arise inside the task that prices them.
+    ``order_ids`` lists its orders and then those that stand for couriers. Each of the
+    :data:`COST_COLUMNS` is an array over its 36 pairs, order by order, so pairs are never shuffled.
     """
-    members = seats.select(*keys, "side", "pos", "order_id").join(
-        frame.select("order_id", "poi_lng", "poi_lat", *FEATURES), "order_id"
-    )
-    courier = ("pos", "order_id", "poi_lng AS lng", "poi_lat AS lat", *COURIER_FEATURES)
-    batches = (
-        spread(members, *keys)
-        .groupBy(*keys)
-        .agg(
-            _side("order", "pos AS i", "order_id", "poi_lng", "poi_lat", *FEATURES).alias("orders"),
-            _side("courier", *courier).alias("couriers"),
-        )
+    seat = F.struct(F.col("side") == "courier", "pos", *SEAT_COLUMNS)
+    seated = spread(seats, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(seat)).alias("at"))
+    orders, couriers = zip(*product(range(BATCH_SIZE), range(BATCH_SIZE, BATCH_ROWS)))
+    sources = {name: couriers if name in COURIER_FEATURES else orders for name in FEATURES}
+    timed = seated.select(
+        *keys,
+        F.col("at.order_id").alias("order_ids"),
+        "at.poi_lng",
+        "at.poi_lat",
+        model.predict_mixes(F.col("at"), sources).alias("eta_minutes"),
     )
-    pairs = batches.selectExpr(*keys, "orders", "explode(couriers) AS courier").selectExpr(
-        *keys, "courier", "inline(orders)"
+
+    def travel(order: Column, courier: Column) -> Column:
+        lng, lat = F.col("poi_lng"), F.col("poi_lat")
+        return travel_minutes(length(lng[order] - lng[courier], lat[order] - lat[courier]))
+
+    ends = (F.expr(f"array{side}") for side in (orders, couriers))
+    return timed.withColumn("travel_minutes", F.zip_with(*ends, travel)).selectExpr(
+        *keys,
+        "order_ids",
+        "eta_minutes",
+        "travel_minutes",
+        "zip_with(eta_minutes, travel_minutes, (eta, travel) -> eta + travel) AS cost",
     )
-    return price_pairs(pairs, model).selectExpr(
+
+
+def pairs_of_batches(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of :func:`price_batches` with one row per order ``i`` and courier ``j``."""
+    zipped = f"posexplode(arrays_zip({', '.join(COST_COLUMNS)})) AS (place, pair)"
+    return priced.selectExpr(*keys, "order_ids", zipped).selectExpr(
         *keys,
-        "i",
-        "courier.pos AS j",
-        "order_id",
-        "courier.order_id AS courier_order_id",
-        *COST_COLUMNS,
+        f"int(place div {BATCH_SIZE}) AS i",
+        f"place % {BATCH_SIZE} AS j",
+        "order_ids[i] AS order_id",
+        f"order_ids[{BATCH_SIZE} + j] AS courier_order_id",
+        *(f"pair.{name}" for name in COST_COLUMNS),
     )

@@ -1,6 +1,7 @@
-"""Joining and numbering when a single key may hold a large part of all rows."""
+"""Joining, numbering and summing when a single key may hold a large part of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,35 @@ def _salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt", "salts")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A narrow table, one row per key, and whether it is known to be small enough to broadcast.
+
+    Its column ``key_rows`` says roughly how many of the rows to be joined have each key.
+    """
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "Lookup":
+        """Trust Spark's estimate if that is small. Otherwise compute the table now and count it."""
+        if _looks_small(table):
+            return cls(table, True)
+        computed = checkpoint(table)
+        if _broadcast_limit(table.sparkSession) >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
+            return cls(F.broadcast(computed), True)
+        return cls(computed, False)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Join the table to ``rows``, as :func:`look_up` says."""
+        if self.is_small:
+            return rows.join(self.table.drop("key_rows"), list(keys), how)
+        return _salted_join(rows, self.table, list(keys), spread_by, how)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -61,19 +91,12 @@ def look_up(
     spread_by: Sequence[str] = ("order_id",),
     how: str = "left",
 ) -> DataFrame:
-    """Join a narrow ``table``, one row per key, to ``rows`` without giving a hot key to one task.
+    """Join the ``table`` of a :class:`Lookup` to ``rows`` without giving a hot key to one task.
 
-    A table that is small, by Spark's estimate or once computed and counted, is broadcast and the
-    rows stay where they are. Otherwise the rows of a hot key are salted by ``spread_by``, and only
-    that key's values are copied, once per salt. For that, ``table`` says in a column ``key_rows``
-    roughly how many rows have the key.
+    A small table is broadcast, and the rows stay where they are. Otherwise the rows of a hot key
+    are salted by ``spread_by``, and only that key's values are copied, once per salt.
     """
-    if _looks_small(table):
-        return rows.join(table.drop("key_rows"), list(keys), how)
-    computed = checkpoint(table)
-    if _broadcast_limit(table.sparkSession) >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(computed.drop("key_rows")), list(keys), how)
-    return _salted_join(rows, computed, list(keys), spread_by, how)
+    return Lookup.measure(table).join(rows, keys, spread_by, how)
 
 
 def first_rows(
@@ -95,14 +118,13 @@ def first_rows(
 
 
 def _number_slices(
-    sliced: DataFrame, is_cut: Column, keys: Sequence[str], order: Sequence[Column | str]
+    sliced: DataFrame, cut_rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number each ``slice`` of a key by itself, and add the sizes of the slices before it."""
+    """Number each ``slice`` of a key by itself, and add the ``cut_rows`` of the slices before."""
     slice_keys = [*keys, "slice"]
     up_to_slice = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice"))
     offsets = (
-        sliced.where(is_cut)
-        .groupBy(*slice_keys)
+        cut_rows.groupBy(*slice_keys)
         .count()
         .select(*slice_keys, (up_to_slice - F.col("count")).alias("offset"))
     )
@@ -116,17 +138,26 @@ def _number_slices(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fraction: Column, key_rows: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fraction: Column,
+    key_rows: Column,
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``place``: each row's position from 0 among the rows of its key, which is not null.
 
     A key with many ``key_rows`` is cut into slices by ``fraction``, a number in [0, 1) that never
     falls along ``order``. Slices are sorted apart from each other and only their sizes meet, so
-    no task sorts a whole hot key.
+    no task sorts a whole hot key. The sizes come from a second pass, over ``narrow`` if that is a
+    cheaper form of the same rows.
     """
     slices = slices_for(key_rows)
-    sliced = rows.withColumn("slice", F.floor(fraction * slices))
-    return _number_slices(sliced, slices > 1, keys, order)
+    sliced, counted = (
+        form.withColumn("slice", F.floor(fraction * slices))
+        for form in (rows, rows if narrow is None else narrow)
+    )
+    return _number_slices(sliced, counted.where(slices > 1), keys, order)
 
 
 def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -135,7 +166,27 @@ def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1)
     # Ranges are sampled, so they are fixed before being read twice.
     sliced = checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-    return _number_slices(sliced, F.lit(True), [], order)
+    return _number_slices(sliced, sliced, [], order)
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], slice_of: Column, order: str, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the named sums of ``values`` over a key's rows, up to and including each along ``order``.
+
+    ``slice_of`` never falls along ``order`` and cuts a key into slices that fit a task. These are
+    summed apart from each other, and only their totals meet. ``rows`` is read twice.
+    """
+    sliced, slice_keys = rows.withColumn("slice", slice_of), [*keys, "slice"]
+    up_to_slice = Window.partitionBy(*keys).orderBy("slice")
+    before = (
+        (F.sum(F.sum(value)).over(up_to_slice) - F.sum(value)).alias(name)
+        for name, value in values.items()
+    )
+    offsets = sliced.groupBy(*slice_keys).agg(F.struct(*before).alias("offset"))
+    in_slice = Window.partitionBy(*slice_keys).orderBy(order)
+    sums = {name: F.sum(it).over(in_slice) + F.col("offset")[name] for name, it in values.items()}
+    return sliced.join(offsets, slice_keys).withColumns(sums).drop("slice", "offset")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,55 +1,71 @@
 """Optimal against greedy assignment on recorded orders, and the plan for those waiting now."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.concurrency import run_together
 from doorstep.operators import assignment, batches, gains, live_dispatch, nearest
 from doorstep.operators.batches import AREA_BATCH, SAMPLED_BATCH, ZONE_BATCH
-from doorstep.operators.model_inputs import scoring_frame, with_model_features
-from doorstep.operators.pricing import batch_cost_matrix
-from doorstep.operators.scoring import load_median_model
+from doorstep.operators.features import window_peers
+from doorstep.operators.model_inputs import History, scoring_frame, with_model_features
+from doorstep.operators.pricing import SEAT_COLUMNS, pairs_of_batches, price_batches
+from doorstep.operators.scoring import TreeModel, load_median_model
 from doorstep.plans.orders import (
-    FEATURE_TABLE,
     copy_placed,
+    current_features,
+    current_history,
     read_features,
-    read_history,
     read_placed,
     read_waiting,
-    store_with_features,
 )
 from doorstep.sources.inputs import read_input
-from doorstep.sources.scratch import checkpoint
+from doorstep.sources.scratch import checkpoint, materialise
 from doorstep.sources.store import Store
 
-
-def _priced(
-    seats: DataFrame, keys: Sequence[str], features: DataFrame, trees: DataFrame
-) -> DataFrame:
-    return batch_cost_matrix(seats, keys, scoring_frame(features), load_median_model(trees))
+_POINT = ("poi_lng", "poi_lat")
 
 
-def _zone_totals(features: DataFrame, trees: DataFrame) -> DataFrame:
-    costs = _priced(batches.zone_batches(features), ZONE_BATCH, features, trees)
-    return gains.batch_totals(costs, ZONE_BATCH)
+def _zone_costs(features: DataFrame, trees: DataFrame) -> DataFrame:
+    frame, model = run_together(
+        features.sparkSession, lambda: scoring_frame(features), lambda: load_median_model(trees)
+    )
+    seats = batches.zone_batches(features, frame.select("zone", "zone_orders", *SEAT_COLUMNS))
+    return price_batches(seats, ZONE_BATCH, model)
+
+
+def _draw(
+    features: DataFrame, trees: DataFrame, draw: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, History, TreeModel]:
+    """A stored draw of some orders, and the history and the model that price them."""
+    return tuple(
+        run_together(
+            features.sparkSession,
+            lambda: materialise(draw(features)),
+            lambda: History.of(features),
+            lambda: load_median_model(trees),
+        )
+    )
 
 
 def radius_gains(features: DataFrame, trees: DataFrame) -> DataFrame:
-    """The gain of optimal assignment at each dispatch radius."""
-    costs = _priced(batches.area_batches(features), AREA_BATCH, features, trees)
-    return gains.gain_by_radius(gains.batch_totals(costs, AREA_BATCH))
+    """The gain of optimal assignment at each dispatch radius. Only drawn orders get features."""
+    firsts, history, model = _draw(features, trees, batches.first_of_zones)
+    frame = with_model_features(firsts, history, among=features).select(*SEAT_COLUMNS)
+    priced = price_batches(batches.area_batches(firsts).join(frame, "order_id"), AREA_BATCH, model)
+    return gains.gain_by_radius(gains.batch_totals(priced, AREA_BATCH))
 
 
-def dispatch_stage(store: Store, trees: DataFrame) -> DataFrame:
-    """From the stored feature table, publish the gain over all zones' batches; return it."""
-    features = store.read(FEATURE_TABLE)
-    gain = gains.overall_gain(_zone_totals(features, trees), batches.eligible_zones(features))
+def dispatch_stage(store: Store, features: DataFrame, trees: DataFrame) -> DataFrame:
+    """Publish the gain over all zones' batches; return it."""
+    totals = gains.batch_totals(_zone_costs(features, trees), ZONE_BATCH)
+    gain = gains.overall_gain(totals, batches.eligible_zones(features))
     return store.replace("reports/dispatch", gain)
 
 
-def radius_stage(store: Store, trees: DataFrame) -> DataFrame:
-    """From the stored feature table, publish the gain at each radius; return it."""
-    return store.replace("reports/radius", radius_gains(store.read(FEATURE_TABLE), trees))
+def radius_stage(store: Store, features: DataFrame, trees: DataFrame) -> DataFrame:
+    """Publish the gain at each radius; return it."""
+    return store.replace("reports/radius", radius_gains(features, trees))
 
 
 def dispatch_batches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,20 +77,21 @@ def dispatch_batches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def area_dispatch_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Draw one batch from the 1x1, the 3x3 and the 5x5 block of zones around every zone."""
-    return batches.area_batches(read_placed(spark, input_dir))
+    return batches.area_batches(batches.first_of_zones(read_placed(spark, input_dir)))
 
 
 def dispatch_cost_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Price every order and courier pair of every zone batch: predicted delivery plus travel."""
     trees = read_input(spark, input_dir, "eta_trees")
-    features = read_features(spark, input_dir, "poi_lng", "poi_lat")
-    return _priced(batches.zone_batches(features), ZONE_BATCH, features, trees)
+    priced = _zone_costs(read_features(spark, input_dir, *_POINT), trees)
+    return pairs_of_batches(priced, ZONE_BATCH)
 
 
 def dispatch_gain(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure over all zone batches how many minutes optimal assignment saves against greedy."""
     trees = read_input(spark, input_dir, "eta_trees")
-    return dispatch_stage(store_with_features(spark, input_dir, output_dir), trees)
+    features = current_features(spark, input_dir, output_dir, *_POINT)
+    return dispatch_stage(Store(spark, output_dir), features, trees)
 
 
 def dispatch_gain_by_radius(
@@ -82,28 +99,33 @@ def dispatch_gain_by_radius(
 ) -> DataFrame:
     """Show how that saving changes as dispatch areas widen from one zone to 3x3 and 5x5."""
     trees = read_input(spark, input_dir, "eta_trees")
-    return radius_stage(store_with_features(spark, input_dir, output_dir), trees)
+    features = current_features(spark, input_dir, output_dir, *_POINT)
+    return radius_stage(Store(spark, output_dir), features, trees)
 
 
 def dispatch_gain_by_zone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show in which zones optimal assignment pays off."""
     trees = read_input(spark, input_dir, "eta_trees")
-    features = read_features(spark, input_dir, "poi_lng", "poi_lat")
-    return gains.gain_by_zone(_zone_totals(features, trees))
+    priced = _zone_costs(read_features(spark, input_dir, *_POINT), trees)
+    return gains.gain_by_zone(gains.batch_totals(priced, ZONE_BATCH))
 
 
 def sampled_dispatch_gain(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the saving quickly from 300 drawn batches, every eligible zone being as likely."""
+    """Estimate the saving quickly from 300 drawn batches, every eligible zone being as likely.
+
+    All orders are aggregated, but none is shuffled or given features except the drawn ones.
+    """
     trees = read_input(spark, input_dir, "eta_trees")
-    features = read_features(spark, input_dir, "poi_lng", "poi_lat")
-    seats = checkpoint(batches.sampled_batches(features))
-    costs = _priced(seats, SAMPLED_BATCH, features, trees)
-    totals = checkpoint(gains.batch_totals(costs, SAMPLED_BATCH))
+    features = read_features(spark, input_dir, *_POINT)
+    seats, history, model = _draw(features, trees, batches.sampled_batches)
+    frame = with_model_features(seats, history, among=window_peers(features, seats))
+    priced = price_batches(frame, SAMPLED_BATCH, model)
+    totals = checkpoint(gains.batch_totals(priced, [*SAMPLED_BATCH, "order_ids"]))
     report = gains.overall_gain(totals, batches.eligible_zones(features))
     Store(spark, output_dir).replace("reports/sampled_dispatch", report)
-    return batches.order_ids_as_drawn(seats, SAMPLED_BATCH).join(totals, list(SAMPLED_BATCH))
+    return totals
 
 
 def optimal_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,10 +143,12 @@ def assignment_gain_by_size(spark: SparkSession, input_dir: str) -> DataFrame:
     return assignment.gain_by_size(read_input(spark, input_dir, "pair_costs"))
 
 
-def _round_costs(spark: SparkSession, input_dir: str, waiting: DataFrame) -> DataFrame:
+def _round_costs(
+    spark: SparkSession, input_dir: str, waiting: DataFrame, output_dir: str | None = None
+) -> DataFrame:
     model = load_median_model(read_input(spark, input_dir, "eta_trees"))
     free = live_dispatch.free_couriers(read_input(spark, input_dir, "courier_reports"))
-    history = read_history(spark, input_dir)
+    history = current_history(spark, input_dir, output_dir)
     frame = with_model_features(waiting, history)
     return live_dispatch.round_cost_matrix(frame, free, history, model)
 
@@ -139,7 +163,7 @@ def round_assignment(
 ) -> DataFrame:
     """Publish the dispatch plan: waiting orders given to free couriers at the least minutes."""
     waiting = read_waiting(spark, input_dir)
-    plan = live_dispatch.dispatch_plan(waiting, _round_costs(spark, input_dir, waiting))
+    plan = live_dispatch.dispatch_plan(waiting, _round_costs(spark, input_dir, waiting, output_dir))
     return Store(spark, output_dir).replace("dispatch_plan", plan)
 
 

@@ -13,6 +13,11 @@ from tests import brute_force
 from tests.made_up import INPUT_TABLES
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of ``result`` as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -6,87 +6,77 @@ from heapq import heapreplace
 import numpy as np
 import pyarrow as pa
 
+# In the column ``level``: the shift is replayed with every number of couriers, not with one.
+ALL_LEVELS = 0
+
 _ALWAYS, _NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-# Every record batch holds at least one shift, so this also bounds the batches held at once.
-_SHIFTS_TOGETHER = 64
+# An array step costs as much as this many orders do with heaps, and more beyond _MAX_STEP_WIDTH.
+_ORDERS_PER_STEP = 8
+_MAX_STEP_WIDTH = 64
 
 
-def _start_times(
-    arrivals: np.ndarray, services: np.ndarray, first_rows: np.ndarray, free_at: np.ndarray
+def _step_together(
+    arrivals: np.ndarray, services: np.ndarray, shifts: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
-    """When each order gets a courier at each level, for shifts that begin at ``first_rows``.
+    """When each order gets a courier at each level, for ``shifts`` given by first row and size.
 
-    ``free_at[shift, level]`` lists in ascending order when the couriers come free, and is brought
-    up to date. All shifts and levels take their first turn together, then their second, and so on.
+    All shifts and levels take their first turn together, then their second, and so on.
     """
-    sizes = np.diff(first_rows, append=len(arrivals))
-    longest_first = np.argsort(-sizes)
-    shifts_left = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max()))
-    first_rows, queues = first_rows[longest_first], free_at[longest_first]
-    starts = np.empty((len(arrivals), free_at.shape[1]), np.int64)
-    for turn, count in enumerate(shifts_left.tolist()):
-        rows, free = first_rows[:count] + turn, queues[:count]
+    first_rows, sizes = shifts[np.argsort(-shifts[:, 1])].T
+    longest = sizes.max(initial=0)
+    # Couriers beyond a shift's number of orders are never needed.
+    needed = np.minimum(counts, longest)[:, None]
+    all_free = np.where(np.arange(needed.max() + 1) < needed, _ALWAYS, _NEVER)
+    free_at = np.tile(all_free, (len(sizes), 1, 1))
+    starts = np.zeros((len(arrivals), len(counts)), np.int64)
+    for turn, count in enumerate(np.searchsorted(-sizes, -np.arange(longest)).tolist()):
+        rows, free = first_rows[:count] + turn, free_at[:count]
         starts[rows] = start = np.maximum(free[..., 0], arrivals[rows, None])
         finish = (start + services[rows, None])[..., None]
         # Drops the earliest moment and puts the new finish where it belongs among the others.
         free[..., :-1] = np.minimum(np.maximum(free[..., :-1], finish), free[..., 1:])
-    free_at[longest_first] = queues
     return starts
 
 
-def _start_times_alone(
-    arrivals: np.ndarray, services: np.ndarray, free_at: np.ndarray
-) -> np.ndarray:
-    """The same for a stretch of one long shift, where a heap per level beats array steps."""
-    orders, starts = list(zip(arrivals.tolist(), services.tolist())), []
-    for free in free_at:
-        heap, level_starts = free[free < _NEVER].tolist(), []
-        for arrival, service in orders:
-            start = heap[0] if heap[0] > arrival else arrival
-            heapreplace(heap, start + service)
-            level_starts.append(start)
-        free[: len(heap)] = sorted(heap)
-        starts.append(np.array(level_starts))
-    return np.column_stack(starts)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch], shift: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Join record batches that hold few, long shifts, so that more take their turns together."""
-    held, shifts = [], 0
-    for batch in (batch for batch in batches if batch.num_rows):
-        held.append(batch)
-        shifts += pa.table(batch).group_by(list(shift), use_threads=False).aggregate([]).num_rows
-        if shifts >= _SHIFTS_TOGETHER:
-            yield pa.concat_batches(held)
-            held, shifts = [], 0
-    if held:
-        yield pa.concat_batches(held)
+def _step_alone(arrivals: list[int], services: list[int], free_at: list[int]) -> list[int]:
+    """The same for one level of one long shift. The heap ``free_at`` is brought up to date."""
+    starts = []
+    for arrival, service in zip(arrivals, services):
+        starts.append(start := free_at[0] if free_at[0] > arrival else arrival)
+        heapreplace(free_at, start + service)
+    return starts
 
 
 def add_waits(
     batches: Iterator[pa.RecordBatch], shift: Sequence[str], couriers: Mapping[str, int]
 ) -> Iterator[pa.RecordBatch]:
-    """Append one column of waits for each named number of ``couriers``.
+    """Append a column of waits for each named number of ``couriers``; null off a row's ``level``.
 
-    Rows come sorted by the integer ``shift`` columns and then in the order of service. They
+    Rows come sorted by the integer ``shift`` columns, ``level`` and the order of service. They
     stream through: only the last shift's couriers are carried from one record batch to the next.
     """
     counts = np.array(list(couriers.values()))
-    all_free = np.where(np.arange(counts.max() + 1) < counts[:, None], _ALWAYS, _NEVER)
-    last_shift = carried = None
-    for batch in _gathered(batches, shift):
-        shifts = np.column_stack([batch[key].to_numpy() for key in shift])
-        first_rows = np.flatnonzero(np.r_[True, (shifts[1:] != shifts[:-1]).any(axis=1)])
-        free_at = np.tile(all_free, (len(first_rows), 1, 1))
-        if np.array_equal(shifts[0], last_shift):
-            free_at[0] = carried
+    current = heaps = None
+    for batch in (batch for batch in batches if batch.num_rows):
+        keys = np.column_stack([batch[key].to_numpy() for key in (*shift, "level")])
+        is_wanted = (keys[:, -1:] == ALL_LEVELS) | (keys[:, -1:] == counts)
+        first_rows = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        sizes = np.diff(first_rows, append=len(keys))
+        is_wide = np.minimum(sizes, counts.max()) > _MAX_STEP_WIDTH
+        alone = is_wide | (sizes * _ORDERS_PER_STEP > len(keys))
+        alone[[0, -1]] = True
+
+        shifts = np.column_stack([first_rows, sizes])
         arrivals, services = batch["arrival"].to_numpy(), batch["service"].to_numpy()
-        if len(first_rows) == 1:
-            starts = _start_times_alone(arrivals, services, free_at[0])
-        else:
-            starts = _start_times(arrivals, services, first_rows, free_at)
-        last_shift, carried = shifts[-1], free_at[-1]
-        for name, start in zip(couriers, starts.T):
-            batch = batch.append_column(name, pa.array(start - arrivals))
+        starts = _step_together(arrivals, services, shifts[~alone], counts)
+        for first, size in shifts[alone].tolist():
+            if not np.array_equal(keys[first], current):
+                current, heaps = keys[first], [[_ALWAYS] * count for count in counts]
+            rows = slice(first, first + size)
+            orders = arrivals[rows].tolist(), services[rows].tolist()
+            for level in np.flatnonzero(is_wanted[first]):
+                starts[rows, level] = _step_alone(*orders, heaps[level])
+        for name, start, wanted in zip(couriers, starts.T, is_wanted.T):
+            batch = batch.append_column(name, pa.array(start - arrivals, mask=~wanted))
         yield batch

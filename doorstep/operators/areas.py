@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from doorstep.functions.stats import duration_quantiles, mean_duration, quantile_columns, ratio
 from doorstep.operators.features import in_zones
 from doorstep.operators.skew import first_rows, look_up, spread
+from doorstep.settings import Settings
 from doorstep.sources.scratch import checkpoint
 
-# The dinner peak, the reach of an area in zones (7 by 7), and how many of the densest zones are
-# tried as the centre of the busiest area.
-PEAK_HOUR = 18
+# The reach of an area in zones (7 by 7), and how many of the densest zones are tried as the centre
+# of the busiest area.
 AREA_RADIUS = 3
 CANDIDATE_CENTRES = 50
 
@@ -33,9 +33,13 @@ def zoned_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def peak_orders(orders: DataFrame) -> DataFrame:
+def _at_peak(orders: DataFrame, settings: Settings | None = None) -> Column:
+    return F.col("hour") == Settings.of(orders.sparkSession, settings).peak_hour
+
+
+def peak_orders(orders: DataFrame, settings: Settings | None = None) -> DataFrame:
     """The :func:`zoned_orders` of the peak hour."""
-    return zoned_orders(orders.where(f"hour = {PEAK_HOUR}"))
+    return zoned_orders(orders.where(_at_peak(orders, settings)))
 
 
 def zone_counts(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +115,7 @@ def area_order_counts(orders: DataFrame) -> DataFrame:
     zones = (
         in_zones(orders)
         .groupBy(*ZONE)
-        .agg(F.count("*").alias("n_orders"), F.expr(f"count_if(hour = {PEAK_HOUR}) AS at_peak"))
+        .agg(F.count("*").alias("n_orders"), F.count_if(_at_peak(orders)).alias("at_peak"))
     )
     radii = (
         F.expr(
@@ -157,12 +161,12 @@ def city_hour_hotspots(orders: DataFrame) -> DataFrame:
     )
 
 
-def hotspot_orders(zoned: DataFrame) -> DataFrame:
+def hotspot_orders(zoned: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Those of the :func:`zoned_orders` that lie in the busiest area of the peak hour.
 
     ``zrow`` and ``zcol`` become the centre's, and ``centre_orders`` is added.
     """
-    centre = busiest_centres(zone_counts(zoned.where(f"hour = {PEAK_HOUR}"))).first()
+    centre = busiest_centres(zone_counts(zoned.where(_at_peak(zoned, settings)))).first()
     figures = centre.asDict() if centre else {}
     row, col, centre_orders = (
         F.lit(figures.get(name)).cast("bigint") for name in (*ZONE, "centre_orders")

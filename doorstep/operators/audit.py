@@ -9,6 +9,7 @@ from doorstep.functions.stats import duration_quantiles, mean_duration, quantile
 from doorstep.operators import cleaning
 from doorstep.operators.reports import as_metrics, union_all
 from doorstep.operators.skew import look_up, number_all
+from doorstep.settings import Settings
 
 
 def column_presence(table: DataFrame) -> DataFrame:
@@ -43,10 +44,12 @@ def empty_columns(raw: DataFrame) -> DataFrame:
     return missing_rates(raw).where("is_empty").select("column_name")
 
 
-def _removal_counts(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _removal_counts(
+    raw: DataFrame, keys: Sequence[str], settings: Settings | None = None
+) -> DataFrame:
     """Rows per ``keys`` by what cleaning does with them. Repeats are judged over all of ``raw``."""
-    verdict = F.coalesce(cleaning.time_fault(), F.lit("clean"))
-    firsts = cleaning.first_copies(raw).select(*keys, verdict.alias("kind"))
+    verdict = F.coalesce("time_fault", F.lit("clean"))
+    firsts = cleaning.first_copies(raw, settings).select(*keys, verdict.alias("kind"))
     every_row = raw.select(*keys, F.lit("raw").alias("kind"))
     verdicts = ("bad_time", "too_short", "too_long", "clean")
     return (
@@ -61,9 +64,9 @@ def _removal_counts(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
+def cleaning_funnel(raw: DataFrame, settings: Settings | None = None) -> DataFrame:
     """One row that accounts for every raw row: removed at which step, or kept."""
-    return _removal_counts(raw, []).selectExpr(
+    return _removal_counts(raw, [], settings).selectExpr(
         "raw_rows",
         "duplicate_rows",
         "bad_time_rows",
@@ -86,7 +89,7 @@ def repeated_order_conflicts(raw: DataFrame) -> DataFrame:
         .groupBy("order_id", *compared)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
     )
-    usable = cleaning.time_fault().isNull()
+    usable = F.isnull("time_fault")
     # Inside a struct a null is a value like any other, which min and max do not skip.
     differing = (F.expr(f"if(min(struct({c})) = max(struct({c})), NULL, '{c}')") for c in compared)
     return (
@@ -134,12 +137,12 @@ def duration_report(summary: DataFrame) -> DataFrame:
     return as_metrics(summary, "duration").withColumn("value", F.bround("value", 1))
 
 
-def audit_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def audit_report(raw: DataFrame, clean: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Missing rates, removal counts, duration summary and orders per city in one long table."""
     return union_all(
         [
             as_metrics(missing_rates(raw), "missing", "column_name"),
-            as_metrics(cleaning_funnel(raw), "funnel"),
+            as_metrics(cleaning_funnel(raw, settings), "funnel"),
             duration_report(duration_summary(clean)),
             as_metrics(orders_per_city(clean), "cities", "city"),
         ]

@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from doorstep.functions.grid import finite
 from doorstep.functions.times import parse_export_time, seconds_between
 from doorstep.operators.skew import first_rows, look_up
+from doorstep.settings import Settings
 from doorstep.sources.schemas import TABLES
 
-# Deliveries faster than a minute or slower than a shift are recording errors.
-MIN_MINUTES = 1
-MAX_MINUTES = 480
-
 # Up to this many city labels are written into the plan; more are joined.
 MAX_INLINE_LABELS = 50
 
@@ -19,34 +16,31 @@ COORDINATES = ("poi_lng", "poi_lat", "receipt_lng", "receipt_lat")
 CLEAN_COLUMNS = tuple(TABLES["clean_orders"])
 
 
-def with_times(raw: DataFrame) -> DataFrame:
-    """Add ``receipt_dt``, ``sign_dt`` and ``delivery_minutes``; null where a time is invalid."""
-    return raw.withColumns(
-        {
-            "receipt_dt": parse_export_time(F.col("receipt_time")),
-            "sign_dt": parse_export_time(F.col("sign_time")),
-        }
-    ).withColumn("delivery_minutes", seconds_between(F.col("receipt_dt"), F.col("sign_dt")) / 60)
-
-
-def is_usable() -> Column:
-    """Whether a timed row has a plausible duration; null if it has none at all."""
-    return F.col("delivery_minutes").between(MIN_MINUTES, MAX_MINUTES)
-
+def with_times(raw: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """Add ``receipt_dt``, ``sign_dt`` and ``delivery_minutes``; null where a time is invalid.
 
-def time_fault() -> Column:
-    """What is wrong with a timed row: ``bad_time``, ``too_short``, ``too_long`` or null."""
-    minutes = F.col("delivery_minutes")
-    return (
+    ``time_fault`` says what is wrong with a row: ``bad_time``, ``too_short``, ``too_long`` or null.
+    """
+    settings, minutes = Settings.of(raw.sparkSession, settings), F.col("delivery_minutes")
+    moments = {
+        "receipt_dt": parse_export_time(F.col("receipt_time"), settings.year),
+        "sign_dt": parse_export_time(F.col("sign_time"), settings.year),
+    }
+    fault = (
         F.when(minutes.isNull(), "bad_time")
-        .when(minutes < MIN_MINUTES, "too_short")
-        .when(minutes > MAX_MINUTES, "too_long")
+        .when(minutes < settings.min_minutes, "too_short")
+        .when(minutes > settings.max_minutes, "too_long")
+    )
+    return (
+        raw.withColumns(moments)
+        .withColumn("delivery_minutes", seconds_between(F.col("receipt_dt"), F.col("sign_dt")) / 60)
+        .withColumn("time_fault", fault)
     )
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
+def first_copies(raw: DataFrame, settings: Settings | None = None) -> DataFrame:
     """The earliest row of every order, timed but not checked: a repeat never replaces it."""
-    return first_rows(with_times(raw), ["order_id"], ["seq"])
+    return first_rows(with_times(raw, settings), ["order_id"], ["seq"])
 
 
 def with_city(rows: DataFrame, city_labels: DataFrame) -> DataFrame:
@@ -70,13 +64,15 @@ def with_finite_coordinates(rows: DataFrame) -> DataFrame:
 
 def as_clean(timed: DataFrame, city_labels: DataFrame, *extra: str) -> DataFrame:
     """The usable rows of ``timed`` in the columns of the clean table, followed by ``extra``."""
-    orders = with_finite_coordinates(with_city(timed.where(is_usable()), city_labels))
+    orders = with_finite_coordinates(with_city(timed.where("time_fault IS NULL"), city_labels))
     return orders.select(*[c for c in CLEAN_COLUMNS if c in orders.columns], *extra)
 
 
-def clean_orders(raw: DataFrame, city_labels: DataFrame) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, city_labels: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """One row per order whose first copy has valid times and a plausible duration."""
-    return as_clean(first_copies(raw), city_labels)
+    return as_clean(first_copies(raw, settings), city_labels)
 
 
 def as_rejected(marked: DataFrame) -> DataFrame:
@@ -86,10 +82,10 @@ def as_rejected(marked: DataFrame) -> DataFrame:
     """
     is_repeat = F.col("is_repeat")
     return (
-        marked.withColumn("reason", F.when(is_repeat, "duplicate").otherwise(time_fault()))
+        marked.withColumn("reason", F.when(is_repeat, "duplicate").otherwise(F.col("time_fault")))
         .where("reason IS NOT NULL")
         .withColumn("delivery_minutes", F.when(~is_repeat, F.col("delivery_minutes")))
-        .drop("receipt_dt", "sign_dt", "is_repeat")
+        .drop("receipt_dt", "sign_dt", "time_fault", "is_repeat")
     )
 
 

@@ -16,6 +16,7 @@ from doorstep.operators.model_inputs import FEATURES, History
 from doorstep.operators.pricing import COST_COLUMNS, price_pairs
 from doorstep.operators.scoring import TreeModel, with_predictions
 from doorstep.operators.skew import first_rows, look_up, spread
+from doorstep.settings import Settings
 from doorstep.sources.scratch import checkpoint
 
 # A dispatch round is priced in blocks of about this many orders by this many couriers.
@@ -24,8 +25,9 @@ BLOCK_SIDE = 256
 
 def waiting_orders(open_orders: DataFrame, city_labels: DataFrame) -> DataFrame:
     """Each open order once, with the features that its own row gives. None is dropped."""
+    year = Settings.of(open_orders.sparkSession).year
     orders = open_orders.dropDuplicates(["order_id"]).withColumn(
-        "receipt_dt", parse_export_time(F.col("receipt_time"))
+        "receipt_dt", parse_export_time(F.col("receipt_time"), year)
     )
     return with_place_and_time(with_finite_coordinates(with_city(orders, city_labels))).select(
         "order_id",

@@ -16,6 +16,7 @@ from doorstep.operators.areas import ZONE, distinct_over_areas, to_neighbours
 from doorstep.operators.live_dispatch import located_reports
 from doorstep.operators.reports import union_all
 from doorstep.operators.skew import look_up, spread
+from doorstep.settings import Settings
 from doorstep.sources.scratch import checkpoint, materialise
 
 # A report is near within this many zones either way (5 by 5).
@@ -132,8 +133,9 @@ def _nearest_reports(orders: DataFrame, reports: DataFrame) -> DataFrame:
 def nearest_couriers(open_orders: DataFrame, courier_reports: DataFrame) -> DataFrame:
     """Per open order: how many couriers reported nearby in its quarter hour, and the nearest."""
     lng, lat = finite(F.col("poi_lng")), finite(F.col("poi_lat"))
+    received = parse_export_time(F.col("receipt_time"), Settings.of(open_orders.sparkSession).year)
     orders = checkpoint(
-        open_orders.withColumns(_cell_columns(parse_export_time(F.col("receipt_time")), lng, lat))
+        open_orders.withColumns(_cell_columns(received, lng, lat))
         .select("order_id", "poi_lng", "poi_lat", *_CELL)
         .distinct()
     )

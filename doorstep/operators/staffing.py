@@ -2,12 +2,12 @@
 
 A *shift* is one hour of one date in one area. Its orders are served first come, first served, by
 each number of couriers in turn, and take the time they really took. Shifts are independent and
-run in parallel. A shift cannot be split, as each wait depends on all that came before. It is never
-gathered, though: Spark sorts it, spilling if need be, and its orders stream through a task whose
-only state is one number per courier.
+run in parallel, and so do the levels of a hot shift. One level cannot be split, as each wait
+depends on all that came before. It is never gathered, though: Spark sorts it, spilling if need be,
+and its orders stream through a task whose only state is one number per courier.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -18,19 +18,29 @@ from doorstep.functions.stats import ratio, without_noise
 from doorstep.functions.times import epoch_seconds, from_epoch_seconds, whole_seconds
 from doorstep.kernels import queues
 from doorstep.operators.areas import AREA_RADIUS, ZONE, copy_to_areas, distinct_over_areas
-from doorstep.operators.skew import spread
+from doorstep.operators.skew import MAX_HOT_KEYS, spread
+from doorstep.settings import Settings
 
-# The staffing levels that are tried, and how far above the best time a level still is efficient.
-COURIER_LEVELS = (3, 5, 8, 10, 12, 15, 20, 25, 30)
+# How far above the best time a staffing level still is efficient.
 EFFICIENT_FACTOR = 1.10
 
-_WAITS = {f"wait_{level}": level for level in COURIER_LEVELS}
+# A shift with more orders than this is replayed by one task per level.
+HOT_SHIFT_ORDERS = 50_000
+
 _SHIFT = (*ZONE, "day", "hour")
 _DAY_SECONDS = 24 * 60 * 60
 
 
-def _replay(orders: DataFrame) -> DataFrame:
-    """Each order's arrival, service time and wait at every level, all in whole seconds."""
+def _wait_columns(orders: DataFrame, settings: Settings | None) -> dict[str, int]:
+    levels = Settings.of(orders.sparkSession, settings).courier_levels
+    return {f"wait_{level}": level for level in levels}
+
+
+def _replay(orders: DataFrame, waits: Mapping[str, int]) -> DataFrame:
+    """Each order's arrival, service time and ``waits`` at every level, all in whole seconds.
+
+    An order of a hot shift comes once per level, with all its other waits null.
+    """
     arrivals = orders.select(
         *ZONE,
         F.unix_date(F.to_date("receipt_dt")).alias("day"),
@@ -39,21 +49,28 @@ def _replay(orders: DataFrame) -> DataFrame:
         epoch_seconds(F.col("receipt_dt")).alias("arrival"),
         whole_seconds(F.col("delivery_minutes")).alias("service"),
     )
-    schema = StructType([*arrivals.schema, *(StructField(name, LongType()) for name in _WAITS)])
+    sizes = arrivals.groupBy(*_SHIFT).count().where(F.col("count") > HOT_SHIFT_ORDERS)
+    hot_shifts = F.broadcast(sizes.orderBy(F.desc("count"), *_SHIFT).limit(MAX_HOT_KEYS))
+    levels = F.when(F.isnull("count"), F.lit([queues.ALL_LEVELS]))
+    copies = arrivals.join(hot_shifts, list(_SHIFT), "left").select(
+        *arrivals.columns, F.explode(levels.otherwise(F.lit([*waits.values()]))).alias("level")
+    )
+    schema = StructType([*copies.schema, *(StructField(name, LongType()) for name in waits)])
     return (
-        spread(arrivals, *_SHIFT)
-        .sortWithinPartitions(*_SHIFT, "arrival", "order_id")
-        .mapInArrow(partial(queues.add_waits, shift=_SHIFT, couriers=_WAITS), schema)
+        spread(copies, *_SHIFT, "level")
+        .sortWithinPartitions(*_SHIFT, "level", "arrival", "order_id")
+        .mapInArrow(partial(queues.add_waits, shift=_SHIFT, couriers=waits), schema)
     )
 
 
-def queue_waits(orders: DataFrame) -> DataFrame:
+def queue_waits(orders: DataFrame, settings: Settings | None = None) -> DataFrame:
     """When each order would be started and finished at each staffing level."""
-    waits = ", ".join(f"{level}, {name}" for name, level in _WAITS.items())
-    by_level = _replay(orders).selectExpr(
-        f"stack({len(_WAITS)}, {waits}) AS (n_couriers, wait)", "order_id", "arrival", "service"
+    waits = _wait_columns(orders, settings)
+    stacked = ", ".join(f"{level}, {name}" for name, level in waits.items())
+    by_level = _replay(orders, waits).selectExpr(
+        f"stack({len(waits)}, {stacked}) AS (n_couriers, wait)", "order_id", "arrival", "service"
     )
-    return by_level.select(
+    return by_level.where("wait IS NOT NULL").select(
         "n_couriers",
         "order_id",
         from_epoch_seconds(F.expr("arrival + wait")).alias("start_dt"),
@@ -62,20 +79,23 @@ def queue_waits(orders: DataFrame) -> DataFrame:
     )
 
 
-def staffing_levels(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+def staffing_levels(
+    orders: DataFrame, keys: Sequence[str], settings: Settings | None = None
+) -> DataFrame:
     """Per ``keys``: the ``curve`` of mean minutes in the system by level, and what it implies.
 
     Every date weighs the same in a mean, however many orders it had.
     """
-    minutes = ", ".join(f"sum({wait} + service) / (60 * count(*))" for wait in _WAITS)
+    waits = _wait_columns(orders, settings)
+    minutes = ", ".join(f"sum({wait} + service) / (60 * count({wait}))" for wait in waits)
     shifts = (
-        _replay(orders)
+        _replay(orders, waits)
         .groupBy(*_SHIFT)
-        .agg(F.count("*").alias("n_orders"), F.expr(f"array({minutes}) AS minutes"))
+        .agg(F.count(min(waits)).alias("n_orders"), F.expr(f"array({minutes}) AS minutes"))
     )
     curve = ", ".join(
         f"struct({level} AS n_couriers, avg(minutes[{place}]) AS avg_minutes)"
-        for place, level in enumerate(COURIER_LEVELS)
+        for place, level in enumerate(waits.values())
     )
     curves = shifts.groupBy(*keys).agg(
         F.sum("n_orders").alias("n_orders"),
@@ -94,9 +114,10 @@ def staffing_levels(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def staffing_curve(orders: DataFrame) -> DataFrame:
+def staffing_curve(orders: DataFrame, settings: Settings | None = None) -> DataFrame:
     """One row per level: an area's mean time per order, the saving, and the efficient level."""
-    levels = staffing_levels(orders, ZONE).select(*ZONE, "efficient_couriers", F.inline("curve"))
+    curves = staffing_levels(orders, ZONE, settings)
+    levels = curves.select(*ZONE, "efficient_couriers", F.inline("curve"))
     previous = F.lag("avg_minutes").over(Window.partitionBy(*ZONE).orderBy("n_couriers"))
     return levels.select(
         "n_couriers",

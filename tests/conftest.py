@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from doorstep.operators import cleaning, selection, skew
+from doorstep.operators import cleaning, selection, skew, staffing
 from doorstep.operators.features import with_place_and_time
 from doorstep.session import build_session
 from doorstep.sources import folders
@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -80,12 +82,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -96,6 +101,7 @@ def as_if_huge(settings, monkeypatch):
     monkeypatch.setattr(skew, "SLICE_ROWS", 7)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
     monkeypatch.setattr(selection, "SORTABLE_VALUES", 5)
+    monkeypatch.setattr(staffing, "HOT_SHIFT_ORDERS", 20)
 
 
 @pytest.fixture

@@ -2,7 +2,6 @@
 
 import random
 from fractions import Fraction
-from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +62,21 @@ def test_huge_costs_do_not_drown_the_ordinary_ones(seed):
     assert (len(costs), sum(map(Fraction, costs))) == brute_force.optimum(matrix)
 
 
+@settings(max_examples=25, deadline=None, derandomize=True)
+@given(st.integers(0, 10**6))
+def test_shortlists_are_exact_also_beside_huge_costs(seed):
+    rng = np.random.default_rng(seed)
+    shape = rng.integers(70, 110, 2).tolist()
+    orders, couriers = np.nonzero(rng.random(shape) < 0.97)
+    is_huge = (orders < 3) & (couriers > 1) | (rng.random(len(orders)) < rng.choice([0, 0.9]))
+    costs = np.where(is_huge, rng.choice([1e18, 1.7e308]), rng.uniform(5, 90, len(orders)))
+    pairs = matching.Pairs(orders, couriers, costs, *shape)
+    plan = matching.optimal_plan(pairs)
+    chosen, from_all_pairs = costs[plan[plan != matching.NO_PAIR]], costs[matching._solve(pairs)[0]]
+    assert len(chosen) == len(from_all_pairs)
+    assert sum(map(Fraction, chosen)) == sum(map(Fraction, from_all_pairs))
+
+
 def test_a_large_product_matrix_is_solved_by_its_antidiagonal():
     side = 60
     orders, couriers = np.divmod(np.arange(side * side), side)
@@ -71,9 +85,9 @@ def test_a_large_product_matrix_is_solved_by_its_antidiagonal():
     assert couriers[plan].tolist() == list(reversed(range(side)))
 
 
-@patch.object(queues, "_SHIFTS_TOGETHER", 2)
 def _waits(orders: list[tuple[int, int, int]], couriers: int, batch_rows: int) -> list[int]:
     table = pa.table(dict(zip(["shift", "arrival", "service"], map(list, zip(*orders)))))
+    table = table.append_column("level", pa.repeat(queues.ALL_LEVELS, len(orders)))
     batches = queues.add_waits(iter(table.to_batches(batch_rows)), ["shift"], {"wait": couriers})
     return pa.Table.from_batches(batches)["wait"].to_pylist()
 
@@ -85,9 +99,10 @@ def test_orders_wait_for_the_first_courier_to_come_free(couriers, waits):
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(
-    st.lists(st.tuples(st.integers(0, 4), st.integers(-9, 9), st.integers(1, 9)), min_size=1),
+    st.lists(st.tuples(st.integers(0, 4), st.integers(-9, 9), st.integers(1, 9)), min_size=1)
+    | st.lists(st.tuples(st.integers(0, 20), st.integers(-9, 9), st.integers(1, 9)), min_size=80),
     st.integers(1, 4),
-    st.integers(1, 12),
+    st.integers(1, 12) | st.just(60),
 )
 def test_waits_do_not_depend_on_where_record_batches_end(orders, couriers, batch_rows):
     orders.sort()

@@ -7,13 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.cli import jobs
-from doorstep.operators import skew
+from doorstep.operators import areas, gains, skew, staffing
+from doorstep.operators.batches import ZONE_BATCH
 from doorstep.operators.selection import exact_quantiles
-from tests.comparing import assert_as_stated, assert_same_rows
+from doorstep.plans.dispatch.jobs import _zone_costs
+from doorstep.plans.orders import read_features
+from doorstep.sources.inputs import read_input
+from tests.comparing import assert_as_stated, assert_same_rows, plan_of
+from tests.made_up import delivery
 
 
-def _plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def _shuffles_carrying(result, column: str) -> list[str]:
+    """The partitionings of the shuffles whose rows have ``column``."""
+
+    def below(node) -> list[str]:
+        children = (node.children().apply(k) for k in range(node.children().size()))
+        is_wanted = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        return [node.outputPartitioning().toString()] * is_wanted + sum(map(below, children), [])
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
 @pytest.mark.parametrize(
@@ -27,7 +39,13 @@ def _plan(result) -> str:
         "eta_empirical",
         "eta_permutation_importance",
         "dispatch_batches",
+        "dispatch_cost_matrix",
+        "dispatch_gain_by_radius",
+        "open_order_eta",
         "area_peak_calibration",
+        "peak_queue_waits",
+        "hotspot_staffing_by_hour",
+        "backfill_known_history",
     ],
 )
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, as_if_huge, name):
@@ -50,7 +68,27 @@ def test_a_table_is_broadcast_only_up_to_its_counted_size(spark, settings, monke
     rows = spark.range(100).selectExpr("id AS order_id", "id AS key")
     for size, is_salted in [(10, False), (11, True)]:
         table = spark.range(size).selectExpr("id AS key", "1 AS key_rows", "id AS value")
-        assert ("salt" in _plan(skew.look_up(rows, table, ["key"]))) == is_salted
+        assert ("salt" in plan_of(skew.look_up(rows, table, ["key"]))) == is_salted
+
+
+def test_the_frame_shuffles_the_orders_twice(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 20)
+    assert len(_shuffles_carrying(jobs()["model_frame"](spark, sample_dir), "dist_m")) == 2
+
+
+def test_batches_are_priced_and_totalled_after_one_shuffle(spark, sample_dir, as_if_huge):
+    features = read_features(spark, sample_dir, "poi_lng", "poi_lat")
+    priced = _zone_costs(features, read_input(spark, sample_dir, "eta_trees"))
+    totals = gains.batch_totals(priced, ZONE_BATCH)
+    assert len(_shuffles_carrying(totals, "batch_no")) == 1
+    assert not any("order_id" in shuffle for shuffle in _shuffles_carrying(totals, "order_id"))
+
+
+def test_a_hot_shift_is_replayed_by_several_tasks(placed, as_if_huge):
+    shift = areas.zoned_orders(placed([delivery(order_id) for order_id in range(30)]))
+    replayed = staffing.queue_waits(shift)
+    assert replayed.select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_many_rows_are_numbered_across_tasks(spark, settings, as_if_huge):
@@ -68,7 +106,7 @@ def test_quantiles_are_exact_among_ties_and_crowded_values(spark, as_if_huge):
 
 
 def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, sample_dir):
-    plan = _plan(jobs()["top_demand_windows"](spark, sample_dir))
+    plan = plan_of(jobs()["top_demand_windows"](spark, sample_dir))
     assert "row_number(), 1, Partial" in plan
     assert "TakeOrderedAndProject" in plan
     assert "typecode" not in plan
@@ -76,5 +114,5 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
 
 @pytest.mark.parametrize("name", ["dispatch_cost_matrix", "area_order_counts", "nearest_courier"])
 def test_pairs_and_areas_need_no_nested_loop(spark, sample_dir, name):
-    plan = _plan(jobs()[name](spark, sample_dir))
+    plan = plan_of(jobs()[name](spark, sample_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan

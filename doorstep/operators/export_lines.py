@@ -5,12 +5,10 @@ Spark's CSV reader is too forgiving for an audit: it repairs stray quotes, accep
 its own, so that a damaged line can never swallow the next.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.sources.schemas import ORDER_FIELDS
+from doorstep.sources.schemas import OPTIONAL_FIELDS, ORDER_FIELDS
 
 # The ways in which exports spell a missing value.
 MISSING_TOKENS = (
@@ -35,6 +33,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+REQUIRED_FIELDS = tuple(name for name in ORDER_FIELDS if name not in OPTIONAL_FIELDS)
 FAULTS = ("bad_shape", "bad_number", "no_order_id")
 OUTCOMES = ("skipped", *FAULTS, "accepted")
 
@@ -51,14 +50,32 @@ def _fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
 
 
-def _unquoted(name: str, header: Sequence[str]) -> str:
-    if name not in header:
-        return "string(NULL)"
-    field = f"get(fields, {header.index(name)})"
+def _unquoted(field: str) -> str:
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if(startswith({field}, '"'), {inner}, {field})"""
 
 
+def _names(header: str) -> Column:
+    """The column names in a header line; none if it is malformed."""
+    fields = _fields(F.col(header))
+    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z', ""))
+    return F.coalesce(unquoted, F.array())
+
+
+def _layout(names: Column) -> Column:
+    places = F.transform(F.lit(list(ORDER_FIELDS)), lambda name: F.array_position(names, name) - 1)
+    return F.struct(
+        F.size(names).alias("width"),
+        places.cast("array<int>").alias("places"),
+        (F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), names)) == 0).alias("is_complete"),
+    ).alias("layout")
+
+
+def layout_of(header: str) -> Column:
+    """The ``layout`` that a header line gives: its fields' number, and each order field's place."""
+    return _layout(_names(header))
+
+
 def _is_bad_number(name: str, kind: str) -> str:
     value = f"try_cast({name} AS {kind})"
     if kind == "double":
@@ -66,39 +83,59 @@ def _is_bad_number(name: str, kind: str) -> str:
     return f"{name} NOT RLIKE r'{_INTEGER}' OR ({name} IS NOT NULL AND {value} IS NULL)"
 
 
-def _outcome(header: Sequence[str]) -> Column:
-    line = F.col("line")
-    bad_numbers = (_is_bad_number(n, kind) for n, kind in ORDER_FIELDS.items() if kind != "string")
-    return (
-        F.when((line == "") | line.startswith(f"{header[0]},"), "skipped")
-        .when(F.expr(f"n_fields IS DISTINCT FROM {len(header)}"), "bad_shape")
-        .when(F.expr(" OR ".join(bad_numbers)), "bad_number")
-        .when(F.isnull("order_id"), "no_order_id")
-        .otherwise("accepted")
-    )
-
+def judge(lines: DataFrame, ruling: Column) -> DataFrame:
+    """Give each ``line``, read by its ``layout``, an ``outcome`` and its fields as text.
 
-def judge_lines(lines: DataFrame, header: Sequence[str] = tuple(ORDER_FIELDS)) -> DataFrame:
-    """Give every line its ``outcome`` and its fields as text, with missing values null.
-
-    ``header`` names the fields of a line, for exports that have other ones or another order.
+    Missing values are null. Where ``ruling`` is not null, it is the outcome.
     """
-    source = ("seq", "file_name", "line")
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    fields = {name: f"get(fields, layout.places[{at}])" for at, name in enumerate(ORDER_FIELDS)}
     texts = (
         lines.withColumn("fields", _fields(F.col("line")))
         .selectExpr(
-            *source,
+            *lines.columns,
             "array_size(fields) AS n_fields",
-            *(f"{_unquoted(name, header)} AS {name}" for name in ORDER_FIELDS),
+            *(f"{_unquoted(field)} AS {name}" for name, field in fields.items()),
         )
         .selectExpr(
-            *source, "n_fields", *(f"if({n} IN ({tokens}), NULL, {n}) AS {n}" for n in ORDER_FIELDS)
+            *lines.columns,
+            "n_fields",
+            *(f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in ORDER_FIELDS),
         )
     )
+    bad_numbers = (_is_bad_number(n, kind) for n, kind in ORDER_FIELDS.items() if kind != "string")
+    outcome = (
+        F.when(F.expr("NOT (n_fields <=> layout.width AND layout.is_complete)"), "bad_shape")
+        .when(F.expr(" OR ".join(bad_numbers)), "bad_number")
+        .when(F.isnull("order_id"), "no_order_id")
+        .otherwise("accepted")
+    )
     # A filter cannot sink below a generator. If it could, it would split the line anew for every
     # field that it tests.
-    return texts.withColumn("outcome", F.explode(F.array(_outcome(header))))
+    return texts.withColumn("outcome", F.explode(F.array(F.coalesce(ruling, outcome))))
+
+
+def with_headers(lines: DataFrame) -> DataFrame:
+    """Add each file's ``header``: its first line that is not empty, if that names a column."""
+    firsts = lines.where("line != ''").groupBy("file_name")
+    headers = firsts.agg(F.min_by("line", "seq").alias("header"), F.count("*").alias("key_rows"))
+    names = F.transform(_names("header"), lambda name: F.lower(F.trim(name)))
+    named = headers.where(F.arrays_overlap(names, F.lit(list(ORDER_FIELDS))))
+    return look_up(lines, named.select("*", layout_of("header")), ["file_name"], spread_by=["seq"])
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """:func:`judge` every line on its own, skipping empty lines and headers.
+
+    Lines :func:`with_headers` are read by name, and all others in the order of the order table.
+    Under a header that lacks a required column, every line has a bad shape.
+    """
+    line, width = F.col("line"), len(ORDER_FIELDS)
+    layout = F.expr(f"struct({width} width, array{tuple(range(width))} places, true is_complete)")
+    is_skipped = (line == "") | line.startswith("order_id,")
+    if "header" in lines.columns:
+        layout, is_skipped = F.coalesce("layout", layout), is_skipped | (line == F.col("header"))
+    return judge(lines.withColumn("layout", layout), F.when(is_skipped, "skipped"))
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
-"""Setting up an input folder from CSV exports and from models that were trained elsewhere."""
+"""Taking in CSV exports, and models that were trained elsewhere, from their text files."""
 
-import csv
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.errors import MissingColumnError
+from doorstep.concurrency import run_together
+from doorstep.errors import DoorstepError, MissingColumnError
 from doorstep.functions.stats import QUANTILES
-from doorstep.operators import export_lines
-from doorstep.operators.reports import union_all
-from doorstep.sources.schemas import OPTIONAL_FIELDS, ORDER_FIELDS, TABLES, schema_of
-from doorstep.sources.text_files import read_export_lines, read_lightgbm_model
+from doorstep.operators import export_records, model_texts
+from doorstep.operators.export_lines import REQUIRED_FIELDS
+from doorstep.sources import folders, text_files
+from doorstep.sources.inputs import read_input
+from doorstep.sources.schemas import TABLES, schema_of
+from doorstep.sources.scratch import materialise
+from doorstep.sources.store import Store
+
+RAW_TABLE = "raw_deliveries"
+IMPORTED_TREES = "imported_trees"
 
 # Readable labels for city names in local script, for an input folder that has none of its own.
 DEFAULT_CITY_LABELS = {
@@ -22,29 +27,94 @@ DEFAULT_CITY_LABELS = {
 }
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    judged = export_records.judge_records(export_records.join_records(lines))
+    return materialise(judged.withColumn("file_name", F.substring_index("file_name", "/", -1)))
+
+
+def _accepted(records: DataFrame) -> DataFrame:
+    return records.where("fault IS NULL").select(*TABLES[RAW_TABLE])
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    faulty = records.where("fault IS NOT NULL")
+    return faulty.selectExpr("file_name", "record_no", "line AS text", "fault")
+
+
+def _model_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder; a name such as ``eta_p50.txt`` says which quantile a file predicts."""
+    return text_files.read_whole_files(spark, folder).select(
+        F.xxhash64("file_name").alias("file_id"),
+        F.regexp_extract("file_name", "|".join(QUANTILES), 0).alias("model_name"),
+        "content",
+    )
+
+
+def import_export_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read whole CSV exports, each by its own header, into one numbered raw order table.
+
+    The exports are the files in ``<input_dir>/exports``, or else the rows of ``export_files``.
+    Returns every record; those that are unusable have a ``fault`` and are quarantined.
+    """
+    if folders.exists(spark, f"{input_dir}/exports"):
+        records = _records(text_files.read_export_lines(spark, f"{input_dir}/exports"))
+    else:
+        records = _records(text_files.split_contents(read_input(spark, input_dir, "export_files")))
+    store = Store(spark, output_dir)
+    run_together(
+        spark,
+        lambda: store.replace(RAW_TABLE, _accepted(records)),
+        lambda: store.replace("quarantine/records", _rejected(records)),
+    )
+    return records.drop("line")
+
+
+def import_eta_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn LightGBM text models into rows of trees, refusing any that would be scored wrongly.
+
+    The models are the files in ``<input_dir>/models``, or else the rows of ``model_files``. To
+    score with some, pass the rows of :data:`IMPORTED_TREES` that have their ``file_id``.
+    """
+    if folders.exists(spark, f"{input_dir}/models"):
+        files = _model_files(spark, f"{input_dir}/models")
+    else:
+        files = read_input(spark, input_dir, "model_files")
+    parsed, store = materialise(model_texts.parse_models(files)), Store(spark, output_dir)
+    faults = parsed.where("fault IS NOT NULL").select("file_id", "fault")
+    run_together(
+        spark,
+        lambda: store.replace(IMPORTED_TREES, model_texts.as_model_table(parsed)),
+        lambda: store.replace("quarantine/models", files.join(faults, "file_id")),
+    )
+    return parsed
+
+
 def import_exports(spark: SparkSession, csv_path: str, input_dir: str) -> None:
-    """Write the CSV files at ``csv_path`` as the tables ``raw_deliveries`` and ``rejected_lines``.
+    """Set up ``raw_deliveries`` and ``rejected_records`` in an input folder from CSV files.
 
-    The first line gives the order of the columns in all files. No existing table is overwritten.
+    Stops if no file has a usable header. No existing table is overwritten.
     """
-    lines = read_export_lines(spark, csv_path)
-    header = next(csv.reader(row.line for row in lines.where("seq = 0").collect()), [])
-    if missing := [name for name in ORDER_FIELDS if name not in (*header, *OPTIONAL_FIELDS)]:
-        raise MissingColumnError(f"The header of {csv_path} lacks {', '.join(missing)}.")
-    judged = export_lines.judge_lines(lines, header)
-    orders = export_lines.accepted_rows(judged).drop("file_name")
-    orders.write.parquet(f"{input_dir}/raw_deliveries.parquet")
-    export_lines.rejected_lines(judged).write.parquet(f"{input_dir}/rejected_lines.parquet")
+    records = _records(text_files.read_export_lines(spark, csv_path))
+    if records.where("fault IS DISTINCT FROM 'bad_header'").isEmpty():
+        needed = ", ".join(REQUIRED_FIELDS)
+        raise MissingColumnError(f"No file at {csv_path} has records and the columns {needed}.")
+    _accepted(records).write.parquet(f"{input_dir}/{RAW_TABLE}.parquet")
+    _rejected(records).write.parquet(f"{input_dir}/rejected_records.parquet")
     labels = spark.createDataFrame(list(DEFAULT_CITY_LABELS.items()), schema_of("city_labels"))
     labels.coalesce(1).write.mode("ignore").parquet(f"{input_dir}/city_labels.parquet")
 
 
 def import_models(spark: SparkSession, model_dir: str, input_dir: str) -> None:
-    """Write the LightGBM models ``eta_p10.txt``, ``eta_p50.txt`` and ``eta_p90.txt`` as a table."""
-    trees = union_all(
-        read_lightgbm_model(spark, f"{model_dir}/eta_{name}.txt").withColumns(
-            {"tree_id": F.col("tree_id") * len(QUANTILES) + number, "model_name": F.lit(name)}
-        )
-        for number, name in enumerate(QUANTILES)
-    )
-    trees.select(*TABLES["eta_trees"]).write.parquet(f"{input_dir}/eta_trees.parquet")
+    """Set up ``eta_trees`` in an input folder from one usable text model per quantile."""
+    files = _model_files(spark, model_dir).where("model_name != ''")
+    parsed = materialise(model_texts.parse_models(files))
+    found = parsed.select("model_name", "fault", "file_id").distinct().head(len(QUANTILES) + 1)
+    verdicts = sorted(f"{row.model_name} {row.fault or 'usable'}" for row in found)
+    if verdicts != [f"{name} usable" for name in QUANTILES]:
+        raise DoorstepError(f"{model_dir} must hold one usable model per quantile: {verdicts}.")
+    trees = model_texts.as_model_table(parsed).select(*TABLES["eta_trees"])
+    trees.write.parquet(f"{input_dir}/eta_trees.parquet")

@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from doorstep.errors import MissingColumnError, MissingTableError
 from doorstep.sources import folders
-from doorstep.sources.schemas import OPTIONAL_FIELDS, TABLES, schema_of
-from doorstep.sources.text_files import read_export_lines
+from doorstep.sources.schemas import OPTIONAL_FIELDS, TABLES
+from doorstep.sources.store import Store
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
@@ -19,34 +20,36 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> Data
     return rows
 
 
+def _path_of(spark: SparkSession, input_dir: str, table: str) -> str:
+    if folders.exists(spark, path := f"{input_dir}/{table}.parquet"):
+        return path
+    store = Store(spark, input_dir)
+    if not store.has(table):
+        raise MissingTableError(f"Input table {table} was not found at {path}.")
+    return store.current_path(table)
+
+
 def read_input(
     spark: SparkSession, input_dir: str, table: str, required: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read ``<input_dir>/<table>.parquet``; stop if it or a ``required`` column is missing.
+    """Read ``<input_dir>/<table>.parquet``, or else the table that a job has published there.
 
-    By default all declared columns that are not optional are required.
+    Stops if it or a ``required`` column is missing; by default, any declared one not optional.
     """
-    path = f"{input_dir}/{table}.parquet"
-    if not folders.exists(spark, path):
-        raise MissingTableError(f"Input table {table} was not found at {path}.")
     if required is None:
         required = (name for name in TABLES[table] if name not in OPTIONAL_FIELDS)
-    return require_columns(spark.read.parquet(path), required, table)
+    return require_columns(spark.read.parquet(_path_of(spark, input_dir, table)), required, table)
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The export lines: the CSV files in ``<input_dir>/exports``, or else the table of them."""
-    if folders.exists(spark, f"{input_dir}/exports"):
-        return read_export_lines(spark, f"{input_dir}/exports")
-    return read_input(spark, input_dir, "export_lines")
+def identity_of(spark: SparkSession, input_dir: str, tables: Iterable[str]) -> int:
+    """A number that changes when a file of ``tables`` is added, replaced or removed."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([_path_of(spark, input_dir, table) for table in tables])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, oldest first, as rows of ``table``."""
+def arrival_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that streams the files landing in a folder, oldest first."""
     # By default Spark would skip a file that arrives with a date a week before the newest one's.
-    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

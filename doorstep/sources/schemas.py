@@ -25,6 +25,8 @@ TABLES = {
     "raw_deliveries": {"seq": "bigint", **ORDER_FIELDS},
     "delivery_resends": {"seq": "bigint", "export_no": "int", **ORDER_FIELDS},
     "export_lines": {"seq": "bigint", "file_name": "string", "line": "string"},
+    "export_files": {"file_id": "bigint", "file_name": "string", "content": "string"},
+    "model_files": {"file_id": "bigint", "model_name": "string", "content": "string"},
     "city_labels": {"from_city_name": "string", "city_label": "string"},
     "eta_trees": {
         "tree_id": "bigint",

@@ -1,62 +1,81 @@
-"""Reading what other tools leave as text: CSV exports and LightGBM models."""
+"""Text files as numbered lines, whether they lie in a folder or in the rows of a table.
+
+A file is cut into *blocks*. Each task numbers the lines of its own blocks, and only the blocks'
+sizes meet to put those numbers in a row. All functions end in the columns ``seq``, which counts
+from 0 through the files by name, ``file_name``, ``line``, and the ``line_end`` that followed it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
+from doorstep.operators.skew import look_up
 from doorstep.sources.scratch import materialise
 
+_LINES_PER_BLOCK = 10_000
+_MARK_BYTES = len("\ufeff".encode())
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``, with ``seq`` counting through them by file name.
 
-    Large files are read in blocks by many tasks. Each task numbers its own lines, and only the
-    blocks' sizes meet to put those numbers in a row.
+def _numbered(lines: DataFrame, missing_bytes: str) -> DataFrame:
+    """Number lines that were cut at line feeds and have rising ``line_id`` within their block.
+
+    ``missing_bytes``, an aggregate over a block, adds up to 1 for a file without a final feed.
     """
-    lines = materialise(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_id",
-            "value AS line",
-        )
-    )
-    lines_before = "sum(count(*)) OVER (ORDER BY file_name, block) - count(*)"
+    lines = materialise(lines)
+    before = "sum(count(*)) OVER (ORDER BY file_name, block) - count(*)"
+    of_file = "OVER (PARTITION BY file_name)"
+    # Spark drops a byte order mark before the lines can be measured.
+    is_open_ended = f"pmod(sum({missing_bytes}) {of_file}, {_MARK_BYTES}) = 1"
     blocks = lines.groupBy("file_name", "block").agg(
-        F.expr(f"{lines_before} - min(line_id) AS shift")
+        F.expr(f"{before} - min(line_id) AS shift"),
+        F.expr(f"if({is_open_ended} AND block = max(block) {of_file}, max(line_id), NULL) open_id"),
+        F.count("*").alias("key_rows"),
     )
-    return lines.join(blocks, ["file_name", "block"]).selectExpr(
-        "line_id + shift AS seq", "file_name", "line"
+    line_end = r"CASE WHEN line_id = open_id THEN '' WHEN line LIKE '%\r' THEN '\r\n' ELSE '\n' END"
+    placed = look_up(lines, blocks, ["file_name", "block"], spread_by=["line_id"])
+    return placed.withColumn("line_end", F.expr(line_end)).selectExpr(
+        "line_id + shift AS seq",
+        "file_name",
+        "if(length(line_end) = 2, left(line, length(line) - 1), line) AS line",
+        "line_end",
     )
 
 
-def read_lightgbm_model(spark: SparkSession, path: str) -> DataFrame:
-    """The trees of a LightGBM text model, in the layout of the model table but without a name.
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at ``path``, in a batch or a stream, for :func:`number_lines`."""
+    return reader.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_bytes",
+        "value AS line",
+    )
 
-    Splits must be numeric. One that saw no missing values in training treats them as zero.
-    """
 
-    def numbers(name: str, kind: str) -> str:
-        return f"cast(array_remove(split(nvl(tree['{name}'], ''), ' '), '') AS array<{kind}>)"
-
-    # A split's kind is 2 if missing values go left, plus 8 if it knows them at all.
-    missing_left = """(kind, threshold) ->
-        CASE WHEN kind IN (8, 10) THEN kind = 10
-             WHEN kind IN (0, 2) THEN threshold >= 0
-             ELSE raise_error('Categorical splits and zero-as-missing are not supported.') END"""
-    return (
-        spark.read.text(path, lineSep="\nTree=")
-        .where("value RLIKE '^[0-9]'")
-        .selectExpr(r"regexp_extract('id=' || value, r'^(.+\R?)++', 0) AS paragraph")
-        .selectExpr(r"str_to_map(paragraph, r'\R', '=') AS tree")
-        .selectExpr(
-            "bigint(tree['id']) AS tree_id",
-            f"{numbers('split_feature', 'int')} AS split_feature",
-            f"{numbers('threshold', 'double')} AS threshold",
-            f"zip_with({numbers('decision_type', 'int')}, {numbers('threshold', 'double')},"
-            f" {missing_left}) AS missing_left",
-            f"{numbers('left_child', 'int')} AS left_child",
-            f"{numbers('right_child', 'int')} AS right_child",
-            f"{numbers('split_gain', 'double')} AS split_gain",
-            f"{numbers('leaf_value', 'double')} AS leaf_value",
-        )
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the result of :func:`scan_lines`, which must not have been shuffled."""
+    lines = scanned.withColumn("line_id", F.monotonically_increasing_id())
+    return _numbered(lines, "sum(octet_length(line) + 1) - max(block_bytes)")
+
+
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, with their full paths as ``file_name``."""
+    return number_lines(scan_lines(spark.read, path))
+
+
+def split_contents(files: DataFrame) -> DataFrame:
+    """The lines of a table that has each file's whole ``content`` beside its ``file_name``."""
+    lines = files.select(
+        "file_name",
+        F.posexplode(F.split(F.regexp_replace("content", "^\ufeff", ""), "\n")).alias("at", "line"),
     )
+    blocks = lines.selectExpr(
+        "file_name", f"at div {_LINES_PER_BLOCK} AS block", "bigint(at) AS line_id", "line"
+    )
+    return _numbered(blocks.repartition("file_name", "block"), "int(block = 0)")
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``content`` of small files, such as saved models."""
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_name AS file_name", "value AS content")

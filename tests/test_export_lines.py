@@ -1,4 +1,4 @@
-"""Judging CSV lines, and reading exports and models from text files.
+"""Judging CSV lines, and reading exports from text files.
 
 All lines are made up for these tests, and many are corrupted on purpose.
 """
@@ -7,9 +7,7 @@ import csv
 
 import pytest
 
-from doorstep.errors import MissingColumnError
 from doorstep.operators import export_lines
-from doorstep.plans import importing
 from doorstep.plans.cleaning import jobs
 from doorstep.sources.inputs import read_input
 from doorstep.sources.schemas import ORDER_FIELDS
@@ -84,67 +82,11 @@ def test_csv_files_are_cleaned_and_a_rejected_line_is_no_first_copy(spark, tmp_p
     assert_same_rows(quarantine.select("seq", "line", "fault"), [(1, lines[1], "bad_number")])
 
 
-def test_an_import_follows_the_header(spark, tmp_path):
-    row = delivery(3, from_city_name="上海市", remark="ignored")
-    header = sorted([*row, "aoi_id", "from_dipan_id", "typecode"])
-    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, header)
-        writer.writeheader()
-        writer.writerow(row)
-    importing.import_exports(spark, str(tmp_path / "export.csv"), str(tmp_path / "in"))
-    clean = jobs.clean_orders(spark, str(tmp_path / "in"))
-    chosen = clean.select("order_id", "city", "poi_lat", "delivery_minutes")
-    assert_same_rows(chosen, [(3, "Shanghai", 400.0, 30.0)])
-
-
-def test_an_import_stops_at_a_header_without_times(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("order_id,ds\n1,301\n")
-    with pytest.raises(MissingColumnError, match="receipt_time"):
-        importing.import_exports(spark, str(tmp_path / "export.csv"), str(tmp_path / "in"))
-
-
-_TEXT_MODEL = """tree
-version=v4
-objective=quantile
-
-Tree=0
-num_leaves=4
-split_feature=9 0 3
-split_gain=5.5 2 1
-threshold=61.5 1e+300 -0.25
-decision_type=2 8 2
-left_child=1 -1 -2
-right_child=2 -3 -4
-leaf_value=90.5 93 -1.25 7
-shrinkage=1
-
-
-Tree=1
-num_leaves=1
-split_feature=
-split_gain=
-threshold=
-decision_type=
-left_child=
-right_child=
-leaf_value=0.5
-
-
-end of trees
-
-feature_importances:
-threshold=1
-"""
-
-
-def test_text_models_become_rows_of_the_model_table(spark, tmp_path):
-    for name in ("p10", "p50", "p90"):
-        (tmp_path / f"eta_{name}.txt").write_text(_TEXT_MODEL)
-    importing.import_models(spark, str(tmp_path), str(tmp_path / "in"))
-    trees = read_input(spark, str(tmp_path / "in"), "eta_trees")
-    assert trees.select("tree_id").distinct().count() == 6
-    splits = [[9, 0, 3], [61.5, 1e300, -0.25], [True, False, False], [1, -1, -2], [2, -3, -4]]
-    assert_same_rows(
-        trees.where("model_name = 'p50'").drop("tree_id", "model_name"),
-        [(*splits, [5.5, 2.0, 1.0], [90.5, 93.0, -1.25, 7.0]), (*[[]] * 6, [0.5])],
-    )
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    input_dir, header = write_tables(tmp_path / "in"), ",".join(ORDER_FIELDS)
+    (exports := tmp_path / "in/exports").mkdir()
+    (exports / "a.csv").write_text(_line())
+    (exports / "b.csv").write_text(f"\n{header.replace('lng,poi_lat', 'lat,poi_lng')}\n{_line()}")
+    (exports / "c.csv").write_text(f"{header.upper()}\n{_line()}")
+    orders = jobs.read_order_files(spark, input_dir).select("seq", "poi_lng", "poi_lat")
+    assert_same_rows(orders, [(0, 300.0, 400.0), (3, 400.0, 300.0)])

@@ -12,27 +12,31 @@ from doorstep.functions.times import whole_seconds
 from doorstep.operators import cleaning
 from doorstep.operators.features import with_place_and_time, with_window_counts
 from doorstep.operators.skew import first_rows
+from doorstep.settings import Settings
 from doorstep.sources.scratch import materialise
 
 _WINDOW = ["zone", "time_window"]
 MEMBER = ["kind", "member"]
 
 
-def unseen_first_copies(export: DataFrame, seen_ids: DataFrame) -> DataFrame:
+def unseen_first_copies(export: DataFrame, seen_ids: DataFrame, settings: Settings) -> DataFrame:
     """The first copy of every order in ``export`` whose id is not among ``seen_ids``."""
-    return cleaning.first_copies(export).join(seen_ids, "order_id", "left_anti")
+    return cleaning.first_copies(export, settings).join(seen_ids, "order_id", "left_anti")
 
 
-def latest_corrections(resends: DataFrame, city_labels: DataFrame) -> DataFrame:
+def latest_corrections(
+    resends: DataFrame, city_labels: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """Each order's last valid row in each export, as a clean order with its ``export_no``."""
-    valid = cleaning.with_times(resends).where(cleaning.is_usable())
+    valid = cleaning.with_times(resends, settings).where("time_fault IS NULL")
     latest = first_rows(valid, ["export_no", "order_id"], [F.desc("seq")])
     return cleaning.as_clean(latest, city_labels, "export_no")
 
 
-def invalid_corrections(resends: DataFrame) -> DataFrame:
+def invalid_corrections(resends: DataFrame, settings: Settings) -> DataFrame:
     """The resent rows that break a time or duration rule, with the reason."""
-    return cleaning.as_rejected(cleaning.with_times(resends).withColumn("is_repeat", F.lit(False)))
+    timed = cleaning.with_times(resends, settings)
+    return cleaning.as_rejected(timed.withColumn("is_repeat", F.lit(False)))
 
 
 def export_change_counts(clean: DataFrame, resends: DataFrame, city_labels: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def export_change_counts(clean: DataFrame, resends: DataFrame, city_labels: Data
     exports = (
         cleaning.with_times(resends)
         .groupBy("export_no")
-        .agg(F.count("*").alias("n_rows"), F.count(cleaning.time_fault()).alias("rejected"))
+        .agg(F.count("*").alias("n_rows"), F.count("time_fault").alias("rejected"))
     )
     inserted_so_far = F.sum("inserted").over(Window.orderBy("export_no"))
     return (
@@ -76,17 +80,19 @@ def export_change_counts(clean: DataFrame, resends: DataFrame, city_labels: Data
     )
 
 
+def touched_windows(replaced: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The zones and quarter hours that ``replaced`` orders leave or ``corrections`` enter."""
+    return with_place_and_time(replaced.unionByName(corrections)).select(*_WINDOW).distinct()
+
+
 def refreshed_features(features: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The corrected orders and those whose density they change, as rows of the feature table."""
-    arriving = with_place_and_time(corrections.drop("export_no"))
-    ids = arriving.select("order_id")
-    leaving = features.join(ids, "order_id", "left_semi")
-    touched = arriving.select(*_WINDOW).union(leaving.select(*_WINDOW)).distinct()
-    staying = (
-        features.join(materialise(touched), _WINDOW, "left_semi")
-        .join(ids, "order_id", "left_anti")
-        .withColumnRenamed("demand_density", "old_density")
-    )
+    """The corrected orders and those whose density they change, as rows of the feature table.
+
+    ``features`` holds that table's rows in the :func:`touched_windows`.
+    """
+    arriving = with_place_and_time(corrections)
+    staying = features.join(corrections.select("order_id"), "order_id", "left_anti")
+    staying = staying.withColumnRenamed("demand_density", "old_density")
     members = materialise(arriving.unionByName(staying, allowMissingColumns=True))
     return (
         with_window_counts(members, ["demand_density"])
@@ -117,8 +123,9 @@ def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    """What each order adds to, or takes from, the totals of its courier, its zone and all."""
-    members = "stack(3, 'courier', string(delivery_user_id), 'zone', zone, 'all', 'all')"
+    """What each order adds to, or takes from, the totals of its courier, zone, city and all."""
+    members = """stack(4, 'courier', string(delivery_user_id), 'zone', zone,
+                          'city', city, 'all', 'all')"""
     return (
         orders.withColumn("zone", cell_of(F.col("poi_lng"), F.col("poi_lat")))
         .select(
@@ -139,7 +146,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 
 def history_means(orders: DataFrame) -> DataFrame:
-    """The mean delivery time per courier, per zone and overall.
+    """The mean delivery time per courier, zone and city, and overall.
 
     Each mean comes with its whole seconds, so that no number of updates can make it drift.
     """

@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.concurrency import run_together
 from doorstep.operators import audit, cleaning, export_lines
-from doorstep.plans.orders import CLEAN_TABLE, copy_placed, read_clean
-from doorstep.sources.inputs import read_input, read_lines, require_columns
+from doorstep.plans.orders import copy_placed, read_clean
+from doorstep.plans.published import publish_clean
+from doorstep.settings import Settings
+from doorstep.sources import folders
+from doorstep.sources.inputs import read_input, require_columns
 from doorstep.sources.scratch import checkpoint
 from doorstep.sources.store import Store
+from doorstep.sources.text_files import read_export_lines
+
+
+def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The CSV files in ``<input_dir>/exports``, each with its header, or the table of lines."""
+    if folders.exists(spark, f"{input_dir}/exports"):
+        return export_lines.with_headers(read_export_lines(spark, f"{input_dir}/exports"))
+    return read_input(spark, input_dir, "export_lines")
 
 
 def ingest_stage(store: Store, lines: DataFrame) -> DataFrame:
@@ -21,11 +32,13 @@ def ingest_stage(store: Store, lines: DataFrame) -> DataFrame:
     return rows
 
 
-def clean_stage(store: Store, raw: DataFrame, city_labels: DataFrame) -> DataFrame:
+def clean_stage(
+    store: Store, raw: DataFrame, city_labels: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """Publish the clean table and the audit report; return the table."""
     require_columns(raw, cleaning.COORDINATES, "raw_deliveries")
-    clean = store.replace(CLEAN_TABLE, cleaning.clean_orders(raw, city_labels))
-    store.replace("reports/audit", audit.audit_report(raw, clean))
+    clean = publish_clean(store, raw, city_labels, settings)
+    store.replace("reports/audit", audit.audit_report(raw, clean, settings))
     return clean
 
 
@@ -33,29 +46,40 @@ def read_order_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the lines of the CSV exports into typed order rows, setting malformed lines aside."""
-    return ingest_stage(Store(spark, output_dir), read_lines(spark, input_dir))
+    return ingest_stage(Store(spark, output_dir), _lines(spark, input_dir))
 
 
 def order_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each export file's accepted, skipped and rejected lines, to find damaged files."""
-    judged = export_lines.judge_lines(read_lines(spark, input_dir))
+    judged = export_lines.judge_lines(_lines(spark, input_dir))
     return export_lines.outcomes_per_file(judged)
 
 
 def clean_order_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Go from CSV export lines all the way to the clean table and its audit report."""
     store = Store(spark, output_dir)
     city_labels = read_input(spark, input_dir, "city_labels")
-    raw = ingest_stage(store, read_lines(spark, input_dir))
-    return clean_stage(store, raw, city_labels)
+    raw = ingest_stage(store, _lines(spark, input_dir))
+    return clean_stage(store, raw, city_labels, settings)
 
 
-def clean_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_orders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings | None = None,
+) -> DataFrame:
     """Clean the typed export: first copies, valid times, plausible durations, labelled cities."""
     raw = read_input(spark, input_dir, "raw_deliveries")
-    return clean_stage(Store(spark, output_dir), raw, read_input(spark, input_dir, "city_labels"))
+    city_labels = read_input(spark, input_dir, "city_labels")
+    return clean_stage(Store(spark, output_dir), raw, city_labels, settings)
 
 
 def audit_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,24 +1,25 @@
-"""Keeping stored tables current as later exports arrive, one export at a time.
+"""Keeping the published tables current as later exports arrive, one export at a time.
 
-Every job stores the history once and then adds one batch per export. Run again on the same
-``output_dir``, it skips what is there and goes on with the first export that is not.
+Every job starts from the store's clean table, publishing it first if there is none, and adds one
+batch per export. Run again, it goes on with the first export that is not there yet.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
-from doorstep.operators import cleaning, corrections, features
+from doorstep.operators import cleaning, corrections
+from doorstep.plans import published
 from doorstep.plans.orders import read_clean
+from doorstep.plans.published import CLEAN_TABLE, FEATURE_TABLE, HISTORY_TABLE
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
 from doorstep.sources.inputs import read_input
-from doorstep.sources.scratch import checkpoint, materialise
+from doorstep.sources.scratch import materialise, scratch_scope
 from doorstep.sources.store import Store
 
-# The export number under which the rows of the first, full export are stored.
+# The export number under which the rows of the first, full export are reported.
 FIRST_EXPORT = 0
 
 
@@ -29,20 +30,26 @@ def _pending(resends: DataFrame, *tables: AppendTable) -> Iterator[tuple[int, Da
             yield number, resends.where(f"export_no = {number}")
 
 
-def _first_export(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_clean(spark, input_dir).withColumn("export_no", F.lit(FIRST_EXPORT))
+def _with_export_no(orders: KeyedTable) -> DataFrame:
+    export_no = f"int(nvl(batch, {FIRST_EXPORT})) AS export_no"
+    return orders.read_numbered().selectExpr("*", export_no).drop("batch")
 
 
-def _latest_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
-    resends = read_input(spark, input_dir, "delivery_resends")
-    return corrections.latest_corrections(resends, read_input(spark, input_dir, "city_labels"))
-
-
-def _corrected_orders(store: Store, input_dir: str) -> KeyedTable:
-    """The clean table that corrections are merged into, with the history loaded."""
-    history = _first_export(store.spark, input_dir)
-    orders = KeyedTable(store, "corrected_orders", history.schema, ["order_id"])
-    orders.load_once(history)
+def _merge_corrections(store: Store, input_dir: str) -> KeyedTable:
+    """The clean table with every export merged, also those that hold no valid row."""
+    resends = read_input(store.spark, input_dir, "delivery_resends")
+    city_labels = read_input(store.spark, input_dir, "city_labels")
+    published.ensure_clean(store, input_dir)
+    orders, settings = published.open_clean(store, "latest wins")
+    latest = corrections.latest_corrections(resends, city_labels, settings)
+    invalid = corrections.invalid_corrections(resends, settings)
+    quarantine = AppendTable(store, "quarantine/corrections", invalid.schema)
+    for number, _ in _pending(resends, orders, quarantine):
+        run_together(
+            store.spark,
+            partial(orders.add, number, latest.where(f"export_no = {number}")),
+            partial(quarantine.add, number, invalid.where(f"export_no = {number}")),
+        )
     return orders
 
 
@@ -51,45 +58,29 @@ def append_resent_orders(
 ) -> DataFrame:
     """Add later exports to the stored clean table; an order id that came before is ignored."""
     store = Store(spark, output_dir)
-    raw = read_input(spark, input_dir, "raw_deliveries")
     resends = read_input(spark, input_dir, "delivery_resends")
     city_labels = read_input(spark, input_dir, "city_labels")
-    history = _first_export(spark, input_dir)
-    orders = AppendTable(store, "appended_orders", history.schema)
-    seen = AppendTable(store, "seen_order_ids", "order_id bigint")
-    run_together(
-        spark,
-        partial(orders.load_once, history),
-        partial(seen.load_once, raw.select("order_id").distinct()),
-    )
+    published.ensure_clean(store, input_dir)
+    orders, settings = published.open_clean(store, "first stays")
+    seen = AppendTable(store, store.beside(CLEAN_TABLE, "seen_ids_"), "order_id bigint")
+    seen.load_once(read_input(spark, input_dir, "raw_deliveries").select("order_id").distinct())
     for number, export in _pending(resends, orders, seen):
-        known = seen.read_matching(export, "order_id", before=number)
-        unseen = checkpoint(corrections.unseen_first_copies(export, known))
-        run_together(
-            spark,
-            partial(orders.add, number, cleaning.as_clean(unseen, city_labels, "export_no")),
-            partial(seen.add, number, unseen),
-        )
-    return orders.read()
+        with scratch_scope(spark):
+            known = seen.read_matching(export, "order_id", before=number)
+            unseen = materialise(corrections.unseen_first_copies(export, known, settings))
+            run_together(
+                spark,
+                partial(orders.add, number, cleaning.as_clean(unseen, city_labels)),
+                partial(seen.add, number, unseen),
+            )
+    return _with_export_no(orders)
 
 
 def upsert_corrected_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge later exports into the stored clean table: an order's latest valid version wins."""
-    store = Store(spark, output_dir)
-    resends = read_input(spark, input_dir, "delivery_resends")
-    latest = _latest_corrections(spark, input_dir)
-    invalid = corrections.invalid_corrections(resends)
-    orders = _corrected_orders(store, input_dir)
-    quarantine = AppendTable(store, "quarantine/corrections", invalid.schema)
-    for number, _ in _pending(resends, orders, quarantine):
-        run_together(
-            spark,
-            partial(orders.add, number, latest.where(f"export_no = {number}")),
-            partial(quarantine.add, number, invalid.where(f"export_no = {number}")),
-        )
-    return orders.read()
+    return _with_export_no(_merge_corrections(Store(spark, output_dir), input_dir))
 
 
 def export_change_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,14 +97,8 @@ def refresh_order_features(
 ) -> DataFrame:
     """Keep the stored feature table right under corrections, and list the orders that changed."""
     store = Store(spark, output_dir)
-    latest = _latest_corrections(spark, input_dir)
-    clean = read_clean(spark, input_dir)
-    schema = features.order_features(clean.limit(0)).schema
-    table = KeyedTable(store, "corrected_features", schema, ["order_id"])
-    if not table.is_loaded():
-        table.load_once(features.order_features(materialise(clean)))
-    for number, export in _pending(latest, table):
-        table.add(number, corrections.refreshed_features(table.read(), materialise(export)))
+    _merge_corrections(store, input_dir)
+    table = published.keep_current(store, FEATURE_TABLE)
     return corrections.feature_changes(table.first_load(), table.updated_rows())
 
 
@@ -122,13 +107,6 @@ def refresh_history_means(
 ) -> DataFrame:
     """Keep the stored courier, zone and overall mean delivery times right under corrections."""
     store = Store(spark, output_dir)
-    latest = _latest_corrections(spark, input_dir)
-    orders = _corrected_orders(store, input_dir)
-    initial = corrections.history_means(orders.first_load())
-    means = KeyedTable(store, "history_means", initial.schema, corrections.MEMBER, "n_orders > 0")
-    means.load_once(initial)
-    for number, export in _pending(latest, orders, means):
-        merged = orders.add(number, export)
-        replaced = orders.read_matching(merged, "order_id", before=number)
-        means.add(number, corrections.refreshed_means(means.read(), replaced, merged))
-    return means.read().drop("seconds")
+    _merge_corrections(store, input_dir)
+    means = published.keep_current(store, HISTORY_TABLE).read()
+    return means.where("kind != 'city'").drop("seconds")

@@ -13,8 +13,8 @@ from doorstep.operators.model_inputs import (
 from doorstep.operators.scoring import load_median_model, load_models, with_predictions
 from doorstep.plans.orders import (
     copy_placed,
+    current_history,
     read_features,
-    read_history,
     read_placed,
     read_waiting,
 )
@@ -134,5 +134,5 @@ def open_order_eta(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Give every order that waits for dispatch a delivery-time band, and publish the table."""
     models = load_models(read_input(spark, input_dir, "eta_trees"))
     waiting = read_waiting(spark, input_dir)
-    frame = with_model_features(waiting, read_history(spark, input_dir))
+    frame = with_model_features(waiting, current_history(spark, input_dir, output_dir))
     return Store(spark, output_dir).replace("estimates", live_dispatch.estimates(frame, models))

@@ -1,22 +1,16 @@
 """The starting points that most jobs share: clean orders, features and delivery history."""
 
-from dataclasses import fields
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.concurrency import run_together
 from doorstep.operators import cleaning, features
 from doorstep.operators.live_dispatch import waiting_orders
 from doorstep.operators.model_inputs import History
+from doorstep.plans import published
+from doorstep.settings import Settings
 from doorstep.sources.inputs import read_input
 from doorstep.sources.scratch import checkpoint, materialise
 from doorstep.sources.store import Store
 
-CLEAN_TABLE = "clean_orders"
-FEATURE_TABLE = "order_features"
-MODEL_TABLE = "eta_trees"
-
 _MODEL_SOURCES = (
     "order_id",
     "city",
@@ -32,15 +26,15 @@ _MODEL_SOURCES = (
 )
 
 
-def read_clean(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_clean(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """The clean orders, straight from the input; for jobs that go over them once."""
     raw = read_input(spark, input_dir, "raw_deliveries")
-    return cleaning.clean_orders(raw, read_input(spark, input_dir, "city_labels"))
+    return cleaning.clean_orders(raw, read_input(spark, input_dir, "city_labels"), settings)
 
 
-def read_placed(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_placed(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """The clean orders with zone, distance and calendar columns, straight from the input."""
-    return features.with_place_and_time(read_clean(spark, input_dir))
+    return features.with_place_and_time(read_clean(spark, input_dir, settings))
 
 
 def copy_placed(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
@@ -59,27 +53,17 @@ def read_waiting(spark: SparkSession, input_dir: str) -> DataFrame:
     return checkpoint(waiting_orders(open_orders, read_input(spark, input_dir, "city_labels")))
 
 
-def read_history(spark: SparkSession, input_dir: str) -> History:
-    """The delivery history of all clean orders."""
-    return History.of(read_placed(spark, input_dir))
-
-
-def stored_history(store: Store, input_dir: str) -> History:
-    """The history kept in ``store``, made from the input the first time it is asked for.
-
-    A stream that is restarted thus goes on scoring with the history that it began with.
-    """
-    tables = {part.name: f"history/{part.name}" for part in fields(History)}
-    if all(map(store.has, tables.values())):
-        return History(*map(store.read, tables.values()))
-    history = read_history(store.spark, input_dir)
-    writes = (partial(store.replace, name, getattr(history, part)) for part, name in tables.items())
-    return History(*run_together(store.spark, *writes))
+def current_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None, *extra: str
+) -> DataFrame:
+    """The feature table of ``output_dir``, which must be there; without one, that of the input."""
+    if output_dir is None:
+        return read_features(spark, input_dir, *extra)
+    return published.stored_features(Store(spark, output_dir))
 
 
-def store_with_features(spark: SparkSession, input_dir: str, output_dir: str | None) -> Store:
-    """A store into which the clean table and the feature table of the input have been written."""
-    store = Store(spark, output_dir)
-    clean = store.replace(CLEAN_TABLE, read_clean(spark, input_dir))
-    store.replace(FEATURE_TABLE, features.order_features(clean))
-    return store
+def current_history(spark: SparkSession, input_dir: str, output_dir: str | None) -> History:
+    """The delivery history of ``output_dir``, corrections included; without one, of the input."""
+    if output_dir is None:
+        return History.of(read_placed(spark, input_dir))
+    return published.stored_history(Store(spark, output_dir), input_dir)

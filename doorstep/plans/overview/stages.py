@@ -1,10 +1,12 @@
 """The seven stages from raw orders to staffing, run one by one or all in order.
 
 Stages hand over only through the store. A stage has finished once its line is in the run log,
-which is written after all of its outputs.
+which is written after all of its outputs. The line records what the stage was based on, and
+counts only while that is unchanged.
 """
 
 from collections.abc import Callable
+from dataclasses import astuple
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,11 @@ from doorstep.plans.cleaning.jobs import clean_stage
 from doorstep.plans.dispatch.jobs import dispatch_stage, radius_stage
 from doorstep.plans.eta.jobs import importance_stage
 from doorstep.plans.features.jobs import feature_stage
-from doorstep.plans.orders import MODEL_TABLE
+from doorstep.plans.published import CLEAN_TABLE, MODEL_TABLE, stored_features
 from doorstep.plans.staffing.jobs import staffing_stage
-from doorstep.plans.training.jobs import train_stage
-from doorstep.sources.inputs import read_input
+from doorstep.plans.training.jobs import SEARCH_REPORT, train_stage
+from doorstep.settings import Settings
+from doorstep.sources.inputs import identity_of, read_input
 from doorstep.sources.store import Store
 
 RUN_LOG = "run_log"
@@ -41,7 +44,7 @@ def _features(store: Store, _: str) -> DataFrame:
 
 
 def _train(store: Store, _: str) -> DataFrame:
-    train_stage(store)
+    train_stage(store, stored_features(store))
     return store.read("reports/training").selectExpr("test_rows AS items", "improvement AS figure")
 
 
@@ -51,19 +54,19 @@ def _importance(store: Store, _: str) -> DataFrame:
 
 
 def _dispatch(store: Store, _: str) -> DataFrame:
-    gain = dispatch_stage(store, store.read(MODEL_TABLE))
+    gain = dispatch_stage(store, stored_features(store), store.read(MODEL_TABLE))
     return gain.selectExpr("batches AS items", "improvement AS figure")
 
 
 def _radius(store: Store, _: str) -> DataFrame:
-    return radius_stage(store, store.read(MODEL_TABLE)).selectExpr(
+    return radius_stage(store, stored_features(store), store.read(MODEL_TABLE)).selectExpr(
         "sum(batches) AS items",
         f"max(improvement) FILTER (WHERE radius = {max(RADIUS_KM)}) AS figure",
     )
 
 
 def _staffing(store: Store, _: str) -> DataFrame:
-    return staffing_stage(store).selectExpr(
+    return staffing_stage(store, stored_features(store)).selectExpr(
         "count(*) AS items", "max(n_couriers) FILTER (WHERE is_efficient) AS figure"
     )
 
@@ -80,28 +83,60 @@ STAGES: dict[str, Callable[[Store, str], DataFrame]] = {
 }
 
 
-def run_stage(spark: SparkSession, input_dir: str, output_dir: str, stage: str) -> DataFrame:
-    """Run one stage, finished or not, and return the run log.
+def _input_identity(spark: SparkSession, input_dir: str) -> int:
+    return identity_of(spark, input_dir, ["raw_deliveries", "city_labels"])
 
-    Later stages drop out of the log, because their outputs are now out of date.
-    """
-    store = Store(spark, output_dir)
+
+def _basis(store: Store, input_identity: int, stage: str) -> str:
+    """All that a stage's outputs depend on, as it is now."""
+    year, min_minutes, max_minutes, *staffing = astuple(Settings.of(store.spark))
+    basis = [input_identity, year, min_minutes, max_minutes, store.version(CLEAN_TABLE)]
+    if stage != "clean":
+        basis += store.updatable(CLEAN_TABLE)[0].numbers()[-1:]
+    if stage == "staffing":
+        basis += staffing
+    elif stage not in ("clean", "features"):
+        basis += [store.version(SEARCH_REPORT), store.version(MODEL_TABLE)]
+    return repr(basis)
+
+
+def _run(store: Store, input_dir: str, input_identity: int, stage: str) -> None:
     number = list(STAGES).index(stage) + 1
     log = STAGES[stage](store, input_dir).selectExpr(
         f"{number} AS stage_no",
         f"'{stage}' AS stage",
         "bigint(items) AS items",
         "double(figure) AS figure",
+        f"'{_basis(store, input_identity, stage)}' AS basis",
     )
     if store.has(RUN_LOG):
-        log = store.read(RUN_LOG).where(F.col("stage_no") < number).unionByName(log)
-    return store.replace(RUN_LOG, log.coalesce(1).sortWithinPartitions("stage_no"))
+        earlier = store.read(RUN_LOG).where(F.col("stage_no") < number)
+        log = log.unionByName(earlier, allowMissingColumns=True)
+    store.replace(RUN_LOG, log.coalesce(1).sortWithinPartitions("stage_no"))
 
 
-def run_all_stages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every stage in order, resuming at the first that has not finished; return the log."""
+def run_stage(spark: SparkSession, input_dir: str, output_dir: str, stage: str) -> DataFrame:
+    """Run one stage, finished or not, and return the run log.
+
+    Later stages drop out of the log, because their outputs are now out of date.
+    """
     store = Store(spark, output_dir)
-    finished = {row.stage for row in store.read(RUN_LOG).collect()} if store.has(RUN_LOG) else set()
-    for stage in dropwhile(lambda name: name in finished, STAGES):
-        run_stage(spark, input_dir, store.root, stage)
-    return store.read(RUN_LOG)
+    _run(store, input_dir, _input_identity(spark, input_dir), stage)
+    return store.read(RUN_LOG).drop("basis")
+
+
+def run_all_stages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every stage in order, from the first that is unfinished or out of date; return the log.
+
+    Other input files or settings, merged exports and replaced tables all put stages out of date.
+    """
+    store, input_identity = Store(spark, output_dir), _input_identity(spark, input_dir)
+    lines = store.read(RUN_LOG).collect() if store.has(RUN_LOG) else []
+    logged = {line.stage: line.asDict().get("basis") for line in lines}
+
+    def is_current(stage: str) -> bool:
+        return stage in logged and logged[stage] == _basis(store, input_identity, stage)
+
+    for stage in dropwhile(is_current, STAGES):
+        _run(store, input_dir, input_identity, stage)
+    return store.read(RUN_LOG).drop("basis")

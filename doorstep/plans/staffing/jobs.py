@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.concurrency import run_together
 from doorstep.operators import areas, regions, sketches, staffing
-from doorstep.plans.orders import FEATURE_TABLE, read_placed, store_with_features
+from doorstep.plans import published
+from doorstep.plans.orders import read_placed
+from doorstep.settings import Settings
 from doorstep.sources.scratch import checkpoint, materialise
 from doorstep.sources.store import Store
 
 
-def peak_hotspot(features: DataFrame) -> DataFrame:
+def peak_hotspot(features: DataFrame, settings: Settings | None = None) -> DataFrame:
     """The peak-hour orders of the busiest area."""
-    return areas.hotspot_orders(checkpoint(areas.peak_orders(features)))
+    return areas.hotspot_orders(checkpoint(areas.peak_orders(features, settings)), settings)
 
 
-def staffing_stage(store: Store) -> DataFrame:
-    """From the stored feature table, publish the busiest area and its curve; return the curve."""
-    hotspot = peak_hotspot(store.read(FEATURE_TABLE))
+def staffing_stage(
+    store: Store, features: DataFrame, settings: Settings | None = None
+) -> DataFrame:
+    """Publish the busiest area and its curve; return the curve."""
+    hotspot = peak_hotspot(features, settings)
     curve, _ = run_together(
         store.spark,
-        lambda: store.replace("reports/staffing", staffing.staffing_curve(hotspot)),
+        lambda: store.replace("reports/staffing", staffing.staffing_curve(hotspot, settings)),
         lambda: store.replace("reports/busiest_area", areas.hotspot_calibration(hotspot)),
     )
     return curve
@@ -65,10 +69,17 @@ def busy_zone_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def peak_staffing_curve(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Give the busiest area's time per order at each courier level; mark the efficient level."""
-    return staffing_stage(store_with_features(spark, input_dir, output_dir))
+    store = Store(spark, output_dir)
+    if output_dir is None:
+        return staffing_stage(store, read_placed(spark, input_dir, settings), settings)
+    return staffing_stage(store, published.stored_features(store), settings)
 
 
 def peak_queue_waits(spark: SparkSession, input_dir: str) -> DataFrame:

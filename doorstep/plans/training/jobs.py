@@ -8,22 +8,23 @@ from doorstep.functions.stats import QUANTILES
 from doorstep.operators import city_models, validation
 from doorstep.operators.evaluation import evaluate
 from doorstep.operators.training import ForestSettings, predict_with_trained, train_models
+from doorstep.plans import published
 from doorstep.plans.eta.jobs import importance_stage
-from doorstep.plans.orders import FEATURE_TABLE, MODEL_TABLE, read_features, store_with_features
+from doorstep.plans.orders import current_features, read_features
+from doorstep.plans.published import FEATURE_TABLE, MODEL_TABLE
 from doorstep.sources.store import Store
 
 SEARCH_REPORT = "reports/settings_search"
 
 
-def train_stage(store: Store, settings: ForestSettings | None = None) -> DataFrame:
-    """From the stored feature table, publish models, held-out predictions and their evaluation.
+def train_stage(store: Store, features: DataFrame) -> DataFrame:
+    """Publish models with the :func:`best_settings`, held-out predictions and their evaluation.
 
-    Returns the predictions, which come from the models as stored. Without ``settings``, those
-    that a search has left in the store are used, or else the defaults.
+    Returns the predictions, which come from the models as stored.
     """
-    frame = validation.training_frame(store.read(FEATURE_TABLE))
+    frame = validation.training_frame(features)
     train = frame.where("NOT is_test")
-    trees = store.replace(MODEL_TABLE, train_models(train, settings or best_settings(store)))
+    trees = store.replace(MODEL_TABLE, train_models(train, best_settings(store)))
     predicted = predict_with_trained(frame.where("is_test"), trees)
     predictions = store.replace(
         "held_out_predictions", predicted.select("order_id", "delivery_minutes", *QUANTILES)
@@ -40,11 +41,18 @@ def best_settings(store: Store) -> ForestSettings:
     return ForestSettings(**{field.name: best[field.name] for field in fields(ForestSettings)})
 
 
+def _features(store: Store, input_dir: str, *extra: str) -> DataFrame:
+    """The store's feature table, so that studies see what training does; else the input's."""
+    if store.has(FEATURE_TABLE):
+        return published.stored_features(store)
+    return read_features(store.spark, input_dir, *extra)
+
+
 def train_eta_models(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn P10, P50 and P90 from the train orders, save the models, predict the held-out ones."""
-    return train_stage(store_with_features(spark, input_dir, output_dir))
+    return train_stage(Store(spark, output_dir), current_features(spark, input_dir, output_dir))
 
 
 def trained_feature_importance(
@@ -52,28 +60,39 @@ def trained_feature_importance(
 ) -> DataFrame:
     """Train afresh and report, from the saved copy, which features carry the median model."""
     store = Store(spark, output_dir)
-    train = validation.training_frame(read_features(spark, input_dir)).where("NOT is_test")
-    report = importance_stage(store, store.replace(MODEL_TABLE, train_models(train)))
+    train = validation.training_frame(_features(store, input_dir)).where("NOT is_test")
+    trees = store.replace(MODEL_TABLE, train_models(train, best_settings(store)))
+    report = importance_stage(store, trees)
     return report.selectExpr("feature", "nvl(gain_pct, 0) AS gain_pct", "splits")
 
 
-def eta_cross_validation(spark: SparkSession, input_dir: str) -> DataFrame:
+def eta_cross_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check on five folds how stable error and coverage are, with no history leaking across."""
-    return validation.cross_validate(read_features(spark, input_dir))
+    store = Store(spark, output_dir)
+    folds = validation.cross_validate(_features(store, input_dir), best_settings(store))
+    return store.replace("reports/cross_validation", folds)
 
 
-def eta_forward_test(spark: SparkSession, input_dir: str) -> DataFrame:
+def eta_forward_test(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test the models as they would be used: train on earlier days, predict the latest week."""
-    return validation.forward_test(read_features(spark, input_dir, "receipt_dt"))
+    store = Store(spark, output_dir)
+    features = _features(store, input_dir, "receipt_dt")
+    predictions = validation.forward_test(features, best_settings(store))
+    return store.replace("forward_predictions", predictions)
 
 
 def eta_models_per_city(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save models for each large city and pooled ones; predict the held-out orders."""
-    frame = validation.training_frame(read_features(spark, input_dir), None, "city")
-    trees = city_models.train_city_models(frame.where("NOT is_test"))
-    saved = Store(spark, output_dir).replace("eta_trees_by_city", trees)
+    store = Store(spark, output_dir)
+    frame = validation.training_frame(_features(store, input_dir), None, "city")
+    trees = city_models.train_city_models(frame.where("NOT is_test"), best_settings(store))
+    saved = store.replace("eta_trees_by_city", trees)
     return city_models.predict_by_city(frame.where("is_test"), saved).select(
         "order_id", "city", "model_scope", "train_rows", "delivery_minutes", *QUANTILES
     )
@@ -82,6 +101,6 @@ def eta_models_per_city(
 def eta_settings_search(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare tree counts, depths and sampling rates; later training there uses the best."""
-    trials = validation.search_settings(read_features(spark, input_dir))
-    return Store(spark, output_dir).replace(SEARCH_REPORT, trials)
+    """Compare tree counts, depths and sampling rates; all later training there uses the best."""
+    store = Store(spark, output_dir)
+    return store.replace(SEARCH_REPORT, validation.search_settings(_features(store, input_dir)))

@@ -2,9 +2,14 @@
 
 import pytest
 
+from doorstep.errors import DoorstepError
 from doorstep.operators import features
+from doorstep.plans import published
+from doorstep.plans.cleaning.jobs import clean_orders
 from doorstep.plans.corrections import jobs
-from doorstep.sources.batch_tables import KeyedTable
+from doorstep.plans.eta.jobs import open_order_eta
+from doorstep.plans.features.jobs import order_features
+from doorstep.plans.staffing.jobs import peak_staffing_curve
 from doorstep.sources.store import Store
 from tests.comparing import assert_as_stated, assert_same_rows, stated
 from tests.made_up import delivery, in_zone, write_tables
@@ -13,9 +18,9 @@ from tests.made_up import delivery, in_zone, write_tables
 @pytest.mark.parametrize(
     ("name", "interrupted"),
     [
-        ("append_resent_orders", "appended_orders/batch=0"),
-        ("upsert_corrected_orders", "corrected_orders/batch=0"),
-        ("refresh_history_means", "history_means/batch=0"),
+        ("append_resent_orders", "clean_orders/updates_1/batch=0"),
+        ("upsert_corrected_orders", "clean_orders/updates_1/batch=0"),
+        ("refresh_history_means", "history_means/updates_1/batch=0"),
     ],
 )
 def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, crash_once, name, interrupted):
@@ -34,9 +39,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     jobs.refresh_order_features(spark, awkward_dir, str(tmp_path))
     corrected = jobs.upsert_corrected_orders(spark, awkward_dir, str(tmp_path))
     rebuilt = features.order_features(corrected.drop("export_no"))
-    store = Store(spark, str(tmp_path))
-    table = KeyedTable(store, "corrected_features", rebuilt.schema, ["order_id"])
-    assert_same_rows(table.read(), rebuilt)
+    assert_same_rows(Store(spark, str(tmp_path)).read("order_features"), rebuilt)
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine/corrections"))
     invalid = stated(awkward_dir, "converted(delivery_resends)").filter("fault IS NOT NULL")
@@ -50,3 +53,68 @@ def test_a_courier_and_a_zone_left_without_orders_disappear(spark, tmp_path):
         jobs.refresh_history_means(spark, input_dir),
         [("courier", "2", 1, 10.0), ("zone", "5_5", 1, 10.0), ("all", "all", 1, 10.0)],
     )
+
+
+# Predicts 1 minute for a courier whose mean is at most an hour, and else 2.
+_TREE = {"tree_id": 0, "model_name": "p50", "split_feature": [9], "threshold": [60.0]}
+_TREE |= {"missing_left": [True], "left_child": [-1], "right_child": [-2], "leaf_value": [1.0, 2.0]}
+
+
+@pytest.fixture
+def folders(tmp_path) -> tuple[str, str]:
+    """An input whose first export is wholly invalid and whose second is not; and an output."""
+    resends = [delivery(1, minutes=-5, export_no=1)]
+    resends += [delivery(number, minutes=90, export_no=2, seq=10 + number) for number in (1, 2)]
+    tables = {"raw_deliveries": [delivery(1)], "delivery_resends": resends, "eta_trees": [_TREE]}
+    input_dir = write_tables(tmp_path / "in", **tables, open_orders=[delivery(9, round_id=1)])
+    return input_dir, str(tmp_path / "out")
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_jobs_share_their_tables_in_either_order(spark, folders, step):
+    refreshes = [jobs.refresh_order_features, jobs.refresh_history_means]
+    for job in [jobs.upsert_corrected_orders, *refreshes][::step]:
+        job(spark, *folders)
+    store = Store(spark, folders[1])
+    assert_same_rows(store.read("clean_orders").select("delivery_minutes"), zip([90.0, 90.0]))
+    assert_same_rows(store.read("order_features").select("demand_density"), zip([2, 2]))
+    assert_same_rows(store.read("history_means").select("avg_minutes").distinct(), [(90.0,)])
+
+
+@pytest.mark.parametrize(
+    ("merge", "minutes", "eta"),
+    [(jobs.upsert_corrected_orders, 90, 2), (jobs.append_resent_orders, 60, 1)],
+)
+def test_an_export_reaches_staffing_and_scoring(spark, folders, merge, minutes, eta):
+    clean_orders(spark, *folders)
+    order_features(spark, *folders)
+    assert peak_staffing_curve(spark, *folders).first().avg_minutes == 30
+    merge(spark, *folders)
+    assert peak_staffing_curve(spark, *folders).first().avg_minutes == minutes
+    assert open_order_eta(spark, *folders).first().p50 == eta
+    assert Store(spark, folders[1]).version("order_features") == 1
+
+
+def test_a_table_follows_one_merge_rule(spark, folders):
+    jobs.upsert_corrected_orders(spark, *folders)
+    with pytest.raises(DoorstepError, match="follows 'latest wins'"):
+        jobs.append_resent_orders(spark, *folders)
+
+
+def test_an_export_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    raw = [delivery(order_id, f"03-0{1 + order_id % 3} 18:00:00") for order_id in range(12)]
+    moved = delivery(0, "03-02 18:00:00", export_no=1)
+    input_dir = write_tables(tmp_path / "in", raw_deliveries=raw, delivery_resends=[moved])
+    store = Store(spark, str(tmp_path / "out"))
+    published.ensure_clean(store, input_dir)
+    published.derive(store, "order_features")
+    (bucket,) = spark.sql("SELECT pmod(hash(0L), 32)").first()
+    touched = [f"id_bucket={bucket}", "receipt_date=2022-03-01", "receipt_date=2022-03-02"]
+    for file in (tmp_path / "out").rglob("*.parquet"):
+        if file.parent.name not in touched:
+            file.write_text("corrupted on purpose, so that reading it would fail")
+
+    jobs.upsert_corrected_orders(spark, input_dir, store.root)
+    updated = published.follow_clean(store, "order_features").updated_rows()
+    expected = [(0, 5), (1, 5), (4, 5), (7, 5), (10, 5), (3, 3), (6, 3), (9, 3)]
+    assert_same_rows(updated.select("order_id", "demand_density"), expected)

@@ -7,18 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.errors import DoorstepError
 from doorstep.functions.draws import is_test_order
-from doorstep.operators import scoring, validation
+from doorstep.operators import city_models, scoring, training, validation
 from doorstep.operators.model_inputs import FEATURES
 from doorstep.operators.training import ForestSettings, predict_with_trained, train_models
-from doorstep.plans.eta.jobs import importance_stage
-from doorstep.plans.orders import MODEL_TABLE, read_features
+from doorstep.plans import published
+from doorstep.plans.eta.jobs import eta_predictions
+from doorstep.plans.orders import read_features
+from doorstep.plans.published import FEATURE_TABLE, MODEL_TABLE
 from doorstep.plans.training import jobs
-from doorstep.sources.inputs import read_input
 from doorstep.sources.store import Store
 from tests import brute_force
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_as_stated, assert_same_rows, stated
 
 SMALL_FOREST = ForestSettings(trees=3, depth=3, min_leaf_rows=10)
 
@@ -32,9 +32,11 @@ def input_dir(data_dir) -> str:
 @pytest.fixture(scope="module")
 def trained(spark, input_dir, tmp_path_factory) -> Store:
     """A store in which the training job has run."""
-    output_dir = str(tmp_path_factory.mktemp("trained"))
-    jobs.train_eta_models(spark, input_dir, output_dir)
-    return Store(spark, output_dir)
+    store = Store(spark, str(tmp_path_factory.mktemp("trained")))
+    published.ensure_clean(store, input_dir)
+    published.derive(store, FEATURE_TABLE)
+    jobs.train_eta_models(spark, input_dir, store.root)
+    return store
 
 
 def _assert_accurate(predictions):
@@ -62,8 +64,8 @@ def test_saved_models_give_the_published_predictions(trained, input_dir):
     assert_same_rows(trained.read("held_out_predictions").select("order_id", "p90"), expected)
 
 
-def test_history_carries_the_signal(trained):
-    report = importance_stage(trained, trained.read(MODEL_TABLE))
+def test_history_carries_the_signal(spark, input_dir):
+    report = jobs.trained_feature_importance(spark, input_dir)
     share = dict(report.select("feature", "gain_pct").collect())
     assert sum(share.values()) == pytest.approx(100, abs=0.6)
     assert share["courier_avg_min"] + share["zone_avg_min"] >= 40 and share["is_weekend"] < 5
@@ -80,16 +82,24 @@ def test_a_leaf_holds_the_median_of_the_train_orders_that_reach_it(spark, awkwar
         assert len(medians) > 2 and tree.leaf_value == pytest.approx(medians, rel=0.02)
 
 
-def test_neither_test_durations_nor_partitioning_change_a_prediction(spark, awkward_dir):
-    def predict(features):
+def test_neither_test_durations_nor_partitioning_change_a_prediction(
+    spark, awkward_dir, settings, monkeypatch
+):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_TASK", 50)
+
+    def predict(features, shuffle_partitions):
+        settings({"spark.sql.shuffle.partitions": shuffle_partitions})
         frame = validation.training_frame(features)
         trees = train_models(frame.where("NOT is_test"), SMALL_FOREST)
-        return predict_with_trained(frame.where("is_test"), trees).drop("delivery_minutes")
+        predicted = predict_with_trained(frame.where("is_test"), trees)
+        return predicted.drop("delivery_minutes").collect()
 
     features = read_features(spark, awkward_dir)
     minutes = F.when(is_test_order(F.col("order_id")), 1.0).otherwise(F.col("delivery_minutes"))
     tampered = features.withColumn("delivery_minutes", minutes).repartition(3)
-    assert_same_rows(predict(tampered), predict(features))
+    expected = predict(features, "1")
+    assert_same_rows(predict(tampered, "4"), expected)
+    assert_same_rows(predict(features, "32"), expected)
 
 
 def test_every_fold_is_accurate(spark, input_dir):
@@ -126,7 +136,8 @@ def test_without_earlier_days_there_are_no_predictions(spark, awkward_dir):
     assert_same_rows(predictions.distinct(), days)
 
 
-def test_large_cities_get_models_of_their_own(spark, input_dir):
+def test_large_cities_get_models_of_their_own(spark, input_dir, monkeypatch):
+    monkeypatch.setattr(city_models, "SCORED_TOGETHER", 500)
     predictions = jobs.eta_models_per_city(spark, input_dir)
     _assert_accurate(predictions)
     orders = stated(input_dir, "clean_orders")
@@ -147,7 +158,10 @@ def test_the_best_settings_are_kept_for_later_training(spark, sample_dir, tmp_pa
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.pinball_loss == min(trial.pinball_loss for trial in trials)
     kept = ForestSettings(trees=best.trees, depth=best.depth, row_share=best.row_share)
-    assert jobs.best_settings(Store(spark, str(tmp_path))) == kept
+    store = Store(spark, str(tmp_path))
+    assert jobs.best_settings(store) == kept
+    jobs.trained_feature_importance(spark, sample_dir, store.root)
+    assert store.read(MODEL_TABLE).count() == 3 * kept.trees != 3 * ForestSettings().trees
 
 
 def test_without_orders_no_feature_matters(spark, empty_dir):
@@ -155,7 +169,6 @@ def test_without_orders_no_feature_matters(spark, empty_dir):
     assert_same_rows(report, [(feature, 0.0, 0) for feature in FEATURES])
 
 
-def test_models_too_large_to_broadcast_are_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_MODEL_LEAVES", 10)
-    with pytest.raises(DoorstepError, match="leaves"):
-        scoring.load_models(read_input(spark, awkward_dir, "eta_trees"))
+def test_models_of_many_chunks_predict_as_a_walk_down_the_trees(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "CHUNK_LEAVES", 150)
+    assert_as_stated(eta_predictions(spark, awkward_dir), awkward_dir, "eta_predictions")

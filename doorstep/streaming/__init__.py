@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-None of them uses a watermark: a repeat or a late order must be handled however late it comes. Use
-the RocksDB state store where the number of order ids outgrows the executors' heaps.
+None of them uses a watermark: a repeat or a late order must be handled however late it comes.
+Their state therefore grows, and is kept in RocksDB rather than on the executors' heaps.
 """

@@ -1,7 +1,8 @@
 """The streaming jobs by name, wired to folders.
 
-Arriving Parquet files land in ``<landing_dir>/<table>``. Static tables come from ``input_dir``.
-The monitors follow the table that ``clean_orders`` fills in the same store.
+Arriving Parquet files land in ``<landing_dir>/<table>``, and CSV files in ``exports`` there.
+Static tables come from ``input_dir``. The monitors follow the table that ``clean_orders`` fills in
+the same store.
 """
 
 from dataclasses import dataclass
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame
 from doorstep.operators.model_inputs import History
 from doorstep.operators.scoring import load_median_model, load_models
 from doorstep.plans.eta.jobs import stored_bands
-from doorstep.plans.orders import stored_history
-from doorstep.sources.inputs import read_arrivals, read_input
+from doorstep.plans.published import stored_history
+from doorstep.sources import folders
+from doorstep.sources.inputs import arrival_reader, read_input
+from doorstep.sources.schemas import schema_of
 from doorstep.sources.store import Store
+from doorstep.sources.text_files import scan_lines
 from doorstep.streaming import dispatch, ingestion, monitors
 from doorstep.streaming.job import StreamJob
 
@@ -38,7 +42,11 @@ class Streams:
     files_per_batch: int | None = None
 
     def order_files(self) -> StreamJob:
-        """Export lines to typed order rows."""
+        """CSV files, if there is a folder for them, or else export lines, to typed order rows."""
+        spark, exports = self.store.spark, f"{self.landing_dir}/exports"
+        if folders.exists(spark, exports):
+            scanned = scan_lines(arrival_reader(spark, self.files_per_batch), exports)
+            return ingestion.csv_files(scanned, self.store)
         return ingestion.order_files(self._arriving("export_lines"), self.store)
 
     def clean_orders(self) -> StreamJob:
@@ -81,8 +89,8 @@ class Streams:
         )
 
     def _arriving(self, table: str) -> DataFrame:
-        folder = f"{self.landing_dir}/{table}"
-        return read_arrivals(self.store.spark, folder, table, self.files_per_batch)
+        reader = arrival_reader(self.store.spark, self.files_per_batch)
+        return reader.schema(schema_of(table)).parquet(f"{self.landing_dir}/{table}")
 
     def _static(self, table: str) -> DataFrame:
         return read_input(self.store.spark, self.input_dir, table)

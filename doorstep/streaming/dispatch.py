@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import live_dispatch
-from doorstep.operators.features import WINDOW_COUNTS
+from doorstep.operators.features import window_peers
 from doorstep.operators.model_inputs import History, with_model_features
-from doorstep.operators.reports import union_all
 from doorstep.operators.scoring import TreeModel
 from doorstep.sources.batch_tables import AppendTable, KeyedTable
-from doorstep.sources.scratch import checkpoint
+from doorstep.sources.scratch import materialise
 from doorstep.sources.store import Store
 from doorstep.streaming.job import StreamJob
 
@@ -25,21 +24,10 @@ _CHOICE = "order_id bigint, round_id bigint, delivery_user_id bigint, cost doubl
 _ROUND = "round_id bigint, n_orders bigint, n_couriers bigint, served bigint, total_cost double"
 
 
-def _sharing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """Those of ``rows`` that agree with one of ``others`` in all ``keys``."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def _with_peers(orders: DataFrame, waiting: AppendTable) -> DataFrame:
-    """Some of the ``waiting`` orders and all others that count towards their density or load."""
-    timeless = orders.where("time_window IS NULL")
-    return checkpoint(waiting.read_matching(orders, "time_window").unionByName(timeless))
-
-
-def _affected(peers: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ``arrivals`` and the orders whose density or load they raise, some more than once."""
-    crowded = (_sharing(peers, arrivals, key, "time_window") for key in WINDOW_COUNTS.values())
-    return union_all([arrivals, *crowded])
+    """Some of the ``waiting`` orders, and all that share their density or their load."""
+    peers = window_peers(waiting.read_matching(orders, "time_window"), orders)
+    return materialise(peers.unionByName(orders).distinct())
 
 
 def open_order_eta(
@@ -55,11 +43,9 @@ def open_order_eta(
     estimates = KeyedTable(store, "live/estimates", _ESTIMATE, ["order_id"])
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        arrivals = waiting.add(number, batch)
-        peers = _with_peers(arrivals, waiting)
-        frame = with_model_features(peers, history)
-        changed = _sharing(frame, _affected(peers, arrivals), "order_id")
-        estimates.add(number, live_dispatch.estimates(changed, models))
+        changed = _with_peers(waiting.add(number, batch), waiting)
+        frame = with_model_features(changed, history, among=_with_peers(changed, waiting))
+        estimates.add(number, live_dispatch.estimates(frame, models))
 
     return StreamJob(rows, store.path("checkpoints/open_order_eta"), store_batch, estimates.read)
 
@@ -86,12 +72,10 @@ def round_dispatch(
     summaries = KeyedTable(store, "live/dispatch/rounds", _ROUND, ["round_id"])
 
     def replan(rounds: DataFrame, number: int) -> None:
-        members = checkpoint(waiting.read_matching(rounds, "round_id"))
-        free = checkpoint(live_dispatch.free_couriers(reports.read_matching(rounds, "round_id")))
-        frame = with_model_features(_with_peers(members, waiting), history)
-        costs = live_dispatch.round_cost_matrix(
-            _sharing(frame, rounds, "round_id"), free, history, model
-        )
+        members = materialise(waiting.read_matching(rounds, "round_id"))
+        free = materialise(live_dispatch.free_couriers(reports.read_matching(rounds, "round_id")))
+        frame = with_model_features(members, history, among=_with_peers(members, waiting))
+        costs = live_dispatch.round_cost_matrix(frame, free, history, model)
         plan = choices.add(
             number,
             live_dispatch.assign_rounds(costs, "optimal").toDF(
@@ -111,8 +95,8 @@ def round_dispatch(
             lambda: waiting.add(number, batch.where("waiting IS NOT NULL").select("waiting.*")),
             lambda: reports.add(number, batch.where("report IS NOT NULL").select("report.*")),
         )
-        repriced = _affected(waiting.read_matching(arrivals, "time_window"), arrivals)
+        repriced = _with_peers(arrivals, waiting)
         touched = repriced.select("round_id").union(new_reports.select("round_id")).distinct()
-        replan(checkpoint(touched), number)
+        replan(materialise(touched), number)
 
     return StreamJob(rows, store.path("checkpoints/round_dispatch"), store_batch, summaries.read)

@@ -1,29 +1,61 @@
 """Taking in export lines and cleaning orders as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorstep.concurrency import run_together
 from doorstep.operators import cleaning, export_lines
 from doorstep.sources.batch_tables import AppendTable
-from doorstep.sources.schemas import schema_of
+from doorstep.sources.schemas import ORDER_FIELDS, schema_of
 from doorstep.sources.store import Store
+from doorstep.sources.text_files import number_lines
 from doorstep.streaming.job import StreamJob
 
+# A landed line's number within its micro-batch takes this many bits of its ``seq``.
+_LINE_BITS = 40
+
+
+def _line_tables(store: Store, folder: str) -> tuple[AppendTable, AppendTable]:
+    """Where accepted lines go as typed rows, and where the malformed ones are quarantined."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS.items())
+    rejected = f"{schema_of('export_lines')}, fault string"
+    return (
+        AppendTable(store, f"{folder}/raw_orders", f"seq bigint, file_name string, {fields}"),
+        AppendTable(store, f"{folder}/quarantine/lines", rejected),
+    )
+
+
+def _store_judged(orders: AppendTable, faults: AppendTable, judged: DataFrame, number: int) -> None:
+    run_together(
+        judged.sparkSession,
+        lambda: orders.add(number, export_lines.accepted_rows(judged)),
+        lambda: faults.add(number, export_lines.rejected_lines(judged)),
+    )
+
 
 def order_files(lines: DataFrame, store: Store) -> StreamJob:
     """Append the valid records of arriving export lines to a table; quarantine the malformed."""
-    judged = export_lines.judge_lines(lines)
-    orders = AppendTable(store, "live/raw_orders", export_lines.accepted_rows(judged).schema)
-    faults = AppendTable(store, "live/quarantine/lines", export_lines.rejected_lines(judged).schema)
+    orders, faults = _line_tables(store, "live")
+    judged, store_batch = export_lines.judge_lines(lines), partial(_store_judged, orders, faults)
+    return StreamJob(judged, store.path("checkpoints/order_files"), store_batch, orders.read)
+
+
+def csv_files(scanned: DataFrame, store: Store) -> StreamJob:
+    """As :func:`order_files`, for the lines of CSV files that land as they are.
+
+    Each file is read by its own header. ``seq`` rises with the micro-batch, then with the file's
+    name, then with the line, so a repeated micro-batch numbers its lines as before.
+    """
+    orders, faults = _line_tables(store, "live/csv")
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        run_together(
-            store.spark,
-            lambda: orders.add(number, export_lines.accepted_rows(batch)),
-            lambda: faults.add(number, export_lines.rejected_lines(batch)),
-        )
+        lines = number_lines(batch).withColumn("seq", F.col("seq") + (number << _LINE_BITS))
+        judged = export_lines.judge_lines(export_lines.with_headers(lines))
+        _store_judged(orders, faults, judged, number)
 
-    return StreamJob(judged, store.path("checkpoints/order_files"), store_batch, orders.read)
+    return StreamJob(scanned, store.path("checkpoints/csv_files"), store_batch, orders.read)
 
 
 def clean_table(store: Store) -> AppendTable:

@@ -6,6 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from doorstep.sources.scratch import scratch_scope
+
+# These apply unless the session has a value of its own. A stream keeps the store it began with.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,6 +32,9 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
+        conf = self.rows.sparkSession.conf
+        for key, value in STATE_SETTINGS.items():
+            conf.set(key, conf.get(key, None) or value)
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint_dir)
@@ -41,6 +54,7 @@ class StreamJob:
             # Spark saves the stream's state only while the batch is being computed, so it must be
             # computed even if all its outputs are stored already.
             batch.count()
-            self.store_batch(batch, number)
+            with scratch_scope(batch.sparkSession):
+                self.store_batch(batch, number)
         finally:
             batch.unpersist()

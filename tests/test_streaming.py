@@ -1,11 +1,14 @@
 """A stream ends with what the batch job gives, wherever it is cut, stopped or restarted."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doorstep.sources.batch_tables import KeyedTable
+from doorstep.sources.schemas import ORDER_FIELDS
 from doorstep.sources.store import Store
 from doorstep.streaming.catalogue import Streams
 from tests import brute_force, made_up
@@ -55,6 +58,18 @@ def test_export_lines_are_taken_in_exactly_once(spark, streams, land, crash_once
     assert_same_rows(quarantine.select("seq", "fault"), faults.select("seq, outcome").fetchall())
 
 
+def test_csv_files_can_land_as_they_are(streams, tmp_path, crash_once):
+    (exports := tmp_path / "landing/exports").mkdir(parents=True)
+    header, line = ",".join(ORDER_FIELDS), made_up.csv_line(made_up.delivery(1))
+    (exports / "b.csv").write_text(f'{header}\n"damaged on purpose\n{line}\n')
+    streams.order_files().catch_up()
+    (exports / "a.csv").write_text(f"{header.replace('lng,poi_lat', 'lat,poi_lng')}\r\n{line}")
+    crash_once("raw_orders/batch=1")
+    _fails(streams.order_files())
+    orders = sorted(streams.order_files().catch_up().collect())
+    assert [(row.poi_lng, row.poi_lat) for row in orders] == [(300, 400), (400, 300)]
+
+
 def test_cleaning_and_its_monitors_survive_stops(spark, streams, land, crash_once, awkward_dir):
     statements = {
         "clean_orders": "clean_orders",
@@ -74,6 +89,7 @@ def test_cleaning_and_its_monitors_survive_stops(spark, streams, land, crash_onc
     quarantine = spark.read.parquet(streams.store.path("live/quarantine/orders"))
     columns = stated(awkward_dir, "rejected_orders").columns
     assert_as_stated(quarantine.select(*columns), awkward_dir, "rejected_orders")
+    assert any(Path(streams.store.path("checkpoints/clean_orders/state")).rglob("*.changelog"))
 
 
 def test_estimates_are_revised_as_orders_crowd_in(streams, land, crash_once, awkward_dir):
@@ -109,3 +125,13 @@ def test_plans_stay_optimal_as_orders_and_couriers_arrive(streams, land, crash_o
         for k in round_ids
     ]
     assert_same_rows(summaries, expected)
+
+    pairs = "order_id bigint, round_id bigint, delivery_user_id bigint, cost double"
+    plan = KeyedTable(streams.store, "live/dispatch/plan", pairs, ["order_id"]).read().dropna()
+    chosen = plan.collect()
+    for round_id, *_, served, total_cost in expected:
+        own = [row for row in chosen if row.round_id == round_id]
+        costs = [matrices[round_id][row.order_id][row.delivery_user_id] for row in own]
+        assert [row.cost for row in own] == pytest.approx(costs)
+        assert len({row.delivery_user_id for row in own}) == len(own) == served
+        assert sum(costs) == pytest.approx(total_cost)

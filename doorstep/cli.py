@@ -13,18 +13,24 @@ from doorstep.plans.corrections import jobs as corrections
 from doorstep.plans.dispatch import jobs as dispatch
 from doorstep.plans.eta import jobs as eta
 from doorstep.plans.features import jobs as features
-from doorstep.plans.overview import dashboard, stages
+from doorstep.plans.overview import dashboard, scenarios, stages
 from doorstep.plans.staffing import jobs as staffing
 from doorstep.plans.training import jobs as training
 from doorstep.session import build_session
+from doorstep.settings import PARSERS, SESSION_PREFIX, Settings
 from doorstep.sources.store import Store
 from doorstep.streaming import catalogue
 
-_MODULES = (cleaning, features, eta, training, dispatch, staffing, corrections, dashboard, stages)
+_MODULES = (importing, cleaning, features, eta, training, dispatch, staffing, corrections)
+_MODULES += (dashboard, stages, scenarios)
 _JOB_PARAMETERS = (["spark", "input_dir"], ["spark", "input_dir", "output_dir"])
 _ROWS_SHOWN = 25
 
 
+def _positional(function: Callable) -> list[str]:
+    return inspect.getfullargspec(function).args
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The batch jobs by name: the public functions of a session and an input folder."""
     return {
@@ -34,13 +40,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) in _JOB_PARAMETERS
+        and _positional(function) in _JOB_PARAMETERS
     }
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
+    if "output_dir" in _positional(job):
         return job(spark, options.input, options.output)
     return Store(spark, options.output).replace(f"results/{options.job}", job(spark, options.input))
 
@@ -66,6 +72,12 @@ def _run_import(spark: SparkSession, options: argparse.Namespace) -> None:
         importing.import_models(spark, options.models, options.input)
 
 
+def _print_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = Store(spark, options.output).read(f"reports/{options.name}")
+    rows = report.count()
+    report.orderBy("_metadata.file_path", "_metadata.row_index").show(rows, False, rows == 1)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Last-mile delivery analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -77,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of the input tables")
         if writes:
             command.add_argument("--output", required=True, help="folder for tables and reports")
+            for setting in PARSERS:
+                default = str(getattr(Settings(), setting)).strip("()").replace(" ", "")
+                command.add_argument(f"--{setting.replace('_', '-')}", help=f"default: {default}")
         return command
 
     add("run", _run_job, "run a batch job").add_argument("job", choices=jobs(), metavar="job")
@@ -91,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     setup = add("import", _run_import, "fill an input folder from text files", writes=False)
     setup.add_argument("--csv", help="file, folder or pattern of CSV order exports")
     setup.add_argument("--models", help="folder of LightGBM models named eta_p10.txt and so on")
+
+    report = commands.add_parser("report", help="print a stored report in full")
+    report.set_defaults(run=_print_report)
+    report.add_argument("name", help="such as audit, training or staffing")
+    report.add_argument("--output", required=True, help="folder that the job wrote to")
     return parser
 
 
@@ -101,8 +121,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
         return
+    given = {SESSION_PREFIX + name: text for name in PARSERS if (text := vars(options).get(name))}
     try:
-        result = options.run(build_session(), options)
+        result = options.run(build_session(settings=given), options)
     except DoorstepError as error:
         raise SystemExit(f"doorstep: {error}") from error
     if result is not None:

@@ -5,30 +5,36 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.draws import split_bucket
 from doorstep.operators import features, model_inputs, profiles, sketches
+from doorstep.operators.known_history import known_history
 from doorstep.operators.model_inputs import FEATURES
-from doorstep.plans.orders import (
-    CLEAN_TABLE,
-    FEATURE_TABLE,
-    copy_placed,
-    read_clean,
-    read_features,
-    read_placed,
-)
+from doorstep.plans import published
+from doorstep.plans.orders import copy_placed, read_clean, read_features, read_placed
+from doorstep.settings import Settings
 from doorstep.sources.scratch import materialise
 from doorstep.sources.store import Store
 
 
 def feature_stage(store: Store) -> DataFrame:
     """From the stored clean table, publish the feature table and its summary; return the table."""
-    table = store.replace(FEATURE_TABLE, features.order_features(store.read(CLEAN_TABLE)))
+    table = published.derive(store, published.FEATURE_TABLE)
     store.replace("reports/features", profiles.feature_summary(table))
     return table
 
 
-def order_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add zones, distance, calendar flags and demand density to every clean order."""
+def order_features(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings | None = None,
+) -> DataFrame:
+    """Add zones, distance, calendar flags and demand density to every clean order.
+
+    The clean table of ``output_dir`` must be there. Without one, the input is cleaned first.
+    """
     store = Store(spark, output_dir)
-    store.replace(CLEAN_TABLE, read_clean(spark, input_dir))
+    if output_dir is None:
+        published.ensure_clean(store, input_dir, settings)
     return feature_stage(store)
 
 
@@ -37,8 +43,8 @@ def daily_feature_partitions(
 ) -> DataFrame:
     """Publish the feature table with one folder per day, and list what each day's folder holds.
 
-    Readers who want a few days then touch only those. The stages read all days, so their own
-    table is spared the shuffle that this layout takes.
+    The stages' own table is cut by the date of receipt. This copy is for readers who go by the
+    exports' day key, which can differ from it.
     """
     table = features.order_features(materialise(read_clean(spark, input_dir)))
     store = Store(spark, output_dir)
@@ -86,6 +92,15 @@ def scoring_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     return frame.select("order_id", "delivery_user_id", "zone", *FEATURES)
 
 
+def backfill_known_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish for every order the courier and zone history that was known when it was received."""
+    keys, times = ("order_id", "delivery_user_id", "zone"), ("receipt_dt", "sign_dt")
+    orders = copy_placed(spark, input_dir, *keys, *times, "delivery_minutes")
+    return Store(spark, output_dir).replace("known_history", known_history(orders))
+
+
 def zone_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every zone: position, volume, couriers, delivery times, fitness for dispatch."""
     columns = ("zone", "zone_fine", "delivery_user_id", "delivery_minutes")

@@ -3,13 +3,16 @@
 import pytest
 
 from doorstep import cli
-from doorstep.errors import MissingTableError
+from doorstep.errors import DoorstepError, MissingTableError
+from doorstep.plans import published
 from doorstep.plans.overview import stages
+from doorstep.sources.store import Store
 from tests.comparing import stated
+from tests.made_up import delivery, write_tables
 
 
-def test_a_run_resumes_at_the_first_unfinished_stage(spark, sample_dir, tmp_path, monkeypatch):
-    dispatch = stages.STAGES["dispatch"]
+def test_a_run_resumes_at_the_first_unfinished_stage(spark, data_dir, tmp_path, monkeypatch):
+    sample_dir, dispatch = str(data_dir / "sf0.01"), stages.STAGES["dispatch"]
 
     def stop_before_the_log_line(store, input_dir):
         dispatch(store, input_dir)
@@ -36,12 +39,54 @@ def test_a_run_resumes_at_the_first_unfinished_stage(spark, sample_dir, tmp_path
     assert log["radius"][:1] == figures("dispatch_gain_by_radius", "sum(batches)")
     efficient = "count(*), max(n_couriers) FILTER (is_efficient)"
     assert log["staffing"] == figures("peak_staffing_curve", efficient)
-    assert all(0 <= log[stage][1] <= 1 for stage in ("train", "importance", "dispatch", "radius"))
+    assert 0.18 <= log["train"][1] < 1 and 0.4 <= log["importance"][1] <= 1
+    assert 0 < log["dispatch"][1] < 1 and 0 < log["radius"][1] < 1
 
     rerun = stages.run_stage(spark, sample_dir, str(tmp_path), "importance")
     assert sorted(row.stage_no for row in rerun.collect()) == [1, 2, 3, 4]
 
 
+def test_stages_run_again_when_what_they_rest_on_has_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stages, "STAGES", dict(list(stages.STAGES.items())[:2]))
+    store, resends = Store(spark, str(tmp_path / "out")), [delivery(9, export_no=1)]
+
+    def run() -> tuple:
+        log = sorted(stages.run_all_stages(spark, input_dir, store.root).collect())
+        versions = map(store.version, ["clean_orders", "order_features"])
+        return *(line["items"] for line in log), *versions
+
+    input_dir = write_tables(tmp_path / "in", raw_deliveries=[delivery(1)])
+    assert run() == run() == (1, 1, 1, 1)
+    orders = [delivery(order_id) for order_id in range(3)]
+    write_tables(tmp_path / "in", raw_deliveries=orders, delivery_resends=resends)
+    assert run() == (3, 3, 2, 2)
+    cli.jobs()["upsert_corrected_orders"](spark, input_dir, store.root)
+    assert run() == (3, 4, 2, 3)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "order_features",
+        "train_eta_models",
+        "dispatch_gain",
+        "dispatch_gain_by_radius",
+        "peak_staffing_curve",
+    ],
+)
+def test_a_job_with_an_output_folder_needs_the_stored_table(spark, sample_dir, tmp_path, job):
+    with pytest.raises(MissingTableError, match="run the stage that writes it"):
+        cli.jobs()[job](spark, sample_dir, str(tmp_path))
+
+
+def test_features_of_a_replaced_clean_table_are_refused(spark, empty_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for job in ("clean_orders", "order_features", "clean_orders"):
+        cli.jobs()[job](spark, empty_dir, store.root)
+    with pytest.raises(DoorstepError, match="out of date"):
+        published.stored_features(store)
+
+
 @pytest.mark.parametrize("stage", list(stages.STAGES)[1:])
 def test_a_stage_stops_if_an_earlier_one_has_not_run(spark, sample_dir, tmp_path, stage):
     with pytest.raises(MissingTableError, match="run the stage that writes it"):
@@ -54,6 +99,17 @@ def test_the_command_line_stores_and_shows_a_result(spark, sample_dir, tmp_path,
     assert (tmp_path / "results/orders_per_city/version_1/_SUCCESS").exists()
 
 
+def test_the_command_line_prints_a_report_in_full(spark, sample_dir, tmp_path, capsys, settings):
+    settings({"spark.doorstep.max_minutes": "480"})
+    folders = ["--input", sample_dir, "--output", str(tmp_path)]
+    cli.main(["run", "clean_orders", "--max-minutes", "45", *folders])
+    capsys.readouterr()
+    cli.main(["report", "audit", *folders[2:]])
+    report = Store(spark, str(tmp_path)).read("reports/audit")
+    assert capsys.readouterr().out.count("\n|") == report.count() + 1 > 60
+    assert 40 < report.where("metric = 'max_minutes'").first().value <= 45
+
+
 def test_the_command_line_names_a_missing_input(spark, tmp_path):
     with pytest.raises(SystemExit, match="eta_trees"):
         cli.main(["run", "feature_importance", "--input", str(tmp_path), "--output", str(tmp_path)])

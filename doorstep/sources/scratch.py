@@ -75,11 +75,16 @@ def release(*copies: DataFrame) -> None:
             folders.remove_temporary(copy.sparkSession, folder)
 
 
+def distil(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialise ``step(rows)``, and remove the copies that ``step`` made on the way."""
+    folder = scratch_folder(rows.sparkSession)
+    with scratch_scope(rows.sparkSession):
+        return _copy_into(folder, step(rows))
+
+
 def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One pass of a loop: materialise ``step(state)``, then release ``state`` and step's copies."""
-    folder = scratch_folder(state.sparkSession)
-    with scratch_scope(state.sparkSession):
-        following = _copy_into(folder, step(state))
+    """One pass of a loop: :func:`distil` the next state, then :func:`release` this one."""
+    following = distil(state, step)
     release(state)
     return following
 

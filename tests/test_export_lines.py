@@ -9,7 +9,6 @@ import pytest
 
 from doorstep.operators import export_lines
 from doorstep.plans.cleaning import jobs
-from doorstep.sources.inputs import read_input
 from doorstep.sources.schemas import ORDER_FIELDS
 from doorstep.sources.text_files import read_export_lines
 from tests.comparing import assert_same_rows

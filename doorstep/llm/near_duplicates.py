@@ -13,6 +13,7 @@ intersected as sorted arrays. Four lossless steps decide which texts must share
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from doorstep.llm.frames import map_texts, match_rows, whole_text
 from doorstep.llm.kernels import shingles
 from doorstep.operators.components import link_to_lowest
 from doorstep.operators.skew import first_rows, look_up, spread
-from doorstep.sources.scratch import materialise
+from doorstep.sources.scratch import distil, materialise
 
 # A tile holds one or two blocks of about this many shingles. A text weighs at least _MIN_WEIGHT,
 # which also bounds a block's texts.
@@ -256,7 +257,7 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """
     nameless = similarity.sets(docs.where("doc_id IS NULL").select("doc_id", "text"), share=0.0)
     ungrouped = nameless.select("doc_id", "n_shingles", F.lit(None))
-    return _identified_groups(docs, similarity).union(ungrouped)
+    return distil(docs, partial(_identified_groups, similarity=similarity)).union(ungrouped)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -264,8 +265,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id all stay.
     """
-    groups = _identified_groups(docs, similarity)
-    copies = materialise(groups.where("doc_id <> component_id").select("doc_id"))
+    groups = distil(docs, partial(_identified_groups, similarity=similarity))
+    copies = groups.where("doc_id <> component_id").select("doc_id")
     repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1")
     repeated = materialise(repeated.select("doc_id"))
     kept = match_rows(docs, F.col("doc_id"), copies.union(repeated), "anti")

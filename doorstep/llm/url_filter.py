@@ -65,8 +65,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _grams(order: int) -> Column:
-    """One row per character of the URL and its end, with the ``order`` characters before it."""
-    padded = F.concat(F.lit(_START * order), ascii_lower(F.col("url")), F.lit(_END))
+    """One row per character of the URL and its end, with the ``order`` characters before it.
+
+    All digits count as one character: which number a page has says nothing about other pages.
+    """
+    folded = F.translate(ascii_lower(F.col("url")), "123456789", "0" * 9)
+    padded = F.concat(F.lit(_START * order), folded, F.lit(_END))
     return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}})).")))
 
 

@@ -5,12 +5,14 @@ Odd rows are treated as the operators say: a null or wordless text goes at the q
 that share an id become one at the next, and rows without an id pass like any other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm import decontamination, jobs, near_duplicates, piece_encoding, pii, quality
 from doorstep.llm.vocabulary import load_vocabulary
-from doorstep.sources.scratch import materialise
+from doorstep.sources.scratch import advance
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply :data:`STAGES` to the folder's documents, handing over through Parquet."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = advance(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs

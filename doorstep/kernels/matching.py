@@ -6,6 +6,7 @@ a *price* for every order and courier, zero if unused: a pair's cost and two pri
 huge cost, which planners write to mean "only if need be", cannot drown the ordinary ones.
 """
 
+from collections.abc import Sequence
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -47,9 +48,9 @@ def _split(price: int) -> tuple[int, int]:
     return whole, price - whole * _UNSERVED
 
 
-def _add_orders(offers: list[dict[int, int]], n_couriers: int) -> tuple[list[int], list[int]]:
-    """Each order's courier and each courier's price, by shortest paths (Jonker and Volgenant)."""
-    chosen, holder, prices = [NO_PAIR] * len(offers), [NO_PAIR] * n_couriers, [0] * n_couriers
+def _add_orders(offers: list[dict[int, int]], prices: list[int]) -> list[int]:
+    """Each order's courier, by shortest paths that raise the ``prices`` (Jonker and Volgenant)."""
+    chosen, holder = [NO_PAIR] * len(offers), [NO_PAIR] * len(prices)
     for newcomer in range(len(offers)):
         order, so_far, heap, distance, reached_from, settled = newcomer, 0, [], {}, {}, []
         while True:
@@ -71,11 +72,14 @@ def _add_orders(offers: list[dict[int, int]], n_couriers: int) -> tuple[list[int
         while courier != NO_PAIR:
             holder[courier] = order = reached_from[courier]
             courier, chosen[order] = chosen[order], courier
-    return chosen, prices
+    return chosen
 
 
-def _solve(pairs: Pairs) -> tuple[np.ndarray, list[int], list[int]]:
-    """Which pairs an optimal plan chooses, and the prices of the orders and of the couriers."""
+def _solve(pairs: Pairs, earlier: Sequence[int] = ()) -> tuple[np.ndarray, list[int], list[int]]:
+    """Which pairs an optimal plan chooses, and the prices of the orders and of the couriers.
+
+    The couriers' ``earlier`` prices shorten the searches, but hold only if none stays unused.
+    """
     orders, couriers, costs, n_orders, n_couriers = pairs
     if n_orders > n_couriers:
         # Searches from the smaller side nearly always find a free partner, and so end early.
@@ -85,7 +89,11 @@ def _solve(pairs: Pairs) -> tuple[np.ndarray, list[int], list[int]]:
     offers = [{n_couriers + order: _UNSERVED} for order in range(n_orders)]
     for order, courier, cost in zip(orders.tolist(), couriers.tolist(), _in_units(costs)):
         offers[order][courier] = cost
-    chosen, prices = _add_orders(offers, n_couriers + n_orders)
+    is_warm = n_orders == n_couriers == len(earlier) and _split(max(earlier))[0] == 0
+    prices = [*(earlier if is_warm else [0] * n_couriers), *[0] * n_orders]
+    chosen = _add_orders(offers, prices)
+    if is_warm and max(chosen) >= n_couriers:
+        return _solve(pairs)
     own_prices = [_UNSERVED - offer[taken] - prices[taken] for offer, taken in zip(offers, chosen)]
     return np.array(chosen)[orders] == couriers, own_prices, prices[:n_couriers]
 
@@ -118,9 +126,11 @@ def optimal_plan(pairs: Pairs) -> np.ndarray:
     """
     orders, couriers, costs, *shape = pairs
     is_listed = np.full(len(costs), len(costs) <= 4 * SHORTLISTED_PER_PASS * sum(shape))
+    prices = [], []
     while True:
         listed = np.flatnonzero(is_listed)
-        is_chosen, *prices = _solve(Pairs(orders[listed], couriers[listed], costs[listed], *shape))
+        shortlist = Pairs(orders[listed], couriers[listed], costs[listed], *shape)
+        is_chosen, *prices = _solve(shortlist, prices[1])
         if is_listed.all() or (margins := _margins(pairs, *prices)).min() >= 0:
             break
         # Ties are broken at random. By cost, all orders would name the same few couriers.
@@ -193,12 +203,16 @@ def take_turns(rows: pa.Table) -> pa.Table:
     return _with_plan(orders, "greedy_", plan, pairs, courier_ids)
 
 
+def _read_prices(texts: pa.Array) -> list[int]:
+    return [int(whole) * _UNSERVED + int(rest) for whole, rest in map(str.split, texts.to_pylist())]
+
+
 def price_shortlist(rows: pa.Table) -> pa.Table:
-    """Distinct allowed pairs, with ``order_price`` and ``courier_price`` as text if chosen."""
-    rows = rows.select(["batch_id", "i", "j", "cost"])
+    """Distinct allowed pairs with a new ``order_price`` and ``courier_price``: text if chosen."""
     rows = rows.sort_by([("i", "ascending"), ("j", "ascending")])
     pairs, *_ = _read_pairs(rows, "i")
-    is_chosen, *prices = _solve(pairs)
+    is_chosen, *prices = _solve(pairs, _read_prices(rows.drop_null().sort_by("j")["courier_price"]))
+    rows = rows.select(["batch_id", "i", "j", "cost"])
     for name, side, own in zip(["order_price", "courier_price"], pairs, prices):
         written = pa.array([f"{whole} {rest}" for whole, rest in map(_split, own)], pa.string())
         rows = rows.append_column(name, written.take(pa.array(side, mask=~is_chosen)))
@@ -208,9 +222,6 @@ def price_shortlist(rows: pa.Table) -> pa.Table:
 def margins(costs: pa.Array, order_prices: pa.Array, courier_prices: pa.Array) -> pa.Array:
     """The :func:`_margins` of any pairs, given the prices that :func:`price_shortlist` wrote."""
     sides = [text.fill_null("0 0").dictionary_encode() for text in (order_prices, courier_prices)]
-    prices = [
-        [int(whole) * _UNSERVED + int(rest) for whole, rest in map(str.split, texts)]
-        for texts in (side.dictionary.to_pylist() for side in sides)
-    ]
+    prices = [_read_prices(side.dictionary) for side in sides]
     ends = (side.indices.to_numpy() for side in sides)
     return pa.array(_margins(Pairs(*ends, costs.to_numpy(), *map(len, prices)), *prices))

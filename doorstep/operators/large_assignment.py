@@ -106,7 +106,7 @@ def _in_pieces(pairs: DataFrame) -> DataFrame:
 
 def _solved(additions: DataFrame, shortlist: DataFrame) -> DataFrame:
     """The longer shortlist with new prices. One that outgrows a task is solved piece by piece."""
-    pairs = shortlist.select(*_PAIR).unionByName(additions)
+    pairs = shortlist.unionByName(additions, allowMissingColumns=True)
     if is_oversize(pairs) is None:
         tasks = pairs.groupBy("batch_id")
     else:

@@ -126,7 +126,7 @@ def test_sampled_batches_are_fair_draws_with_exact_totals(spark, awkward_dir):
     assert_same_rows(jobs.sampled_dispatch_gain(spark, awkward_dir).collect(), draws)
     by_zone = stated(awkward_dir, "dispatch_gain_by_zone")
     for total in ("greedy_minutes", "optimal_minutes"):
-        (exact,) = by_zone.aggregate(f"avg({total})").fetchone()
+        [(exact,)] = by_zone.aggregate(f"avg({total})").fetchall()
         assert mean(draw[total] for draw in draws) == pytest.approx(exact, rel=0.15)
 
     eligible = stated(awkward_dir, "zone_profile").filter("is_eligible").select("zone").fetchall()

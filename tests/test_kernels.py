@@ -66,7 +66,7 @@ def test_huge_costs_do_not_drown_the_ordinary_ones(seed):
 @given(st.integers(0, 10**6))
 def test_shortlists_are_exact_also_beside_huge_costs(seed):
     rng = np.random.default_rng(seed)
-    shape = rng.integers(70, 110, 2).tolist()
+    shape = rng.choice([70, 70, 70, 100], 2).tolist()
     orders, couriers = np.nonzero(rng.random(shape) < 0.97)
     is_huge = (orders < 3) & (couriers > 1) | (rng.random(len(orders)) < rng.choice([0, 0.9]))
     costs = np.where(is_huge, rng.choice([1e18, 1.7e308]), rng.uniform(5, 90, len(orders)))

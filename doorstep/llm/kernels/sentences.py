@@ -75,25 +75,24 @@ class Spans:
         self.text = text_of[self.start]
         runs = self.word_bounds[self.start], self.word_bounds[self.stop[self.start]]
         self.high, self.low = (_run_hashes(hashes, *runs, int(m)) for m in arrays.MULTIPLIERS)
-        self.is_first = np.zeros(len(self.start), bool)
-        self.is_first[np.unique(self.high + self.text, return_index=True)[1]] = True
 
     def distinct(self) -> pa.Array:
         """Per text the first of each of its spans: two hash halves and the sentence's number."""
         columns = self.high, self.low, (self.start - self.offsets[self.text]).astype(np.int32)
+        firsts = np.sort(np.unique(self.high + self.text, return_index=True)[1])
         spans = pa.StructArray.from_arrays(
-            [column[self.is_first] for column in columns], ["high", "low", "sentence"]
+            [column[firsts] for column in columns], ["high", "low", "sentence"]
         )
-        counts = np.bincount(self.text[self.is_first], minlength=len(self.texts))
+        counts = np.bincount(self.text[firsts], minlength=len(self.texts))
         return arrays.as_lists(spans, arrays.offsets_of(counts))
 
-    def remove(self, lost: pa.Array) -> list:
-        """Cut out the spans that start at the ``lost`` sentences or repeat inside their text.
+    def remove_all_but(self, originals: pa.Array) -> list:
+        """Cut out every span that does not start at one of its text's ``originals``.
 
         Returns per text what is left, its sentences, those removed, and the characters removed.
         """
-        bases = np.repeat(self.offsets[:-1], pc.fill_null(lost.value_lengths(), 0).to_numpy())
-        starts = np.concatenate([bases + lost.flatten().to_numpy(), self.start[~self.is_first]])
+        bases = np.repeat(self.offsets[:-1], originals.value_lengths().fill_null(0).to_numpy())
+        starts = np.setdiff1d(self.start, bases + originals.flatten().to_numpy())
         removed = np.zeros(len(self.stop), bool)
         removed[arrays.ranges(starts, self.stop[starts] - starts)] = True
 

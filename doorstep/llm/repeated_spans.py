@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.frames import map_texts, row_key
 from doorstep.llm.kernels.sentences import Spans, SpanShape
-from doorstep.operators.skew import look_up
-from doorstep.sources.scratch import materialise
 
-_LAST_RANK = 2**63 - 1
 
+def _original_spans(keyed: DataFrame, shape: SpanShape) -> DataFrame:
+    """Per ``key``, the sentences that start a span which no earlier document has.
 
-def _lost_spans(keyed: DataFrame, shape: SpanShape) -> DataFrame:
-    """Per ``key``, the sentences that start a span which a document with a lower id has too."""
+    Only each span's first holder is sought. That is a minimum, which every task takes over its
+    own rows before the shuffle, so a passage that is in most documents burdens no single task.
+    """
     hashed = map_texts(
         keyed,
         lambda texts: [Spans(texts, shape).distinct()],
         "spans array<struct<high: long, low: long, sentence: int>>",
     )
-    rank = F.coalesce(F.col("key.doc_id"), F.lit(_LAST_RANK))
-    spans = hashed.select("key", F.inline("spans"))
-    repeated = (
-        spans.groupBy("high", "low")
-        .agg(F.min(rank).alias("first"), F.count("*").alias("key_rows"))
-        .where("key_rows > 1")
-    )
+    place = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "sentence")
     return (
-        look_up(spans, repeated, ["high", "low"], spread_by=["key"], how="inner")
-        .where(rank > F.col("first"))
-        .groupBy("key")
-        .agg(F.collect_set("sentence").alias("lost"))
+        hashed.select("key.*", F.inline("spans"))
+        .groupBy("high", "low")
+        .agg(F.min(place).alias("first"))
+        .groupBy(F.struct("first.doc_id", "first.text_hash").alias("key"))
+        .agg(F.collect_list("first.sentence").alias("originals"))
     )
 
 
@@ -42,15 +37,15 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     by a 128-bit hash. The first of equal spans, by id and then position, is the original, and
     every sentence under any other is removed with the white space after it.
 
-    A null text comes back empty, and long ones are read whole. Rows with the same id tie, so they
-    remove nothing from each other, and null ids come last. Every row is kept, even if none of its
-    text is; other columns are left out, and an empty table gives no rows.
+    A null text comes back empty, and long ones are read whole. Null ids come last, and texts
+    with one id in the order of their hashes; repeats of a row tie, and so keep the same text.
+    Every row is kept, even if emptied; other columns are left out; an empty table gives no rows.
     """
     keyed = docs.select(row_key().alias("key"), "text")
-    marked = keyed.join(materialise(_lost_spans(keyed, shape)), "key", "left")
+    marked = keyed.join(_original_spans(keyed, shape), "key", "left")
     return map_texts(
-        marked.select("key.doc_id", "text", "lost"),
-        lambda texts, lost: Spans(texts, shape).remove(lost),
+        marked.select("key.doc_id", "text", "originals"),
+        lambda texts, originals: Spans(texts, shape).remove_all_but(originals),
         "text string, n_sentences long, n_removed long, removed_chars long",
-        also_reads=["lost"],
+        also_reads=["originals"],
     )

@@ -21,6 +21,7 @@ TABLES_PER_WALK = 4
 # When this many walks miss the target recall, walks are started closer together instead.
 _MAX_WALKS = 12
 _RECALL_TRIALS = 1_000
+_TRIAL_BYTES = 1_000
 _SCREEN_BITS = 22
 
 _KEPT_BYTES = np.array(
@@ -107,7 +108,11 @@ def _stretches(offsets: np.ndarray, reach: int, stride: int) -> tuple[np.ndarray
 
 
 def _edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
-    """``item`` with bytes inserted, replaced or dropped, behind a few bytes of other text."""
+    """``item`` with bytes inserted, replaced or dropped, behind a few bytes of other text.
+
+    Of a long item only a part is tried, as densely edited: the whole can only be easier to find.
+    """
+    item, edits = item[:_TRIAL_BYTES], edits * min(len(item), _TRIAL_BYTES) // len(item)
     copy = bytearray(item)
     places = np.sort(random.choice(len(item), edits, False))[::-1]
     kinds, sources = random.integers(0, 3, edits), random.integers(0, len(item), edits)

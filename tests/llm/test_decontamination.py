@@ -87,6 +87,13 @@ def test_odd_rows_on_both_sides(frame):
     assert_same_rows(decontamination.drop_contaminated(docs, items), frame(clean))
 
 
+def test_a_very_long_item_is_verified_whole(frame):
+    item = "".join(random.Random(21).choices("abcdefgh", k=20_000))
+    docs = frame([(1, f"{item[:9_000]}x{item[9_000:]}"), (2, item[:15_000])])
+    found = decontamination.find_contamination(docs, frame([(7, item)], ITEMS))
+    assert _matches(found) == {(1, 7, 1)}
+
+
 def test_empty_tables(frame):
     some = [(1, "one text that is long enough")]
     assert decontamination.find_contamination(frame([]), frame(some, ITEMS)).isEmpty()

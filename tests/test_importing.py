@@ -33,7 +33,7 @@ _NUMBERS = {
 def _records(content: str) -> list[list[str]]:
     """A file's records as unquoted fields, read a character at a time; none if malformed."""
     texts, is_quoted = [""], False
-    for letter in content.removeprefix("﻿"):
+    for letter in content.removeprefix("\ufeff"):
         is_quoted ^= letter == '"'
         if letter == "\n" and not is_quoted:
             texts[-1:] = [texts[-1].removesuffix("\r"), ""]
@@ -79,7 +79,7 @@ def files(sample_dir) -> dict[str, str]:
     sample = pq.read_table(f"{sample_dir}/export_files.parquet").to_pylist()
     rng, header = random.Random(1), ",".join(ORDER_FIELDS)
     lines = [csv_line(delivery(1, typecode=it), quoting=csv.QUOTE_ALL) for it in ["a\r\n\nb", '"']]
-    whole = "\r\n".join(["﻿", header, *lines, "", header, 'stray"', 'quotes"', *lines])
+    whole = "\r\n".join(["\ufeff", header, *lines, "", header, 'stray"', 'quotes"', *lines])
     cut = {f"cut_{k}.csv": whole[: rng.randrange(len(whole))] for k in range(20)}
     cut["Open.csv"] = f"{header}\n{csv_line(delivery(2))}\r"
     return {row["file_name"]: row["content"] for row in sample} | cut

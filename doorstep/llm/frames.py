@@ -14,7 +14,7 @@ from doorstep.operators import skew
 from doorstep.sources.scratch import materialise
 
 # Python receives texts in batches of BATCH_BYTES, and most kernels work on CHUNK_BYTES at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -70,6 +70,8 @@ def map_texts(
                 part = batch[chunk]
                 columns = [*part.select(carried).columns, *kernel(*part.select(read).columns)]
                 yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+        # The worker lives on, and would otherwise hold this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.withColumn("text", whole_text()).mapInArrow(apply, schema)
 

@@ -46,7 +46,10 @@ SHAPES = {
     "name": rf"(?=\p{{Lu}})(?!(?:{_TITLES}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
 }
 KINDS = tuple(SHAPES)
-CANDIDATE_PATTERN = rf"(?<![\pL\pN._%+-])(?:{'|'.join(SHAPES.values())})(?![\pL\pN])"
+
+# Turns most places away cheaply: no shape starts inside a word, or with an ordinary small one.
+_NOT_PLAIN = r"(?<![a-z])(?!\p{Ll}*+[,.]?+\s(?![\[(]at))"
+CANDIDATE_PATTERN = rf"{_NOT_PLAIN}(?<![\pL\pN._%+-])(?:{'|'.join(SHAPES.values())})(?![\pL\pN])"
 
 # Narrower forms of some shapes: numbering plans, issued ranges and usual key lengths.
 _USUAL_FORMS = {

@@ -24,6 +24,9 @@ from doorstep.sources.scratch import materialise
 COMMON_WORDS = 200_000
 _MAX_COMMON_WORD_BYTES = 28
 
+# Only words with one use in this many tokens are ranked, so at most this many meet in one task.
+_MAX_RANKED_WORDS = 4_000_000
+
 # The chance of the end, for which a vocabulary has no score.
 _PRIOR_END = 1e-3
 
@@ -104,6 +107,7 @@ def _score_in_place(docs: DataFrame, model: LatticeModel) -> DataFrame:
     """All that needs no join: the lattice sums, and the baseline's sums over common words."""
     common = (
         model.word_counts.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
+        .where(F.col("uses") >= model.n_tokens / _MAX_RANKED_WORDS)
         .orderBy(F.desc("uses"), "word")
         .limit(COMMON_WORDS)
     )

@@ -21,7 +21,17 @@ class SpanShape(NamedTuple):
 
     min_sentences: int = 2
     min_words: int = 20
-    max_sentence_words: int = 16
+    max_sentence_words: int = 15
+
+    @property
+    def certain_words(self) -> int:
+        """Copies of a passage of this many words share a span, whatever text surrounds them.
+
+        Within one sentence's length the copies reach a common boundary, and from there they are
+        divided alike for as long as the longest span can last.
+        """
+        longest = self.max_sentence_words
+        return longest + max(self.min_words + longest, self.min_sentences * longest + 1)
 
 
 def _ends_sentence(data: np.ndarray, words: arrays.Words) -> np.ndarray:

@@ -35,7 +35,9 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     sentence a span runs over as many as ``shape`` asks for; its least number of words keeps short
     phrases that recur by chance. Spans are equal if their words are, A-Z in either case, as told
     by a 128-bit hash. The first of equal spans, by id and then position, is the original, and
-    every sentence under any other is removed with the white space after it.
+    every sentence under any other is removed with the white space after it. No later copy of a
+    passage of ``shape.certain_words``, by default 50, stays whole, even if it starts in
+    mid-sentence; sentences that it shares with other text are kept.
 
     A null text comes back empty, and long ones are read whole. Null ids come last, and texts
     with one id in the order of their hashes; repeats of a row tie, and so keep the same text.

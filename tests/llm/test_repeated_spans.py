@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from doorstep.llm import jobs
-from doorstep.llm.kernels.sentences import SpanShape
+from doorstep.llm.kernels.sentences import Spans, SpanShape
 from doorstep.llm.repeated_spans import remove_repeated_spans
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import odd_rows, prose, random_words, words_of
@@ -43,17 +44,36 @@ def test_removals_agree_with_reading_the_documents_in_order(request, frame, shap
 @pytest.mark.parametrize("punctuated", [True, False])
 def test_passages_of_fifty_words_are_caught_wherever_they_start(frame, punctuated):
     rng = random.Random(18)
-    passages = [prose(rng, 51) for _ in range(99)]
+    passages = [prose(rng, 50) for _ in range(99)]
     if not punctuated:
-        passages = [" ".join(random_words(rng, 51)) for _ in range(99)]
+        passages = [" ".join(random_words(rng, 50)) for _ in range(99)]
     texts = [f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for passage in passages * 2]
     left = [row.text for row in sorted(remove_repeated_spans(frame([*enumerate(texts)])).collect())]
     assert left[:99] == texts[:99]
-    assert sum(passage in text for passage, text in zip(passages, left[99:])) <= 1
+    assert not any(passage in text for passage, text in zip(passages, left[99:]))
     for before, after in zip(map(words_of, texts), map(words_of, left)):
         assert before[:30] == after[:30] and before[-30:] == after[-30:]
 
 
+@pytest.mark.parametrize("shape", [SpanShape(), SpanShape(2, 5, 3), SpanShape(3, 1, 2)])
+@pytest.mark.parametrize("stock", [["a", "b", "c"], ["a", "b.", "c\n"], [*map(str, range(999))]])
+def test_copies_of_the_certain_length_always_share_a_span(shape, stock):
+    rng = random.Random(22)
+
+    def words(count: int) -> str:
+        return " ".join(rng.choices(stock, k=count))
+
+    def spans_amid_other_words(passages: list[str]) -> set[tuple[int, int]]:
+        texts = [f"{words(rng.randrange(17))} {it} {words(rng.randrange(17))}" for it in passages]
+        spans = Spans(pa.array(texts), shape)
+        return set(zip(spans.text.tolist(), spans.high.tolist()))
+
+    passages = [words(shape.certain_words) for _ in range(10_000)]
+    shared = spans_amid_other_words(passages) & spans_amid_other_words(passages)
+    assert len({passage for passage, _ in shared}) == len(passages)
+    assert shape.certain_words <= 50
+
+
 def test_odd_rows_keep_their_text_unless_it_repeats(frame):
     rows = odd_rows()
     copied = " ".join(random_words(random.Random(19), 12)) + ". "

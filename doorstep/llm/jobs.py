@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import (
     decontamination,
+    fingerprints,
     likelihood,
     near_duplicates,
     piece_encoding,
@@ -81,6 +82,12 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def document_trees(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's Merkle tree, to be compared with that of a later version."""
+    docs = read_table(spark, input_dir, "documents")
+    return fingerprints.fingerprint(docs).select("doc_id", "tree")
+
+
 def document_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds :data:`CONTEXT_TOKENS`."""
     counts = token_counts.count_tokens(read_table(spark, input_dir, "documents"), load_vocabulary())

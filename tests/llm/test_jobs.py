@@ -1,8 +1,10 @@
-"""Every job copes with tables that hold nothing but ids."""
+"""Every job copes with tables that hold nothing but ids, and runs from the command line."""
 
 import pytest
 
-from doorstep.llm import jobs
+from doorstep.llm import cli, jobs
+from doorstep.sources.store import Store
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -16,19 +18,26 @@ def input_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.lattice_likelihood,
-        jobs.url_verdicts,
-        jobs.encoded_documents,
-        jobs.personal_data,
-        jobs.document_token_counts,
-        jobs.quality_scores,
-        jobs.near_duplicate_groups,
-        jobs.benchmark_contamination,
-        jobs.deduplicated_passages,
-    ],
-)
+@pytest.mark.parametrize("job", cli.JOBS.values())
 def test_rows_without_any_content_still_get_a_result(spark, input_dir, job):
     assert sorted(row[0] for row in job(spark, input_dir).collect()) == [0, 1]
+
+
+def test_a_command_stores_its_result_beside_earlier_ones(spark, input_dir, tmp_path, capsys):
+    for _ in range(2):
+        cli.main(["document_trees", "--input", input_dir, "--output", str(tmp_path)])
+    assert capsys.readouterr().out == "document_trees: 2 rows\n" * 2
+    assert len(list(tmp_path.glob("document_trees/version_*"))) == 2
+    stored = Store(spark, str(tmp_path)).read("document_trees")
+    assert_same_rows(stored, jobs.document_trees(spark, input_dir))
+
+
+def test_a_command_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="pages"):
+        cli.main(["url_verdicts", "--input", str(tmp_path), "--output", str(tmp_path)])
+
+
+def test_the_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    assert set(cli.JOBS) <= set(capsys.readouterr().out.split())

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.llm import decontamination, jobs, near_duplicates, piece_encoding, pii, quality
+from doorstep.llm import cli, decontamination, jobs, near_duplicates, piece_encoding, pii, quality
 from doorstep.llm.vocabulary import load_vocabulary
 from doorstep.sources.scratch import advance
 
@@ -59,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = advance(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(offered={"token_ids": run})

@@ -6,25 +6,27 @@ against all the others show that leaving them out changed nothing.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.grid import finite
 from doorstep.kernels import matching
 from doorstep.operators.components import link_to_lowest
-from doorstep.operators.skew import first_rows
-from doorstep.sources.scratch import advance, materialise, release
+from doorstep.operators.skew import first_rows, look_up, number_all
+from doorstep.sources.scratch import advance, distil, materialise, release, scratch_folder
 
 ORDER = ["batch_id", "i"]
 COURIER = ["batch_id", "j"]
 _PAIR = [*ORDER, "j", "cost"]
 _PRICED = "batch_id long, i long, j long, cost double, order_price string, courier_price string"
+_CHOICE = "batch_id long, turn_no long, greedy_j long, greedy_cost double"
 
 # The most pairs that one task is given, a few hundred megabytes.
 MAX_TASK_PAIRS = 4_000_000
 
-# So many orders choose in one greedy pass. Each needs only as many of its cheapest free couriers.
-TURNS_PER_PASS = 1_000
+# Greedy turns are cut into runs of this many. In a run that has a pass to itself, each order needs
+# only as many of its cheapest free couriers. A task thus gets at most twice the square in pairs.
+TURNS_PER_RUN = 1_000
 
 
 def is_oversize(pairs: DataFrame) -> Column | None:
@@ -49,32 +51,67 @@ def assign(pairs: DataFrame, methods: tuple[str, ...]) -> DataFrame:
         names = {"j": "optimal_j", "cost": "optimal_cost"}
         plans = plans.join(chosen.withColumnsRenamed(names), ORDER, "left")
     if "greedy" in methods:
-        plans = plans.join(_greedy_plan(allowed), ORDER, "left")
+        plans = plans.join(distil(allowed, _greedy_plan), ORDER, "left")
     return plans
 
 
-def _take_turns(pairs: DataFrame, turns: DataFrame, plan: DataFrame) -> DataFrame:
-    taken = plan.selectExpr("batch_id", "greedy_j AS j")
-    free = pairs.join(turns, ORDER).join(taken, COURIER, "left_anti")
-    offers = first_rows(free, ORDER, ["cost", "j"], TURNS_PER_PASS)
-    choices = offers.groupBy("batch_id").applyInArrow(matching.take_turns, plan.drop("i").schema)
-    return plan.unionByName(turns.join(choices, ["batch_id", "turn_no"], "left"))
+def _turns(pairs: DataFrame) -> DataFrame:
+    """Per order its ``turn_no`` in its batch, and the number of its pairs as ``key_rows``."""
+    key_rows = F.count("*").alias("key_rows")
+    orders = materialise(pairs.groupBy(*ORDER).agg(F.min("cost").alias("cheapest"), key_rows))
+    placed = materialise(number_all(orders, ["batch_id", "cheapest", "i"]))
+    batches = placed.groupBy("batch_id").agg(F.min("place").alias("first"), key_rows)
+    return look_up(placed, batches, ["batch_id"], spread_by=["i"]).selectExpr(
+        *ORDER, "key_rows", "bigint(place - first + 1) AS turn_no"
+    )
+
+
+def _with_passes(turns: DataFrame) -> DataFrame:
+    """Add the ``pass_no``, from 1, of each turn's run, and whether that run ``is_dense``.
+
+    Sparse runs share a pass for as long as all their pairs fit it. A dense run is given twice a
+    pass's weight, so no other run's middle falls into the same pass as its own.
+    """
+    pass_pairs, in_batch = TURNS_PER_RUN**2, Window.partitionBy("batch_id")
+    in_runs = turns.withColumn("run", F.expr(f"(turn_no - 1) div {TURNS_PER_RUN}"))
+    is_dense = F.sum("key_rows") > pass_pairs
+    weight = F.when(is_dense, 2 * pass_pairs).otherwise(F.sum("key_rows"))
+    middle = F.sum("weight").over(in_batch.orderBy("run")) - F.col("weight") / 2
+    pass_no = F.dense_rank().over(in_batch.orderBy("stretch"))
+    runs = (
+        in_runs.groupBy("batch_id", "run")
+        .agg(is_dense.alias("is_dense"), weight.alias("weight"))
+        .withColumn("stretch", F.floor(middle / pass_pairs))
+        .select("batch_id", "run", "is_dense", pass_no.alias("pass_no"))
+    )
+    return in_runs.join(runs, ["batch_id", "run"]).drop("run")
+
+
+def _take_turns(pairs: DataFrame, earlier_choices: DataFrame) -> DataFrame:
+    free = pairs.join(earlier_choices.selectExpr("batch_id", "greedy_j AS j"), COURIER, "left_anti")
+    cheapest = first_rows(free.where("is_dense"), ORDER, ["cost", "j"], TURNS_PER_RUN)
+    offers = cheapest.unionByName(free.where("NOT is_dense"))
+    return offers.groupBy("batch_id").applyInArrow(matching.take_turns, _CHOICE).dropna()
 
 
 def _greedy_plan(pairs: DataFrame) -> DataFrame:
-    """Let the orders choose in runs of ``TURNS_PER_PASS``, each run from what the last left."""
-    orders = materialise(pairs.groupBy(*ORDER).agg(F.min("cost").alias("cheapest")))
-    choice = "i bigint, batch_id bigint, turn_no bigint, greedy_j bigint, greedy_cost double"
-    plan, turns_taken = pairs.sparkSession.createDataFrame([], choice), 0
-    while True:
-        waiting = orders.join(plan, ORDER, "left_anti")
-        next_up = first_rows(waiting, ["batch_id"], ["cheapest", "i"], TURNS_PER_PASS, place="turn")
-        turns = materialise(next_up.selectExpr(*ORDER, f"turn + {turns_taken}L AS turn_no"))
-        if turns.isEmpty():
-            return plan
-        plan = advance(plan, partial(_take_turns, pairs, turns))
-        release(turns)
-        turns_taken += TURNS_PER_PASS
+    """Let the orders choose in passes, each pass from the couriers that the earlier ones left.
+
+    The pairs are stored with one folder per pass, so each is read once however many passes there
+    are, and a pass writes only its own choices.
+    """
+    turns = materialise(_with_passes(_turns(pairs)))
+    by_pass = look_up(pairs, turns, ORDER, spread_by=["j"]).hint("rebalance", "pass_no")
+    by_pass, folder = materialise(by_pass, "pass_no"), scratch_folder(pairs.sparkSession)
+
+    def choices_so_far() -> DataFrame:
+        return pairs.sparkSession.read.schema(_CHOICE).parquet(folder)
+
+    [passes] = turns.selectExpr("nvl(max(pass_no), 0)").first()
+    for pass_no in range(1, passes + 1):
+        choices = _take_turns(by_pass.where(F.col("pass_no") == pass_no), choices_so_far())
+        choices.write.mode("append").parquet(folder)
+    return turns.select(*ORDER, "turn_no").join(choices_so_far(), ["batch_id", "turn_no"], "left")
 
 
 def _best_challengers(pairs: DataFrame, chosen: DataFrame) -> DataFrame:

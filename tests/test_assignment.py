@@ -106,10 +106,31 @@ def test_pieces_find_the_optimum_where_no_shortlist_fits(table, monkeypatch):
 
 def test_batches_too_large_for_a_task_get_the_greedy_plan(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 5)
-    monkeypatch.setattr(large_assignment, "TURNS_PER_PASS", 2)
+    monkeypatch.setattr(large_assignment, "TURNS_PER_RUN", 2)
     assert_as_stated(jobs.greedy_assignment(spark, awkward_dir), awkward_dir, "greedy_assignment")
 
 
+def test_sparse_turns_share_a_greedy_pass_and_no_pair_is_read_twice(table, monkeypatch, as_if_huge):
+    rng = random.Random(9)
+    pairs = [
+        {"batch_id": 0, "i": i, "j": j, "cost": float(i // 3 + rng.randrange(4))}
+        for i in range(300)
+        for j in rng.sample(range(500), 450 if i in (110, 111, 290) else 2)
+    ]
+    in_one_task = assignment.greedy_assignment(table("pair_costs", pairs)).collect()
+    take_turns, pairs_read = large_assignment._take_turns, []
+
+    def counting(rows, earlier_choices):
+        pairs_read.append(rows.count())
+        return take_turns(rows, earlier_choices)
+
+    monkeypatch.setattr(large_assignment, "_take_turns", counting)
+    monkeypatch.setattr(large_assignment, "MAX_TASK_PAIRS", 800)
+    monkeypatch.setattr(large_assignment, "TURNS_PER_RUN", 20)
+    assert_same_rows(assignment.greedy_assignment(table("pair_costs", pairs)), in_one_task)
+    assert sum(pairs_read) == len(pairs) and len(pairs_read) <= 6
+
+
 def test_every_waiting_order_is_in_an_optimal_dispatch_plan(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(live_dispatch, "BLOCK_SIDE", 2)
     matrices = round_matrices(awkward_dir)

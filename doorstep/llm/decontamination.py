@@ -20,9 +20,14 @@ from doorstep.llm.kernels import arrays, cgk
 from doorstep.operators.reports import union_all
 from doorstep.sources.scratch import materialise
 
-# Items are indexed, and sent to the tasks, in blocks of this many bytes plus one item. The index
-# takes at most 576 bytes per byte, and every block costs one scan of the corpus.
-BLOCK_BYTES = 256 << 10
+# Items are fetched, and walks chosen for them, in blocks of this many bytes plus one item.
+BLOCK_BYTES = 16 << 20
+
+# One scan of the corpus seeks this many hash keys plus one item's: about 160 MB for each task.
+SCAN_KEYS = 8_000_000
+
+# What one scan seeks: indexes, each with the ids of its items.
+Indexes = list[tuple[list[int], cgk.StretchIndex]]
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("edit_distance", pa.int32())])
 
@@ -58,24 +63,41 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def build_indexes(
+def _sampled_items(
     items: list[tuple[int, str]], tolerance: Tolerance
-) -> list[tuple[list[int], cgk.StretchIndex]]:
-    """One index per size of walk that the items call for, with the ids of its items."""
+) -> Iterator[tuple[cgk.Sampling, tuple[int, bytes, int]]]:
+    """Per item the sampling for its size, and its id, normalised spelling and allowed edits."""
     normalised = arrays.as_texts(*cgk.normalise(pa.array([text for _, text in items], pa.utf8())))
     by_reach = defaultdict(list)
     for (item_id, _), text in zip(items, normalised.to_pylist()):
         if len(spelling := text.strip(" ").encode()) >= tolerance.min_item_bytes:
-            by_reach[cgk.reach_for(len(spelling))].append((spelling, item_id))
-    indexes = []
+            edits = len(spelling) * tolerance.edit_percent // 100
+            by_reach[cgk.reach_for(len(spelling))].append((item_id, spelling, edits))
     for reach, members in by_reach.items():
-        spellings, ids = map(list, zip(*sorted(members, key=lambda member: member[0])))
-        allowed = [len(spelling) * tolerance.edit_percent // 100 for spelling in spellings]
-        indexes.append((ids, cgk.StretchIndex(spellings, allowed, reach, tolerance.target_recall)))
-    return indexes
-
-
-def _search(docs: DataFrame, indexes: list[tuple[list[int], cgk.StretchIndex]]) -> DataFrame:
+        members.sort(key=lambda member: member[1])
+        _, spellings, allowed = map(list, zip(*members))
+        sampling = cgk.Sampling(spellings, allowed, reach, tolerance.target_recall)
+        yield from ((sampling, member) for member in members)
+
+
+def plan_scans(items: list[tuple[int, str]], tolerance: Tolerance) -> Iterator[Indexes]:
+    """The indexes of one scan at a time, filled up to :data:`SCAN_KEYS`; at least one scan."""
+    scans, keys = [defaultdict(list)], 0
+    for sampling, member in _sampled_items(items, tolerance):
+        if keys >= SCAN_KEYS:
+            scans.append(defaultdict(list))
+            keys = 0
+        scans[-1][sampling].append(member)
+        keys += (len(member[1]) - sampling.reach + 1) * sampling.tables
+    for scan in scans:
+        indexes = []
+        for sampling, members in scan.items():
+            ids, spellings, allowed = map(list, zip(*members))
+            indexes.append((ids, cgk.StretchIndex(spellings, allowed, sampling)))
+        yield indexes
+
+
+def _search(docs: DataFrame, indexes: Indexes) -> DataFrame:
     def kernel(texts: pa.Array) -> list[pa.Array]:
         data, offsets = cgk.normalise(texts)
         least = [{} for _ in range(len(texts))]
@@ -91,8 +113,8 @@ def _search(docs: DataFrame, indexes: list[tuple[list[int], cgk.StretchIndex]])
 
 def _matches(docs: DataFrame, items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """``key``, ``item_id`` and ``edit_distance`` of every row and item that match."""
-    searches = (_search(docs, build_indexes(block, tolerance)) for block in _item_blocks(items))
-    return union_all(map(materialise, searches))
+    scans = (scan for block in _item_blocks(items) for scan in plan_scans(block, tolerance))
+    return union_all(materialise(_search(docs, indexes)) for indexes in scans)
 
 
 def find_contamination(

@@ -22,7 +22,10 @@ TABLES_PER_WALK = 4
 _MAX_WALKS = 12
 _RECALL_TRIALS = 1_000
 _TRIAL_BYTES = 1_000
-_SCREEN_BITS = 22
+
+# A table of flags, with at least this many slots per key and in all, turns most misses away.
+_SLOTS_PER_KEY = 8
+_MIN_SLOTS = 1 << 22
 
 _KEPT_BYTES = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else arrays.SPACE for byte in range(256)], np.uint8
@@ -121,8 +124,8 @@ def _edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
     return bytes(int(random.integers(MAX_REACH))) + bytes(copy)
 
 
-class StretchIndex:
-    """Hash tables over the stretches at every offset of some items of like size.
+class Sampling:
+    """The ``walks``, and their ``reach`` and ``stride``, that suit some items of like size.
 
     Walks are added until the hardest copies, those of the shortest quarter of the items with all
     the allowed edits, are found at the target recall. Each item holds ``reach + stride - 1``
@@ -130,54 +133,63 @@ class StretchIndex:
     """
 
     def __init__(self, items: list[bytes], allowed: list[int], reach: int, target_recall: float):
-        self.items, self.allowed = items, allowed
         self.reach, self.stride = reach, max(reach // 2, 1)
         random = np.random.default_rng(0)
         by_length = np.argsort([len(item) for item in items], kind="stable")
-        sources = by_length[np.arange(_RECALL_TRIALS) * len(items) // (4 * _RECALL_TRIALS)]
-        copies = [_edited(items[source], allowed[source], random) for source in sources]
-        while not self._add_walks(copies, sources, target_recall, random):
+        tried = by_length[np.arange(_RECALL_TRIALS) * len(items) // (4 * _RECALL_TRIALS)]
+        originals = [items[item][:_TRIAL_BYTES] for item in tried]
+        copies = [_edited(items[item], allowed[item], random) for item in tried]
+        while not self._add_walks(originals, copies, target_recall, random):
             if self.stride > 1:
                 self.stride //= 2
             else:
                 self.reach //= 2
+        self.tables = len(self.walks) * TABLES_PER_WALK
+
+    def _trial_keys(self, texts: list[bytes], stride: int) -> tuple[np.ndarray, np.ndarray]:
+        """The newest walk's keys, shifted so that they differ between trials, and their trials."""
+        data, offsets = arrays.as_bytes(pa.array(texts, pa.binary()))
+        starts, trial = _stretches(offsets, self.reach, stride)
+        return self.walks[-1].keys(data, starts) + trial.astype(np.uint64), trial
 
     def _add_walks(
-        self, copies: list[bytes], sources: np.ndarray, target: float, random: np.random.Generator
+        self, items: list[bytes], copies: list[bytes], target: float, random: np.random.Generator
     ) -> bool:
-        data, offsets = arrays.as_bytes(pa.array(self.items, pa.binary()))
-        starts, item = _stretches(offsets, self.reach, 1)
-        copy_data, copy_offsets = arrays.as_bytes(pa.array(copies, pa.binary()))
-        copy_starts, copy = _stretches(copy_offsets, self.reach, self.stride)
-        self.walks, tables, found = [], [], np.zeros(len(copies), bool)
+        self.walks, found = [], np.zeros(len(copies), bool)
         while len(self.walks) < _MAX_WALKS and found.mean() < target:
-            self.walks.append(walk := Walk(self.reach, random))
-            tables.append(walk.keys(data, starts))
-            wanted = walk.keys(copy_data, copy_starts) + sources[copy].astype(np.uint64)
-            known = np.sort(tables[-1] + item.astype(np.uint64), axis=None)
+            self.walks.append(Walk(self.reach, random))
+            known = np.sort(self._trial_keys(items, 1)[0], axis=None)
+            wanted, trial = self._trial_keys(copies, self.stride)
             collides = known.take(known.searchsorted(wanted), mode="clip") == wanted
-            found[copy[collides.any(axis=0)]] = True
+            found[trial[collides.any(axis=0)]] = True
         self.recall = float(found.mean())
-        if self.recall < target and self.reach > 1:
-            return False
-        keys = np.concatenate(tables).ravel()
-        self._store(keys, np.resize(item.astype(np.int32), len(keys)))
-        return True
-
-    def _store(self, keys: np.ndarray, items: np.ndarray) -> None:
-        order = np.argsort(keys, kind="stable")
-        keys, items = keys[order], items[order]
-        is_new = np.append(True, (keys[1:] != keys[:-1]) | (items[1:] != items[:-1]))
-        self.keys, self.item_at = keys[is_new], items[is_new]
-        self.screen = np.zeros(1 << _SCREEN_BITS, bool)
-        self.screen[self.keys >> np.uint64(64 - _SCREEN_BITS)] = True
+        return self.recall >= target or self.reach == 1
+
+
+class StretchIndex:
+    """Hash tables over the stretches at every offset of items that ``sampling`` suits."""
+
+    def __init__(self, items: list[bytes], allowed: list[int], sampling: Sampling):
+        self.items, self.allowed = items, allowed
+        self.walks, self.reach, self.stride = sampling.walks, sampling.reach, sampling.stride
+        data, offsets = arrays.as_bytes(pa.array(items, pa.binary()))
+        starts, item = _stretches(offsets, self.reach, 1)
+        keys = np.concatenate([walk.keys(data, starts) for walk in self.walks]).ravel()
+        item = np.tile(item.astype(np.int32), sampling.tables)[np.argsort(keys, kind="stable")]
+        keys.sort()
+        is_new = np.append(True, (keys[1:] != keys[:-1]) | (item[1:] != item[:-1]))
+        self.keys, self.item_at = keys[is_new], item[is_new]
+
+        slot_bits = (max(_SLOTS_PER_KEY * len(self.keys), _MIN_SLOTS) - 1).bit_length()
+        self.screen, self.to_slot = np.zeros(1 << slot_bits, bool), np.uint64(64 - slot_bits)
+        self.screen[self.keys >> self.to_slot] = True
 
     def _collisions(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of item and stretch that share a key, in ascending order."""
         pairs = []
         for walk in self.walks:
             keys = walk.keys(data, starts).ravel()
-            slots = (keys >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+            slots = (keys >> self.to_slot).view(np.int64)
             hopeful = np.flatnonzero(self.screen.take(slots))
             hopeful = hopeful[np.argsort(keys[hopeful])]
             first = self.keys.searchsorted(keys[hopeful])

@@ -64,9 +64,26 @@ def test_recall_reaches_its_target_and_no_match_is_false(frame):
     assert found <= expected and len(found) >= 0.95 * len(expected) > 100
 
 
-@pytest.mark.parametrize("block_bytes", [60, decontamination.BLOCK_BYTES])
-def test_an_unedited_copy_is_found_at_every_offset(frame, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+def test_scans_are_full_but_bounded_and_seek_every_item_once(monkeypatch):
+    monkeypatch.setattr(decontamination, "SCAN_KEYS", 100_000)
+    rng = random.Random(23)
+    items = [(item_id, prose(rng, rng.choice([4, 30]))) for item_id in range(500)]
+    scans = list(decontamination.plan_scans(items, decontamination.Tolerance()))
+    assert sorted(it for scan in scans for ids, _ in scan for it in ids) == list(range(500))
+
+    def computed_keys(index: cgk.StretchIndex) -> int:
+        stretches = sum(len(item) - index.reach + 1 for item in index.items)
+        return stretches * len(index.walks) * cgk.TABLES_PER_WALK
+
+    *full, last = (sum(computed_keys(index) for _, index in scan) for scan in scans)
+    assert full and all(100_000 <= keys < 110_000 for keys in full) and last < 110_000
+    assert all(len(index.keys) <= computed_keys(index) for scan in scans for _, index in scan)
+
+
+@pytest.mark.parametrize("lowered", [None, "BLOCK_BYTES", "SCAN_KEYS"])
+def test_an_unedited_copy_is_found_at_every_offset(frame, monkeypatch, lowered):
+    if lowered:
+        monkeypatch.setattr(decontamination, lowered, 60)
     rng = random.Random(15)
     items = ["".join(rng.choices("abcdefgh", k=length)) for length in (12, 22, 23, 46, 47, 300)]
     places = [(item_id, offset) for item_id in range(len(items)) for offset in range(17)]

@@ -37,12 +37,8 @@ def number_in_draw_order(
     narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``place``: each row's position in the draw order of its key, as ``number_rows`` does."""
-    drawn, counted = (
-        form.withColumn("draw", draw_key(F.col(identifier)))
-        for form in (rows, rows if narrow is None else narrow)
-    )
-    fraction = draw_fraction(F.col("draw"))
-    return number_rows(drawn, keys, ["draw", identifier], fraction, key_rows, counted).drop("draw")
+    draw = draw_key(F.col(identifier))
+    return number_rows(rows, keys, [draw, identifier], draw_fraction(draw), key_rows, narrow)
 
 
 def _side_and_pos(seat: str) -> list[str]:
@@ -82,21 +78,33 @@ def zone_batches(orders: DataFrame, frame: DataFrame | None = None) -> DataFrame
 
 def first_of_zones(orders: DataFrame) -> DataFrame:
     """Every zone's first twelve orders in draw order. Any area's first twelve are among them."""
-    drawn = in_zones(orders).withColumn("draw", draw_key(F.col("order_id")))
-    return first_rows(drawn, ZONE, ["draw", "order_id"], BATCH_ROWS)
+    # As bytes a digest sorts the same, and is half as long.
+    draw = F.unhex(draw_key(F.col("order_id")))
+    return first_rows(in_zones(orders), ZONE, [draw, "order_id"], BATCH_ROWS)
 
 
 def area_batches(firsts: DataFrame) -> DataFrame:
-    """One batch for every radius around every zone, from the :func:`first_of_zones`."""
-    zones = firsts.groupBy(*ZONE).agg(F.expr("collect_list(struct(draw, order_id)) AS firsts"))
+    """One batch for every radius around every zone, from the :func:`first_of_zones`.
+
+    Only ids are copied to the areas, and once for all radii. They are put in draw order there.
+    """
+    zones = firsts.groupBy(*ZONE).agg(F.expr("collect_list(struct(order_id)).order_id AS ids"))
+    areas = sum_over_areas(zones, max(RADIUS_KM), F.expr("collect_list(struct(ring, ids)) AS near"))
+
+    def drawn(zone: Column) -> Column:
+        return F.transform(
+            zone["ids"],
+            lambda it: F.struct(draw_key(it), it.alias("order_id"), zone["ring"].alias("ring")),
+        )
+
     per_radius = ", ".join(
-        f"""{radius}, slice(sort_array(flatten(collect_list(if(ring <= {radius}, firsts, NULL)))),
-                            1, {BATCH_ROWS}).order_id"""
+        f"{radius}, slice(filter(drawn, it -> it.ring <= {radius}), 1, {BATCH_ROWS}).order_id"
         for radius in RADIUS_KM
     )
     return (
-        sum_over_areas(zones, max(RADIUS_KM), F.expr(f"map({per_radius}) AS batches"))
-        .selectExpr(*ZONE, "explode(batches) AS (radius, order_ids)")
+        areas.withColumn("drawn", F.sort_array(F.flatten(F.transform("near", drawn))))
+        # A named map would get a filter for emptiness, which would compute every digest again.
+        .selectExpr(*ZONE, f"explode(map({per_radius})) AS (radius, order_ids)")
         .where(f"size(order_ids) = {BATCH_ROWS}")
         .selectExpr(*AREA_BATCH, "posexplode(order_ids) AS (seat, order_id)")
         .selectExpr(*AREA_BATCH, *_side_and_pos("seat"), "order_id")

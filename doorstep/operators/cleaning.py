@@ -7,6 +7,7 @@ from doorstep.functions.grid import finite
 from doorstep.functions.times import parse_export_time, seconds_between
 from doorstep.operators.skew import first_rows, look_up
 from doorstep.settings import Settings
+from doorstep.sources.key_filter import sift
 from doorstep.sources.schemas import TABLES
 
 # Up to this many city labels are written into the plan; more are joined.
@@ -38,9 +39,18 @@ def with_times(raw: DataFrame, settings: Settings | None = None) -> DataFrame:
     )
 
 
-def first_copies(raw: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """The earliest row of every order, timed but not checked: a repeat never replaces it."""
-    return first_rows(with_times(raw, settings), ["order_id"], ["seq"])
+def first_copies(
+    raw: DataFrame, settings: Settings | None = None, sifted: bool = False
+) -> DataFrame:
+    """The earliest row of every order, timed but not checked: a repeat never replaces it.
+
+    If ``sifted``, a pass over the ids finds the repeated orders, and the others are not shuffled.
+    That pays for large, stored exports of which most columns are kept.
+    """
+    if not sifted:
+        return first_rows(with_times(raw, settings), ["order_id"], ["seq"])
+    doubtful, single = sift(raw, repeated_orders(raw), ["order_id"])
+    return with_times(single, settings).unionByName(first_copies(doubtful, settings))
 
 
 def with_city(rows: DataFrame, city_labels: DataFrame) -> DataFrame:
@@ -69,10 +79,10 @@ def as_clean(timed: DataFrame, city_labels: DataFrame, *extra: str) -> DataFrame
 
 
 def clean_orders(
-    raw: DataFrame, city_labels: DataFrame, settings: Settings | None = None
+    raw: DataFrame, city_labels: DataFrame, settings: Settings | None = None, sifted: bool = False
 ) -> DataFrame:
     """One row per order whose first copy has valid times and a plausible duration."""
-    return as_clean(first_copies(raw, settings), city_labels)
+    return as_clean(first_copies(raw, settings, sifted), city_labels)
 
 
 def as_rejected(marked: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import grid
 from doorstep.functions.times import calendar_columns
-from doorstep.operators.skew import look_up
+from doorstep.operators.skew import look_up, with_salt
+from doorstep.sources.sizes import looks_small
 
 # Features that count the orders, the row's own included, with the same quarter hour and key.
 WINDOW_COUNTS = {"demand_density": "zone", "courier_load": "delivery_user_id"}
@@ -57,22 +58,38 @@ def window_peers(orders: DataFrame, others: DataFrame) -> DataFrame:
     return marked.where(shares_any).select(*orders.columns)
 
 
+def _salted_count(key: str, *coarser: str) -> Column:
+    """The orders of a row's ``key`` and quarter hour, for rows that come from ``with_salt``."""
+    peers = F.count("*").over(Window.partitionBy(*coarser, key, "time_window", "salt"))
+    is_known = F.col(key).isNotNull() & F.col("time_window").isNotNull()
+    return F.when(is_known, F.coalesce("key_rows", peers))
+
+
 def with_window_counts(
-    orders: DataFrame, names: Iterable[str] = WINDOW_COUNTS, among: DataFrame | None = None
+    orders: DataFrame,
+    names: Iterable[str] = WINDOW_COUNTS,
+    among: DataFrame | None = None,
+    is_part: bool = True,
 ) -> DataFrame:
     """Add those of the named :data:`WINDOW_COUNTS` that ``orders`` does not have yet.
 
-    If ``orders`` is only a part of those that count, ``among`` is all of them.
+    ``among`` is all the orders that count, if ``orders`` ``is_part`` of them or is costly to read.
+    Many orders that are all there are counted where they meet, without a table of counts.
     """
+    is_whole = among is None or not is_part
     counted, among = orders, orders if among is None else among
     for name in (name for name in names if name not in orders.columns):
         key = WINDOW_COUNTS[name]
-        # Most windows hold one order. Without those the joined table is several times smaller.
-        shared = window_counts(among, key, name).where(f"{name} > 1")
-        alone = f"if({key} IS NULL OR time_window IS NULL, NULL, 1)"
-        counted = look_up(
-            counted, shared.selectExpr("*", f"{name} AS key_rows"), [key, "time_window"]
-        ).selectExpr(*counted.columns, f"nvl({name}, {alone}) AS {name}")
+        if is_whole and not looks_small(among):
+            salted = with_salt(counted, [key, "time_window"], among)
+            counted = salted.select(*counted.columns, _salted_count(key).alias(name))
+        else:
+            # Most windows hold one order. Without those the joined table is several times smaller.
+            shared = window_counts(among, key, name).where(f"{name} > 1")
+            alone = f"if({key} IS NULL OR time_window IS NULL, NULL, 1)"
+            counted = look_up(
+                counted, shared.selectExpr("*", f"{name} AS key_rows"), [key, "time_window"]
+            ).selectExpr(*counted.columns, f"nvl({name}, {alone}) AS {name}")
     return counted
 
 

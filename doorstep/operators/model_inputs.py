@@ -107,7 +107,9 @@ class History:
         found = look_up(rows, self.zones.drop("zone_orders"), ["zone"], spread_by=[spread_by])
         return self._or_overall(found, "zone_avg_min")
 
-    def with_load_and_mean(self, orders: DataFrame, among: DataFrame, count: str) -> DataFrame:
+    def with_load_and_mean(
+        self, orders: DataFrame, among: DataFrame, count: str, is_part: bool = True
+    ) -> DataFrame:
         """Add one of the window counts and the mean of the same key, in at most one shuffle.
 
         Means that are too many to broadcast are put on the table of windows, not on the orders.
@@ -116,7 +118,8 @@ class History:
         is_zone = key == "zone"
         means = Lookup.measure(self.zones if is_zone else self.couriers)
         if means.is_small or count in orders.columns:
-            found = means.join(with_window_counts(orders, [count], among), [key], ["order_id"])
+            counted = with_window_counts(orders, [count], among, is_part)
+            found = means.join(counted, [key], ["order_id"])
         else:
             # Inside a struct, a missing quarter hour is a key like any other.
             slot = F.struct("time_window").alias("slot")
@@ -142,9 +145,9 @@ def with_model_features(
 
     If ``orders`` is only a part of those that count towards density and load, ``among`` is all.
     """
-    frame = history.with_codes(orders)
+    frame, is_part = history.with_codes(orders), among is not None
     for count in WINDOW_COUNTS:
-        frame = history.with_load_and_mean(frame, orders if among is None else among, count)
+        frame = history.with_load_and_mean(frame, among if is_part else orders, count, is_part)
     return frame
 
 

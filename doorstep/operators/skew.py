@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.sources.scratch import checkpoint
+from doorstep.sources.sizes import broadcast_limit, looks_small
 
 # A lookup table of up to this many rows, some tens of megabytes, is broadcast.
 MAX_BROADCAST_ROWS = 500_000
@@ -19,21 +20,19 @@ MAX_SLICES = 20_000
 # most 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Where hot keys are sought in a sample, it holds about this many rows of a full slice.
+_SAMPLED_PER_SLICE = 50
+
 
 def slices_for(row_count: Column) -> Column:
     """Into how many slices a key with ``row_count`` rows is cut."""
     return F.least(F.greatest(F.ceil(row_count / SLICE_ROWS), F.lit(1)), F.lit(MAX_SLICES))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The size in bytes up to which Spark broadcasts by itself; negative if it never should."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _looks_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within its broadcast limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(table.sparkSession)
+def _salt(keys: Sequence[str], spread_by: Sequence[str], salts: Column) -> Column:
+    # Rows with a null key match nothing, so they may go anywhere.
+    no_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    return F.pmod(F.xxhash64(*spread_by), F.when(no_key, MAX_SLICES).otherwise(salts))
 
 
 def _salted_join(
@@ -46,9 +45,7 @@ def _salted_join(
         .limit(MAX_HOT_KEYS)
         .select(*keys, slices.alias("salts"))
     )
-    # Rows with a null key match nothing, so they may go anywhere.
-    no_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = F.pmod(F.xxhash64(*spread_by), F.expr(f"if({no_key}, {MAX_SLICES}, nvl(salts, 1))"))
+    salt = _salt(keys, spread_by, F.expr("nvl(salts, 1)"))
     salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("salt", salt)
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("key_rows")
     return salted.join(copies, [*keys, "salt"], how).drop("salt", "salts")
@@ -67,10 +64,10 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame) -> "Lookup":
         """Trust Spark's estimate if that is small. Otherwise compute the table now and count it."""
-        if _looks_small(table):
+        if looks_small(table):
             return cls(table, True)
         computed = checkpoint(table)
-        if _broadcast_limit(table.sparkSession) >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
+        if broadcast_limit(table.sparkSession) >= 0 and computed.count() <= MAX_BROADCAST_ROWS:
             return cls(F.broadcast(computed), True)
         return cls(computed, False)
 
@@ -99,6 +96,27 @@ def look_up(
     return Lookup.measure(table).join(rows, keys, spread_by, how)
 
 
+def with_salt(rows: DataFrame, keys: Sequence[str], narrow: DataFrame) -> DataFrame:
+    """Add ``salt``, which cuts hot and null keys into slices, and a hot key's exact ``key_rows``.
+
+    The orders of any other key have one salt and no ``key_rows``. ``narrow`` is a cheap form of
+    the same orders. A sample of it picks the hot keys, and so decides only where rows go.
+    """
+    step = max(SLICE_ROWS // _SAMPLED_PER_SLICE, 1)
+    suspects = (
+        narrow.where(F.pmod(F.xxhash64("order_id"), F.lit(step)) == 0)
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") * step > SLICE_ROWS)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    hot_rows = narrow.join(F.broadcast(suspects), list(keys), "left_semi")
+    hot_keys = hot_rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    salt = _salt(keys, ["order_id"], slices_for(F.col("key_rows")))
+    return rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("salt", salt)
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -140,7 +158,7 @@ def _number_slices(
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     fraction: Column,
     key_rows: Column,
     narrow: DataFrame | None = None,
@@ -150,19 +168,20 @@ def number_rows(
     A key with many ``key_rows`` is cut into slices by ``fraction``, a number in [0, 1) that never
     falls along ``order``. Slices are sorted apart from each other and only their sizes meet, so
     no task sorts a whole hot key. The sizes come from a second pass, over ``narrow`` if that is a
-    cheaper form of the same rows.
+    cheaper form of the same rows. Expressions in ``order`` are computed after the shuffle.
     """
     slices = slices_for(key_rows)
     sliced, counted = (
         form.withColumn("slice", F.floor(fraction * slices))
         for form in (rows, rows if narrow is None else narrow)
     )
-    return _number_slices(sliced, counted.where(slices > 1), keys, order)
+    together = sliced.repartition(*keys, "slice")
+    return _number_slices(together, counted.where(slices > 1), keys, order)
 
 
 def number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``: each row's position from 0 along ``order``; in one task only if few."""
-    if _looks_small(rows):
+    if looks_small(rows):
         return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1)
     # Ranges are sampled, so they are fixed before being read twice.
     sliced = checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))

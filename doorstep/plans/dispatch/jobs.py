@@ -12,6 +12,7 @@ from doorstep.operators.model_inputs import History, scoring_frame, with_model_f
 from doorstep.operators.pricing import SEAT_COLUMNS, pairs_of_batches, price_batches
 from doorstep.operators.scoring import TreeModel, load_median_model
 from doorstep.plans.orders import (
+    MODEL_SOURCES,
     copy_placed,
     current_features,
     current_history,
@@ -48,9 +49,15 @@ def _draw(
     )
 
 
+def _first_of_zones(features: DataFrame) -> DataFrame:
+    """The orders that area batches are drawn from, in only the columns that price them."""
+    priced_by = {*MODEL_SOURCES, *SEAT_COLUMNS} - {"delivery_minutes"}
+    return batches.first_of_zones(features.select(*(c for c in features.columns if c in priced_by)))
+
+
 def radius_gains(features: DataFrame, trees: DataFrame) -> DataFrame:
     """The gain of optimal assignment at each dispatch radius. Only drawn orders get features."""
-    firsts, history, model = _draw(features, trees, batches.first_of_zones)
+    firsts, history, model = _draw(features, trees, _first_of_zones)
     frame = with_model_features(firsts, history, among=features).select(*SEAT_COLUMNS)
     priced = price_batches(batches.area_batches(firsts).join(frame, "order_id"), AREA_BATCH, model)
     return gains.gain_by_radius(gains.batch_totals(priced, AREA_BATCH))

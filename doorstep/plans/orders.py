@@ -11,7 +11,7 @@ from doorstep.sources.inputs import read_input
 from doorstep.sources.scratch import checkpoint, materialise
 from doorstep.sources.store import Store
 
-_MODEL_SOURCES = (
+MODEL_SOURCES = (
     "order_id",
     "city",
     "delivery_user_id",
@@ -44,7 +44,7 @@ def copy_placed(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame
 
 def read_features(spark: SparkSession, input_dir: str, *extra: str) -> DataFrame:
     """A stored copy of the columns from which the model features are made, and of ``extra``."""
-    return copy_placed(spark, input_dir, *_MODEL_SOURCES, *extra)
+    return copy_placed(spark, input_dir, *MODEL_SOURCES, *extra)
 
 
 def read_waiting(spark: SparkSession, input_dir: str) -> DataFrame:

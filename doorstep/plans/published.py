@@ -17,6 +17,7 @@ from doorstep.sources import folders
 from doorstep.sources.batch_tables import KeyedTable, Partition
 from doorstep.sources.inputs import read_input
 from doorstep.sources.scratch import materialise, scratch_scope
+from doorstep.sources.sizes import looks_small
 from doorstep.sources.store import Layout, Store
 
 CLEAN_TABLE = "clean_orders"
@@ -24,7 +25,7 @@ FEATURE_TABLE = "order_features"
 HISTORY_TABLE = "history_means"
 MODEL_TABLE = "eta_trees"
 
-# Removing repeats has hashed the orders by id already, so a task holds few of the buckets.
+# The buckets are so few that a task may write to all of them.
 _BY_ID = Partition("id_bucket", "int", "pmod(hash(order_id), 32)", gather=False)
 _BY_DATE = Partition("receipt_date", "date", "to_date(time_window)", gather=True)
 
@@ -59,7 +60,7 @@ def publish_clean(
     """Replace the clean table, and with it all exports that had been merged; return it."""
     settings = Settings.of(store.spark, settings)
     layout = Layout(["order_id"], partition=_BY_ID, origin=asdict(settings))
-    clean = cleaning.clean_orders(raw, city_labels, settings)
+    clean = cleaning.clean_orders(raw, city_labels, settings, sifted=not looks_small(raw))
     return store.replace_updatable(CLEAN_TABLE, clean, layout)
 
 

@@ -1,6 +1,7 @@
 """Comparing a job's rows with those that its SQL statement gives in DuckDB."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
@@ -78,3 +79,19 @@ def round_matrices(input_dir: str) -> dict[int, brute_force.Matrix]:
     orders = stated(input_dir, "open_order_eta").select("round_id, order_id, NULL, NULL")
     names = ["batch_id", "i", "j", "cost"]
     return brute_force.matrices(dict(zip(names, row)) for row in priced.union(orders).fetchall())
+
+
+def shuffled_by(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that ``action`` writes to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = list(map(context.statusStore().lastStageAttempt, numbers))
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)

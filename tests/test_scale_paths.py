@@ -1,20 +1,24 @@
 """The paths for hot keys and large tables give the same results, and do spread the work."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep.cli import jobs
-from doorstep.operators import areas, gains, skew, staffing
+from doorstep.operators import areas, batches, features, gains, skew, staffing
 from doorstep.operators.batches import ZONE_BATCH
 from doorstep.operators.selection import exact_quantiles
+from doorstep.plans import published
 from doorstep.plans.dispatch.jobs import _zone_costs
 from doorstep.plans.orders import read_features
+from doorstep.sources import key_filter
 from doorstep.sources.inputs import read_input
-from tests.comparing import assert_as_stated, assert_same_rows, plan_of
-from tests.made_up import delivery
+from doorstep.sources.store import Store
+from tests.comparing import assert_as_stated, assert_same_rows, plan_of, shuffled_by
+from tests.made_up import delivery, write_tables
 
 
 def _shuffles_carrying(result, column: str) -> list[str]:
@@ -116,3 +120,38 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
 def test_pairs_and_areas_need_no_nested_loop(spark, sample_dir, name):
     plan = plan_of(jobs()[name](spark, sample_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_cleaning_does_not_shuffle_orders_that_came_once(spark, tmp_path, as_if_huge):
+    rng = random.Random(5)
+    raw = [delivery(k % 500, seq=k, aoi_id=rng.randbytes(200).hex()) for k in range(510)]
+    input_dir, store = write_tables(tmp_path, raw_deliveries=raw), Store(spark)
+    labels = read_input(spark, input_dir, "city_labels").limit(0)
+    rows = read_input(spark, input_dir, "raw_deliveries")
+    _, size = shuffled_by(spark, lambda: published.publish_clean(store, rows, labels))
+    firsts = [(row["order_id"], row["aoi_id"]) for row in raw[:500]]
+    assert_same_rows(store.read("clean_orders").select("order_id", "aoi_id"), firsts)
+    assert 0 < size < 100 * len(raw)
+
+
+def test_a_crowded_key_filter_changes_no_clean_order(spark, awkward_dir, as_if_huge, monkeypatch):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 2)
+    assert_as_stated(jobs()["clean_orders"](spark, awkward_dir), awkward_dir, "clean_orders")
+
+
+def test_hot_and_null_windows_are_counted_exactly_by_several_tasks(spark, settings, as_if_huge):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    zone = "CASE WHEN id < 1000 THEN 0 WHEN id >= 2000 THEN id % 400 + 1 END AS zone"
+    orders = spark.range(3000).selectExpr("id AS order_id", zone, "1 AS time_window")
+    counted = features.with_window_counts(orders, ["demand_density"])
+    rows = counted.withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.zone for row in rows if row.zone is not None)
+    assert len(rows) == 3000 and all(row.demand_density == sizes.get(row.zone) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+def test_draw_digests_are_not_shuffled(spark):
+    orders = spark.range(20_000).selectExpr("id AS order_id", "id % 10 AS zone")
+    numbered = batches.number_in_draw_order(orders, ["zone"], F.lit(2000))
+    _, size = shuffled_by(spark, numbered.collect)
+    assert 0 < size < 20 * 20_000

@@ -13,6 +13,7 @@ from doorstep.operators import cleaning
 from doorstep.operators.features import with_place_and_time, with_window_counts
 from doorstep.operators.skew import first_rows
 from doorstep.settings import Settings
+from doorstep.sources.key_filter import candidates
 from doorstep.sources.scratch import materialise
 
 _WINDOW = ["zone", "time_window"]
@@ -103,7 +104,8 @@ def refreshed_features(features: DataFrame, corrections: DataFrame) -> DataFrame
 
 def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The orders of ``after`` that are new, have moved, or have another density than ``before``."""
-    old = before.join(after.select("order_id"), "order_id", "left_semi").select(
+    sifted = candidates(before, after, ["order_id"])
+    old = sifted.join(after.select("order_id"), "order_id", "left_semi").select(
         "order_id", F.struct(*_WINDOW, "demand_density").alias("old")
     )
     kind = """CASE WHEN old IS NULL THEN 'new'

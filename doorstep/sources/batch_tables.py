@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from doorstep.errors import DoorstepError
 from doorstep.sources import folders
+from doorstep.sources.key_filter import candidates, without_keys
 
 if TYPE_CHECKING:
     from doorstep.sources.store import Store
@@ -115,6 +116,7 @@ class AppendTable:
 
         Only the partitions that ``others`` fall into are opened. Ids and times mostly rise as a
         table grows, so the range of the last key lets the scan skip old row groups as well.
+        Rows with other keys are dropped where they are read, ahead of any shuffle.
         """
         ranged = keys[-1]
         *bounds, partitions = others.selectExpr(
@@ -123,7 +125,7 @@ class AppendTable:
             f"collect_set({self._partition.sql})" if self._partition else "NULL",
         ).first()
         low, high = (F.lit(bound).cast(self._schema[ranged].dataType) for bound in bounds)
-        rows = self._combine(self.first_load(partitions), before)
+        rows = self._combine(candidates(self.first_load(partitions), others, keys), before)
         return (
             rows.where(F.col(ranged).between(low, high))
             .join(others.select(*keys).distinct(), list(keys), "left_semi")
@@ -225,8 +227,7 @@ class KeyedTable(AppendTable):
         return ranked.where("age = 1").drop("age")
 
     def _apply(self, first_load: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [first_load[key].eqNullSafe(changes[key]) for key in self._keys]
-        untouched = first_load.join(changes, same_key, "left_anti")
+        untouched = without_keys(first_load, changes, self._keys)
         return untouched.unionByName(self._latest(changes).where(self._live))
 
     def _condense(self, changes: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.sources.sizes import looks_small
+
 # The filter has at most this many 64-bit words, however many keys it holds. With five keys a word
 # it lets through about one in a hundred of the other rows.
 FILTER_WORDS = 2**19
@@ -30,3 +32,18 @@ def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataF
     word, bits = _word_and_bits([F.col(key) for key in keys])
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def candidates(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` worth joining to ``others``: all, if Spark will broadcast those keys anyway."""
+    return rows if looks_small(others.select(*keys)) else sift(rows, others, keys)[0]
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` do not occur in ``others``, null being equal to null."""
+    wanted = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    if looks_small(wanted):
+        return rows.join(wanted, same_key, "left_anti")
+    doubtful, absent = sift(rows, others, keys)
+    return absent.unionByName(doubtful.join(wanted, same_key, "left_anti"))

@@ -11,7 +11,7 @@ from doorstep.plans.eta.jobs import open_order_eta
 from doorstep.plans.features.jobs import order_features
 from doorstep.plans.staffing.jobs import peak_staffing_curve
 from doorstep.sources.store import Store
-from tests.comparing import assert_as_stated, assert_same_rows, stated
+from tests.comparing import assert_as_stated, assert_same_rows, shuffled_by, stated
 from tests.made_up import delivery, in_zone, write_tables
 
 
@@ -118,3 +118,25 @@ def test_an_export_reads_only_the_partitions_that_it_touches(spark, tmp_path):
     updated = published.follow_clean(store, "order_features").updated_rows()
     expected = [(0, 5), (1, 5), (4, 5), (7, 5), (10, 5), (3, 3), (6, 3), (9, 3)]
     assert_same_rows(updated.select("order_id", "demand_density"), expected)
+
+
+def test_an_export_too_large_to_broadcast_does_not_shuffle_the_history(spark, tmp_path, settings):
+    raw = [delivery(order_id, **in_zone(order_id // 2, 0)) for order_id in range(2000)]
+    moved = [delivery(k, export_no=1 + k % 2, **in_zone(-1, 0)) for k in (0, 3, 1996, 1999)]
+    input_dir = write_tables(tmp_path / "in", raw_deliveries=raw, delivery_resends=moved)
+    store, changes = Store(spark, str(tmp_path / "out")), []
+    published.ensure_clean(store, input_dir)
+    published.derive(store, "order_features")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def refresh() -> None:
+        changed = jobs.refresh_order_features(spark, input_dir, store.root)
+        changes.extend(changed.select("order_id", "change_kind", "demand_density").collect())
+
+    rows, _ = shuffled_by(spark, refresh)
+    expected = [(k, "moved", 4) for k in (0, 3, 1996, 1999)]
+    expected += [(k, "density", 1) for k in (1, 2, 1997, 1998)]
+    assert sorted(changes) == sorted(expected)
+    assert 0 < rows < len(raw)
+    rebuilt = features.order_features(store.read("clean_orders"))
+    assert_same_rows(store.read("order_features"), rebuilt)

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 _MAX_CONCURRENT_JOBS = 8
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], at_most: int = _MAX_CONCURRENT_JOBS
+) -> list[Any]:
     """Run ``actions`` at once, so that one's last tasks do not leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_most, _MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

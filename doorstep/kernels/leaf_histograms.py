@@ -1,0 +1,53 @@
+"""Adding up, within one task, the orders that reach each leaf of some trees."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from doorstep.kernels.leaf_masks import as_feature
+
+SCHEMA = "tree long, leaf long, label long, orders long, seconds long"
+
+
+def _nodes(tree: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature, threshold and two children per node. Leaves follow the splits and lead nowhere."""
+    splits = len(tree["split_feature"])
+    children = np.array([tree["left_child"], tree["right_child"]], int).T.ravel()
+    leaves = np.arange(splits, 2 * splits + 1)
+    return (
+        np.pad(np.array(tree["split_feature"], int), (0, len(leaves))),
+        np.pad(np.array(tree["threshold"], float), (0, len(leaves))),
+        np.concatenate([np.where(children < 0, splits + ~children, children), leaves.repeat(2)]),
+    )
+
+
+def _reached(nodes: tuple, depth: int, features: np.ndarray) -> np.ndarray:
+    """The leaf of each order, given one row of ``features`` per feature. NaN goes left."""
+    feature, threshold, children = nodes
+    orders = np.arange(features.shape[1])
+    start, node = feature * len(orders), np.zeros_like(orders)
+    for _ in range(depth):
+        goes_right = features.take(start.take(node) + orders) > threshold.take(node)
+        node = children.take(2 * node + goes_right)
+    return node - len(feature) // 2
+
+
+def add_up(
+    trees: list[dict], depth: int, labels: range, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Orders and their seconds per tree, leaf and label, from rows of label, seconds, features."""
+    nodes = list(map(_nodes, trees))
+    totals = [np.zeros((2, (len(it["threshold"]) + 1) * len(labels)), np.int64) for it in trees]
+    for batch in batches:
+        label, seconds = (column.to_numpy() for column in batch.columns[:2])
+        features = np.stack(list(map(as_feature, batch.columns[2:])))
+        for own_nodes, total in zip(nodes, totals):
+            cell = _reached(own_nodes, depth, features) * len(labels) + label - labels.start
+            np.add.at(total[0], cell, 1)
+            np.add.at(total[1], cell, seconds)
+    for tree, total in zip(trees, totals):
+        cell = np.flatnonzero(total[0])
+        leaf, step = np.divmod(cell, len(labels))
+        columns = [np.full_like(cell, tree["tree"]), leaf, step + labels.start, *total[:, cell]]
+        yield pa.record_batch(columns, names=["tree", "leaf", "label", "orders", "seconds"])

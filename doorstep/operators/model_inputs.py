@@ -1,5 +1,6 @@
 """The eleven features from which delivery time is predicted."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ COURIER_FEATURES = ("courier_load", "courier_avg_min")
 
 UNKNOWN_CITY = -1
 
+_MEAN_OF_VISITS = "try_divide(sum(seconds), 60 * sum(timed_orders))"
+
 
 def courier_visits(orders: DataFrame, counts: Column | None = None) -> DataFrame:
     """Orders and summed seconds per courier, zone and city, from one pass and stored.
@@ -67,9 +70,24 @@ class History:
         return cls.from_visits(courier_visits(orders, counts))
 
     @classmethod
-    def from_visits(cls, visits: DataFrame) -> "History":
+    def of_each(cls, orders: DataFrame, counts: Mapping[str, Column]) -> "History":
+        """As :meth:`of` for several ``counts`` in one pass: a mean is a struct, a field for each.
+
+        A field is null where its courier or zone has no duration that counts.
+        """
+        seconds = whole_seconds(F.col("delivery_minutes"))
+        timed = orders.withColumns({name: F.when(it, seconds) for name, it in counts.items()})
+        visits = timed.groupBy("delivery_user_id", "zone", "city").agg(
+            F.expr("count(*) AS n_orders"),
+            *(F.expr(f"struct(count({name}) AS n, sum({name}) AS s) AS {name}") for name in counts),
+        )
+        means = (f"try_divide(sum({name}.s), 60 * sum({name}.n)) AS {name}" for name in counts)
+        return cls.from_visits(materialise(visits), f"struct({', '.join(means)})")
+
+    @classmethod
+    def from_visits(cls, visits: DataFrame, mean_sql: str = _MEAN_OF_VISITS) -> "History":
         """Roll :func:`courier_visits` up to couriers, zones, cities and the whole."""
-        mean = F.expr("try_divide(sum(seconds), 60 * sum(timed_orders))")
+        mean = F.expr(mean_sql)
 
         def per(key: str, *figures: Column) -> DataFrame:
             known = visits.where(f"{key} IS NOT NULL")
@@ -162,6 +180,26 @@ def model_frame(features: DataFrame, is_test: Column | None = None) -> DataFrame
     return with_model_features(split, History.of(split, ~F.col("is_test")))
 
 
+def fold_frames(features: DataFrame, fold: Column, folds: int) -> list[DataFrame]:
+    """Per fold, the label and features of the :func:`model_frame` that tests on that fold.
+
+    The frames differ only in their history means, so they are built and stored as one table.
+    """
+    split = features.withColumn("fold", fold)
+    trains = {f"without_{number}": F.col("fold") != number for number in range(folds)}
+    history = History.of_each(split, trains)
+    frame = with_model_features(split, history)
+    stored = materialise(frame.select("order_id", "fold", "delivery_minutes", *FEATURES))
+    overall = history.overall.first().avg_minutes
+
+    def own(name: str) -> DataFrame:
+        fallback = F.lit(overall[name]).cast("double")
+        means = {mean: F.coalesce(f"{mean}.{name}", fallback) for mean in HISTORY_FEATURES}
+        return stored.withColumns({"is_test": ~trains[name], **means}).drop("fold")
+
+    return list(map(own, trains))
+
+
 def scoring_frame(features: DataFrame) -> DataFrame:
     """Features for dispatch, where the whole delivery history may be used."""
     return with_model_features(features, History.of(features))

@@ -8,19 +8,23 @@ quantiles, and they cannot cross.
 
 import math
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.draws import SEED
-from doorstep.functions.stats import QUANTILES, duration_quantiles, mean_duration
+from doorstep.functions.stats import QUANTILES, duration_quantiles, ratio
+from doorstep.functions.times import whole_seconds
+from doorstep.kernels import leaf_histograms
 from doorstep.operators.model_inputs import FEATURES
+from doorstep.operators.reports import union_all
 from doorstep.operators.scoring import load_models
 from doorstep.sources.schemas import schema_of
-from doorstep.sources.scratch import checkpoint, scratch_folder
+from doorstep.sources.scratch import scratch_folder
 
 # Stands in for a null feature. It lies below every real value, so nulls always go left.
 _MISSING = -1_000_000
@@ -35,6 +39,12 @@ MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _SMALL_TASKS = 256
 
+# MLlib caches some 200 bytes per example. Fits run side by side only up to this many examples.
+MAX_CACHED_EXAMPLES = 40_000_000
+
+# One pass adds up the durations of about this many leaves, at some 6 KB a leaf in every task.
+LEAVES_PER_PASS = 16_384
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -47,6 +57,15 @@ class ForestSettings:
     feature_share: float = 0.5
 
 
+def fits_at_once(examples: int) -> int:
+    """How many fits, of up to this many ``examples`` each, may run side by side."""
+    return max(MAX_CACHED_EXAMPLES // max(examples, 1), 1)
+
+
+def _label() -> Column:
+    return F.rint(F.log("delivery_minutes") * _STEPS_PER_LOG)
+
+
 def _examples(train: DataFrame, count: int) -> DataFrame:
     """Feature vectors and labels, laid out by order id because MLlib samples by position."""
     tasks = math.ceil(max(min(count / MIN_ROWS_PER_TASK, _SMALL_TASKS), count / _MAX_ROWS_PER_TASK))
@@ -55,19 +74,27 @@ def _examples(train: DataFrame, count: int) -> DataFrame:
         .repartition(tasks, "order_id")
         .sortWithinPartitions("order_id")
         .fillna(_MISSING, list(FEATURES))
-        .withColumn("label", F.rint(F.log("delivery_minutes") * _STEPS_PER_LOG))
+        .withColumn("label", _label())
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    return checkpoint(vectors.select("features", "label", "delivery_minutes"))
+    return vectors.select("features", "label")
+
+
+def _leaf_totals(train: DataFrame, trees: list[dict], depth: int, labels: range) -> DataFrame:
+    """Each task's orders and seconds per tree, leaf and label: at most one row for each."""
+    seconds = whole_seconds(F.col("delivery_minutes")).alias("seconds")
+    rows = train.select(_label().cast("bigint").alias("label"), seconds, *FEATURES)
+    most_leaves = max(len(tree["threshold"]) + 1 for tree in trees)
+    passes = batched(trees, max(LEAVES_PER_PASS // most_leaves, 1))
+    adders = (partial(leaf_histograms.add_up, list(some), depth, labels) for some in passes)
+    return union_all(rows.mapInArrow(adder, leaf_histograms.SCHEMA) for adder in adders)
 
 
-def _leaf_quantiles(forest: RandomForestRegressionModel, examples: DataFrame) -> DataFrame:
+def _leaf_quantiles(totals: DataFrame) -> DataFrame:
     """Per tree, the duration quantiles of its leaves from left to right."""
-    leaves = F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf")
-    reached = forest.transform(examples).select("label", "delivery_minutes", leaves)
-    histograms = reached.groupBy("tree", "leaf", "label").agg(
-        F.count("*").alias("orders"),
-        mean_duration(F.col("delivery_minutes")).alias("delivery_minutes"),
+    histograms = totals.groupBy("tree", "leaf", "label").agg(
+        F.sum("orders").alias("orders"),
+        ratio(F.sum("seconds"), F.sum("orders") * 60).alias("delivery_minutes"),
     )
     return (
         histograms.groupBy("tree", "leaf")
@@ -114,25 +141,25 @@ def _tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> Da
 def train_models(train: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The P10, P50 and P90 models learned from ``train``: one row per tree, none without rows.
 
-    ``train`` is read twice, so it should come from storage.
+    ``train`` is read several times, so it should come from storage.
     """
     spark = train.sparkSession
-    count = train.count()
+    count, lowest, highest = train.agg(F.count("*"), F.min(_label()), F.max(_label())).first()
     if count == 0:
         return spark.createDataFrame([], schema_of("eta_trees"))
-    examples = _examples(train, count)
     forest = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        leafCol="leaves",
         seed=SEED,
-    ).fit(examples)
+    ).fit(_examples(train, count))
 
     shapes = _tree_shapes(spark, forest)
-    per_model = shapes.join(_leaf_quantiles(forest, examples), "tree").select(
+    grown = [row.asDict() for row in shapes.collect()]
+    totals = _leaf_totals(train, grown, settings.depth, range(int(lowest), int(highest) + 1))
+    per_model = shapes.join(_leaf_quantiles(totals), "tree").select(
         "*", F.posexplode(F.lit(list(QUANTILES))).alias("model_no", "model_name")
     )
     return per_model.selectExpr(

@@ -13,11 +13,12 @@ from doorstep.functions.draws import BUCKETS, is_test_order, split_bucket
 from doorstep.functions.stats import QUANTILES, pinball_loss
 from doorstep.operators.evaluation import evaluate
 from doorstep.operators.features import with_window_counts
-from doorstep.operators.model_inputs import FEATURES, HISTORY_FEATURES, model_frame
+from doorstep.operators.model_inputs import FEATURES, HISTORY_FEATURES, fold_frames, model_frame
 from doorstep.operators.reports import union_all
 from doorstep.operators.training import (
     ForestSettings,
     first_trees,
+    fits_at_once,
     predict_with_trained,
     train_models,
 )
@@ -42,8 +43,7 @@ def _fold() -> Column:
     return F.floor(split_bucket(F.col("order_id")) / (BUCKETS // FOLDS))
 
 
-def _test_fold(features: DataFrame, fold: int, settings: ForestSettings) -> DataFrame:
-    frame = training_frame(features, _fold() == fold)
+def _test_fold(frame: DataFrame, fold: int, settings: ForestSettings) -> DataFrame:
     train = frame.where("NOT is_test")
     trees = checkpoint(train_models(train, settings))
     figures = evaluate(predict_with_trained(frame.where("is_test"), trees), train)
@@ -52,9 +52,10 @@ def _test_fold(features: DataFrame, fold: int, settings: ForestSettings) -> Data
 
 def cross_validate(features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Error and coverage on each fold, with models and history means from the other folds."""
-    counted = materialise(with_window_counts(features))
-    folds = (partial(_test_fold, counted, fold, settings) for fold in range(FOLDS))
-    return union_all(run_together(features.sparkSession, *folds)).select(
+    frames = fold_frames(features, _fold(), FOLDS)
+    folds = (partial(_test_fold, frame, fold, settings) for fold, frame in enumerate(frames))
+    at_most = fits_at_once(frames[0].count())
+    return union_all(run_together(features.sparkSession, *folds, at_most=at_most)).select(
         "fold", "train_rows", "test_rows", "baseline_mae", "mae", "p10_coverage", "p90_coverage"
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.draws import is_test_order
 from doorstep.operators import city_models, scoring, training, validation
-from doorstep.operators.model_inputs import FEATURES
+from doorstep.operators.model_inputs import FEATURES, fold_frames, model_frame
 from doorstep.operators.training import ForestSettings, predict_with_trained, train_models
 from doorstep.plans import published
 from doorstep.plans.eta.jobs import eta_predictions
@@ -18,7 +18,7 @@ from doorstep.plans.published import FEATURE_TABLE, MODEL_TABLE
 from doorstep.plans.training import jobs
 from doorstep.sources.store import Store
 from tests import brute_force
-from tests.comparing import assert_as_stated, assert_same_rows, stated
+from tests.comparing import assert_as_stated, assert_same_rows, shuffled_by, stated
 
 SMALL_FOREST = ForestSettings(trees=3, depth=3, min_leaf_rows=10)
 
@@ -172,3 +172,24 @@ def test_without_orders_no_feature_matters(spark, empty_dir):
 def test_models_of_many_chunks_predict_as_a_walk_down_the_trees(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(scoring, "CHUNK_LEAVES", 150)
     assert_as_stated(eta_predictions(spark, awkward_dir), awkward_dir, "eta_predictions")
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_folds_share_one_stored_frame(spark, awkward_dir, settings, broadcast_limit):
+    features, fold = read_features(spark, awkward_dir), F.pmod("order_id", F.lit(3))
+    expected = model_frame(features, fold == 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    frames = fold_frames(features, fold, 3)
+    assert len({frozenset(frame.inputFiles()) for frame in frames}) == 1
+    assert_same_rows(frames[1], expected.select(*frames[1].columns))
+
+
+def test_leaves_are_filled_without_a_shuffled_row_per_order(spark, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(training, "LEAVES_PER_PASS", 16)
+    features = (f"double(id % {k + 2}) AS {name}" for k, name in enumerate(FEATURES))
+    orders = spark.range(2000, numPartitions=2)
+    train = orders.selectExpr("id AS order_id", "1D + id % 30 AS delivery_minutes", *features)
+    trees = train_models(train, SMALL_FOREST)
+    rows, _ = shuffled_by(spark, trees.collect)
+    assert 0 < rows < 1000 and trees.count() == 9

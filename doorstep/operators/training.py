@@ -7,10 +7,12 @@ quantiles, and they cannot cross.
 """
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,15 +93,15 @@ def _leaf_totals(train: DataFrame, trees: list[dict], depth: int, labels: range)
 
 
 def _leaf_quantiles(totals: DataFrame) -> DataFrame:
-    """Per tree, the duration quantiles of its leaves from left to right."""
-    histograms = totals.groupBy("tree", "leaf", "label").agg(
+    """Per depth and tree, the duration quantiles of its leaves from left to right."""
+    histograms = totals.groupBy("depth", "tree", "leaf", "label").agg(
         F.sum("orders").alias("orders"),
         ratio(F.sum("seconds"), F.sum("orders") * 60).alias("delivery_minutes"),
     )
     return (
-        histograms.groupBy("tree", "leaf")
+        histograms.groupBy("depth", "tree", "leaf")
         .agg(duration_quantiles(F.col("orders")).alias("quantiles"))
-        .groupBy("tree")
+        .groupBy("depth", "tree")
         .agg(F.expr("sort_array(collect_list(struct(leaf, quantiles))).quantiles AS quantiles"))
     )
 
@@ -138,18 +140,58 @@ def _tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> Da
     )
 
 
+def _cut(tree: dict, depth: int) -> dict:
+    """The upper ``depth`` levels of a tree, and in ``leaf_of`` the new leaf of each old one."""
+    children: dict[int, list[int]] = {}
+    leaf_of: list[int] = []
+
+    def below(node: int) -> tuple[int, int]:
+        return tree["left_child"][node], tree["right_child"][node]
+
+    def leaves(node: int) -> int:
+        return 1 if node < 0 else sum(map(leaves, below(node)))
+
+    def keep(node: int, level: int) -> int:
+        if node < 0 or level == depth:
+            leaf_of.extend([leaf_of[-1] + 1 if leaf_of else 0] * leaves(node))
+            return ~leaf_of[-1]
+        place, children[node] = len(children), []
+        children[node] = [keep(child, level + 1) for child in below(node)]
+        return place
+
+    keep(0 if tree["split_feature"] else -1, 0)
+    per_split = ("split_feature", "threshold", "missing_left", "split_gain")
+    return tree | {
+        **{name: [tree[name][node] for node in children] for name in per_split},
+        "left_child": [left for left, _ in children.values()],
+        "right_child": [right for _, right in children.values()],
+        "depth": depth,
+        "leaf_of": leaf_of,
+    }
+
+
 def train_models(train: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The P10, P50 and P90 models learned from ``train``: one row per tree, none without rows.
 
     ``train`` is read several times, so it should come from storage.
     """
-    spark = train.sparkSession
+    return train_to_depths(train, settings, [settings.depth]).drop("depth")
+
+
+def train_to_depths(
+    train: DataFrame, settings: ForestSettings, depths: Collection[int]
+) -> DataFrame:
+    """The :func:`train_models` of each of ``depths``, told apart by column ``depth``.
+
+    Trees grow level by level, so one fit serves all: a shallower forest is the top of the deepest.
+    """
+    spark, deepest = train.sparkSession, max(depths)
     count, lowest, highest = train.agg(F.count("*"), F.min(_label()), F.max(_label())).first()
     if count == 0:
-        return spark.createDataFrame([], schema_of("eta_trees"))
+        return spark.createDataFrame([], schema_of("eta_trees")).withColumn("depth", F.lit(deepest))
     forest = RandomForestRegressor(
         numTrees=settings.trees,
-        maxDepth=settings.depth,
+        maxDepth=deepest,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
@@ -158,8 +200,13 @@ def train_models(train: DataFrame, settings: ForestSettings = ForestSettings())
 
     shapes = _tree_shapes(spark, forest)
     grown = [row.asDict() for row in shapes.collect()]
-    totals = _leaf_totals(train, grown, settings.depth, range(int(lowest), int(highest) + 1))
-    per_model = shapes.join(_leaf_quantiles(totals), "tree").select(
+    totals = _leaf_totals(train, grown, deepest, range(int(lowest), int(highest) + 1))
+    tops = spark.createDataFrame(
+        pa.Table.from_pylist([_cut(tree, depth) for tree in grown for depth in set(depths)]),
+        f"{shapes.schema.toNullable().toDDL()}, depth int, leaf_of array<int>",
+    )
+    merged = totals.join(F.broadcast(tops), "tree").withColumn("leaf", F.expr("leaf_of[leaf]"))
+    per_model = tops.join(_leaf_quantiles(merged), ["depth", "tree"]).select(
         "*", F.posexplode(F.lit(list(QUANTILES))).alias("model_no", "model_name")
     )
     return per_model.selectExpr(
@@ -167,6 +214,7 @@ def train_models(train: DataFrame, settings: ForestSettings = ForestSettings())
         "model_name",
         *shapes.drop("tree").columns,
         f"transform(quantiles, leaf -> leaf[model_no] / {settings.trees}) AS leaf_value",
+        "depth",
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from doorstep.operators.training import (
     fits_at_once,
     predict_with_trained,
     train_models,
+    train_to_depths,
 )
 from doorstep.sources.scratch import checkpoint, materialise
 
@@ -73,15 +74,17 @@ def forward_test(features: DataFrame, settings: ForestSettings = ForestSettings(
     )
 
 
-def _validate(frame: DataFrame, grown: ForestSettings, tree_counts: Sequence[int]) -> DataFrame:
-    """Grow one forest and judge its first trees for each count, which saves a fit per count."""
-    forest = checkpoint(train_models(frame.where("NOT is_test"), grown))
+def _validate(
+    frame: DataFrame, grown: ForestSettings, tree_counts: Sequence[int], depths: Sequence[int]
+) -> DataFrame:
+    """Grow one forest and judge its first trees and upper levels, which saves a fit for each."""
+    forests = checkpoint(train_to_depths(frame.where("NOT is_test"), grown, depths))
     actual = F.col("delivery_minutes")
     loss = sum(pinball_loss(actual, F.col(name), q) for name, q in QUANTILES.items())
 
-    def judge(count: int) -> DataFrame:
-        trees = first_trees(forest, count, grown.trees)
-        settings = asdict(replace(grown, trees=count))
+    def judge(depth: int, count: int) -> DataFrame:
+        trees = first_trees(forests.where(F.col("depth") == depth), count, grown.trees)
+        settings = asdict(replace(grown, trees=count, depth=depth))
         return predict_with_trained(frame.where("is_test"), trees).agg(
             *(F.lit(value).alias(name) for name, value in settings.items()),
             F.count("*").alias("validation_rows"),
@@ -90,7 +93,7 @@ def _validate(frame: DataFrame, grown: ForestSettings, tree_counts: Sequence[int
             F.expr("avg(int(delivery_minutes BETWEEN p10 AND p90)) AS band_share"),
         )
 
-    return union_all(map(judge, tree_counts))
+    return union_all(starmap(judge, product(depths, tree_counts)))
 
 
 def search_settings(
@@ -105,12 +108,10 @@ def search_settings(
     """
     train = materialise(with_window_counts(features).where(~is_test_order(F.col("order_id"))))
     frame = training_frame(train, _fold() == 1)
-    forests = (
-        ForestSettings(trees=max(tree_counts), depth=depth, row_share=row_share)
-        for depth, row_share in product(depths, row_shares)
-    )
-    trials = (partial(_validate, frame, forest, tree_counts) for forest in forests)
+    forests = (ForestSettings(trees=max(tree_counts), row_share=share) for share in row_shares)
+    trials = (partial(_validate, frame, forest, tree_counts, depths) for forest in forests)
+    at_most = fits_at_once(frame.count())
     best_first = Window.orderBy(F.asc_nulls_last("pinball_loss"), "trees", "depth", "row_share")
-    return union_all(run_together(features.sparkSession, *trials)).withColumn(
+    return union_all(run_together(features.sparkSession, *trials, at_most=at_most)).withColumn(
         "is_best", F.row_number().over(best_first) == 1
     )

@@ -1,6 +1,7 @@
 """Trained models are accurate on held-out orders, and never learn from those orders."""
 
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -193,3 +194,22 @@ def test_leaves_are_filled_without_a_shuffled_row_per_order(spark, monkeypatch):
     trees = train_models(train, SMALL_FOREST)
     rows, _ = shuffled_by(spark, trees.collect)
     assert 0 < rows < 1000 and trees.count() == 9
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, awkward_dir):
+    train = validation.training_frame(read_features(spark, awkward_dir)).where("NOT is_test")
+    top = training.train_to_depths(train, SMALL_FOREST, [2, 5]).where("depth = 2").drop("depth")
+    shallow = train_models(train, replace(SMALL_FOREST, depth=2))
+    assert sorted(top.collect()) == sorted(shallow.collect()) != []
+
+
+def test_the_search_grows_one_forest_per_sampling_rate(spark, awkward_dir, monkeypatch):
+    fit, fitted = training.RandomForestRegressor.fit, []
+
+    def noting(learner, examples):
+        fitted.append(learner.getMaxDepth())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(training.RandomForestRegressor, "fit", noting)
+    trials = validation.search_settings(read_features(spark, awkward_dir), [2], [1, 3], [0.8])
+    assert sorted(trial.depth for trial in trials.collect()) == [1, 3] and fitted == [3]

@@ -13,7 +13,7 @@ from doorstep.kernels import leaf_masks
 from doorstep.operators.model_inputs import FEATURES
 from doorstep.operators.reports import union_all
 from doorstep.operators.skew import look_up, spread
-from doorstep.operators.training import ForestSettings, train_models
+from doorstep.operators.training import ForestSettings, fits_at_once, train_models
 from doorstep.sources.scratch import materialise
 
 MIN_CITY_ROWS = 1_000
@@ -28,7 +28,8 @@ def train_city_models(
     """The trees of all models, with their ``city`` (null if pooled) and their ``train_rows``.
 
     Every fit is a distributed job of its own, so a city may be of any size. The orders are stored
-    with one folder per large city, and a fit reads only its own.
+    with one folder per large city, and a fit reads only its own. All cities together hold as many
+    orders as the pooled fit, so they wait for it if there is no room for both.
     """
     cities = train.where("city IS NOT NULL").groupBy("city").agg(F.count("*").alias("key_rows"))
     large = cities.where(F.col("key_rows") >= min_rows)
@@ -41,8 +42,12 @@ def train_city_models(
             {"city": F.lit(city).cast("string"), "train_rows": F.lit(train_rows).cast("bigint")}
         )
 
-    scopes = [(None, train.count(), None), *large.collect()]
-    return union_all(run_together(train.sparkSession, *(partial(fit, *scope) for scope in scopes)))
+    all_rows = train.count()
+    pooled = partial(fit, None, all_rows, None)
+    # The largest start first, so that none of them is left to run alone at the end.
+    own = [partial(fit, *city) for city in sorted(large.collect(), key=lambda it: -it.key_rows)]
+    waves = [[pooled, *own]] if fits_at_once(all_rows) > 1 else [[pooled], own]
+    return union_all(trees for wave in waves for trees in run_together(train.sparkSession, *wave))
 
 
 def predict_by_city(frame: DataFrame, trees: DataFrame) -> DataFrame:

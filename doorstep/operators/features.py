@@ -13,6 +13,9 @@ from doorstep.sources.sizes import looks_small
 # Features that count the orders, the row's own included, with the same quarter hour and key.
 WINDOW_COUNTS = {"demand_density": "zone", "courier_load": "delivery_user_id"}
 
+# A quarter hour of up to this many orders may go to one task as a whole.
+MAX_QUARTER_HOUR_ROWS = 250_000
+
 
 def with_place_and_time(orders: DataFrame) -> DataFrame:
     """Add zone, block, pickup distance and calendar columns, all from the order's own row."""
@@ -65,6 +68,11 @@ def _salted_count(key: str, *coarser: str) -> Column:
     return F.when(is_known, F.coalesce("key_rows", peers))
 
 
+def _quarter_hours_fit_tasks(orders: DataFrame) -> bool:
+    sizes = orders.groupBy("time_window").count()
+    return sizes.where(F.col("count") > MAX_QUARTER_HOUR_ROWS).isEmpty()
+
+
 def with_window_counts(
     orders: DataFrame,
     names: Iterable[str] = WINDOW_COUNTS,
@@ -78,9 +86,14 @@ def with_window_counts(
     """
     is_whole = among is None or not is_part
     counted, among = orders, orders if among is None else among
-    for name in (name for name in names if name not in orders.columns):
+    lacking = [name for name in names if name not in orders.columns]
+    by_meeting = bool(lacking) and is_whole and not looks_small(among)
+    if by_meeting and len(lacking) > 1 and _quarter_hours_fit_tasks(among):
+        # This one shuffle serves the windows of every key.
+        counted = counted.repartition("time_window")
+    for name in lacking:
         key = WINDOW_COUNTS[name]
-        if is_whole and not looks_small(among):
+        if by_meeting:
             salted = with_salt(counted, [key, "time_window"], among)
             counted = salted.select(*counted.columns, _salted_count(key).alias(name))
         else:

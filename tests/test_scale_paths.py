@@ -155,3 +155,14 @@ def test_draw_digests_are_not_shuffled(spark):
     numbered = batches.number_in_draw_order(orders, ["zone"], F.lit(2000))
     _, size = shuffled_by(spark, numbered.collect)
     assert 0 < size < 20 * 20_000
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(60, 1), (59, 2)])
+def test_both_counts_share_a_shuffle_unless_a_quarter_hour_is_hot(
+    spark, as_if_huge, monkeypatch, limit, shuffles
+):
+    monkeypatch.setattr(features, "MAX_QUARTER_HOUR_ROWS", limit)
+    keys = ("id % 2 AS zone", "id % 15 AS delivery_user_id", "id div 60 AS time_window")
+    counted = features.with_window_counts(spark.range(120).selectExpr("id AS order_id", *keys))
+    assert len(_shuffles_carrying(counted, "order_id")) == shuffles
+    assert_same_rows(counted.groupBy("demand_density", "courier_load").count(), [(30, 4, 120)])

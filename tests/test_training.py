@@ -1,5 +1,6 @@
 """Trained models are accurate on held-out orders, and never learn from those orders."""
 
+import time
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
@@ -213,3 +214,20 @@ def test_the_search_grows_one_forest_per_sampling_rate(spark, awkward_dir, monke
     monkeypatch.setattr(training.RandomForestRegressor, "fit", noting)
     trials = validation.search_settings(read_features(spark, awkward_dir), [2], [1, 3], [0.8])
     assert sorted(trial.depth for trial in trials.collect()) == [1, 3] and fitted == [3]
+
+
+def test_cities_wait_for_a_pooled_fit_that_fills_the_cache(spark, monkeypatch):
+    events = []
+
+    def noting(rows, _):
+        count = rows.count()
+        events.append(count)
+        time.sleep(1)
+        events.append(count)
+        return spark.range(1)
+
+    monkeypatch.setattr(city_models, "train_models", noting)
+    monkeypatch.setattr(training, "MAX_CACHED_EXAMPLES", 30)
+    train = spark.range(20).selectExpr("id AS order_id", "string(id % 2) AS city")
+    assert city_models.train_city_models(train, min_rows=10).count() == 3
+    assert events == [20, 20, 10, 10, 10, 10]

@@ -13,6 +13,9 @@ from doorstep.sources.sizes import looks_small
 # Features that count the orders, the row's own included, with the same quarter hour and key.
 WINDOW_COUNTS = {"demand_density": "zone", "courier_load": "delivery_user_id"}
 
+# The feature table comes in pieces of about this many orders, each of one day.
+PIECE_ROWS = 200_000
+
 # A quarter hour of up to this many orders may go to one task as a whole.
 MAX_QUARTER_HOUR_ROWS = 250_000
 
@@ -107,5 +110,21 @@ def with_window_counts(
 
 
 def order_features(clean: DataFrame) -> DataFrame:
-    """The feature table: clean orders with their place, time and demand density."""
-    return with_window_counts(with_place_and_time(clean), ["demand_density"])
+    """The feature table: clean orders with their place, time and demand density.
+
+    One shuffle brings together both the orders that are counted together and those of one day,
+    ready to be stored by date. It carries only the clean columns; the others are added after it.
+    """
+    placed = with_place_and_time(clean)
+    dated = placed.withColumn("day", F.to_date("receipt_dt"))
+    days = dated.groupBy("day").agg(F.ceil(F.count("*") / PIECE_ROWS).alias("pieces"))
+    piece = F.expr("pmod(xxhash64(zone, time_window, salt), nvl(pieces, 1)) AS piece")
+    together = (
+        with_salt(dated, ["zone", "time_window"], placed)
+        .join(F.broadcast(days), "day", "left")
+        .select(*clean.columns, "key_rows", "salt", "day", piece)
+        .repartition("day", "piece")
+    )
+    density = _salted_count("zone", "day", "piece")
+    counted = with_place_and_time(together).withColumn("demand_density", density)
+    return counted.drop("key_rows", "salt", "day", "piece")

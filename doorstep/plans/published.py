@@ -27,7 +27,8 @@ MODEL_TABLE = "eta_trees"
 
 # The buckets are so few that a task may write to all of them.
 _BY_ID = Partition("id_bucket", "int", "pmod(hash(order_id), 32)", gather=False)
-_BY_DATE = Partition("receipt_date", "date", "to_date(time_window)", gather=True)
+# Counting the demand has brought the orders of a day together already.
+_BY_DATE = Partition("receipt_date", "date", "to_date(time_window)", gather=False)
 
 
 def _refresh_features(table: KeyedTable, replaced: DataFrame, merged: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from doorstep.sources import key_filter
 from doorstep.sources.inputs import read_input
 from doorstep.sources.store import Store
 from tests.comparing import assert_as_stated, assert_same_rows, plan_of, shuffled_by
-from tests.made_up import delivery, write_tables
+from tests.made_up import delivery, in_zone, write_tables
 
 
 def _shuffles_carrying(result, column: str) -> list[str]:
@@ -166,3 +166,19 @@ def test_both_counts_share_a_shuffle_unless_a_quarter_hour_is_hot(
     counted = features.with_window_counts(spark.range(120).selectExpr("id AS order_id", *keys))
     assert len(_shuffles_carrying(counted, "order_id")) == shuffles
     assert_same_rows(counted.groupBy("demand_density", "courier_load").count(), [(30, 4, 120)])
+
+
+def test_publishing_features_shuffles_each_order_once(spark, tmp_path, settings):
+    raw = [delivery(k, f"03-0{1 + k % 2} 18:00:00", **in_zone(k // 4, 0)) for k in range(2000)]
+    store = Store(spark, str(tmp_path / "out"))
+    published.ensure_clean(store, write_tables(tmp_path / "in", raw_deliveries=raw))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, _ = shuffled_by(spark, lambda: published.derive(store, "order_features"))
+    assert len(raw) <= rows < 1.1 * len(raw)
+    assert len(list((tmp_path / "out/order_features").rglob("*.parquet"))) == 2
+    assert_same_rows(store.read("order_features").groupBy("demand_density").count(), [(2, 2000)])
+
+
+def test_days_in_many_pieces_get_the_same_features(spark, awkward_dir, as_if_huge, monkeypatch):
+    monkeypatch.setattr(features, "PIECE_ROWS", 10)
+    assert_as_stated(jobs()["order_features"](spark, awkward_dir), awkward_dir, "order_features")
